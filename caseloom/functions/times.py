@@ -20,7 +20,7 @@ def minute_start(time: str) -> str:
 
 def minute_number(time: str) -> str:
     """Whole minutes since the start of the year 1."""
-    return f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', {time})"
+    return f"(({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV INTERVAL 1 MINUTE)"
 
 
 def plus_milliseconds(time: str, milliseconds: str | int) -> str:

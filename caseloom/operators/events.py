@@ -10,9 +10,15 @@ from caseloom.operators.ordering import in_order
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, STAGE
 from caseloom.sources.tracker import Tracker
 
+
+def visit_order(*carried: str) -> str:
+    """A struct that sorts events by date, undated ones last, then by id. Further columns may ride along."""
+    return f"struct({', '.join(['executiondate IS NULL AS undated', 'executiondate', EVENT, *carried])})"
+
+
 LIVE = "deleted <=> false"
-# Decides which event is first or last: by date, undated ones last, then by id.
-VISIT_ORDER = f"struct(executiondate IS NULL AS undated, executiondate, {EVENT})"
+# Decides which event is first or last.
+VISIT_ORDER = visit_order()
 # Decides session numbers: by date, then time of entry, nulls last in each. Double entries tie.
 SESSION_ORDER = "struct(executiondate IS NULL AS undated, executiondate, created IS NULL AS untimed, created)"
 

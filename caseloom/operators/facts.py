@@ -1,12 +1,16 @@
-"""Any number of per-enrollment facts in one pass over events and values.
+"""Any number of per-enrollment facts, from a fixed number of shuffles.
 
-Callers ask for facts, such as a count or the value on a first event, and get SQL expressions back.
-``CaseFacts.frame`` then computes all that was asked for: values collapse to one row per event, meet their
-events, and one aggregate runs per enrollment. The shuffles do not grow with the number of facts, and every
-aggregate combines on the map side, so a huge enrollment sends only one row per task.
+Callers ask for facts and get SQL expressions back. ``CaseFacts.frame`` then computes all that was asked for,
+in at most two aggregates per enrollment:
+
+- *totals* over all events, such as counts, sums and latest stamps. Values shrink to a few numbers per event
+  before they are shuffled;
+- *picks* of whole value rows, such as the one on a first event. The events are chosen first, so only their
+  rows are carried along.
+
+Both combine on the map side, so a huge enrollment sends just one row from each task.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
-from caseloom.operators.events import LIVE, VISIT_ORDER, stage_events
+from caseloom.operators.events import LIVE, stage_events, visit_order
+from caseloom.operators.picks import Among, Picks
 from caseloom.operators.values import with_values
-from caseloom.schema import ENROLLMENT, EVENT, STAGE
+from caseloom.schema import ENROLLMENT, EVENT
 from caseloom.sources.tracker import Tracker
 
 
@@ -81,20 +86,24 @@ class CaseFacts:
         self.fields_read: set[Field] = set()
         self._stages: set[str] = set()
         self._reads_deleted = False
-        self._aggregates: dict[str, str] = {}
-        self._cell_columns: dict[str, set[str]] = {}
-        self._cells_at_ends: dict[tuple[str, str], set[str]] = defaultdict(set)
-        self._stages_read_past_first: set[str] = set()
+        self._totals: dict[str, str] = {}
+        self._readings: dict[tuple[str, str], str] = {}
+        self._picks = Picks(tracker)
 
     def over_events(self, stages: Sequence[str], aggregate: str, include_deleted: bool = False) -> str:
         """One SQL aggregate call over the enrollment's events of ``stages``."""
-        sql = f"{aggregate} {self._filter(stages, include_deleted)}"
-        return self._aggregates.setdefault(sql, f"fact_{len(self._aggregates)}")
-
-    def over_values(self, field: Field, aggregate: Callable[[Cell], str], include_deleted: bool = False) -> str:
-        """One SQL aggregate call over the cell that each event of the field's stage has for its code."""
-        cell = self._cell(field, self._cell_name(field))
-        return self.over_events([field.stage], aggregate(cell), include_deleted)
+        self._look_at(stages, include_deleted)
+        condition = self.tracker.stages.among(*stages) + ("" if include_deleted else f" AND {LIVE}")
+        return self._totals.setdefault(f"{aggregate} FILTER (WHERE {condition})", f"total_{len(self._totals)}")
+
+    def over_values(
+        self, field: Field, function: str, reading: Callable[[Cell], str], include_deleted: bool = False
+    ) -> str:
+        """The SQL aggregate ``function`` of what ``reading`` makes of each of the field's rows."""
+        self.fields_read.add(field)
+        per_row = reading(Cell(field, present="true", column=str))
+        name = self._readings.setdefault((field.code, per_row), f"reading_{len(self._readings)}")
+        return self.over_events([field.stage], f"{function}({name})", include_deleted)
 
     def count(self, *stages: str, include_deleted: bool = False) -> str:
         return self.over_events(stages, "count(*)", include_deleted)
@@ -102,100 +111,55 @@ class CaseFacts:
     def latest_stamp(self, *stages: str) -> str:
         return self.over_events(stages, "max(lastupdated)")
 
-    def count_rows(self, field: Field, equals: str | None = None) -> str:
+    def count_rows(self, field: Field, equals: str | None = None, include_deleted: bool = False) -> str:
         """The number of the field's rows, or of those with exactly the text ``equals``."""
-        return self.over_values(field, lambda cell: f"count_if({cell.matches(equals)})")
+        return self.over_values(field, "count_if", lambda cell: cell.matches(equals), include_deleted)
 
     def latest_row_stamp(self, field: Field, equals: str | None = None) -> str:
         """The latest stamp among the rows that ``count_rows`` counts."""
-        return self.over_values(field, lambda cell: f"max(IF({cell.matches(equals)}, {cell.stamp}, NULL))")
+        return self.over_values(field, "max", lambda cell: f"IF({cell.matches(equals)}, {cell.stamp}, NULL)")
 
     def has(self, *stages: str) -> str:
         """Whether the enrollment has an event in each of ``stages``."""
         return " AND ".join(f"{self.count(stage)} > 0" for stage in dict.fromkeys(stages))
 
     def first_event(self, stage: str) -> Visit:
-        event = self.over_events([stage], f"min(struct({VISIT_ORDER} AS visit, lastupdated))")
-        return Visit(f"{event}.visit.{EVENT}", f"{event}.visit.executiondate", f"{event}.lastupdated")
+        event = self.over_events([stage], f"min({visit_order('lastupdated')})")
+        return Visit(f"{event}.{EVENT}", f"{event}.executiondate", f"{event}.lastupdated")
 
     def first(self, field: Field) -> Cell:
         """The value on the stage's first event. Later events are no fallback."""
-        return self._at_end("min_by", field)
+        return self.pick(Among.FIRST, field)
 
     def last(self, field: Field) -> Cell:
         """The value on the stage's last event. Earlier events are no fallback."""
-        return self._at_end("max_by", field)
+        return self.pick(Among.LAST, field)
 
     def earliest(self, field: Field) -> Cell:
         """The value on the first of the stage's events that has such a row."""
-        return self._earliest_where(field, "true")
+        return self.pick(Among.LIVE, field)
 
-    def earliest_after_first(self, field: Field) -> Cell:
-        """As ``earliest``, leaving out the stage's first event."""
-        self._stages_read_past_first.add(field.stage)
-        return self._earliest_where(field, "opens_stage IS NULL")
-
-    def any_row(self, field: Field) -> Cell:
-        """Some value of the field, deleted events included; meant for fields that are entered once."""
-        return self._cell(field, self.over_events([field.stage], f"max({self._cell_name(field)})", True))
+    def pick(self, among: Among, field: Field) -> Cell:
+        """The value on the first event that has such a row, ``among`` some of the stage's events."""
+        self.fields_read.add(field)
+        self._look_at([field.stage], include_deleted=among is Among.ALL)
+        row = self._picks.row(among, field.stage, field.code)
+        return Cell(field, f"{row} IS NOT NULL", lambda name: self._picks.column(row, name))
 
     def frame(self) -> DataFrame:
         """One row per enrollment with an event that any fact looks at."""
-        aggregates = [f"{sql} AS {name}" for sql, name in self._aggregates.items()]
-        for index, ((pick, stage), cells) in enumerate(self._cells_at_ends.items()):
-            chosen = f"{pick}(struct({', '.join(sorted(cells))}), {VISIT_ORDER})"
-            aggregates.append(f"{chosen} {self._filter([stage], include_deleted=False)} AS end_{index}")
-        return self._events().groupBy(ENROLLMENT).agg(*map(F.expr, aggregates))
+        events = stage_events(self.tracker, *sorted(self._stages), include_deleted=self._reads_deleted)
+        if self._readings:
+            events = with_values(self.tracker, events, **{name: source for source, name in self._readings.items()})
+        aggregates = [f"{sql} AS {name}" for sql, name in self._totals.items()] or ["count(*)"]
+        totals = events.groupBy(ENROLLMENT).agg(*map(F.expr, aggregates))
+        return totals.join(self._picks.frame(), ENROLLMENT, "left") if self._picks else totals
 
     def select(self, where: str = "true", **columns: str) -> DataFrame:
         """The enrollment id and the named expressions over its facts. Each may use the names before it."""
         named = (f"{sql} AS {name}" for name, sql in columns.items())
         return self.frame().where(where).selectExpr(ENROLLMENT, *named)
 
-    def _events(self) -> DataFrame:
-        events = stage_events(self.tracker, *sorted(self._stages), include_deleted=self._reads_deleted)
-        if self._cell_columns:
-            cells = {
-                f"cell_{index}": (code, f"struct({', '.join(sorted(columns)) or 'true AS present'})")
-                for index, (code, columns) in enumerate(self._cell_columns.items())
-            }
-            events = with_values(self.tracker, events, **cells)
-        if self._stages_read_past_first:
-            openers = (
-                stage_events(self.tracker, *sorted(self._stages_read_past_first))
-                .groupBy(ENROLLMENT, STAGE)
-                .agg(F.expr(f"min({VISIT_ORDER}).{EVENT} AS opener"))
-            )
-            events = events.join(openers.selectExpr(f"opener AS {EVENT}", "true AS opens_stage"), EVENT, "left")
-        return events
-
-    def _filter(self, stages: Sequence[str], include_deleted: bool) -> str:
+    def _look_at(self, stages: Sequence[str], include_deleted: bool) -> None:
         self._stages.update(stages)
         self._reads_deleted |= include_deleted
-        in_stage = self.tracker.stages.among(*stages)
-        return f"FILTER (WHERE {in_stage})" if include_deleted else f"FILTER (WHERE {in_stage} AND {LIVE})"
-
-    def _at_end(self, pick: str, field: Field) -> Cell:
-        name = self._cell_name(field)
-        self._cells_at_ends[pick, field.stage].add(name)
-        return self._cell(field, f"end_{list(self._cells_at_ends).index((pick, field.stage))}.{name}")
-
-    def _earliest_where(self, field: Field, condition: str) -> Cell:
-        name = self._cell_name(field)
-        order = f"IF({name} IS NOT NULL AND {condition}, {VISIT_ORDER}, NULL)"
-        return self._cell(field, self.over_events([field.stage], f"min_by({name}, {order})"))
-
-    def _cell_name(self, field: Field) -> str:
-        """The per-event struct column that holds the field's row."""
-        self.fields_read.add(field)
-        self._cell_columns.setdefault(field.code, set())
-        return f"cell_{list(self._cell_columns).index(field.code)}"
-
-    def _cell(self, field: Field, struct: str) -> Cell:
-        """A cell that notes which stored columns are asked for, so that only those are scanned."""
-
-        def column(name: str) -> str:
-            self._cell_columns[field.code].add(name)
-            return f"{struct}.{name}"
-
-        return Cell(field, f"{struct} IS NOT NULL", column)

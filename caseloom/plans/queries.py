@@ -41,7 +41,7 @@ def custom_rule_pack(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     """The values of the cases that one scheduled run processed."""
-    return processed_values(run_incremental(spark, folder, scratch_folder(spark), RUN_TIME))
+    return _processed_values(run_incremental(spark, folder, scratch_folder(spark), RUN_TIME))
 
 
 def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,10 +121,10 @@ def touch_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The values of the cases that the feeds touch, after taking the feeds in and refreshing those cases."""
-    return processed_values(ingest.ingest_with_refresh(spark, folder, folder, scratch_folder(spark)))
+    return _processed_values(ingest.ingest_with_refresh(spark, folder, folder, scratch_folder(spark)))
 
 
-def processed_values(outcome: Snapshot) -> DataFrame:
+def _processed_values(outcome: Snapshot) -> DataFrame:
     """The stored values of the enrollments that the latest run processed, each with its event's stamp."""
     events = _of_processed(outcome, outcome.read(EVENTS))
     return outcome.read(VALUES).join(events, EVENT).select(ENROLLMENT, *VALUES.columns, "event_lastupdated")

@@ -8,7 +8,7 @@ from caseloom.care import INDIVIDUAL_CARE, CareProgram
 from caseloom.functions.numbers import boolean, integer, number
 from caseloom.functions.times import days_between, month_start
 from caseloom.operators.enrollments import in_program
-from caseloom.operators.events import SESSION_ORDER, VISIT_ORDER, stage_events
+from caseloom.operators.events import SESSION_ORDER, VISIT_ORDER, stage_events, visit_order
 from caseloom.operators.ordering import in_order
 from caseloom.operators.values import with_values
 from caseloom.schema import ENROLLMENT, EVENT
@@ -96,7 +96,7 @@ def trajectory(tracker: Tracker, care: CareProgram = INDIVIDUAL_CARE) -> DataFra
         tracker.hot_enrollments,
         SESSION_ORDER,
         EVENT,
-        extremes={"baseline": ("min", f"struct({VISIT_ORDER} AS visit, score)")},
+        extremes={"baseline": ("min", visit_order("score"))},
     )
     return ordered.groupBy(F.col("position").alias("session_number")).agg(
         F.expr("count(*) AS consultations"),

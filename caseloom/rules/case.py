@@ -16,6 +16,7 @@ from caseloom.functions.literals import literal
 from caseloom.functions.times import latest
 from caseloom.operators.events import VISIT_ORDER, numbered_events
 from caseloom.operators.facts import CaseFacts, Cell, Field, Visit
+from caseloom.operators.picks import Among
 from caseloom.schema import ENROLLMENT, EVENT, RULE_AUTHOR
 from caseloom.sources.tracker import Tracker
 
@@ -77,12 +78,22 @@ class UnappliedWrite(Exception):
 
 @dataclass(frozen=True)
 class _Step:
-    """A write, and the columns that hold its target event, value and stamp where it takes place."""
+    """A write, and the struct column that holds its change row. That row has no event where nothing is done."""
 
     write: Write
-    event: str
-    value: str
-    stamp: str
+    column: str
+
+    @property
+    def applies(self) -> str:
+        return f"{self.column}.{EVENT} IS NOT NULL"
+
+    @property
+    def upserts(self) -> str:
+        return f"({self.applies} AND {self.column}.value IS NOT NULL)"
+
+    def upserted(self, name: str) -> str:
+        """A column of the upserted row; null if there is no upsert."""
+        return f"IF({self.upserts}, {self.column}.{name}, NULL)"
 
 
 class Case(CaseFacts):
@@ -105,34 +116,20 @@ class Case(CaseFacts):
         self._number_checks.add((cell.field, numbers.is_integer("value")))
         return numbers.integer(cell.text)
 
-    def first(self, field: Field) -> Cell:
-        self._require_not_numbered(field)
-        if field not in self._steps:
-            return super().first(field)
-        step = self._steps[field]
-        written = Cell(field, f"{step.value} IS NOT NULL", lambda name: self._written_column(field, name))
-        if step.write.when is None:
-            return written
-        return written.when(f"{step.event} IS NOT NULL", otherwise=super().first(field))
-
-    def earliest(self, field: Field) -> Cell:
-        self._require_not_numbered(field)
-        if field not in self._steps:
-            return super().earliest(field)
-        on_first = self.first(field)
-        return on_first.when(on_first.present, otherwise=self.earliest_after_first(field))
-
-    def last(self, field: Field) -> Cell:
-        self._require_not_written(field)
-        return super().last(field)
-
-    def any_row(self, field: Field) -> Cell:
+    def pick(self, among: Among, field: Field) -> Cell:
+        if field in self._steps and among is Among.FIRST:
+            return self._after_write(field)
+        if field in self._steps and among is Among.LIVE:
+            on_first = self._after_write(field)
+            return on_first.when(on_first.present, otherwise=super().pick(Among.LATER, field))
         self._require_not_written(field)
-        return super().any_row(field)
+        return super().pick(among, field)
 
-    def over_values(self, field: Field, aggregate: Callable[[Cell], str], include_deleted: bool = False) -> str:
+    def over_values(
+        self, field: Field, function: str, reading: Callable[[Cell], str], include_deleted: bool = False
+    ) -> str:
         self._require_not_written(field)
-        return super().over_values(field, aggregate, include_deleted)
+        return super().over_values(field, function, reading, include_deleted)
 
     def first_event(self, stage: str) -> Visit:
         stored = super().first_event(stage)
@@ -144,13 +141,18 @@ class Case(CaseFacts):
 
     def record(self, target: Field, write: Write) -> None:
         """Add a write to the first live event of the target's stage."""
-        index = len(self._steps)
-        step = _Step(write, f"event_{index}", f"value_{index}", f"stamp_{index}")
-        self._step_columns += [
-            f"IF({write.when or 'true'}, {self.first_event(target.stage).id}, NULL) AS {step.event}",
-            f"IF({step.event} IS NULL, NULL, CAST({write.value} AS STRING)) AS {step.value}",
-            f"IF({step.value} IS NULL, NULL, {write.stamp}) AS {step.stamp}",
-        ]
+        step = _Step(write, f"write_{len(self._steps)}")
+        event = self.first_event(target.stage).id
+        change = {
+            EVENT: f"IF({write.when}, {event}, NULL)" if write.when else event,
+            "stage_uid": literal(target.stage),
+            "code": literal(target.code),
+            "value": f"CAST({write.value} AS STRING)",
+            "storedby": write.storedby,
+            "created": write.created or write.stamp,
+            "lastupdated": write.stamp,
+        }
+        self._step_columns.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in change.items())}) AS {step.column}")
         self._steps[target] = step
 
     def record_numbering(self, target: Field) -> None:
@@ -180,15 +182,11 @@ class Case(CaseFacts):
         return [self._step_changes(), *numbered] if self._steps else numbered
 
     def _step_changes(self) -> DataFrame:
-        rows = ", ".join(
-            f"struct({step.event} AS {EVENT}, {literal(target.code)} AS code, {step.value} AS value, "
-            f"{step.write.storedby} AS storedby, {step.write.created or step.stamp} AS created, "
-            f"{step.stamp} AS lastupdated, {literal(target.stage)} AS stage_uid)"
-            for target, step in self._steps.items()
-        )
         return (
             self.frame()
-            .selectExpr(ENROLLMENT, f"inline(array({rows}))")
+            # Built in a projection of its own, the array stays out of the code that runs once per change.
+            .selectExpr(ENROLLMENT, f"array({', '.join(step.column for step in self._steps.values())}) AS writes")
+            .selectExpr(ENROLLMENT, "inline_outer(writes)")
             .where(f"{EVENT} IS NOT NULL")
             .selectExpr(
                 ENROLLMENT,
@@ -196,32 +194,34 @@ class Case(CaseFacts):
                 "code",
                 "IF(value IS NULL, 'delete', 'upsert') AS op",
                 "value",
-                "IF(value IS NULL, NULL, storedby) AS storedby",
-                "IF(value IS NULL, NULL, created) AS created",
-                "lastupdated",
+                *(f"IF(value IS NULL, NULL, {name}) AS {name}" for name in ("storedby", "created", "lastupdated")),
                 "stage_uid",
             )
         )
 
+    def _after_write(self, field: Field) -> Cell:
+        """The field's row on the first event, once its rule has upserted it, deleted it or let it be."""
+        step = self._steps[field]
+        written = Cell(field, step.upserts, lambda name: self._written_column(field, name))
+        if step.write.when is None:
+            return written
+        return written.when(step.applies, otherwise=super().pick(Among.FIRST, field))
+
     def _written_column(self, field: Field, name: str) -> str:
         step = self._steps[field]
         if name in ("value", "lastupdated"):
-            return step.value if name == "value" else step.stamp
+            return step.upserted(name)
         # An upsert leaves the other columns of a stored row as they are.
-        stored = super().first(field)
-        inserted = {"flag": "false", "storedby": step.write.storedby, "created": step.write.created or step.stamp}
-        return f"IF({step.value} IS NULL, NULL, IF({stored.present}, {stored.column(name)}, {inserted[name]}))"
+        stored = super().pick(Among.FIRST, field)
+        inserted = "false" if name == "flag" else f"{step.column}.{name}"
+        return f"IF({step.upserts}, IF({stored.present}, {stored.column(name)}, {inserted}), NULL)"
 
     def _raised_stamps(self, stage: str, which: str) -> list[str]:
         """The stamps that earlier upserts have passed on to the stage's ``first`` or ``latest`` event."""
-        upserts = [step.stamp for field, step in self._steps.items() if field.stage == stage]
+        upserts = [step.upserted("lastupdated") for field, step in self._steps.items() if field.stage == stage]
         numbered = [f"{which}_numbered_{i}" for i, field in enumerate(self._numberings) if field.stage == stage]
         return upserts + numbered
 
-    def _require_not_numbered(self, field: Field) -> None:
-        if field in self._numberings:
-            raise UnappliedWrite(field)
-
     def _require_not_written(self, field: Field) -> None:
         if field in self._steps or field in self._numberings:
             raise UnappliedWrite(field)

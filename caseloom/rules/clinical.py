@@ -65,7 +65,7 @@ class ConditionAtExit(CaseRule):
     def decide(self, case: Case) -> Write:
         rating, change = case.earliest(self.rating), case.earliest(self.score_change)
         outcome = exit_outcome(
-            top_score=case.over_values(self.score, lambda cell: f"max({case.number(cell)})"),
+            top_score=case.over_values(self.score, "max", case.number),
             rating=case.number(rating),
             score_change=case.number(change),
             age=case.integer(case.earliest(self.age)),

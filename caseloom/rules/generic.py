@@ -119,7 +119,7 @@ class SumValues(CaseRule):
     source: Field
 
     def decide(self, case: Case) -> Write:
-        total = case.over_values(self.source, lambda cell: f"sum({case.integer(cell)})")
+        total = case.over_values(self.source, "sum", case.integer)
         return Write(total, case.latest_row_stamp(self.source))
 
 

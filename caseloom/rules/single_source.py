@@ -15,6 +15,7 @@ from caseloom.functions.literals import literal
 from caseloom.functions.times import days_between
 from caseloom.operators.events import stage_events
 from caseloom.operators.facts import Cell, Field
+from caseloom.operators.picks import Among
 from caseloom.rules.case import CHANGE_COLUMNS, Case, Write
 from caseloom.rules.generic import difference
 from caseloom.schema import ENROLLMENT, EVENT, Table
@@ -35,9 +36,8 @@ class SingleSourceCase(Case):
 
     def only_value(self, field: Field) -> tuple[Cell, str]:
         """The field's row, and the condition that there are not several."""
-        count = self.over_values(field, lambda cell: f"count_if({cell.present})", include_deleted=True)
-        self._candidates[str(field)] = count
-        return self.any_row(field), f"{count} <= 1"
+        count = self._candidates[str(field)] = self.count_rows(field, include_deleted=True)
+        return self.pick(Among.ALL, field), f"{count} <= 1"
 
     def only_date(self, stage: str) -> tuple[str, str]:
         """The date of the stage's event, and the condition that there are not several events."""
