@@ -1,4 +1,4 @@
-"""Python values as Spark SQL literals."""
+"""Python values and collections as Spark SQL."""
 
 import re
 from collections.abc import Iterable, Mapping
@@ -40,3 +40,8 @@ def translate(column: str, mapping: Mapping[Scalar, Scalar], result_type: str) -
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in mapping.items())
     choice = f"CASE {column} {branches} END" if branches else "NULL"
     return f"CAST({choice} AS {result_type})"
+
+
+def struct(**fields: str) -> str:
+    """A struct of named expressions."""
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"

@@ -32,19 +32,21 @@ _TABLE_FUNCTIONS = {
         SELECT /*+ REBALANCE */ programinstanceid
         FROM tracker_enrollments
         SEMI JOIN (SELECT programid FROM tracker_programs WHERE uid = program_uid) USING (programid)
-        SEMI JOIN (SELECT programinstanceid FROM (
-                       SELECT programinstanceid, max(lastupdated) AS latest FROM tracker_events GROUP BY ALL)
-                   WHERE latest > since) USING (programinstanceid)""",
+        SEMI JOIN (SELECT DISTINCT programinstanceid FROM tracker_events WHERE lastupdated > since)
+            USING (programinstanceid)""",
     "stage_events(stage_uid STRING)": """
         SELECT event.*
         FROM tracker_events AS event
         SEMI JOIN (SELECT programstageid AS id FROM tracker_stages WHERE uid = stage_uid) ON programstageid = id
         WHERE NOT deleted""",
     "stage_values(stage_uids ARRAY<STRING>, element_code STRING)": """
-        SELECT DISTINCT programinstanceid, programstageinstanceid, dataelementid,
-               value, flag, storedby, entry.created, entry.lastupdated
-        FROM tracker_values AS entry
-        SEMI JOIN (SELECT dataelementid FROM tracker_elements WHERE code = element_code) USING (dataelementid)
+        SELECT programinstanceid, entry.*
+        FROM (
+            SELECT DISTINCT stored.*
+            FROM tracker_values AS stored
+            SEMI JOIN (SELECT dataelementid AS id FROM tracker_elements WHERE code = element_code)
+                ON dataelementid = id
+        ) AS entry
         JOIN tracker_events USING (programstageinstanceid)
         SEMI JOIN (SELECT programstageid FROM tracker_stages WHERE array_contains(stage_uids, uid))
             USING (programstageid)

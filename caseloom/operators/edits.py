@@ -42,7 +42,8 @@ def apply_edits(values: DataFrame, edits: DataFrame) -> DataFrame:
 
 def delete_values(values: DataFrame, keys: DataFrame) -> DataFrame:
     """The value table without ``keys``, one row per remaining key."""
-    return values.join(keys.select(*VALUE_KEY).distinct(), VALUE_KEY, "left_anti").distinct()
+    blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in VALUES.columns.items() if name not in VALUE_KEY)
+    return apply_edits(values, keys.selectExpr(*VALUE_KEY, "'delete' AS op", *blanks))
 
 
 def with_effects(values: DataFrame, edits: DataFrame) -> DataFrame:

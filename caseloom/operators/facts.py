@@ -137,12 +137,12 @@ class CaseFacts:
 
     def earliest(self, field: Field) -> Cell:
         """The value on the first of the stage's events that has such a row."""
-        return self.pick(Among.LIVE, field)
+        return self.pick(Among.ALL, field)
 
     def pick(self, among: Among, field: Field) -> Cell:
         """The value on the first event that has such a row, ``among`` some of the stage's events."""
         self.fields_read.add(field)
-        self._look_at([field.stage], include_deleted=among is Among.ALL)
+        self._look_at([field.stage], include_deleted=False)
         row = self._picks.row(among, field.stage, field.code)
         return Cell(field, f"{row} IS NOT NULL", lambda name: self._picks.column(row, name))
 

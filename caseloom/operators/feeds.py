@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.ordering import in_order
-from caseloom.runtime.skew import HotKeys
+from caseloom.runtime.skew import HotKeys, matching
 from caseloom.schema import ELEMENT, EVENT, EVENTS, VALUE_KEY
 
 KNOWN_OP = "op IN ('upsert', 'delete')"
@@ -20,9 +20,9 @@ def rejected_changes(value_feed: DataFrame) -> DataFrame:
     return value_feed.where(f"op IS NULL OR NOT {KNOWN_OP}").distinct()
 
 
-def changed_keys(value_feed: DataFrame) -> DataFrame:
-    """The distinct keys that are upserted or deleted."""
-    return value_feed.where(KNOWN_OP).select(*VALUE_KEY).distinct()
+def with_changed_keys(rows: DataFrame, value_feed: DataFrame) -> DataFrame:
+    """The ``rows`` whose value key the feed upserts or deletes."""
+    return matching(rows, value_feed.where(KNOWN_OP), VALUE_KEY)
 
 
 def named_events(event_feed: DataFrame, value_feed: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def change_counts(values: DataFrame, value_feed: DataFrame, elements: DataFrame)
     ordered = _in_change_order(changes.where(KNOWN_OP), neighbours=["op"])
     # Only a key's first change meets the stored table, and a hot key shrinks to a few rows before it does.
     transitions = ordered.groupBy(*VALUE_KEY, "op", F.col("previous.op").alias("previous_op")).count()
-    stored = values.selectExpr(*VALUE_KEY, "true AS stored").distinct()
+    stored = _stored_rows(values, changes, "true AS stored")
     present = "coalesce(previous_op = 'upsert', stored, false)"
     outcomes = transitions.join(stored, VALUE_KEY, "left").selectExpr(
         ELEMENT,
@@ -118,9 +118,9 @@ def value_versions(values: DataFrame, value_feed: DataFrame) -> DataFrame:
     )
     superseded = changes.groupBy(*VALUE_KEY).agg(F.expr("min_by(received, changeid) AS valid_to"))
     stored = (
-        values.join(superseded, VALUE_KEY)
+        _stored_rows(values, changes, "max(value) AS value", "max(storedby) AS storedby")
+        .join(superseded, VALUE_KEY)
         .selectExpr(*VALUE_KEY, "0L AS version", "'stored' AS op", "value", "storedby", "valid_to")
-        .distinct()
     )
     return changed.unionByName(stored, allowMissingColumns=True)
 
@@ -140,5 +140,12 @@ def _collapse(changes: DataFrame, op: str, stamp: str) -> DataFrame:
     )
 
 
+def _stored_rows(values: DataFrame, changes: DataFrame, *aggregates: str) -> DataFrame:
+    """One row per changed key that is stored."""
+    # Spark would not split a hot key in the join if the aggregate could reuse the join's partitioning.
+    matched = with_changed_keys(values, changes).hint("rebalance")
+    return matched.groupBy(*VALUE_KEY).agg(*map(F.expr, aggregates))
+
+
 def _in_change_order(changes: DataFrame, neighbours: list[str]) -> DataFrame:
     return in_order(changes.distinct(), HotKeys.find(changes, VALUE_KEY), "changeid", "changeid", neighbours)

@@ -14,12 +14,11 @@ from caseloom.sources.tracker import Tracker
 
 
 class Among(Enum):
-    """Some of an enrollment's events in a stage."""
+    """Some of an enrollment's live events in a stage."""
 
     FIRST = auto()
     LAST = auto()
-    LATER = auto()
-    LIVE = auto()
+    AFTER_FIRST = auto()
     ALL = auto()
 
 
@@ -83,8 +82,8 @@ class Picks:
         return reduce(DataFrame.union, frames)
 
     def _events(self, among: Among, stage: str) -> DataFrame:
-        events = stage_events(self._tracker, stage, include_deleted=among is Among.ALL)
-        if among is Among.LATER:
+        events = stage_events(self._tracker, stage)
+        if among is Among.AFTER_FIRST:
             return events.join(first_events(self._tracker, stage), EVENT, "left_anti")
         return events
 

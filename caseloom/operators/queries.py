@@ -125,19 +125,19 @@ def event_values(spark: SparkSession, folder: str) -> DataFrame:
 def value_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Count, sum and maximum of score, severity and new beneficiaries over every enrollment's consultations."""
     codes = [mh.SCORE, mh.SEVERITY, mh.NEW_BENEFICIARIES]
-    return values.value_totals(open_tracker(spark, folder), CARE.consultation, codes)
+    return stages.value_totals(open_tracker(spark, folder), CARE.consultation, codes)
 
 
 def value_sum(spark: SparkSession, folder: str) -> DataFrame:
     """The new beneficiaries of every enrollment's consultations; only whole numbers add up."""
     tracker = open_tracker(spark, folder)
-    totals = values.value_totals(tracker, CARE.consultation, [mh.NEW_BENEFICIARIES], integers_only=True)
+    totals = stages.value_totals(tracker, CARE.consultation, [mh.NEW_BENEFICIARIES], integers_only=True)
     return totals.selectExpr(ENROLLMENT, "CAST(total AS BIGINT) AS total", "lastupdated")
 
 
 def value_max(spark: SparkSession, folder: str) -> DataFrame:
     """Every enrollment's worst outcome score."""
-    totals = values.value_totals(open_tracker(spark, folder), CARE.consultation, [mh.SCORE])
+    totals = stages.value_totals(open_tracker(spark, folder), CARE.consultation, [mh.SCORE])
     return totals.select(ENROLLMENT, "highest")
 
 

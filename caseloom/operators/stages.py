@@ -1,8 +1,11 @@
 """Single facts about an enrollment's stages, as tables. To get several at once, use ``CaseFacts``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from caseloom.functions.literals import literal
+from caseloom.functions.literals import literal, struct
+from caseloom.functions.numbers import integer, number
 from caseloom.functions.times import days_between, latest
 from caseloom.operators.facts import CaseFacts, Cell, Field
 from caseloom.schema import ENROLLMENT
@@ -57,6 +60,28 @@ def value_counts(tracker: Tracker, field: Field, equals: str | None = None) -> D
     return _for_every_enrollment(tracker, counts, zero="value_rows")
 
 
+def value_totals(tracker: Tracker, stage: str, codes: Sequence[str], integers_only: bool = False) -> DataFrame:
+    """For every enrollment and code, the count, sum and maximum over its live events of ``stage``."""
+    facts, parse = CaseFacts(tracker), integer if integers_only else number
+
+    def amount(cell: Cell) -> str:
+        return f"CAST({parse(cell.text)} AS DECIMAL(18, 6))"
+
+    def totals(field: Field) -> str:
+        return struct(
+            code=literal(field.code),
+            value_rows=f"coalesce({facts.count_rows(field)}, 0)",
+            numbers=f"coalesce({facts.over_values(field, 'count', amount)}, 0)",
+            total=facts.over_values(field, "sum", amount),
+            highest=facts.over_values(field, "max", amount),
+            lastupdated=facts.latest_row_stamp(field),
+        )
+
+    per_code = ", ".join(totals(Field(stage, code)) for code in codes)
+    every_case = tracker.enrollments.join(facts.frame(), ENROLLMENT, "left")
+    return every_case.selectExpr(ENROLLMENT, f"inline(array({per_code}))")
+
+
 def _rows_of(facts: CaseFacts, cell: Cell) -> DataFrame:
     columns = {name: cell.column(name) for name in ("value", "storedby", "created", "lastupdated")}
     return facts.select(where=cell.present, **columns)

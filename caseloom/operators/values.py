@@ -5,13 +5,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.literals import literal
-from caseloom.functions.numbers import integer, number
 from caseloom.operators.events import LIVE, VISIT_ORDER, stage_events
-from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, PROGRAM, STAGE, VALUES
+from caseloom.runtime.skew import HotKeys
+from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, PROGRAM, STAGE
 from caseloom.sources.tracker import Tracker
 
 
+def without_repeats(values: DataFrame) -> DataFrame:
+    """One copy of each value row, with whether it was ``repeated``, ready for a join with the events.
+
+    Sorting each event's rows needs only the shuffle that this join takes anyway. If an event is too large for
+    one task, copies are combined on the map side instead, at the price of a further shuffle.
+    """
+    if HotKeys.find(values, [EVENT]):
+        return values.groupBy(*values.columns).agg(F.expr("count(*) > 1 AS repeated"))
+    by_element = f"OVER (PARTITION BY {EVENT} ORDER BY {ELEMENT})"
+    flagged = values.selectExpr(
+        "*",
+        f"{ELEMENT} <=> lag({ELEMENT}) {by_element} AS is_copy",
+        f"{ELEMENT} <=> lead({ELEMENT}) {by_element} AS repeated",
+    )
+    return flagged.where("NOT is_copy").drop("is_copy")
+
+
 def observations(tracker: Tracker) -> DataFrame:
     """Every value with its element, event, stage, enrollment and program.
 
@@ -29,8 +45,7 @@ def observations(tracker: Tracker) -> DataFrame:
                        WHEN {PROGRAM} IS NULL THEN 'unknown_enrollment'
                        WHEN program_uid IS NULL THEN 'unknown_program' END AS problem"""
     return (
-        tracker.values.drop("flag")
-        .distinct()
+        without_repeats(tracker.values.drop("flag"))
         .join(context, EVENT, "left")
         .join(tracker.elements.rows.selectExpr("*", "true AS known"), ELEMENT, "left")
         .selectExpr(
@@ -53,9 +68,11 @@ def stage_values(
     columns: Sequence[str] = ("value", "storedby", "lastupdated"),
 ) -> DataFrame:
     """The stored ``columns`` of the values of ``codes`` on the events of ``stages``."""
-    values = element_values(tracker, *codes).select(*VALUES.key, *columns).distinct()
-    events = stage_events(tracker, *stages, include_deleted=include_deleted)
-    return values.join(events.select(EVENT, ENROLLMENT, STAGE, "deleted"), EVENT).selectExpr(
+    # An event's set holds at most one row per code.
+    rows = F.expr(f"collect_set(struct({', '.join([ELEMENT, *columns])})) AS rows")
+    events = stage_events(tracker, *stages, include_deleted=include_deleted).select(EVENT, ENROLLMENT, STAGE, "deleted")
+    joined = events.join(element_values(tracker, *codes).groupBy(EVENT).agg(rows), EVENT)
+    return joined.selectExpr(*events.columns, "inline(rows)").selectExpr(
         ENROLLMENT,
         EVENT,
         f"{tracker.stages.name_among(*stages)} AS stage_uid",
@@ -132,24 +149,3 @@ def baselines_and_endlines(tracker: Tracker, stage: str) -> DataFrame:
         .join(tracker.elements.rows.where("code IS NOT NULL"), ELEMENT)
         .select(ENROLLMENT, "code", "baseline", "baseline_lastupdated", "endline", "endline_lastupdated")
     )
-
-
-def value_totals(tracker: Tracker, stage: str, codes: Sequence[str], integers_only: bool = False) -> DataFrame:
-    """For every enrollment and code, the count, sum and maximum over its live events of ``stage``."""
-    amount = integer("value") if integers_only else number("value")
-    totals = (
-        element_values(tracker, *codes)
-        .selectExpr(*VALUES.key, f"CAST({amount} AS DECIMAL(18, 6)) AS amount", "lastupdated")
-        .distinct()
-        .join(stage_events(tracker, stage).select(EVENT, ENROLLMENT), EVENT)
-        .groupBy(ENROLLMENT, F.expr(tracker.elements.name_among(*codes)).alias("code"))
-        .agg(
-            F.expr("count(*) AS value_rows"),
-            F.expr("count(amount) AS numbers"),
-            F.expr("sum(amount) AS total"),
-            F.expr("max(amount) AS highest"),
-            F.expr("max(lastupdated) AS lastupdated"),
-        )
-    )
-    wanted = tracker.enrollments.selectExpr(ENROLLMENT, f"explode(array({', '.join(map(literal, codes))})) AS code")
-    return wanted.join(totals, [ENROLLMENT, "code"], "left").fillna({"value_rows": 0, "numbers": 0})

@@ -36,7 +36,7 @@ def backfill_scores(
     draft = Draft(spark, source, output, reads=(*TRACKER_TABLES, RUN_MARKERS))
     if not draft.base.read(RUN_MARKERS).where(f"name = {literal(MARKER_NAME)}").isEmpty():
         return draft.base
-    tracker, pack = draft.base.tracker, individual_care_pack(care)
+    tracker, pack = draft.base.tracker.prepared(), individual_care_pack(care)
     tracker.elements.require([SCORE])
     if refresh:
         pack.check(tracker)
@@ -46,7 +46,7 @@ def backfill_scores(
     corrections = store_changes(draft, cases, derivation, [SCORE], SCORE_CORRECTIONS, include_deleted=True)
     apply_changes(draft, cases, corrections, [SCORE])
     if refresh:
-        corrected = select_cases(draft.preview().tracker, corrections.select(ENROLLMENT).distinct())
+        corrected = select_cases(draft.preview().tracker.prepared(), corrections.select(ENROLLMENT).distinct())
         refresh_cases(draft, corrected, pack)
     draft.append(RUN_MARKERS, single_row(spark, RUN_MARKERS, name=MARKER_NAME, value=MARKER_VALUE))
     return draft.commit()

@@ -8,10 +8,12 @@ from caseloom.functions.literals import literal
 from caseloom.operators.edits import with_effects
 from caseloom.operators.values import element_values
 from caseloom.plans.refresh import StagedRun, stage_incremental
+from caseloom.plans.writes import PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.parallel import together
-from caseloom.schema import Table
+from caseloom.runtime.skew import matching
+from caseloom.schema import EVENT, Table
 from caseloom.sources.parquet import single_row
 from caseloom.sources.store import Snapshot
 
@@ -62,7 +64,7 @@ def catch_up(
             run_cursor=staged.cursor,
             enrollments=enrollments,
             values_changed=values_changed,
-            logged=enrollments > 0,
+            logged=staged.found_work,
         )
         staged.draft.append(CATCH_UP_RUNS, summary)
         snapshot = staged.commit()
@@ -75,7 +77,9 @@ def _runs(snapshot: Snapshot, first_start: datetime) -> DataFrame:
 
 def _measure(staged: StagedRun, pack: RulePack) -> list[int]:
     """How many enrollments a run processed, and how many values it inserted, removed or altered."""
-    if staged.changes is None:
+    if not staged.found_work:
         return [0, 0]
-    effects = with_effects(element_values(staged.cases.tracker, *pack.target_codes), staged.changes)
-    return together(staged.draft.spark, staged.cases.enrollments.count, effects.where("alters").count)
+    before, after = staged.draft.base.tracker, staged.draft.preview()
+    changes = after.read(RULE_CHANGES)
+    effects = with_effects(matching(element_values(before, *pack.target_codes), changes, [EVENT]), changes)
+    return together(after.spark, after.read(PROCESSED_ENROLLMENTS).count, effects.where("alters").count)

@@ -82,7 +82,7 @@ def ingest_with_refresh(
         lambda: write_merged_events(draft, EVENTS, stored.events, event_feed),
         lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(value_feed)),
     )
-    merged = draft.preview().tracker
+    merged = draft.preview().tracker.prepared()
     touched = in_program(merged, owners(merged, named_events(event_feed, value_feed)), pack.program)
     refresh_cases(draft, select_cases(merged, touched), pack)
     return draft.commit()

@@ -22,6 +22,7 @@ from caseloom.schema import (
     EVENT,
     EVENTS,
     RULE_AUTHOR,
+    STAGE,
     STAGES,
     VALUE_KEY,
     VALUES,
@@ -86,10 +87,11 @@ def stranded_values(tracker: Tracker, care: CareProgram = INDIVIDUAL_CARE) -> Da
     )
     return (
         tracker.values.where(f"storedby = {literal(RULE_AUTHOR)}")
+        .select(*VALUE_KEY, "value")
+        .distinct()
         .join(abandoned, EVENT)
         .join(tracker.elements.rows, ELEMENT, "left")
         .select(*RETRACTED_VALUES.columns)
-        .distinct()
     )
 
 
@@ -103,16 +105,17 @@ def retract_stranded(spark: SparkSession, source: str, output: str, care: CarePr
 
 
 def compact(spark: SparkSession, output: str) -> Snapshot:
-    """Rewrite an output's events and values as one plain Parquet folder each, clustered by event.
+    """Rewrite an output's events and values as one plain Parquet folder each, so readers resolve no increments.
 
-    Readers then have no increments to resolve, and the values of an event combine before any shuffle.
+    Each file holds a range of events, so an event's values combine before any shuffle. Within a file the rows
+    are sorted by stage or element, so a scan for some of these skips the pages of all others.
     """
     draft = Draft(spark, output, output, reads=[EVENTS, VALUES])
 
-    def rewrite(table: Table) -> None:
+    def rewrite(table: Table, kind: str) -> None:
         rows = draft.base.read(table)
-        unique = rows if draft.holds(table) else rows.distinct()
-        draft.replace(table, unique.repartitionByRange(*table.key).sortWithinPartitions(*table.key))
+        unique = rows if draft.base.is_written(table) else rows.distinct()
+        draft.replace(table, unique.repartitionByRange(*table.key).sortWithinPartitions(kind, EVENT))
 
-    together(spark, partial(rewrite, EVENTS), partial(rewrite, VALUES))
+    together(spark, partial(rewrite, EVENTS, STAGE), partial(rewrite, VALUES, ELEMENT))
     return draft.commit()

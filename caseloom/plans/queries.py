@@ -17,7 +17,7 @@ from caseloom.rules.case import CHANGE_COLUMNS
 from caseloom.rules.pack import RulePack
 from caseloom.rules.queries import RUN_TIME
 from caseloom.runtime.scratch import scratch_folder
-from caseloom.schema import ENROLLMENT, EVENT, EVENT_FEED, EVENTS, RUN_LOG, VALUE_FEED, VALUE_KEY, VALUES
+from caseloom.schema import ENROLLMENT, EVENT, EVENT_FEED, EVENTS, RUN_LOG, VALUE_FEED, VALUES
 from caseloom.sources.parquet import write_table
 from caseloom.sources.store import Snapshot, open_tracker
 
@@ -102,8 +102,7 @@ def merge_values(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_value_only(spark: SparkSession, folder: str) -> DataFrame:
     """The values that the feed upserts, after taking its upserts as silent corrections."""
     outcome = ingest.ingest_corrections(spark, folder, folder, scratch_folder(spark))
-    corrected = feeds.changed_keys(outcome.read(VALUE_FEED).where("op = 'upsert'"))
-    return outcome.read(VALUES).join(corrected, VALUE_KEY, "left_semi")
+    return feeds.with_changed_keys(outcome.read(VALUES), outcome.read(VALUE_FEED).where("op = 'upsert'"))
 
 
 def merge_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators.edits import with_effects
-from caseloom.operators.enrollments import DEFAULT_CURSOR, Selection, due_cases, read_cursor
+from caseloom.operators.enrollments import DEFAULT_CURSOR, due_cases, read_cursor
 from caseloom.operators.values import element_values
 from caseloom.plans.writes import refresh_cases
 from caseloom.rules.engine import as_edits, derive
@@ -27,7 +27,7 @@ def run_pack(
 ) -> Snapshot:
     """Refresh the cases changed after ``since``, or all of the pack's program. Leaves the run log alone."""
     draft = Draft(spark, source, output, reads=TRACKER_TABLES)
-    tracker = draft.base.tracker
+    tracker = draft.base.tracker.prepared()
     pack.check(tracker)
     refresh_cases(draft, due_cases(tracker, pack.program, since), pack)
     return draft.commit()
@@ -37,7 +37,7 @@ def preview_pack(
     tracker: Tracker, since: datetime | None = DEFAULT_CURSOR, pack: RulePack = INDIVIDUAL_CARE_PACK
 ) -> DataFrame:
     """The changes that ``run_pack`` would make, each with its effect on the stored values."""
-    pack.check(tracker)
+    pack.check(tracker.prepared())
     cases = due_cases(tracker, pack.program, since).tracker
     edits = as_edits(cases, derive(cases, pack.rules).changes, pack.target_codes)
     return with_effects(element_values(cases, *pack.target_codes), edits)
@@ -45,21 +45,17 @@ def preview_pack(
 
 @dataclass(frozen=True)
 class StagedRun:
-    """A scheduled run whose values and events are written, but which is not logged and not yet visible.
-
-    ``changes`` is ``None`` if no case was due.
-    """
+    """A scheduled run whose values and events are written, but which is not logged and not yet visible."""
 
     draft: Draft
     run_time: datetime
     cursor: datetime
-    cases: Selection
-    changes: DataFrame | None
+    found_work: bool
 
     def commit(self) -> Snapshot:
         """Log the start time, unless no case was due, and publish it together with the tables."""
         draft = self.draft
-        if self.changes is not None:
+        if self.found_work:
             last_id = draft.base.read(RUN_LOG).selectExpr("max(id)").first()[0] or 0
             draft.append(RUN_LOG, single_row(draft.spark, RUN_LOG, id=last_id + 1, executiondate=self.run_time))
         elif not draft.base.parts(RUN_LOG):
@@ -72,12 +68,18 @@ def stage_incremental(
 ) -> StagedRun:
     """Do all the work of ``run_incremental`` short of committing it."""
     draft = Draft(spark, source, output, reads=(*TRACKER_TABLES, RUN_LOG))
-    tracker = draft.base.tracker
-    pack.check(tracker)
     cursor = read_cursor(draft.base.read(RUN_LOG))
+    work = f"{pack} at {run_time}"
+    if draft.adopt(work):
+        return StagedRun(draft, run_time, cursor, found_work=True)
+
+    tracker = draft.base.tracker.prepared()
+    pack.check(tracker)
     cases = due_cases(tracker, pack.program, cursor)
-    changes = refresh_cases(draft, cases, pack) if cases.event_count else None
-    return StagedRun(draft, run_time, cursor, cases, changes)
+    if cases.event_count:
+        refresh_cases(draft, cases, pack)
+        draft.park(work)
+    return StagedRun(draft, run_time, cursor, found_work=cases.event_count > 0)
 
 
 def run_incremental(
@@ -85,6 +87,7 @@ def run_incremental(
 ) -> Snapshot:
     """The scheduled job: refresh the cases changed since the last logged run, then log ``run_time``.
 
-    Values, event stamps and the log row take effect together. After a failure, call it again.
+    Values, event stamps and the log row take effect together. After a failure, call it again; with the same
+    ``run_time``, tables that were already written in full are not computed twice.
     """
     return stage_incremental(spark, source, output, run_time, pack).commit()

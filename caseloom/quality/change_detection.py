@@ -9,7 +9,8 @@ from caseloom.functions.literals import literal
 from caseloom.operators.enrollments import DEFAULT_CURSOR, in_program
 from caseloom.operators.feeds import KNOWN_OP, merge_events
 from caseloom.operators.periods import join_periods
-from caseloom.schema import ELEMENT, ENROLLMENT, EVENT
+from caseloom.operators.values import without_repeats
+from caseloom.schema import ENROLLMENT, EVENT, VALUE_KEY
 from caseloom.sources.tracker import Tracker
 
 
@@ -17,11 +18,11 @@ def lagging_events(tracker: Tracker) -> DataFrame:
     """Events whose stamp is missing or earlier than one of their values', and the stamp they should carry."""
     events = tracker.events.selectExpr(ENROLLMENT, EVENT, "lastupdated AS event_lastupdated")
     return (
-        tracker.values.where("lastupdated IS NOT NULL")
+        without_repeats(tracker.values.select(*VALUE_KEY, "lastupdated").where("lastupdated IS NOT NULL"))
         .join(events, EVENT)
         .where("event_lastupdated IS NULL OR event_lastupdated < lastupdated")
         .groupBy(*events.columns)
-        .agg(F.expr("max(lastupdated) AS due_lastupdated"), F.expr(f"count(DISTINCT {ELEMENT}) AS values_ahead"))
+        .agg(F.expr("max(lastupdated) AS due_lastupdated"), F.expr("count(*) AS values_ahead"))
     )
 
 
@@ -68,8 +69,8 @@ def workload_per_run(tracker: Tracker, run_log: DataFrame, program: str) -> Data
         .distinct()
         .selectExpr("run_time", f"lag(run_time, 1, {literal(DEFAULT_CURSOR)}) OVER (ORDER BY run_time) AS previous_run")
     )
-    stamps = tracker.events.select(ENROLLMENT, "lastupdated")
-    per_case = join_periods(stamps, "lastupdated", runs, "previous_run", "run_time").groupBy(ENROLLMENT, "run_time").count()
+    placed = join_periods(tracker.events, "lastupdated", runs, "previous_run", "run_time")
+    per_case = placed.groupBy(ENROLLMENT, "run_time").count()
     loads = (
         in_program(tracker, per_case, program)
         .groupBy("run_time")

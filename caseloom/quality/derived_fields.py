@@ -27,11 +27,11 @@ def name_usage(tracker: Tracker, programs: list[str], stages: list[str], codes:
         for name in dict.fromkeys(names)
     )
     carriers = [
-        tracker.enrollments.where(tracker.programs.among(*programs)).selectExpr("'program' AS kind", f"{PROGRAM} AS id"),
+        tracker.enrollments.where(tracker.programs.among(*programs)).selectExpr("'program'", PROGRAM),
         tracker.events.where(tracker.stages.among(*stages)).selectExpr("'stage'", STAGE),
         element_values(tracker, *codes).select(*VALUE_KEY).distinct().selectExpr("'element'", ELEMENT),
     ]
-    uses = reduce(DataFrame.union, carriers).groupBy("kind", "id").count()
+    uses = reduce(DataFrame.union, carriers).toDF("kind", "id").groupBy("kind", "id").count()
     names = tracker.spark.sql(f"SELECT * FROM VALUES {resolved} AS resolved(kind, name, id)")
     return names.join(uses, ["kind", "id"], "left").selectExpr("kind", "name", "id", "coalesce(count, 0) AS uses")
 

@@ -12,6 +12,7 @@ from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, RULE_AUTHOR
 from caseloom.sources.tracker import Tracker
 
 _SAME_VISIT = [ENROLLMENT, "visit_date", "content"]
+_ELEMENTS_PER_BLOCK = 4096
 
 
 def repeated_visits(tracker: Tracker, stage: str) -> DataFrame:
@@ -39,15 +40,18 @@ def repeated_visits(tracker: Tracker, stage: str) -> DataFrame:
 
 
 def _content_digests(tracker: Tracker) -> DataFrame:
-    """Per event, the SHA-256 of its set of entered (element, value) pairs.
+    """Per event, a 120-bit digest of its set of entered (element, value) pairs.
 
-    The set has one short entry per element: long texts enter by their own digest, and a length prefix
-    keeps entries from running into each other.
+    The pairs are gathered in blocks of element ids, which bounds each set even for an event full of unknown
+    elements. The blocks' SHA-256 digests then combine in any order.
     """
-    text = "IF(length(value) > 64, concat('#', sha2(value, 256)), concat('=', length(value), ':', value))"
-    entry = f"concat({ELEMENT}, coalesce({text}, '!'))"
+    # The length prefix keeps pairs from running into each other, and tells null from every text.
+    pair = f"concat({ELEMENT}, coalesce(concat('=', octet_length(value), ':', value), '!'))"
+    halves = ", ".join(f"bit_xor(CAST(conv(substr(digest, {start}, 15), 16, 10) AS BIGINT))" for start in (1, 16))
     return (
         tracker.values.where(f"NOT storedby <=> {literal(RULE_AUTHOR)}")
+        .groupBy(EVENT, F.expr(f"{ELEMENT} DIV {_ELEMENTS_PER_BLOCK}"))
+        .agg(F.expr(f"sha2(array_join(sort_array(collect_set({pair})), ';'), 256) AS digest"))
         .groupBy(EVENT)
-        .agg(F.expr(f"unhex(sha2(array_join(sort_array(collect_set({entry})), ';'), 256)) AS content"))
+        .agg(F.expr(f"array({halves}) AS content"))
     )

@@ -8,9 +8,10 @@ from caseloom import care as mh
 from caseloom.care import INDIVIDUAL_CARE, CareProgram
 from caseloom.functions.literals import literal
 from caseloom.functions.numbers import is_integer, is_number
-from caseloom.functions.times import days_between
+from caseloom.functions.times import day
 from caseloom.operators.events import LIVE
 from caseloom.operators.facts import CaseFacts
+from caseloom.operators.values import without_repeats
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, STAGE, VALUES
 from caseloom.sources.parquet import Screened, write_screened
 from caseloom.sources.tracker import Tracker
@@ -38,10 +39,9 @@ def screen_values(tracker: Tracker, output: str) -> Screened:
         "bad_boolean": f"{among(*BOOLEAN_CODES)} AND value NOT IN ('true', 'false')",
     }
     # A null among a row's problems stands for its accepted copy.
-    problems = "concat(IF(size(faults) = 0, array(NULL), faults), IF(count > 1, array('repeated'), array()))"
+    problems = "concat(IF(size(faults) = 0, array(NULL), faults), IF(repeated, array('repeated'), array()))"
     checked = (
-        tracker.values.groupBy(*VALUES.columns)
-        .count()
+        without_repeats(tracker.values)
         .join(tracker.events.selectExpr(EVENT, "true AS event_known"), EVENT, "left")
         .join(tracker.elements.rows.selectExpr(ELEMENT, "true AS element_known"), ELEMENT, "left")
         .selectExpr("*", f"{_failed(faults)} AS faults")
@@ -54,7 +54,8 @@ def event_problems(tracker: Tracker, care: CareProgram = INDIVIDUAL_CARE) -> Dat
     """One row per event and problem. Dates and order are checked for live events only."""
     facts = CaseFacts(tracker)
     intake, closure = facts.first_event(care.first_visit), facts.first_event(care.closure)
-    bounds = facts.select(intake=intake.id, opened=intake.date, closure=closure.id, closed=closure.date)
+    bounds = facts.select(intake=intake.id, opened=day(intake.date), closure=closure.id, closed=day(closure.date))
+    visit_day = day("executiondate")
 
     def live(*stages: str) -> str:
         return f"{LIVE} AND {tracker.stages.among(*stages)}"
@@ -66,8 +67,8 @@ def event_problems(tracker: Tracker, care: CareProgram = INDIVIDUAL_CARE) -> Dat
         "no_stamp": "lastupdated IS NULL",
         "undated": f"{LIVE} AND executiondate IS NULL",
         "extra_event": f"{live(care.first_visit)} AND {EVENT} <> intake OR {live(care.closure)} AND {EVENT} <> closure",
-        "before_first_visit": f"{live(care.consultation, care.closure)} AND {days_between('opened', 'executiondate')} < 0",
-        "after_closure": f"{live(care.consultation)} AND {days_between('closed', 'executiondate')} > 0",
+        "before_first_visit": f"{live(care.consultation, care.closure)} AND {visit_day} < opened",
+        "after_closure": f"{live(care.consultation)} AND {visit_day} > closed",
     }
     return (
         tracker.join_cases(tracker.events, bounds.join(tracker.enrollments, ENROLLMENT, "full"), "left")

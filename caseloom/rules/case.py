@@ -7,12 +7,13 @@ row, and later rules read those columns, so a whole chain of rules is one projec
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions import numbers
-from caseloom.functions.literals import literal
+from caseloom.functions.literals import literal, struct
 from caseloom.functions.times import latest
 from caseloom.operators.events import VISIT_ORDER, numbered_events
 from caseloom.operators.facts import CaseFacts, Cell, Field, Visit
@@ -43,6 +44,16 @@ class Write:
         """Pass a value on with its own author and times."""
         return cls(source.text, source.stamp, when, source.column("storedby"), source.column("created"))
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The columns of the row to upsert."""
+        return {
+            "value": f"CAST({self.value} AS STRING)",
+            "storedby": self.storedby,
+            "created": self.created or self.stamp,
+            "lastupdated": self.stamp,
+        }
+
 
 @dataclass(frozen=True, kw_only=True)
 class Rule(ABC):
@@ -119,9 +130,9 @@ class Case(CaseFacts):
     def pick(self, among: Among, field: Field) -> Cell:
         if field in self._steps and among is Among.FIRST:
             return self._after_write(field)
-        if field in self._steps and among is Among.LIVE:
+        if field in self._steps and among is Among.ALL:
             on_first = self._after_write(field)
-            return on_first.when(on_first.present, otherwise=super().pick(Among.LATER, field))
+            return on_first.when(on_first.present, otherwise=super().pick(Among.AFTER_FIRST, field))
         self._require_not_written(field)
         return super().pick(among, field)
 
@@ -143,16 +154,13 @@ class Case(CaseFacts):
         """Add a write to the first live event of the target's stage."""
         step = _Step(write, f"write_{len(self._steps)}")
         event = self.first_event(target.stage).id
-        change = {
-            EVENT: f"IF({write.when}, {event}, NULL)" if write.when else event,
-            "stage_uid": literal(target.stage),
-            "code": literal(target.code),
-            "value": f"CAST({write.value} AS STRING)",
-            "storedby": write.storedby,
-            "created": write.created or write.stamp,
-            "lastupdated": write.stamp,
-        }
-        self._step_columns.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in change.items())}) AS {step.column}")
+        change = struct(
+            **{EVENT: f"IF({write.when}, {event}, NULL)" if write.when else event},
+            stage_uid=literal(target.stage),
+            code=literal(target.code),
+            **write.columns,
+        )
+        self._step_columns.append(f"{change} AS {step.column}")
         self._steps[target] = step
 
     def record_numbering(self, target: Field) -> None:
@@ -176,14 +184,16 @@ class Case(CaseFacts):
             facts = facts.join(stamps, ENROLLMENT, "left")
         return facts.selectExpr("*", *self._step_columns)
 
-    def changes(self) -> list[DataFrame]:
-        """The recorded writes as frames of ``CHANGE_COLUMNS`` and the target's ``stage_uid``."""
-        numbered = [_numbering_changes(target, events) for target, events in self._numberings.items()]
-        return [self._step_changes(), *numbered] if self._steps else numbered
+    def changes(self) -> DataFrame:
+        """All recorded writes, with ``CHANGE_COLUMNS`` and the target's ``stage_uid``."""
+        frames = [self.case_changes(self.frame())] if self._steps else []
+        frames += [_numbering_changes(target, events) for target, events in self._numberings.items()]
+        return reduce(DataFrame.union, frames)
 
-    def _step_changes(self) -> DataFrame:
+    def case_changes(self, frame: DataFrame) -> DataFrame:
+        """The writes to first events that this case's ``frame`` holds, one per row."""
         return (
-            self.frame()
+            frame
             # Built in a projection of its own, the array stays out of the code that runs once per change.
             .selectExpr(ENROLLMENT, f"array({', '.join(step.column for step in self._steps.values())}) AS writes")
             .selectExpr(ENROLLMENT, "inline_outer(writes)")

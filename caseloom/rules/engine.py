@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -41,7 +40,7 @@ def derive(tracker: Tracker, rules: Sequence[Rule]) -> Derivation:
             rule.apply_to(case)
         except UnappliedWrite:
             return _in_two_passes(tracker, rules[:index], rules[index:])
-    return Derivation(reduce(DataFrame.union, case.changes()), frozenset(case.number_checks))
+    return Derivation(case.changes(), frozenset(case.number_checks))
 
 
 def as_edits(tracker: Tracker, changes: DataFrame, codes: Iterable[str]) -> DataFrame:

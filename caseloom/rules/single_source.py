@@ -11,13 +11,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from caseloom.functions.literals import literal
+from caseloom.functions.literals import literal, struct
 from caseloom.functions.times import days_between
 from caseloom.operators.events import stage_events
 from caseloom.operators.facts import Cell, Field
-from caseloom.operators.picks import Among
 from caseloom.rules.case import CHANGE_COLUMNS, Case, Write
 from caseloom.rules.generic import difference
+from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT, Table
 from caseloom.sources.parquet import no_rows
 from caseloom.sources.tracker import Tracker
@@ -37,21 +37,23 @@ class SingleSourceCase(Case):
     def only_value(self, field: Field) -> tuple[Cell, str]:
         """The field's row, and the condition that there are not several."""
         count = self._candidates[str(field)] = self.count_rows(field, include_deleted=True)
-        return self.pick(Among.ALL, field), f"{count} <= 1"
+
+        def column(name: str) -> str:
+            return self.over_values(field, "max", lambda row: row.column(name), include_deleted=True)
+
+        return Cell(field, f"{count} > 0", column), f"{count} <= 1"
 
     def only_date(self, stage: str) -> tuple[str, str]:
         """The date of the stage's event, and the condition that there are not several events."""
         count = self._candidates[stage] = self.count(stage, include_deleted=True)
         return self.over_events([stage], "max(executiondate)", include_deleted=True), f"{count} <= 1"
 
-    def ambiguous(self) -> DataFrame:
-        """One row per enrollment and source that has several candidates."""
+    def ambiguous(self, frame: DataFrame) -> DataFrame:
+        """One row per enrollment of this case's ``frame`` and source that has several candidates."""
         if not self._candidates:
             return no_rows(self.tracker.spark, AMBIGUOUS_ENROLLMENTS)
-        sources = ", ".join(
-            f"struct({literal(source)} AS source, {count} AS candidates)" for source, count in self._candidates.items()
-        )
-        return self.frame().selectExpr(ENROLLMENT, f"inline(array({sources}))").where("candidates > 1")
+        sources = ", ".join(struct(source=literal(name), candidates=count) for name, count in self._candidates.items())
+        return frame.selectExpr(ENROLLMENT, f"inline(array({sources}))").where("candidates > 1")
 
 
 @dataclass(frozen=True)
@@ -115,15 +117,17 @@ def fill_stage(tracker: Tracker, rules: Sequence[StageRule]) -> SingleSourceResu
         raise ValueError("the rules must write different codes on one stage")
     case = SingleSourceCase(tracker)
     writes = ", ".join(_write_struct(rule.target, rule.decide(case)) for rule in rules)
-    per_case = case.select(targets=case.count(*stages, include_deleted=True), writes=f"array({writes})")
+    has_target = f"{case.count(*stages, include_deleted=True)} > 0"
+    frame = materialize(case.frame())
+    per_case = frame.where(has_target).selectExpr(ENROLLMENT, f"array({writes}) AS writes")
     targets = stage_events(tracker, *stages, include_deleted=True).select(ENROLLMENT, EVENT)
     changes = (
-        tracker.join_cases(targets, per_case.where("targets > 0"))
+        tracker.join_cases(targets, per_case)
         .selectExpr(ENROLLMENT, EVENT, "'upsert' AS op", "inline(writes)")
         .where("applies")
         .select(*CHANGE_COLUMNS)
     )
-    return SingleSourceResult(changes, case.ambiguous())
+    return SingleSourceResult(changes, case.ambiguous(frame))
 
 
 def subtract_stages(tracker: Tracker, minuend: Field, subtrahend: Field, target: Field) -> SingleSourceResult:
@@ -135,13 +139,9 @@ def subtract_stages(tracker: Tracker, minuend: Field, subtrahend: Field, target:
     (left, one_left), (right, one_right) = case.only_value(minuend), case.only_value(subtrahend)
     applies = f"{case.has(minuend.stage, subtrahend.stage)} AND {one_left} AND {one_right}"
     case.record(target, difference(case, left, right, when=applies))
-    (changes,) = case.changes()
-    return SingleSourceResult(changes.select(*CHANGE_COLUMNS), case.ambiguous())
+    frame = materialize(case.frame())
+    return SingleSourceResult(case.case_changes(frame).select(*CHANGE_COLUMNS), case.ambiguous(frame))
 
 
 def _write_struct(target: Field, write: Write) -> str:
-    return (
-        f"struct({write.when or 'true'} AS applies, {literal(target.code)} AS code, "
-        f"CAST({write.value} AS STRING) AS value, {write.storedby} AS storedby, "
-        f"{write.created or write.stamp} AS created, {write.stamp} AS lastupdated)"
-    )
+    return struct(applies=write.when or "true", code=literal(target.code), **write.columns)

@@ -9,6 +9,12 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Values are many times larger than what they join; where that side proves small, they need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Accepted and quarantined rows go to their two folders without being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # One refresh compiles more classes than the default cache holds, and streams repeat it in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams cut lineage in every batch; this lets Spark drop the files that no plan uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state has no watermark, so it belongs on disk rather than on the heap.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.caseloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
@@ -32,9 +33,9 @@ class HotKeys:
         threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
         sightings = min(_SIGHTINGS, threshold)
         largest = (
-            rows.selectExpr(f"{_hash(columns)} AS key")
+            rows.select(*columns)
             .sample(sightings / threshold, seed=0)
-            .groupBy("key")
+            .groupBy(F.expr(_hash(columns)))
             .count()
             .where(f"count >= {sightings}")
             .orderBy("count", ascending=False)
@@ -65,5 +66,14 @@ class HotKeys:
         return salted.join(replicated, [*self.columns, "_salt"], how).drop("_salt")
 
 
+def matching(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``columns`` occur in ``keys``. Either side may repeat one key very often.
+
+    Repeats in ``keys`` collapse on the map side. A hot key in ``rows`` is split by adaptive execution, which
+    does so only if both sides come straight out of a shuffle; the rebalance sees to that.
+    """
+    return rows.join(keys.select(*columns).distinct().hint("rebalance"), list(columns), "left_semi")
+
+
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

@@ -2,7 +2,8 @@
 
 A job writes its tables into a fresh folder and then publishes a small numbered manifest that names them.
 Readers follow the newest manifest, so a job that stops halfway changes nothing and can simply be run
-again. Nothing is overwritten or deleted, and tables that no job has written are read from the export.
+again. Nothing is overwritten or deleted. Tables that no job has written are read from the export that the
+output was started from, which must therefore stay as it is.
 
     <output>/versions/0000000002/manifest.json
     <output>/data/<attempt>/<table>-<part>/*.parquet
@@ -10,6 +11,7 @@ again. Nothing is overwritten or deleted, and tables that no job has written are
 Frequent jobs add only their changed rows as a further part of a table instead of rewriting it.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Sequence
@@ -153,6 +155,18 @@ class Draft:
         """Let ``table`` start out with the present content of ``original``, without copying it."""
         self._parts[table.name] = self.preview().parts(original)
 
+    def park(self, work: str) -> None:
+        """Note that the writes so far complete ``work``, so that a restart need not redo it."""
+        self._output.claim(self._parking_place(work), _MANIFEST, json.dumps(self._parts))
+
+    def adopt(self, work: str) -> bool:
+        """Take over the writes of an earlier attempt that parked the same work on the same version, if any."""
+        note = f"{self._parking_place(work)}/{_MANIFEST}"
+        if not self._output.exists(note):
+            return False
+        self._parts = json.loads(self._output.read_text(note))
+        return True
+
     def commit(self, **batches: int) -> Snapshot:
         """Publish all writes at once, together with the batch numbers of the streams that made them."""
         base = self.base.manifest
@@ -172,6 +186,10 @@ class Draft:
             raise ValueError(f"{self._output.uri} continues {newest.source}; use a new output for {source}")
         return newest
 
+    def _parking_place(self, work: str) -> str:
+        identity = json.dumps([asdict(self.base.manifest), work], sort_keys=True)
+        return f"parked/{hashlib.sha256(identity.encode()).hexdigest()}"
+
     def _add_increment(self, table: Table, part: str) -> None:
         first, *increments = [*self.preview().parts(table), part]
         if len(increments) > MAX_INCREMENTS:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.literals import literal, one_of, translate
+from caseloom.runtime.parallel import together
 from caseloom.runtime.skew import HotKeys
 from caseloom.schema import ELEMENTS, ENROLLMENT, ENROLLMENTS, EVENT, EVENTS, PROGRAMS, STAGES, VALUES, Table
 
@@ -28,6 +29,7 @@ class Dimension:
         self._table = table
         self._read = read
         self._id, self._name = table.columns
+        self._preloaded: list[tuple[int, str]] | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -35,8 +37,9 @@ class Dimension:
 
     def find(self, name: str) -> int | None:
         """The id of the row with exactly this name, if there is one."""
-        if len(self._preloaded) < _PRELOADED_NAMES:
-            matches = [row for row in self._preloaded if row[1] == name]
+        preloaded = self.preload()
+        if len(preloaded) < _PRELOADED_NAMES:
+            matches = [row for row in preloaded if row[1] == name]
         else:
             matches = self.rows.where(f"{self._name} = {literal(name)}").take(2)
         if len(matches) > 1:
@@ -63,9 +66,11 @@ class Dimension:
         """SQL for the name that the id column stands for, if it is one of ``names``."""
         return translate(self._id, {found: name for name, found in self.known(names).items()}, "STRING")
 
-    @cached_property
-    def _preloaded(self) -> list[tuple[int, str]]:
-        return self.rows.take(_PRELOADED_NAMES)
+    def preload(self) -> list[tuple[int, str]]:
+        """The first ids and names, fetched once."""
+        if self._preloaded is None:
+            self._preloaded = self.rows.take(_PRELOADED_NAMES)
+        return self._preloaded
 
 
 class Tracker:
@@ -96,6 +101,12 @@ class Tracker:
         """Enrollments with too many events for one task, such as a catch-all for walk-in patients."""
         return HotKeys.find(self.events, [ENROLLMENT])
 
+    def prepared(self) -> "Tracker":
+        """This tracker, after making at the same time the small lookups that a long job makes one by one."""
+        lookups = [dimension.preload for dimension in (self.programs, self.stages, self.elements)]
+        together(self.spark, *lookups, lambda: self.hot_enrollments)
+        return self
+
     def join_cases(self, per_event: DataFrame, per_case: DataFrame, how: str = "inner") -> DataFrame:
         """Join event rows to one row per enrollment, spreading oversized enrollments over many tasks."""
         return self.hot_enrollments.join(per_event, per_case, how, spread_by=EVENT)

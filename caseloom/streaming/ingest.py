@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.operators.edits import apply_edits, raise_event_stamps
 from caseloom.operators.enrollments import in_program, owners, select_cases
-from caseloom.operators.feeds import changed_keys, named_events, net_edits, rejected_changes
+from caseloom.operators.feeds import KNOWN_OP, named_events, net_edits, rejected_changes, with_changed_keys
 from caseloom.plans.ingest import REJECTED_CHANGES, write_edited_values, write_merged_events
 from caseloom.plans.writes import RULE_CHANGES, apply_changes, store_changes
 from caseloom.rules.engine import derive
@@ -18,6 +18,7 @@ from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
+from caseloom.runtime.skew import matching
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUE_KEY, VALUES, Table
 from caseloom.sources.store import Draft
 from caseloom.sources.tracker import Tracker
@@ -71,7 +72,7 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
 
 
 def _merge_values(draft: Draft, table: Table, arrived: DataFrame, earlier: DataFrame) -> None:
-    history = arrived.unionByName(earlier.join(changed_keys(arrived), VALUE_KEY, "left_semi"))
+    history = arrived.unionByName(with_changed_keys(earlier, arrived))
     together(
         draft.spark,
         lambda: write_edited_values(draft, table, draft.preview().read(INITIAL_VALUES), net_edits(history)),
@@ -82,14 +83,14 @@ def _merge_values(draft: Draft, table: Table, arrived: DataFrame, earlier: DataF
 def _merge_entered(draft: Draft, event_changes: DataFrame, value_changes: DataFrame) -> Tracker:
     """Bring the entered tables up to date, and return a tracker over them."""
     earlier_events, earlier_values = split_feeds(draft.base.read(FEED_JOURNAL))
-    versions = event_changes.unionByName(earlier_events.join(event_changes, EVENT, "left_semi"))
+    versions = event_changes.unionByName(matching(earlier_events, event_changes, [EVENT]))
     together(
         draft.spark,
         lambda: _merge_values(draft, ENTERED_VALUES, value_changes, earlier_values),
         lambda: write_merged_events(draft, ENTERED_EVENTS, draft.base.read(EVENTS), versions),
     )
     current, entered = draft.preview(), {EVENTS.name: ENTERED_EVENTS, VALUES.name: ENTERED_VALUES}
-    return Tracker(draft.spark, lambda table: current.read(entered.get(table.name, table)))
+    return Tracker(draft.spark, lambda table: current.read(entered.get(table.name, table))).prepared()
 
 
 def _first_refresh(draft: Draft, entered: Tracker, named: DataFrame, pack: RulePack) -> None:
@@ -116,7 +117,7 @@ def _later_refresh(
     withdrawn = materialize(entered.join_cases(draft.base.read(STANDING_CHANGES), affected, "left_semi"))
     draft.upsert(STANDING_CHANGES, changes, dropping=withdrawn)
     rule_keys = changes.select(*VALUE_KEY).union(withdrawn.select(*VALUE_KEY))
-    value_keys = materialize(rule_keys.union(changed_keys(value_changes)).distinct())
+    value_keys = materialize(rule_keys.union(value_changes.where(KNOWN_OP).select(*VALUE_KEY)).distinct())
     _republish(draft, entered, value_keys, rule_keys.select(EVENT).union(named).distinct())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from caseloom.schema import EVENT_FEED, VALUE_FEED, Table
 from caseloom.streaming.runner import StreamSetup
 
+_FEEDS = (EVENT_FEED, VALUE_FEED)
 BOTH_FEEDS = Table("both_feeds", {"feed": "string", **EVENT_FEED.columns, **VALUE_FEED.columns})
 
 
@@ -15,11 +16,11 @@ def journal_of(feed: Table, name: str) -> Table:
 
 def both_feeds(setup: StreamSetup) -> DataFrame:
     """One stream in which the column ``feed`` tells event changes from value changes."""
-    events, values = (setup.arrivals(feed).selectExpr(f"'{feed.name}' AS feed", "*") for feed in (EVENT_FEED, VALUE_FEED))
+    events, values = (setup.arrivals(feed).selectExpr(f"'{feed.name}' AS feed", "*") for feed in _FEEDS)
     return events.unionByName(values, allowMissingColumns=True)
 
 
 def split_feeds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The event changes and the value changes among rows of ``both_feeds``."""
-    events, values = (rows.where(f"feed = '{feed.name}'").select(*feed.columns) for feed in (EVENT_FEED, VALUE_FEED))
+    events, values = (rows.where(f"feed = '{feed.name}'").select(*feed.columns) for feed in _FEEDS)
     return events, values

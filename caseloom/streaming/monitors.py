@@ -10,7 +10,7 @@ from caseloom.functions.times import minute_number, minute_start
 from caseloom.operators.enrollments import owners
 from caseloom.operators.facts import CaseFacts
 from caseloom.operators.feeds import KNOWN_OP, merge_events
-from caseloom.runtime.skew import HotKeys
+from caseloom.runtime.skew import HotKeys, matching
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENT_FEED, EVENTS, STAGES, Table
 from caseloom.sources.store import Draft
 from caseloom.sources.tracker import Tracker
@@ -58,8 +58,8 @@ def follow_case_counters(setup: StreamSetup, care: CareProgram = INDIVIDUAL_CARE
         arrived = draft.append(EVENT_JOURNAL, batch).select(EVENT).distinct()
         journal = draft.preview().read(EVENT_JOURNAL)
         # An event counts for whichever enrollment its current version names, so it can also leave one.
-        left = owners(stored, arrived).join(journal.select(ENROLLMENT).distinct(), ENROLLMENT, "left_semi")
-        affected = journal.join(arrived, EVENT, "left_semi").select(ENROLLMENT).union(left).distinct()
+        left = matching(owners(stored, arrived), journal, [ENROLLMENT])
+        affected = matching(journal, arrived, [EVENT]).select(ENROLLMENT).union(left).distinct()
         current = stored.with_rows(merge_events(stored.events, journal))
         draft.upsert(CASE_COUNTERS, _case_counters(current, affected, care))
 
@@ -98,14 +98,14 @@ def follow_silent_edits(setup: StreamSetup) -> StreamingQuery:
     """
     of_event = f"feed = '{EVENT_FEED.name}'"
 
-    def review(draft: Draft, batch: DataFrame) -> None:
+    def reassess(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(ARRIVAL_JOURNAL, batch)
-        reopened = draft.base.read(SILENT_EDITS).join(arrived.where(of_event), EVENT, "left_semi")
+        reopened = matching(draft.base.read(SILENT_EDITS), arrived.where(of_event), [EVENT])
         suspects = arrived.where(KNOWN_OP).select(*SILENT_EDITS.columns).unionByName(reopened)
         silent = _unannounced(suspects, draft.preview().read(ARRIVAL_JOURNAL).where(of_event))
         draft.upsert(SILENT_EDITS, silent, dropping=reopened)
 
-    return setup.start("silent_edits", both_feeds(setup), review)
+    return setup.start("silent_edits", both_feeds(setup), reassess)
 
 
 def _case_counters(tracker: Tracker, enrollments: DataFrame, care: CareProgram) -> DataFrame:

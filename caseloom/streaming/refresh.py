@@ -23,7 +23,7 @@ def follow_events(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) ->
     pack.check(setup.current(TRACKER_TABLES).tracker)
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        tracker = draft.base.tracker
+        tracker = draft.base.tracker.prepared()
         signalled = draft.replace(SIGNALLED_ENROLLMENTS, batch.select(ENROLLMENT).distinct())
         refresh_cases(draft, select_cases(tracker, in_program(tracker, signalled, pack.program)), pack)
 

@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from caseloom.operators.enrollments import BROADCAST_SETTING
 from caseloom.runtime.session import build_session
-from caseloom.runtime.skew import HOT_KEY_SETTING
 from tests.messy import messy_records
+from tests.settings import large_table_routes
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -32,13 +31,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make tiny tables take the routes meant for huge ones: split hot keys, and no broadcasts."""
-    settings = {HOT_KEY_SETTING: "12", BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_table_routes(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

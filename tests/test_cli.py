@@ -59,4 +59,5 @@ def test_a_query_by_name(spark, command, output):
 def test_dumping_and_importing(spark, command, output):
     command("export-dump --source {in} --output {out}/dump")
     command("import-dump --source {out}/dump --output {out}/typed")
-    assert_same_rows(spark.read.parquet(f"{output}/typed/status=accepted").select(*VALUES.columns), traced_case()[VALUES])
+    accepted = spark.read.parquet(f"{output}/typed/status=accepted")
+    assert_same_rows(accepted.select(*VALUES.columns), traced_case()[VALUES])

@@ -32,13 +32,13 @@ def test_nothing_is_lost_or_altered(spark, tmp_path, output):
 
 
 def test_records_that_do_not_fit_are_quarantined(spark, tmp_path, output):
-    damaged = ["x,1,a,true,,,", "2,1,a,maybe,,,", "3,1,a,true,,yesterday,", "4,1,a", '5,1,"open,true,,,', "6,1,,,,,,extra"]
-    (tmp_path / "dump.csv").write_text("\n".join([HEADER, *damaged, ",1,a,true,,,", '1,1,"",false,,2024-01-31 10:00:00,']))
+    damaged = ["x,1,a,true,,,", "2,1,a,maybe,,,", "3,1,a,true,,today,", "4,1,a", '5,1,"open,true,,,', "6,1,,,,,,extra"]
+    keyless, sound = ",1,a,true,,,", '1,1,"",false,,2024-01-31 10:00:00,'
+    (tmp_path / "dump.csv").write_text("\n".join([HEADER, *damaged, keyless, sound]))
     loaded = import_dump(spark, str(tmp_path / "dump.csv"), output)
     assert_same_rows(loaded.accepted, [(1, 1, "", False, None, datetime(2024, 1, 31, 10), None)])
-    assert_same_rows(
-        loaded.quarantined.select("problem", "record"), [("missing_key", None), *(("malformed", line) for line in damaged)]
-    )
+    problems = [("missing_key", None), *(("malformed", line) for line in damaged)]
+    assert_same_rows(loaded.quarantined.select("problem", "record"), problems)
 
 
 def test_plain_csv_with_line_breaks_can_be_read(spark, tmp_path, output):

@@ -56,7 +56,8 @@ def test_element_profiles(spark, export):
 
 
 def test_element_profiles_without_a_common_text(spark, tmp_path):
-    texts = {1: [None] * 9, 2: [None, None, ""], 3: [str(n) for n in range(1537)], 4: [*map(str, range(9000)), *"x" * 200]}
+    unique = [str(number) for number in range(9000)]
+    texts = {1: [None] * 9, 2: [None, None, ""], 3: unique[:1537], 4: unique + ["x"] * 200}
     records = Records()
     for element, column in texts.items():
         records[VALUES].extend((event, element, text, None, None, None, None) for event, text in enumerate(column))

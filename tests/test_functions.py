@@ -2,7 +2,6 @@
 
 import math
 from datetime import UTC, date, datetime
-from decimal import Decimal
 from fractions import Fraction
 
 import pytest

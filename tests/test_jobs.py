@@ -12,6 +12,7 @@ from caseloom.plans.catch_up import catch_up
 from caseloom.plans.refresh import run_incremental, run_pack, stage_incremental
 from caseloom.plans.writes import MALFORMED_NUMBERS, PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.rules.individual_care import individual_care_pack
+from caseloom.rules.pack import RulePack
 from caseloom.rules.single_source import AMBIGUOUS_ENROLLMENTS
 from caseloom.schema import ELEMENTS, EVENTS, PROGRAMS, RUN_LOG, RUN_MARKERS, STAGES, VALUE_KEY, VALUES
 from caseloom.sources.store import Draft, Snapshot
@@ -38,6 +39,16 @@ def test_a_stopped_run_is_invisible_and_its_repeat_writes_everything(spark, mess
     assert_matches_sql(outcome.read(RUN_LOG), logged, messy_export)
 
 
+def test_a_restart_reuses_finished_tables_only_for_the_same_run(spark, tmp_path, output):
+    export = traced_case().export(tmp_path)
+    pack = RulePack("IndivCare01", individual_care_pack().rules_for("TK_MH76"))
+    stopped, same, later = (
+        stage_incremental(spark, export, output, run_time, pack).draft.preview().parts(VALUES)
+        for run_time in (NOW, NOW, datetime(2025, 1, 2))
+    )
+    assert stopped == same != later
+
+
 def test_a_second_run_changes_only_times_and_writes_only_increments(spark, messy_export, output):
     once, twice = (run_pack(spark, messy_export, output) for _ in range(2))
     assert_same_rows(twice.read(VALUES).drop("lastupdated"), once.read(VALUES).drop("lastupdated"))
@@ -113,7 +124,10 @@ def test_the_backfill_happens_once(spark, tmp_path, output, monkeypatch):
     outcome = backfill_scores(spark, export, output, NOW)
     assert_same_rows(
         outcome.read(VALUES).where("dataelementid = 12"),
-        [(1, 12, "-3", False, "auto-generated", at("01-01"), at("01-01")), (2, 12, "0", True, "nurse", at("01-02"), NOW)],
+        [
+            (1, 12, "-3", False, "auto-generated", at("01-01"), at("01-01")),
+            (2, 12, "0", True, "nurse", at("01-02"), NOW),
+        ],
     )
     assert_same_rows(outcome.read(EVENTS).select("lastupdated"), [(at("01-01"),), (NOW,), (at("01-03"),)])
     assert_same_rows(outcome.read(MALFORMED_NUMBERS), [(1, 1, 87, "?")])

@@ -98,7 +98,8 @@ def test_symptom_profiles(spark, large_export, output):
     _check_clusters(rows[list(ADDED_ITEMS)].to_numpy(float), rows.profile.to_numpy(), rows.distance.to_numpy())
     written = spark.read.parquet(output).toArrow().to_pandas().sort_values("profile")
     assert list(written["size"]) == list(rows.groupby("profile").size())
-    assert written[list(ADDED_ITEMS)].to_numpy() == pytest.approx(rows.groupby("profile")[list(ADDED_ITEMS)].mean().to_numpy())
+    means = rows.groupby("profile")[list(ADDED_ITEMS)].mean()
+    assert written[list(ADDED_ITEMS)].to_numpy() == pytest.approx(means.to_numpy())
 
 
 def test_clusters_settle_on_all_rows_after_a_small_sample(spark, monkeypatch):

@@ -22,7 +22,8 @@ def tracker(spark, tmp_path) -> Tracker:
     )
     records[VALUES].extend(records[VALUES][:2])
     records[ENROLLMENTS].append((2, UNKNOWN))
-    records[EVENTS].extend((event, case, CONSULTATION, None, None, None, False) for event, case in [(3, UNKNOWN), (4, 2)])
+    for event, case in [(3, UNKNOWN), (4, 2)]:
+        records[EVENTS].append((event, case, CONSULTATION, None, None, None, False))
     records[VALUES].extend((event, 5, "F32", None, None, None, None) for event in (3, 4, UNKNOWN))
     return open_tracker(spark, records.export(tmp_path))
 

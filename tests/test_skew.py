@@ -1,13 +1,14 @@
 """Hot keys are spread over tasks without changing any result."""
 
+from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from caseloom.operators.ordering import in_order
-from caseloom.runtime.skew import HotKeys
+from caseloom.runtime.skew import HOT_KEY_SETTING, HotKeys, matching
 from tests.compare import assert_same_rows
+from tests.settings import session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -35,9 +36,9 @@ def test_only_oversized_keys_are_hot(rows):
 
 
 def test_hot_keys_are_found_from_a_sample(spark):
-    spark.conf.set("spark.caseloom.hotKeyRows", 20_000)
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key")
-    hot = HotKeys.find(rows, ["key"])
+    with session_settings(spark, {HOT_KEY_SETTING: "20000"}):
+        hot = HotKeys.find(rows, ["key"])
     assert_same_rows(rows.where(hot.condition).select("key").distinct(), [(-1,)])
     assert 4 <= hot.pieces <= 7
 
@@ -49,12 +50,23 @@ def test_salted_join_equals_plain_join(spark, rows, how):
 
 
 def test_salted_join_spreads_a_hot_key(spark, rows):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        joined = HotKeys.find(rows, ["key"]).join(rows, spark.range(90).toDF("key"), "inner", "id")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    joined = HotKeys.find(rows, ["key"]).join(rows, spark.range(90).toDF("key"), "inner", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = _task_sizes(joined)
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_matching_spreads_a_key_that_is_hot_on_both_sides(spark):
+    rows = spark.range(0, 90_000, numPartitions=12).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_partitions):
+        sizes = _task_sizes(matching(rows, rows.where("id < 1000"), ["key"]))
+    assert sum(sizes) == 45_500
     assert max(sizes) < sum(sizes) / 3
 
 
@@ -77,3 +89,7 @@ def test_neighbours_are_found_across_slices(rows):
         ordered.selectExpr("id", "position", "previous.amount AS before", "next.amount AS after"),
         rows.selectExpr("id", f"row_number() {window}", f"lag(amount) {window}", f"lead(amount) {window}"),
     )
+
+
+def _task_sizes(rows) -> list[int]:
+    return list(Counter(rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist()).values())

@@ -1,6 +1,12 @@
-"""Every query with a SQL specification returns exactly its rows."""
+"""Every query with a SQL specification returns exactly its rows.
+
+Each is checked on the sample data, and on messy data by the routes that large tables take.
+"""
 
 import importlib
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -8,25 +14,32 @@ import pytest
 import caseloom
 from caseloom.specs import specification
 from tests.compare import assert_matches_sql
+from tests.settings import large_table_routes
 
 
-def _specified_queries():
+def _specified_queries() -> Iterator[Callable]:
     for source in sorted(Path(caseloom.__file__).parent.glob("*/queries.py")):
         module = importlib.import_module(f"caseloom.{source.parent.name}.queries")
         for statement in sorted(source.parent.glob("sql/*.sql")):
             if query := getattr(module, statement.stem, None):
-                yield pytest.param(query, id=statement.stem)
+                yield query
 
 
-each_query = pytest.mark.parametrize("query", list(_specified_queries()))
+@pytest.fixture(scope="module", params=["sample", "messy"])
+def comparisons(request, spark) -> Iterator[dict[Callable, Future]]:
+    """Start the comparisons of all selected queries. On small data one query cannot keep the cores busy."""
+    export = request.getfixturevalue(f"{request.param}_export")
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, export), specification(query.__name__), export)
 
-@each_query
-def test_on_sample_data(spark, sample_export, query):
-    assert_matches_sql(query(spark, sample_export), specification(query.__name__), sample_export)
+    with large_table_routes(spark) if request.param == "messy" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_messy_data_by_the_routes_for_large_tables(spark, messy_export, query):
-    assert_matches_sql(query(spark, messy_export), specification(query.__name__), messy_export)
+@pytest.mark.parametrize("query", list(_specified_queries()))
+def test_query_matches_its_specification(comparisons, query):
+    comparisons[query].result()

@@ -111,8 +111,9 @@ def test_a_paced_stream_keeps_running_and_picks_up_new_files(spark, setup, deliv
         query.processAllAvailable()
     finally:
         query.stop()
-    assert paced.current().manifest.batches == {"minute_loads": DELIVERIES - 1}
-    assert_matches_sql(paced.current().read(monitors.MINUTE_LOADS), specification("stream_change_windows"), messy_export)
+    outcome = paced.current()
+    assert outcome.manifest.batches == {"minute_loads": DELIVERIES - 1}
+    assert_matches_sql(outcome.read(monitors.MINUTE_LOADS), specification("stream_change_windows"), messy_export)
 
 
 def test_a_checkpoint_that_does_not_match_the_output_is_refused(spark, setup, deliver):
