@@ -17,6 +17,7 @@ from caseloom.plans import backfill, catch_up, ingest, maintenance, refresh, wri
 from caseloom.rules.individual_care import individual_care_pack
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.session import build_session
+from caseloom.schema import EVENTS, VALUES
 from caseloom.sources.database import Database
 from caseloom.sources.dump import import_dump, write_dump
 from caseloom.sources.parquet import write_table
@@ -95,7 +96,7 @@ def _retract(spark: SparkSession, options: Options) -> Snapshot:
 
 def _compact(spark: SparkSession, options: Options) -> Snapshot:
     """Rewrite an output's events and values as one plain Parquet folder each."""
-    return maintenance.compact(spark, options.output)
+    return maintenance.compact(spark, options.output, [EVENTS, VALUES, *ingest_streams.WORKING_TABLES])
 
 
 def _ingest(spark: SparkSession, options: Options) -> Snapshot:

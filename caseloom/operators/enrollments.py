@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
+from caseloom.runtime.broadcast import broadcast_if_few, may_broadcast
 from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT
 from caseloom.sources.tracker import Tracker
@@ -14,9 +15,6 @@ from caseloom.sources.tracker import Tracker
 # Change detection starts here when no run has been logged.
 DEFAULT_CURSOR = datetime(2000, 1, 1)
 
-BROADCAST_SETTING = "spark.caseloom.broadcastEvents"
-_DEFAULT_BROADCAST_EVENTS = 2_000_000
-
 
 def read_cursor(run_log: DataFrame) -> datetime:
     """Where change detection resumes: the latest logged start time, whatever its id."""
@@ -66,11 +64,12 @@ def select_cases(tracker: Tracker, enrollments: DataFrame) -> Selection:
     The chosen events are stored and counted. If they are few, their ids are broadcast and all other values
     are dropped at the scan, before any shuffle. Otherwise those fall away where values meet their events.
     """
-    events = materialize(tracker.join_cases(tracker.events, enrollments.select(ENROLLMENT), "left_semi"))
+    chosen = broadcast_if_few(materialize(enrollments.select(ENROLLMENT)))
+    events = materialize(tracker.join_cases(tracker.events, chosen, "left_semi"))
     event_count = events.count()
-    values = tracker.values
-    if event_count <= int(tracker.spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_EVENTS))):
-        values = values.join(F.broadcast(events.select(EVENT)), EVENT, "left_semi")
+    if not may_broadcast(tracker.spark, event_count):
+        return Selection(tracker.with_rows(events, tracker.values, sparse=True), event_count)
+    values = tracker.values.join(F.broadcast(events.select(EVENT)), EVENT, "left_semi")
     return Selection(tracker.with_rows(events, values), event_count)
 
 

@@ -45,7 +45,7 @@ def first_and_last_events(tracker: Tracker) -> DataFrame:
         tracker.events.where(LIVE)
         .groupBy(ENROLLMENT, STAGE)
         .agg(F.expr(f"min({VISIT_ORDER}) AS opening"), F.expr(f"max({VISIT_ORDER}) AS ending"))
-        .join(tracker.stages.rows, STAGE)
+        .join(tracker.stages.lookup, STAGE)
         .selectExpr(
             ENROLLMENT,
             "uid AS stage_uid",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from caseloom.functions.literals import literal
 from caseloom.functions.times import minute_number
+from caseloom.runtime.broadcast import broadcast_if_few
 
 # Cell widths in minutes, each 32 times the one before. The widest spans more than all calendar years.
 _WIDTHS = [32**level for level in range(8)]
@@ -28,5 +29,5 @@ def join_periods(rows: DataFrame, time: str, periods: DataFrame, start: str, end
         .selectExpr("*", f"explode(array({', '.join(map(literal, _WIDTHS))})) AS _width")
         .selectExpr("*", "_minute DIV _width AS _cell")
     )
-    matched = probes.join(filed, ["_width", "_cell"]).where(f"{time} > {start} AND {time} <= {end}")
+    matched = probes.join(broadcast_if_few(filed), ["_width", "_cell"]).where(f"{time} > {start} AND {time} <= {end}")
     return matched.drop("_minute", "_width", "_cell")

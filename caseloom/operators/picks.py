@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from caseloom.functions.literals import one_of
 from caseloom.operators.events import VISIT_ORDER, first_events, stage_events
 from caseloom.operators.values import element_values
+from caseloom.runtime.broadcast import broadcast_if_few
+from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT
 from caseloom.sources.tracker import Tracker
 
@@ -53,9 +55,13 @@ class Picks:
             f"WHEN role = {self._roles[among, stage]} AND {self._tracker.elements.among(code)} THEN {number}"
             for (among, stage, code), number in self._slots.items()
         )
+        events = self._events_with_roles()
+        if self._tracker.sparse:
+            # Even a huge enrollment has only a few events to pick from, which may spare the values a shuffle.
+            events = broadcast_if_few(materialize(events))
         candidates = (
             element_values(self._tracker, *(code for _, _, code in self._slots))
-            .join(self._events_with_roles(), EVENT)
+            .join(events, EVENT)
             .selectExpr("*", f"CASE {slot} END AS slot", f"struct({', '.join(sorted(self._columns))}) AS row")
             .where("slot IS NOT NULL")
         )
@@ -98,5 +104,6 @@ class Picks:
             .groupBy(ENROLLMENT)
             .agg(F.expr(f"map({ends}) AS ends"))
             .selectExpr(ENROLLMENT, "explode(ends) AS (role, event)")
+            .where("event IS NOT NULL")
             .select(ENROLLMENT, "role", f"event.{EVENT}", "event.executiondate")
         )

@@ -161,7 +161,7 @@ def delete_values(spark: SparkSession, folder: str) -> DataFrame:
 def change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per element, how many values the feed inserts, updates and deletes."""
     tables = Snapshot.open(spark, folder)
-    return feeds.change_counts(tables.read(VALUES), tables.read(VALUE_FEED), tables.tracker.elements.rows)
+    return feeds.change_counts(tables.read(VALUES), tables.read(VALUE_FEED), tables.tracker.elements.lookup)
 
 
 def value_history(spark: SparkSession, folder: str) -> DataFrame:

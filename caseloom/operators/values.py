@@ -33,8 +33,8 @@ def observations(tracker: Tracker) -> DataFrame:
 
     ``problem`` names the first of these that does not exist, and is null if all do.
     """
-    programs = tracker.programs.rows.withColumnRenamed("uid", "program_uid")
-    stages = tracker.stages.rows.withColumnRenamed("uid", "stage_uid")
+    programs = tracker.programs.lookup.withColumnRenamed("uid", "program_uid")
+    stages = tracker.stages.lookup.withColumnRenamed("uid", "stage_uid")
     events = tracker.events.join(stages, STAGE, "left").selectExpr(
         EVENT, ENROLLMENT, "stage_uid", "executiondate", "deleted", "lastupdated AS event_lastupdated"
     )
@@ -47,7 +47,7 @@ def observations(tracker: Tracker) -> DataFrame:
     return (
         without_repeats(tracker.values.drop("flag"))
         .join(context, EVENT, "left")
-        .join(tracker.elements.rows.selectExpr("*", "true AS known"), ELEMENT, "left")
+        .join(tracker.elements.lookup.selectExpr("*", "true AS known"), ELEMENT, "left")
         .selectExpr(
             *("program_uid", ENROLLMENT, "stage_uid", EVENT, "executiondate", "deleted", "event_lastupdated"),
             *(ELEMENT, "code", "value", "storedby", "created", "lastupdated", problem),
@@ -108,13 +108,13 @@ def nested_values(tracker: Tracker, codes: Sequence[str] | None = None) -> DataF
     """
     values = tracker.values if codes is None else element_values(tracker, *codes)
     lists = (
-        values.join(tracker.elements.rows.where("code IS NOT NULL"), ELEMENT)
+        values.join(tracker.elements.lookup.where("code IS NOT NULL"), ELEMENT)
         .groupBy(EVENT)
         .agg(F.expr("sort_array(collect_set(struct(code, value, lastupdated))) AS data_values"))
     )
     return (
         tracker.events.join(lists, EVENT, "left")
-        .join(tracker.stages.rows, STAGE, "left")
+        .join(tracker.stages.lookup, STAGE, "left")
         .selectExpr(
             ENROLLMENT,
             EVENT,
@@ -146,6 +146,6 @@ def baselines_and_endlines(tracker: Tracker, stage: str) -> DataFrame:
         tracker.values.join(ends, EVENT)
         .groupBy(ENROLLMENT, ELEMENT)
         .agg(*sides)
-        .join(tracker.elements.rows.where("code IS NOT NULL"), ELEMENT)
+        .join(tracker.elements.lookup.where("code IS NOT NULL"), ELEMENT)
         .select(ENROLLMENT, "code", "baseline", "baseline_lastupdated", "endline", "endline_lastupdated")
     )

@@ -5,15 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.literals import literal
-from caseloom.operators.edits import with_effects
+from caseloom.operators.edits import edited_rows, with_effects
 from caseloom.operators.values import element_values
 from caseloom.plans.refresh import StagedRun, stage_incremental
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.parallel import together
-from caseloom.runtime.skew import matching
-from caseloom.schema import EVENT, Table
+from caseloom.schema import Table
 from caseloom.sources.parquet import single_row
 from caseloom.sources.store import Snapshot
 
@@ -81,5 +80,5 @@ def _measure(staged: StagedRun, pack: RulePack) -> list[int]:
         return [0, 0]
     before, after = staged.draft.base.tracker, staged.draft.preview()
     changes = after.read(RULE_CHANGES)
-    effects = with_effects(matching(element_values(before, *pack.target_codes), changes, [EVENT]), changes)
+    effects = with_effects(edited_rows(element_values(before, *pack.target_codes), changes), changes)
     return together(after.spark, after.read(PROCESSED_ENROLLMENTS).count, effects.where("alters").count)

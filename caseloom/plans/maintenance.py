@@ -1,5 +1,6 @@
 """Whole-table jobs that need no change detection."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -90,7 +91,7 @@ def stranded_values(tracker: Tracker, care: CareProgram = INDIVIDUAL_CARE) -> Da
         .select(*VALUE_KEY, "value")
         .distinct()
         .join(abandoned, EVENT)
-        .join(tracker.elements.rows, ELEMENT, "left")
+        .join(tracker.elements.lookup, ELEMENT, "left")
         .select(*RETRACTED_VALUES.columns)
     )
 
@@ -104,18 +105,17 @@ def retract_stranded(spark: SparkSession, source: str, output: str, care: CarePr
     return draft.commit()
 
 
-def compact(spark: SparkSession, output: str) -> Snapshot:
-    """Rewrite an output's events and values as one plain Parquet folder each, so readers resolve no increments.
+def compact(spark: SparkSession, output: str, tables: Sequence[Table] = (EVENTS, VALUES)) -> Snapshot:
+    """Rewrite those of the event and value ``tables`` that an output holds as one plain Parquet folder each.
 
-    Each file holds a range of events, so an event's values combine before any shuffle. Within a file the rows
-    are sorted by stage or element, so a scan for some of these skips the pages of all others.
+    Readers then resolve no increments. Each file holds a range of events, so an event's values combine before
+    any shuffle. Within a file the rows are sorted by element or stage, so a scan for some skips the others' pages.
     """
-    draft = Draft(spark, output, output, reads=[EVENTS, VALUES])
+    draft = Draft(spark, output, output)
 
-    def rewrite(table: Table, kind: str) -> None:
-        rows = draft.base.read(table)
-        unique = rows if draft.base.is_written(table) else rows.distinct()
-        draft.replace(table, unique.repartitionByRange(*table.key).sortWithinPartitions(kind, EVENT))
+    def rewrite(table: Table) -> None:
+        ranges = draft.base.read(table).repartitionByRange(*table.key)
+        draft.replace(table, ranges.sortWithinPartitions(ELEMENT if ELEMENT in table.columns else STAGE, EVENT))
 
-    together(spark, partial(rewrite, EVENTS, STAGE), partial(rewrite, VALUES, ELEMENT))
+    together(spark, *(partial(rewrite, table) for table in tables if draft.holds(table)))
     return draft.commit()

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseloom.operators.edits import apply_edits, raise_event_stamps
+from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps
 from caseloom.operators.enrollments import Selection
 from caseloom.operators.values import element_values
 from caseloom.rules.engine import Derivation, as_edits, derive, malformed_numbers
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.parallel import together
-from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, VALUE_KEY, VALUES, Table
+from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, VALUES, Table
 from caseloom.sources.store import Draft
 
 # The changes that the latest run asked for, and the enrollments that it looked at.
@@ -93,5 +93,5 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
 
 def patch_values(draft: Draft, table: Table, stored: DataFrame, edits: DataFrame) -> None:
     """Write to a value table only the keys that ``edits`` name, as they are after editing ``stored``."""
-    edited = apply_edits(stored.join(edits, VALUE_KEY, "left_semi"), edits)
+    edited = apply_edits(edited_rows(stored, edits), edits)
     draft.upsert(table, edited, dropping=edits.where("op = 'delete'"))

@@ -43,7 +43,7 @@ def screen_values(tracker: Tracker, output: str) -> Screened:
     checked = (
         without_repeats(tracker.values)
         .join(tracker.events.selectExpr(EVENT, "true AS event_known"), EVENT, "left")
-        .join(tracker.elements.rows.selectExpr(ELEMENT, "true AS element_known"), ELEMENT, "left")
+        .join(tracker.elements.lookup.selectExpr(ELEMENT, "true AS element_known"), ELEMENT, "left")
         .selectExpr("*", f"{_failed(faults)} AS faults")
         .selectExpr(*VALUES.columns, f"explode({problems}) AS problem")
     )
@@ -72,7 +72,7 @@ def event_problems(tracker: Tracker, care: CareProgram = INDIVIDUAL_CARE) -> Dat
     }
     return (
         tracker.join_cases(tracker.events, bounds.join(tracker.enrollments, ENROLLMENT, "full"), "left")
-        .join(tracker.stages.rows, STAGE, "left")
+        .join(tracker.stages.lookup, STAGE, "left")
         .selectExpr(ENROLLMENT, EVENT, f"explode({_failed(faults)}) AS problem")
     )
 

@@ -28,7 +28,7 @@ def active_cases(tracker: Tracker) -> DataFrame:
         tracker.events.where(f"{LIVE} AND executiondate IS NOT NULL")
         .groupBy(STAGE, F.expr(f"{month_start('executiondate')} AS month"))
         .agg(F.expr("count(*) AS event_count"), F.expr(f"hll_sketch_agg({ENROLLMENT}, {_REGISTER_BITS}) AS sketch"))
-        .join(tracker.stages.rows, STAGE)
+        .join(tracker.stages.lookup, STAGE)
         .selectExpr("uid AS stage_uid", f"explode({periods}) AS period", "event_count", "sketch")
         .groupBy("stage_uid", "period")
         .agg(F.expr("sum(event_count) AS event_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS cases"))
@@ -64,7 +64,7 @@ def element_profiles(tracker: Tracker) -> DataFrame:
             F.expr(f"approx_top_k(value, 1, {_TRACKED_TEXTS}) FILTER (WHERE value IS NOT NULL) AS frequent"),
             F.expr("min(value) AS any_text"),
         )
-        .join(tracker.elements.rows, ELEMENT, "left")
+        .join(tracker.elements.lookup, ELEMENT, "left")
         .selectExpr(
             ELEMENT,
             "code",

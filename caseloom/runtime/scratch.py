@@ -20,12 +20,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_root(spark).rstrip('/')}/caseloom-{uuid.uuid4().hex}"
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     registered = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or registered
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="caseloom-")
     if registered is None:

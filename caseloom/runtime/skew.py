@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.literals import one_of
+
 HOT_KEY_SETTING = "spark.caseloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 # A key at the threshold shows up this often in the sample, which measures it to about a tenth.
@@ -50,7 +52,7 @@ class HotKeys:
     @property
     def condition(self) -> str:
         """SQL that is true on the rows of hot keys and false on all others."""
-        return f"{_hash(self.columns)} IN ({', '.join(f'{key}L' for key in self.hashes)})"
+        return one_of(_hash(self.columns), self.hashes)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join ``rows`` to a frame with one row per key, salting hot keys by the ``spread_by`` column.

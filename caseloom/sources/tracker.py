@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal, one_of, translate
 from caseloom.runtime.parallel import together
@@ -35,6 +36,11 @@ class Dimension:
     def rows(self) -> DataFrame:
         return self._read(self._table).select(self._id, self._name)
 
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows for a join: broadcast if they were few enough to be fetched in one go."""
+        return F.broadcast(self.rows) if len(self.preload()) < _PRELOADED_NAMES else self.rows
+
     def find(self, name: str) -> int | None:
         """The id of the row with exactly this name, if there is one."""
         preloaded = self.preload()
@@ -74,10 +80,14 @@ class Dimension:
 
 
 class Tracker:
-    """Programs, stages, elements, enrollments, events and values. Each is read on first use."""
+    """Programs, stages, elements, enrollments, events and values. Each is read on first use.
+
+    A tracker is ``sparse`` if its events have been narrowed to some cases while its values have not.
+    """
 
     def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]):
         self.spark = spark
+        self.sparse = False
         self.programs = Dimension(PROGRAMS, read)
         self.stages = Dimension(STAGES, read)
         self.elements = Dimension(ELEMENTS, read)
@@ -111,10 +121,8 @@ class Tracker:
         """Join event rows to one row per enrollment, spreading oversized enrollments over many tasks."""
         return self.hot_enrollments.join(per_event, per_case, how, spread_by=EVENT)
 
-    def with_rows(self, events: DataFrame, values: DataFrame | None = None) -> "Tracker":
+    def with_rows(self, events: DataFrame, values: DataFrame, sparse: bool = False) -> "Tracker":
         """A tracker over a subset or a later version of these rows, reusing the lookups made so far."""
         other = copy.copy(self)
-        other.events = events
-        if values is not None:
-            other.values = values
+        other.events, other.values, other.sparse = events, values, sparse
         return other

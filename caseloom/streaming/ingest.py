@@ -8,7 +8,7 @@ names, from those two.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.operators.edits import apply_edits, raise_event_stamps
+from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps
 from caseloom.operators.enrollments import in_program, owners, select_cases
 from caseloom.operators.feeds import KNOWN_OP, named_events, net_edits, rejected_changes, with_changed_keys
 from caseloom.plans.ingest import REJECTED_CHANGES, write_edited_values, write_merged_events
@@ -33,6 +33,7 @@ ENTERED_VALUES = VALUES.twin("entered_values")
 ENTERED_EVENTS = EVENTS.twin("entered_events")
 # The changes of each case's latest refresh.
 STANDING_CHANGES = RULE_CHANGES.twin("standing_changes")
+WORKING_TABLES = (ENTERED_VALUES, ENTERED_EVENTS, STANDING_CHANGES)
 
 
 def follow_values(setup: StreamSetup) -> StreamingQuery:
@@ -124,7 +125,7 @@ def _later_refresh(
 def _republish(draft: Draft, entered: Tracker, value_keys: DataFrame, event_keys: DataFrame) -> None:
     """Write the given values and events as entered, with the standing changes on top."""
     standing = draft.preview().read(STANDING_CHANGES)
-    values = apply_edits(*(rows.join(value_keys, VALUE_KEY, "left_semi") for rows in (entered.values, standing)))
+    values = apply_edits(edited_rows(entered.values, value_keys), edited_rows(standing, value_keys))
     events = raise_event_stamps(*(rows.join(event_keys, EVENT, "left_semi") for rows in (entered.events, standing)))
     together(
         draft.spark, lambda: draft.upsert(VALUES, values, dropping=value_keys), lambda: draft.upsert(EVENTS, events)

@@ -60,7 +60,7 @@ def follow_case_counters(setup: StreamSetup, care: CareProgram = INDIVIDUAL_CARE
         # An event counts for whichever enrollment its current version names, so it can also leave one.
         left = matching(owners(stored, arrived), journal, [ENROLLMENT])
         affected = matching(journal, arrived, [EVENT]).select(ENROLLMENT).union(left).distinct()
-        current = stored.with_rows(merge_events(stored.events, journal))
+        current = stored.with_rows(merge_events(stored.events, journal), stored.values)
         draft.upsert(CASE_COUNTERS, _case_counters(current, affected, care))
 
     return setup.start("case_counters", setup.arrivals(EVENT_FEED), recount)

@@ -27,7 +27,8 @@ class StreamSetup:
     files_per_batch: int | None = None
 
     def arrivals(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(table.ddl)
+        """The table's files as a stream. Spark would by default skip those dated a week before the newest."""
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a glob, the name may stand for a single file as well as for a folder.

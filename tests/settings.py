@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from caseloom.operators.enrollments import BROADCAST_SETTING
+from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.skew import HOT_KEY_SETTING
 
 

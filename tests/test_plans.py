@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import DataFrame
 
 from caseloom.operators import queries as operators
-from caseloom.operators.edits import apply_edits
+from caseloom.operators.edits import apply_edits, edited_rows
 from caseloom.operators.enrollments import due_cases
+from caseloom.operators.facts import Field
 from caseloom.quality import queries as quality
 from caseloom.reports import queries as reports
 from caseloom.rules import queries as rules
 from caseloom.rules.engine import derive
-from caseloom.rules.generic import CopyFirst, CountValues, Field
+from caseloom.rules.generic import CopyFirst, CountValues
+from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.schema import VALUE_FEED, VALUES
 from caseloom.sources.store import Snapshot, open_tracker
+from tests.compare import assert_same_rows
+from tests.settings import session_settings
 
 
 @pytest.fixture
@@ -68,6 +72,32 @@ def test_a_large_selection_is_not_broadcast(spark, messy_export, plan_of):
     assert "Broadcast" not in plan_of(due_cases(open_tracker(spark, messy_export), "GroupCare01", None).tracker.values)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_few_cases_with_many_events_pick_their_values_by_broadcast(spark, messy_export, plan_of):
+    rule = CopyFirst(source=Field("IndConsult1", "TK_MH13"), target=Field("IndClosure1", "TK_MH13"))
+
+    def changes(broadcast_rows: int) -> DataFrame:
+        with session_settings(spark, {BROADCAST_SETTING: str(broadcast_rows)}):
+            cases = due_cases(open_tracker(spark, messy_export), "IndivCare01", None).tracker
+            assert cases.sparse
+            return derive(cases, [rule]).changes
+
+    by_broadcast, by_shuffle = changes(100), changes(0)
+    assert "BroadcastHashJoin Inner" in plan_of(by_broadcast)
+    assert_same_rows(by_broadcast, by_shuffle)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_many_edits_shuffle_only_the_values_of_their_busy_elements(spark, messy_export, plan_of):
+    values = Snapshot.open(spark, messy_export).read(VALUES)
+    edited = values.where("dataelementid = 76 OR programstageinstanceid % 97 = 0")
+    with session_settings(spark, {BROADCAST_SETTING: str(edited.count() - 1)}):
+        found = edited_rows(values, edited)
+    assert len(re.findall(r"(BroadcastHash|SortMerge)Join LeftSemi", plan_of(found))) == 2
+    assert shuffles(plan_of(found)) == 2
+    assert_same_rows(found, edited)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "query",
@@ -76,5 +106,7 @@ def test_a_large_selection_is_not_broadcast(spark, messy_export, plan_of):
         *(operators.value_totals, operators.first_last_value, quality.double_entries, reports.outcomes_by_diagnosis),
     ],
 )
-def test_nothing_depends_on_one_task_a_broadcast_or_python(spark, messy_export, plan_of, query):
+def test_nothing_depends_on_one_task_a_broadcast_or_python(spark, messy_export, plan_of, monkeypatch, query):
+    # With this the metadata counts as too large to broadcast as well.
+    monkeypatch.setattr("caseloom.sources.tracker._PRELOADED_NAMES", 50)
     assert not re.findall("Window|SinglePartition|Broadcast|Cartesian|Python", plan_of(query(spark, messy_export)))

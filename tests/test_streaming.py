@@ -1,6 +1,8 @@
 """Streams end in the batch result although changes come shuffled, in several batches, and batches fail."""
 
+import os
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -25,13 +27,14 @@ DELIVERIES = 3
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Put one third of some shuffled tables into the folder that streams follow."""
+    """Put one third of some shuffled tables into the folder that streams follow. Later files look older."""
     records = messy_records(seed=1)
 
     def write(number: int, *tables: Table) -> None:
         for table in tables:
             path = tmp_path / "feeds" / file_name(table) / f"{number}.parquet"
             write_rows(path, table, records[table][number::DELIVERIES])
+            os.utime(path, (0, datetime(2024 - number, 1, 1).timestamp()))
 
     return write
 
