@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
-from caseloom.runtime.broadcast import broadcast_if_few, may_broadcast
+from caseloom.runtime.broadcast import may_broadcast
 from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT
 from caseloom.sources.tracker import Tracker
@@ -48,29 +48,27 @@ def owners(tracker: Tracker, named_events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Selection:
-    """Some enrollments with their whole history. ``tracker`` holds their events and no others."""
+    """The ids of some ``enrollments``, their number, and a ``tracker`` that has their events and no others."""
 
+    enrollments: DataFrame
+    size: int
     tracker: Tracker
-    event_count: int
-
-    @property
-    def enrollments(self) -> DataFrame:
-        return self.tracker.events.select(ENROLLMENT).distinct()
 
 
 def select_cases(tracker: Tracker, enrollments: DataFrame) -> Selection:
-    """Narrow ``tracker`` to ``enrollments``.
+    """Narrow ``tracker`` to distinct ``enrollments``.
 
-    The chosen events are stored and counted. If they are few, their ids are broadcast and all other values
-    are dropped at the scan, before any shuffle. Otherwise those fall away where values meet their events.
+    Their ids and their events are stored and counted. Whichever are few get broadcast, so that the rows of all
+    other cases are dropped at the scan. Otherwise those rows fall away in a shuffled join.
     """
-    chosen = broadcast_if_few(materialize(enrollments.select(ENROLLMENT)))
-    events = materialize(tracker.join_cases(tracker.events, chosen, "left_semi"))
-    event_count = events.count()
-    if not may_broadcast(tracker.spark, event_count):
-        return Selection(tracker.with_rows(events, tracker.values, sparse=True), event_count)
+    ids = materialize(enrollments.select(ENROLLMENT))
+    size = ids.count()
+    wanted = F.broadcast(ids) if may_broadcast(tracker.spark, size) else ids
+    events = materialize(tracker.join_cases(tracker.events, wanted, "left_semi"))
+    if not may_broadcast(tracker.spark, events.count()):
+        return Selection(ids, size, tracker.with_rows(events, tracker.values, sparse=True))
     values = tracker.values.join(F.broadcast(events.select(EVENT)), EVENT, "left_semi")
-    return Selection(tracker.with_rows(events, values), event_count)
+    return Selection(ids, size, tracker.with_rows(events, values))
 
 
 def due_cases(tracker: Tracker, program: str, since: datetime | None) -> Selection:

@@ -46,7 +46,7 @@ def catch_up(
     after the last completed run. Rules that feed on their own output may never settle; they fail the job
     after ``max_runs``.
     """
-    snapshot = Snapshot.open(spark, output)
+    snapshot = Snapshot.current(spark, source, output)
     run, values_changed = _runs(snapshot, first_start).selectExpr("count(*)", "max_by(values_changed, run)").first()
     while values_changed != 0:
         if run >= max_runs:

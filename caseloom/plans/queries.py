@@ -50,9 +50,10 @@ def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
     Their stamps advance with every run, so they would reveal changes that were applied twice.
     """
     output = scratch_folder(spark)
-    abandoned = stage_incremental(spark, folder, output, RUN_TIME)
+    stage_incremental(spark, folder, output, RUN_TIME)
+    seen_meanwhile = Snapshot.current(spark, folder, output)
     outcome = run_incremental(spark, folder, output, RUN_TIME)
-    logged_runs = outcome.read(RUN_LOG).count() - abandoned.draft.base.read(RUN_LOG).count()
+    logged_runs = outcome.read(RUN_LOG).count() - seen_meanwhile.read(RUN_LOG).count()
     tracker = outcome.tracker
     consultations = _of_processed(outcome, stage_events(tracker, CARE.consultation))
     return (

@@ -76,10 +76,10 @@ def stage_incremental(
     tracker = draft.base.tracker.prepared()
     pack.check(tracker)
     cases = due_cases(tracker, pack.program, cursor)
-    if cases.event_count:
+    if cases.size:
         refresh_cases(draft, cases, pack)
         draft.park(work)
-    return StagedRun(draft, run_time, cursor, found_work=cases.event_count > 0)
+    return StagedRun(draft, run_time, cursor, found_work=cases.size > 0)
 
 
 def run_incremental(

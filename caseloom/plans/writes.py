@@ -40,15 +40,14 @@ MALFORMED_NUMBERS = Table(
 )
 
 
-def refresh_cases(draft: Draft, cases: Selection, pack: RulePack) -> DataFrame:
-    """Run ``pack`` on the selected cases, write all that follows from it, and return the stored changes."""
+def refresh_cases(draft: Draft, cases: Selection, pack: RulePack) -> None:
+    """Run ``pack`` on the selected cases, and write all that follows from it."""
     changes, _ = together(
         draft.spark,
         lambda: store_changes(draft, cases, derive(cases.tracker, pack.rules), pack.target_codes),
         lambda: draft.replace(PROCESSED_ENROLLMENTS, cases.enrollments),
     )
     apply_changes(draft, cases, changes, pack.target_codes)
-    return changes
 
 
 def store_changes(

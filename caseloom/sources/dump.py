@@ -1,8 +1,8 @@
-"""CSV dumps of a table that lose nothing.
+r"""CSV dumps of a table that lose nothing.
 
-A dump has a header, quotes with doubled quotes, and tells null (an empty field) from the empty text
-(``""``). Within texts, backslashes and line breaks are written as ``\\\\``, ``\\n`` and ``\\r``. Every record
-is then one line, so a large file can be split among tasks and a damaged record cannot swallow the next.
+A dump has a header, doubles quotes within quotes, and tells null (an empty field) from the empty text (``""``).
+Within texts, backslashes, line breaks and NUL are written as ``\\``, ``\n``, ``\r`` and ``\0``. Every record is
+then one line, so a large file can be split among tasks and a damaged record cannot swallow the next.
 """
 
 import uuid

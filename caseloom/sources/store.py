@@ -70,6 +70,17 @@ class Snapshot:
         folder = Folder(spark, location)
         return cls(spark, Manifest.newest(folder) or Manifest(source=folder.uri, export=folder.uri))
 
+    @classmethod
+    def current(cls, spark: SparkSession, source: str, output: str) -> "Snapshot":
+        """The newest version of ``output``, or ``source`` as long as no job has completed there."""
+        origin, folder = Folder(spark, source).uri, Folder(spark, output)
+        newest = Manifest.newest(folder)
+        if newest is None:
+            return cls(spark, replace(cls.open(spark, source).manifest, source=origin, version=0, batches={}))
+        if origin not in (newest.source, folder.uri):
+            raise ValueError(f"{folder.uri} continues {newest.source}; use a new output for {origin}")
+        return cls(spark, newest)
+
     @cached_property
     def tracker(self) -> Tracker:
         return Tracker(self.spark, self.read)
@@ -116,7 +127,7 @@ class Draft:
     def __init__(self, spark: SparkSession, source: str, output: str, reads: Sequence[Table] = ()):
         self.spark = spark
         self._output = Folder(spark, output)
-        self.base = Snapshot(spark, self._starting_point(Folder(spark, source).uri))
+        self.base = Snapshot.current(spark, source, output)
         self.base.verify(*reads)
         self._attempt = f"{self._output.uri}/data/{uuid.uuid4().hex}"
         self._parts = dict(self.base.manifest.parts)
@@ -178,14 +189,6 @@ class Draft:
             raise ConcurrentCommit(f"{self._output.uri} already has a version {manifest.version}; run again")
         return Snapshot(self.spark, manifest)
 
-    def _starting_point(self, source: str) -> Manifest:
-        newest = Manifest.newest(self._output)
-        if newest is None:
-            return replace(Snapshot.open(self.spark, source).manifest, source=source, version=0, batches={})
-        if source not in (newest.source, self._output.uri):
-            raise ValueError(f"{self._output.uri} continues {newest.source}; use a new output for {source}")
-        return newest
-
     def _parking_place(self, work: str) -> str:
         identity = json.dumps([asdict(self.base.manifest), work], sort_keys=True)
         return f"parked/{hashlib.sha256(identity.encode()).hexdigest()}"

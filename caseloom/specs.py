@@ -5,9 +5,11 @@ and the tests hold the Spark jobs to them. ``{{name}}`` stands for another state
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 
+@cache
 def specification(name: str) -> str:
     """The statement called ``name``, over views that are named after the tables."""
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")

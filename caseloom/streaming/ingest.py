@@ -56,7 +56,9 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
     tables therefore equal what one batch job would make of all changes so far, stamps included. A value that
     arrives before its event takes part as soon as the event is there.
     """
-    pack.check(setup.current(TRACKER_TABLES).tracker)
+    tables = setup.current()
+    tables.verify(*TRACKER_TABLES)
+    pack.check(tables.tracker)
 
     def ingest(draft: Draft, batch: DataFrame) -> None:
         first_batch = not draft.base.parts(FEED_JOURNAL)

@@ -10,6 +10,8 @@ from caseloom.functions.times import minute_number, minute_start
 from caseloom.operators.enrollments import owners
 from caseloom.operators.facts import CaseFacts
 from caseloom.operators.feeds import KNOWN_OP, merge_events
+from caseloom.runtime.broadcast import broadcast_if_few
+from caseloom.runtime.scratch import materialize
 from caseloom.runtime.skew import HotKeys, matching
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENT_FEED, EVENTS, STAGES, Table
 from caseloom.sources.store import Draft
@@ -59,8 +61,10 @@ def follow_case_counters(setup: StreamSetup, care: CareProgram = INDIVIDUAL_CARE
         journal = draft.preview().read(EVENT_JOURNAL)
         # An event counts for whichever enrollment its current version names, so it can also leave one.
         left = matching(owners(stored, arrived), journal, [ENROLLMENT])
-        affected = matching(journal, arrived, [EVENT]).select(ENROLLMENT).union(left).distinct()
-        current = stored.with_rows(merge_events(stored.events, journal), stored.values)
+        named = matching(journal, arrived, [EVENT]).select(ENROLLMENT)
+        affected = materialize(named.union(left).distinct())
+        history = stored.join_cases(stored.events, broadcast_if_few(affected), "left_semi")
+        current = stored.with_rows(merge_events(history, journal), stored.values)
         draft.upsert(CASE_COUNTERS, _case_counters(current, affected, care))
 
     return setup.start("case_counters", setup.arrivals(EVENT_FEED), recount)

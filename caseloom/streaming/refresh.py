@@ -20,7 +20,9 @@ def follow_events(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) ->
     An arriving row is only a signal, whatever its stamp. The job writes to its output and never to the
     folder that it follows, so its own writes set off nothing.
     """
-    pack.check(setup.current(TRACKER_TABLES).tracker)
+    tables = setup.current()
+    tables.verify(*TRACKER_TABLES)
+    pack.check(tables.tracker)
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
         tracker = draft.base.tracker.prepared()

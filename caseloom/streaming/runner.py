@@ -1,6 +1,6 @@
 """Follow folders of arriving files, and commit each batch to a job output exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +34,9 @@ class StreamSetup:
         # As a glob, the name may stand for a single file as well as for a folder.
         return reader.parquet(f"{self.feeds}/{{{file_name(table)}}}")
 
-    def current(self, reads: Sequence[Table] = ()) -> Snapshot:
-        """The tables as the next batch will find them, with those that the job ``reads`` verified."""
-        return Draft(self.spark, self.source, self.output, reads).base
+    def current(self) -> Snapshot:
+        """The tables as the next batch will find them."""
+        return Snapshot.current(self.spark, self.source, self.output)
 
     def start(self, job: str, stream: DataFrame, handle: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
         """Run ``handle`` on each batch of ``stream`` and commit its writes with the batch's number.

@@ -27,7 +27,7 @@ _PACK_CHANGES = f"changes AS (FROM ({specification('pack_changes')}) SEMI JOIN p
 
 def test_a_stopped_run_is_invisible_and_its_repeat_writes_everything(spark, messy_export, output):
     stage_incremental(spark, messy_export, output, NOW)
-    assert Draft(spark, messy_export, output).base.manifest.parts == {}
+    assert Snapshot.current(spark, messy_export, output).manifest.parts == {}
 
     outcome = run_incremental(spark, messy_export, output, NOW)
     prefix = f"WITH processed AS ({specification('changed_enrollments')}), {_PACK_CHANGES}"
@@ -135,6 +135,18 @@ def test_the_backfill_happens_once(spark, tmp_path, output, monkeypatch):
     assert backfill_scores(spark, export, output, datetime(2025, 2, 2)).manifest == outcome.manifest
 
 
+def test_the_marker_waits_for_the_refresh(spark, tmp_path, output, monkeypatch):
+    export = _children().visit(4, CLOSURE, "02-01").export(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("caseloom.plans.backfill.refresh_cases", lambda *_: 1 / 0)
+        backfill_scores(spark, export, output, NOW, refresh=True)
+    assert Snapshot.current(spark, export, output).manifest.parts == {}
+
+    outcome = backfill_scores(spark, export, output, NOW, refresh=True)
+    assert outcome.manifest.version == 1
+    assert all(outcome.is_written(table) for table in (VALUES, EVENTS, RULE_CHANGES, RUN_MARKERS))
+
+
 def test_a_marker_counts_whatever_its_value(spark, tmp_path, output):
     records = _children()
     records[RUN_MARKERS].append(("MHOS_correction", None))

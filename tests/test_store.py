@@ -28,7 +28,7 @@ def test_writes_appear_together_on_commit(spark, export, output):
     draft = Draft(spark, export, output)
     draft.replace(EVENTS, draft.base.read(EVENTS).where("deleted"))
     draft.append(LOG, single_row(spark, LOG, id=1))
-    before = Draft(spark, export, output).base
+    before = Snapshot.current(spark, export, output)
     draft.commit()
     after = Snapshot.open(spark, output)
     assert (before.read(EVENTS).count(), before.read(LOG).count()) == (6, 0)
