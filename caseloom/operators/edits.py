@@ -12,8 +12,7 @@ An *edit* has a value key, an ``op`` and the columns ``value``, ``storedby``, ``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.runtime.broadcast import broadcast_if_few, may_broadcast
-from caseloom.runtime.skew import HotKeys
+from caseloom.runtime.broadcast import filter_by_keys
 from caseloom.schema import ELEMENT, EVENT, VALUE_KEY, VALUES
 
 
@@ -49,17 +48,8 @@ def delete_values(values: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def edited_rows(values: DataFrame, edits: DataFrame) -> DataFrame:
-    """The rows of ``values`` whose key a stored frame of ``edits`` names, found with as little shuffling as can be.
-
-    Few keys are broadcast. Of many, most tend to belong to an element or two, such as the session number; then
-    only the rows of those elements are shuffled.
-    """
-    keys = edits.select(*VALUE_KEY)
-    if may_broadcast(keys.sparkSession, keys.count()):
-        return values.join(F.broadcast(keys), VALUE_KEY, "left_semi")
-    busy = HotKeys.find(keys, [ELEMENT]).condition
-    rare = values.where(f"NOT {busy}").join(broadcast_if_few(keys.where(f"NOT {busy}")), VALUE_KEY, "left_semi")
-    return rare.union(values.where(busy).join(keys.where(busy), VALUE_KEY, "left_semi"))
+    """The rows of ``values`` whose key a stored frame of ``edits`` names."""
+    return filter_by_keys(values, edits.select(*VALUE_KEY), "left_semi", kind=ELEMENT)
 
 
 def with_effects(values: DataFrame, edits: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ Adaptive execution would also notice a small side, but only after the large side
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.literals import one_of
+
 BROADCAST_SETTING = "spark.caseloom.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
+_MAX_BUSY_KINDS = 16
 
 
 def may_broadcast(spark: SparkSession, row_count: int) -> bool:
@@ -18,3 +21,24 @@ def may_broadcast(spark: SparkSession, row_count: int) -> bool:
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count ``rows``, which should be stored or cheap, and mark them for broadcast if they are few enough."""
     return F.broadcast(rows) if may_broadcast(rows.sparkSession, rows.count()) else rows
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, kind: str) -> DataFrame:
+    """Semi-join or anti-join ``rows`` with stored ``keys``, shuffling as few of the rows as possible.
+
+    ``kind`` is a key column that is never null. Where keys are many, most tend to be of a kind or two, such as
+    the element that numbers sessions. Only the rows of those kinds are then shuffled; the other keys are broadcast.
+    """
+    sizes = keys.rollup(kind).count().orderBy(F.desc("count"), F.asc_nulls_first(kind)).take(1 + _MAX_BUSY_KINDS)
+    (_, remaining), *largest = sizes or [(None, 0)]
+    busy_kinds = []
+    while not may_broadcast(rows.sparkSession, remaining):
+        if not largest:
+            return rows.join(keys, keys.columns, how)
+        name, size = largest.pop(0)
+        busy_kinds.append(name)
+        remaining -= size
+
+    busy = one_of(kind, busy_kinds)
+    filtered = rows.where(f"NOT {busy}").join(F.broadcast(keys.where(f"NOT {busy}")), keys.columns, how)
+    return filtered.union(rows.where(busy).join(keys.where(busy), keys.columns, how)) if busy_kinds else filtered

@@ -21,9 +21,10 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.runtime.broadcast import filter_by_keys
 from caseloom.runtime.files import Folder
 from caseloom.runtime.parallel import together
-from caseloom.schema import Table
+from caseloom.schema import ELEMENT, Table
 from caseloom.sources.parquet import file_name, no_rows, verify_schema
 from caseloom.sources.tracker import Tracker
 
@@ -92,9 +93,13 @@ class Snapshot:
         reader = self.spark.read.schema(table.ddl)
         if len(parts) == 1 or not table.key:
             return reader.parquet(*parts)
-        increment = _read_increments(self.spark, table, parts[1:])
-        kept = reader.parquet(parts[0]).join(increment, list(table.key), "left_anti")
-        return kept.unionByName(increment.where("_present").drop("_present")).select(*table.columns)
+        first, changed = reader.parquet(parts[0]), reader.parquet(*parts[1:]).select(*table.key)
+        if ELEMENT in table.key:
+            kept = filter_by_keys(first, changed, "left_anti", kind=ELEMENT)
+        else:
+            kept = first.join(changed, changed.columns, "left_anti")
+        added = _read_increments(self.spark, table, parts[1:]).where("_present")
+        return kept.select(*table.columns).union(added.select(*table.columns))
 
     def is_written(self, table: Table) -> bool:
         """Whether a job has written ``table``. Only then is it free of repeated keys."""

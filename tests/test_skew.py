@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from caseloom.operators.ordering import in_order
+from caseloom.runtime.broadcast import BROADCAST_SETTING, filter_by_keys
 from caseloom.runtime.skew import HOT_KEY_SETTING, HotKeys, matching
 from tests.compare import assert_same_rows
 from tests.settings import session_settings
@@ -70,6 +71,14 @@ def test_matching_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [1000, 150, 80, 0], ids=["all_broadcast", "one_busy", "two_busy", "all_shuffled"])
+def test_filtering_by_keys_equals_a_plain_join_at_any_broadcast_limit(spark, rows, how, limit):
+    keys = rows.where("id % 3 = 0").select("id", "key")
+    with session_settings(spark, {BROADCAST_SETTING: str(limit)}):
+        assert_same_rows(filter_by_keys(rows, keys, how, kind="key"), rows.join(keys, ["id", "key"], how))
+
+
 def test_ranks_run_across_slices_and_through_ties(rows):
     extremes = {"low": ("min", "amount"), "high": ("max", "amount")}
     ranked = in_order(rows, HotKeys.find(rows, ["key"]), "struct(sort IS NULL, sort)", "id", extremes=extremes)
