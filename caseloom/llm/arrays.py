@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_EXCERPTS_AT_ONCE = 1 << 13
 
 
 def whole_texts(column: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
@@ -40,7 +41,8 @@ def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Large
     """``data[start:end]`` for each pair of positions. The excerpts may overlap."""
     sizes = (ends - starts).astype(np.int64)
     views = pa.LargeListViewArray.from_arrays(starts.astype(np.int64), sizes, pa.array(data))
-    return binaries(views.flatten().to_numpy(), bounds_of(sizes))
+    parts = (views[at : at + _EXCERPTS_AT_ONCE].flatten() for at in range(0, len(views), _EXCERPTS_AT_ONCE))
+    return binaries(np.concatenate([data[:0], *parts]), bounds_of(sizes))
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
@@ -77,6 +79,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes(values))
 
 
+def classes_of_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal exactly where both of the given small numbers are."""
+    return pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy()
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal spans that the given ones cover, in order. Ends are exclusive, and spans that touch are joined."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -28,3 +28,11 @@ def shares_of(docs: DataFrame, share_bytes: int) -> int:
     """Into how many shares ``docs`` must be dealt for each to hold about ``share_bytes``."""
     total = ids_and_texts(docs).agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0]
     return max(1, math.ceil((total or 0) / share_bytes))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that ``rows`` does not have yet."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
