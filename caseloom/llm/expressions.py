@@ -9,3 +9,14 @@ def let(name: str, value: str, body: str) -> str:
     A plain column would not do: the optimizer may inline it into a lambda, which recomputes it for every element.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def running(values: str, combine: str) -> str:
+    """Each element combined with all before it. ``combine`` is an associative expression with two ``{}`` in it.
+
+    The reach doubles in every pass, so an array of n elements costs n log n steps and not n squared.
+    """
+    earlier = "partial[place - shiftleft(1, pass)]"
+    one_pass = f"transform(partial, (cell, place) -> IF(place < shiftleft(1, pass), cell, {combine.format('cell', earlier)}))"
+    passes = "sequence(0, int(log2(greatest(size(cells), 1))))"
+    return let("cells", values, f"aggregate({passes}, cells, (partial, pass) -> {one_pass})")
