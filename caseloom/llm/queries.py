@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.llm.corpus import ids_and_texts, read_documents, shares_of
+from caseloom.llm.corpus import ids_and_texts, read_benchmark, read_documents, shares_of
+from caseloom.llm.decontamination import find_leaks
+from caseloom.llm.expressions import WHITE_SPACE
 from caseloom.llm.host_quality import judge_documents
+from caseloom.llm.language import identify_language, train_language_model
+from caseloom.llm.near_duplicates import Similarity, find_near_duplicates
 from caseloom.llm.pieces import GROUP_BYTES, TokenFormat, cut_into_pieces
+from caseloom.llm.secret_scan import BASE_RULES, find_secrets
 from caseloom.llm.slack_packing import place_pieces
+from caseloom.llm.substring_dedup import remove_repeated_words
+from caseloom.llm.suffix_dedup import remove_repeated_bytes
 from caseloom.llm.token_counts import count_tokens
 from caseloom.llm.token_matrices import write_matrices
 from caseloom.llm.tokenizing import tokenizer_file
@@ -24,6 +31,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark items with at most a fifth of their words changed, and which."""
+    searched = find_leaks(ids_and_texts(read_documents(spark, folder)), read_benchmark(spark, folder))
+    return searched.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_items", "leaks")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies at a similarity of 85%, and whether it is the one that stays."""
+    return find_near_duplicates(read_documents(spark, folder), Similarity(percent=85))
+
+
 def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as packed sequences of 4,096 token ids, and return them as stored."""
     form = TokenFormat(tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
@@ -38,8 +56,44 @@ def slack_packing(spark: SparkSession, folder: str) -> DataFrame:
     return place_pieces(pieces, form.sequence_length, shares_of(docs, 4 * GROUP_BYTES))
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts and a digest of the three basic kinds, and the spans of all kinds."""
+
+    def listed(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return find_secrets(ids_and_texts(read_documents(spark, folder))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in BASE_RULES),
+        f"sha2({listed(f'filter(secrets, s -> s.rank < {len(BASE_RULES)})')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model that has not seen the held-out quarter of them."""
+    docs = read_documents(spark, folder).selectExpr("doc_id", "text", "lang", "crc32(string(doc_id)) % 4 = 2 AS held_out")
+    identified = identify_language(docs, train_language_model(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier one has."""
+    return remove_repeated_bytes(read_documents(spark, folder), 50).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules measure in every document, and whether it and its host pass them."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_documents(read_documents(spark, folder))
     return judged.select("doc_id", *measures, "base_failed", "kept", "host", "host_failure_rate", "host_blocked")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one has."""
+    kept_words = f"trim(regexp_replace(text, r'[{WHITE_SPACE}]+', ' '))"
+    return remove_repeated_words(read_documents(spark, folder), 13).selectExpr(
+        "doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256"
+    )
