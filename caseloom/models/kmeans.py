@@ -1,101 +1,133 @@
-"""k-means over numeric columns, with many restarts for the price of a few passes.
+"""k-means over numeric columns, with many restarts for the price of one.
 
-A single k-means run can end in a poor local optimum. The restarts therefore compete on a sample of bounded
-size, and only the winner is refined on all rows, by Lloyd's algorithm with one Spark aggregate per step.
+A single run can end in a poor local optimum. All restarts therefore advance together, with one Spark aggregate per
+step. Every point takes part in seeding and in every step; only the centres reach the application.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
+from caseloom.runtime.scratch import materialize
 
-_SEEDING_ROWS = 10_000
-_RESTARTS = 20
+_RESTARTS = 16
+# After this many steps, the costlier half of the restarts is given up at every further one.
+_STEPS_FOR_ALL = 4
 _MAX_STEPS = 200
-# Refinement stops once no more than this share of the rows would move to another cluster.
+# A run has settled once no more than this share of the rows would move to another cluster.
 _SETTLED_SHARE = 0.002
 
+Centres = list[list[float]]
+
+
+class NotSettled(RuntimeError):
+    """Rows were still changing clusters at the last step allowed."""
+
+
+class _Run(NamedTuple):
+    """The rows nearest to ``centres`` have ``means`` and ``cost``. ``moved`` rows were elsewhere under ``previous``."""
+
+    cost: float
+    moved: int
+    previous: Centres
+    centres: Centres
+    means: Centres
+
 
 def cluster(points: DataFrame, columns: Sequence[str], clusters: int, seed: int = 0) -> DataFrame:
-    """Add each row's ``cluster``, from 0, and its squared ``distance`` to the mean of that cluster's rows.
+    """Add each row's ``cluster`` and its squared ``distance`` to the mean of that cluster's rows.
 
-    ``points`` is read several times, so it should be stored. Equal points always share a cluster.
+    Clusters are numbered from 0 by the sum of their coordinates. Equal points always share a cluster, and fewer
+    distinct points give fewer clusters. ``points`` is read twice, so it should be stored.
     """
-    size = points.count()
+    weighted = materialize(points.groupBy(*columns).agg(F.expr("count(*) AS weight")))
+    size = weighted.selectExpr("sum(weight)").first()[0]
     if not size:
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    sample = points.select(*columns).sample(min(1.0, _SEEDING_ROWS / size), seed).take(2 * _SEEDING_ROWS)
-    centres = _best_start(np.array(sorted(sample), dtype=float), clusters, np.random.default_rng(seed))
+    best = _best_run(weighted, columns, _spread_seeds(weighted, columns, clusters, seed), size)
+    centres, means = zip(*sorted(zip(best.previous, best.centres), key=lambda pair: sum(pair[1])))
+    numbers = _array([centres.index(centre) for centre in best.previous])
+    return points.selectExpr(
+        "*",
+        f"int({numbers}[{_nearest(columns, _array(best.previous), len(centres))}.index]) AS cluster",
+        f"{_squared_distance(columns, f'{_array(means)}[cluster]')} AS distance",
+    )
+
+
+def _spread_seeds(points: DataFrame, columns: Sequence[str], clusters: int, seed: int) -> list[Centres]:
+    """k-means++ seeding (Arthur and Vassilvitskii, 2007) for every restart.
 
-    means, _ = _lloyd_step(points, columns, centres, centres)
-    for _ in range(_MAX_STEPS):
-        next_means, moved = _lloyd_step(points, columns, means, centres)
-        if moved <= _SETTLED_SHARE * size:
+    Each point draws an exponential waiting time whose rate is its chance of being chosen, and the earliest wins.
+    """
+    point = f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>)"
+    seeds: list[Centres] = [[] for _ in range(_RESTARTS)]
+    for chosen in range(clusters):
+        gap = f"{_nearest(columns, 'centres', chosen)}.distance" if chosen else "1D"
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, {chosen}, run, {point}), 12) + 0.5D) / {literal(2.0**52)}"
+        winners = (
+            points.selectExpr("*", f"posexplode({_array(seeds)}) AS (run, centres)")
+            .selectExpr("run", f"{point} AS point", f"try_divide(-ln({uniform}), weight * {gap}) AS wait")
+            .groupBy("run")
+            .agg(*(F.expr(f"min_by(point[{axis}], wait)") for axis in range(len(columns))))
+            .dropna()
+            .collect()
+        )
+        if not winners:
             break
-        centres, means = means, next_means
-    distances = ", ".join(_squared_distance(columns, mean) for mean in means)
-    assigned = points.selectExpr("*", f"{_nearest(columns, centres)} AS cluster")
-    return assigned.selectExpr("*", f"array({distances})[cluster] AS distance")
+        for run, *winner in winners:
+            seeds[run].append(winner)
+    return seeds
+
+
+def _best_run(points: DataFrame, columns: Sequence[str], seeds: list[Centres], size: int) -> _Run:
+    runs = _lloyd_step(points, columns, seeds, seeds)
+    for step in range(1, _MAX_STEPS):
+        if step >= _STEPS_FOR_ALL:
+            runs = sorted(runs)[: max(len(runs) // 2, 1)]
+        runs = _lloyd_step(points, columns, [run.centres for run in runs], [run.means for run in runs])
+        if all(run.moved <= _SETTLED_SHARE * size for run in runs):
+            return min(runs)
+    raise NotSettled(f"the clusters have not settled after {_MAX_STEPS} steps")
 
 
 def _lloyd_step(
-    points: DataFrame, columns: Sequence[str], centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """The means of the rows nearest to each centre, and how many rows ``previous`` assigned differently."""
+    points: DataFrame, columns: Sequence[str], previous: list[Centres], centres: list[Centres]
+) -> list[_Run]:
+    count = len(centres[0])
     summaries = (
-        points.selectExpr("*", f"{_nearest(columns, centres)} AS cluster", f"{_nearest(columns, previous)} AS before")
-        .groupBy("cluster")
-        .agg(F.expr("count_if(cluster <> before)"), F.expr(f"array({', '.join(f'avg({c})' for c in columns)})"))
+        points.selectExpr("*", f"posexplode({_array(list(zip(previous, centres)))}) AS (run, both)")
+        .selectExpr("*", f"{_nearest(columns, 'both[0]', count)} AS was", f"{_nearest(columns, 'both[1]', count)} AS now")
+        .groupBy("run", "now.index")
+        .agg(
+            F.expr("sum(weight * now.distance)"),
+            F.expr("sum(IF(now.index = was.index, 0, weight))"),
+            F.expr(f"array({', '.join(f'sum(weight * {column}) / sum(weight)' for column in columns)})"),
+        )
         .collect()
     )
-    means = centres.copy()
-    for index, _, mean in summaries:
-        means[index] = mean
-    return means, sum(moved for _, moved, _ in summaries)
-
+    runs = [_Run(0.0, 0, before, now, list(now)) for before, now in zip(previous, centres)]
+    for number, index, cost, moved, mean in sorted(summaries):
+        run = runs[number]
+        run.means[index] = mean
+        runs[number] = run._replace(cost=run.cost + cost, moved=run.moved + moved)
+    return runs
 
-def _squared_distance(columns: Sequence[str], centre: np.ndarray) -> str:
-    gaps = (f"({column} - {literal(at)})" for column, at in zip(columns, centre.tolist(), strict=True))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> str:
+def _nearest(columns: Sequence[str], centres: str, count: int) -> str:
+    """The ``distance`` and ``index`` of the nearest in a SQL array of ``count`` centres."""
     candidates = (
-        f"struct({_squared_distance(columns, centre)} AS distance, {index} AS index)"
-        for index, centre in enumerate(centres)
+        f"struct({_squared_distance(columns, f'{centres}[{index}]')} AS distance, {index} AS index)"
+        for index in range(count)
     )
-    return f"array_min(array({', '.join(candidates)})).index"
-
+    return f"array_min(array({', '.join(candidates)}))"
 
-def _best_start(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The centres of the best restart, in order of their coordinate sum."""
-    runs = (_settle(sample, _spread_seeds(sample, clusters, random)) for _ in range(_RESTARTS))
-    best = min(runs, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
-    return best[np.argsort(best.sum(axis=1))]
 
-
-def _spread_seeds(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007). Fewer distinct points give fewer seeds."""
-    seeds = sample[[random.integers(len(sample))]]
-    while len(seeds) < clusters and (gaps := _distances(sample, seeds).min(axis=1)).any():
-        seeds = np.vstack([seeds, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
-    return seeds
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        members = np.eye(len(centres))[_distances(sample, centres).argmin(axis=1)]
-        sizes = members.sum(axis=0)[:, None]
-        means = np.where(sizes > 0, members.T @ sample / np.maximum(sizes, 1), centres)
-        if np.allclose(means, centres):
-            break
-        centres = means
-    return centres
+def _squared_distance(columns: Sequence[str], centre: str) -> str:
+    return " + ".join(f"pow({column} - {centre}[{axis}], 2)" for axis, column in enumerate(columns))
 
 
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    squares = (sample**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
-    return np.maximum(squares - 2 * sample @ centres.T, 0)
+def _array(nested: Sequence | float) -> str:
+    return f"array({', '.join(map(_array, nested))})" if isinstance(nested, Sequence) else literal(nested)

@@ -102,14 +102,30 @@ def test_symptom_profiles(spark, large_export, output):
     assert written[list(ADDED_ITEMS)].to_numpy() == pytest.approx(means.to_numpy())
 
 
-def test_clusters_settle_on_all_rows_after_a_small_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_SEEDING_ROWS", 100)
+@pytest.fixture
+def overlapping_clouds(spark):
     random = Random(2)
     points = [(random.gauss(x, 1.5), random.gauss(y, 1.5)) for x, y in [(0, 0), (0, 4), (5, 1), (6, 6)] * 500]
-    rows = kmeans.cluster(spark.createDataFrame(points, "x double, y double"), ["x", "y"], 4).toArrow().to_pandas()
+    return spark.createDataFrame(points, "x double, y double")
+
+
+def test_overlapping_clusters_settle(overlapping_clouds):
+    rows = kmeans.cluster(overlapping_clouds, ["x", "y"], 4).toArrow().to_pandas()
     _check_clusters(rows[["x", "y"]].to_numpy(), rows.cluster.to_numpy(), rows.distance.to_numpy())
 
 
+def test_clusters_that_do_not_settle_are_an_error(overlapping_clouds, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_STEPS", 2)
+    with pytest.raises(kmeans.NotSettled):
+        kmeans.cluster(overlapping_clouds, ["x", "y"], 4)
+
+
+def test_ten_far_rows_among_600_000_get_a_cluster_of_their_own(spark):
+    points = spark.range(600_000).selectExpr(*(f"IF(id % 60000 = 7, 9, id % 3) AS {item}" for item in ADDED_ITEMS))
+    sizes = kmeans.cluster(points, ADDED_ITEMS, 4).groupBy("cluster", "distance").count()
+    assert_same_rows(sizes, [(0, 0.0, 200_000), (1, 0.0, 199_990), (2, 0.0, 200_000), (3, 0.0, 10)])
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     clustered = kmeans.cluster(spark.range(6).selectExpr("id % 2 AS x"), ["x"], 4)
     assert_same_rows(clustered, [(0, 0, 0.0), (1, 1, 0.0)] * 3)
