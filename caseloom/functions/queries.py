@@ -58,3 +58,22 @@ def sql_table_functions(spark: SparkSession, folder: str, since: datetime = date
         LEFT JOIN stage_values(array({consultation}), {literal(mh.SCORE)}) AS score
             USING (programstageinstanceid)
     """)
+
+
+def sql_case_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every case: its first and last consultation with a value of each, its visits and its new beneficiaries."""
+    register_table_functions(open_tracker(spark, folder))
+    consultation = literal(CARE.consultation)
+    return spark.sql(f"""
+        SELECT programinstanceid,
+               opening.programstageinstanceid AS first_event, ending.programstageinstanceid AS last_event,
+               severity.value AS first_severity, rating.value AS last_rating,
+               visits.events AS visits, visits.lastupdated AS visits_lastupdated,
+               served.total AS beneficiaries, served.lastupdated AS beneficiaries_lastupdated
+        FROM event_count(array({literal(CARE.first_visit)}, {consultation})) AS visits
+        JOIN value_sum({consultation}, {literal(mh.NEW_BENEFICIARIES)}) AS served USING (programinstanceid)
+        LEFT JOIN first_event({consultation}) AS opening USING (programinstanceid)
+        LEFT JOIN last_event({consultation}) AS ending USING (programinstanceid)
+        LEFT JOIN first_event_value({consultation}, {literal(mh.SEVERITY)}) AS severity USING (programinstanceid)
+        LEFT JOIN last_event_value({consultation}, {literal(mh.IMPROVEMENT)}) AS rating USING (programinstanceid)
+    """)

@@ -6,6 +6,8 @@ They are SQL functions, which Spark inlines into the calling query; no Python ru
 from pyspark.sql import SparkSession
 
 from caseloom.functions import clinical, numbers, times
+from caseloom.operators.events import VISIT_ORDER
+from caseloom.schema import EVENTS
 from caseloom.sources.tracker import Tracker
 
 _NUMBER = "DECIMAL(18, 6)"
@@ -25,6 +27,35 @@ _SCALAR_FUNCTIONS = {
     "as_integer(entry STRING) RETURNS INT": numbers.integer("entry"),
 }
 
+_STAGE_EVENTS = """
+    SELECT event.*
+    FROM tracker_events AS event
+    SEMI JOIN (SELECT programstageid AS id FROM tracker_stages WHERE {wanted}) ON programstageid = id
+    WHERE NOT deleted"""
+_EVENTS_OF_STAGE = _STAGE_EVENTS.format(wanted="uid = stage_uid")
+_EVENTS_OF_STAGES = _STAGE_EVENTS.format(wanted="array_contains(stage_uids, uid)")
+# An aggregate instead of a window, so that a huge enrollment combines on the map side.
+_END_EVENT = f"""
+    SELECT event.*
+    FROM (
+        SELECT {{pick}}(struct({", ".join(EVENTS.columns)}), {VISIT_ORDER}) AS event
+        FROM ({_EVENTS_OF_STAGE}) GROUP BY programinstanceid
+    )"""
+_FIRST_EVENT, _LAST_EVENT = _END_EVENT.format(pick="min_by"), _END_EVENT.format(pick="max_by")
+_VALUES_ON = """
+    SELECT programinstanceid, entry.*
+    FROM (
+        SELECT DISTINCT stored.*
+        FROM tracker_values AS stored
+        SEMI JOIN (SELECT dataelementid AS id FROM tracker_elements WHERE code = element_code) ON dataelementid = id
+    ) AS entry
+    JOIN ({events}) USING (programstageinstanceid)"""
+_FOR_EVERY_ENROLLMENT = """
+    SELECT programinstanceid, {result}, lastupdated
+    FROM tracker_enrollments
+    LEFT JOIN (SELECT programinstanceid, {aggregate} AS total, max(lastupdated) AS lastupdated FROM ({rows}) GROUP BY 1)
+        USING (programinstanceid)"""
+
 _TABLE_FUNCTIONS = {
     # Rebalancing puts a plain shuffle before any join with the result, so that adaptive execution can split
     # an oversized enrollment on the other side.
@@ -34,23 +65,18 @@ _TABLE_FUNCTIONS = {
         SEMI JOIN (SELECT programid FROM tracker_programs WHERE uid = program_uid) USING (programid)
         SEMI JOIN (SELECT DISTINCT programinstanceid FROM tracker_events WHERE lastupdated > since)
             USING (programinstanceid)""",
-    "stage_events(stage_uid STRING)": """
-        SELECT event.*
-        FROM tracker_events AS event
-        SEMI JOIN (SELECT programstageid AS id FROM tracker_stages WHERE uid = stage_uid) ON programstageid = id
-        WHERE NOT deleted""",
-    "stage_values(stage_uids ARRAY<STRING>, element_code STRING)": """
-        SELECT programinstanceid, entry.*
-        FROM (
-            SELECT DISTINCT stored.*
-            FROM tracker_values AS stored
-            SEMI JOIN (SELECT dataelementid AS id FROM tracker_elements WHERE code = element_code)
-                ON dataelementid = id
-        ) AS entry
-        JOIN tracker_events USING (programstageinstanceid)
-        SEMI JOIN (SELECT programstageid FROM tracker_stages WHERE array_contains(stage_uids, uid))
-            USING (programstageid)
-        WHERE NOT deleted""",
+    "stage_events(stage_uid STRING)": _EVENTS_OF_STAGE,
+    "stage_values(stage_uids ARRAY<STRING>, element_code STRING)": _VALUES_ON.format(events=_EVENTS_OF_STAGES),
+    "first_event(stage_uid STRING)": _FIRST_EVENT,
+    "last_event(stage_uid STRING)": _LAST_EVENT,
+    "first_event_value(stage_uid STRING, element_code STRING)": _VALUES_ON.format(events=_FIRST_EVENT),
+    "last_event_value(stage_uid STRING, element_code STRING)": _VALUES_ON.format(events=_LAST_EVENT),
+    "event_count(stage_uids ARRAY<STRING>)": _FOR_EVERY_ENROLLMENT.format(
+        result="coalesce(total, 0) AS events", aggregate="count(*)", rows=_EVENTS_OF_STAGES
+    ),
+    "value_sum(stage_uid STRING, element_code STRING)": _FOR_EVERY_ENROLLMENT.format(
+        result="total", aggregate=f"sum({numbers.integer('value')})", rows=_VALUES_ON.format(events=_EVENTS_OF_STAGE)
+    ),
 }
 
 
@@ -75,9 +101,11 @@ def register_views(tracker: Tracker) -> None:
 
 
 def register_table_functions(tracker: Tracker) -> None:
-    """Define the row sources ``changed_enrollments``, ``stage_events`` and ``stage_values`` on ``tracker``.
+    """Define SQL row sources on ``tracker``. All but ``changed_enrollments`` see live events only.
 
-    The last two see live events only.
+    ``stage_events``, ``first_event`` and ``last_event`` give whole event rows. ``stage_values``, ``first_event_value``
+    and ``last_event_value`` give whole value rows with their enrollment. ``event_count`` and ``value_sum`` give one
+    row for every enrollment, with the latest stamp of what they counted.
     """
     register_views(tracker)
     for signature, body in _TABLE_FUNCTIONS.items():
