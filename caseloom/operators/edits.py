@@ -41,10 +41,20 @@ def apply_edits(values: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def as_deletes(keys: DataFrame) -> DataFrame:
+    """Edits that remove the values with these keys."""
+    blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in VALUES.columns.items() if name not in VALUE_KEY)
+    return keys.selectExpr(*VALUE_KEY, "'delete' AS op", *blanks)
+
+
 def delete_values(values: DataFrame, keys: DataFrame) -> DataFrame:
     """The value table without ``keys``, one row per remaining key."""
-    blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in VALUES.columns.items() if name not in VALUE_KEY)
-    return apply_edits(values, keys.selectExpr(*VALUE_KEY, "'delete' AS op", *blanks))
+    return apply_edits(values, as_deletes(keys))
+
+
+def untouched_rows(values: DataFrame, edits: DataFrame) -> DataFrame:
+    """One copy of each row whose key a stored frame of ``edits`` does not name. Hashing finds the copies, not a sort."""
+    return filter_by_keys(values, edits.select(*VALUE_KEY), "left_anti", kind=ELEMENT).distinct()
 
 
 def edited_rows(values: DataFrame, edits: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Choose the enrollments that a job works on, and narrow the tables to them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
-from caseloom.runtime.broadcast import may_broadcast
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.scratch import materialize
+from caseloom.runtime.skew import HotKeys
 from caseloom.schema import ENROLLMENT, EVENT
 from caseloom.sources.tracker import Tracker
 
@@ -41,38 +44,39 @@ def changed_enrollments(tracker: Tracker, program: str, since: datetime = DEFAUL
     return in_program(tracker, changed, program)
 
 
-def owners(tracker: Tracker, named_events: DataFrame) -> DataFrame:
-    """The distinct enrollments that own one of ``named_events``."""
-    return tracker.events.join(named_events, EVENT, "left_semi").select(ENROLLMENT).distinct()
+def owners(named_events: KeySet, *versions: Tracker) -> DataFrame:
+    """The distinct enrollments that own one of ``named_events`` in any of these versions of the tables."""
+    owning = (tracker.events_of(named_events).select(ENROLLMENT) for tracker in versions)
+    return reduce(DataFrame.union, owning).distinct()
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The ids of some ``enrollments``, their number, and a ``tracker`` that has their events and no others."""
+    """Some ``enrollments``, their ``events``, and a ``tracker`` that has their rows and no others."""
 
-    enrollments: DataFrame
-    size: int
+    enrollments: KeySet
+    events: KeySet
     tracker: Tracker
 
 
-def select_cases(tracker: Tracker, enrollments: DataFrame) -> Selection:
-    """Narrow ``tracker`` to distinct ``enrollments``.
+def select_cases(tracker: Tracker, enrollments: DataFrame, codes: Sequence[str] | None = None) -> Selection:
+    """Narrow ``tracker`` to ``enrollments``, and its values to ``codes`` if these are given.
 
-    Their ids and their events are stored and counted. Whichever are few get broadcast, so that the rows of all
-    other cases are dropped at the scan. Otherwise those rows fall away in a shuffled join.
+    The events, and the values of ``codes``, are fetched once and stored. Whatever reads them afterwards costs what
+    the selection holds, however large the tables are.
     """
-    ids = materialize(enrollments.select(ENROLLMENT))
-    size = ids.count()
-    wanted = F.broadcast(ids) if may_broadcast(tracker.spark, size) else ids
-    events = materialize(tracker.join_cases(tracker.events, wanted, "left_semi"))
-    if not may_broadcast(tracker.spark, events.count()):
-        return Selection(ids, size, tracker.with_rows(events, tracker.values, sparse=True))
-    values = tracker.values.join(F.broadcast(events.select(EVENT)), EVENT, "left_semi")
-    return Selection(ids, size, tracker.with_rows(events, values))
-
-
-def due_cases(tracker: Tracker, program: str, since: datetime | None) -> Selection:
+    cases = KeySet.of(enrollments.select(ENROLLMENT))
+    events = materialize(tracker.events_of(cases))
+    event_keys = KeySet.of_stored(events.select(EVENT))
+    values = tracker.values_of(event_keys)
+    if codes is not None:
+        values = materialize(values.where(tracker.elements.among(*codes)))
+    narrowed = tracker.with_rows(events, values, bulky=not event_keys.few)
+    narrowed.hot_enrollments = HotKeys.find(events, [ENROLLMENT], event_keys.size)
+    return Selection(cases, event_keys, narrowed)
+
+
+def due_cases(tracker: Tracker, program: str, since: datetime | None, codes: Sequence[str] | None = None) -> Selection:
     """A program's cases with an event stamped after ``since``, or all its cases."""
-    if since is None:
-        return select_cases(tracker, program_enrollments(tracker, program))
-    return select_cases(tracker, changed_enrollments(tracker, program, since))
+    due = program_enrollments(tracker, program) if since is None else changed_enrollments(tracker, program, since)
+    return select_cases(tracker, due, codes)

@@ -64,18 +64,9 @@ def latest_versions(event_feed: DataFrame) -> DataFrame:
 
 
 def merge_events(events: DataFrame, event_feed: DataFrame) -> DataFrame:
-    """The current version of every event, with its ``origin``: ``kept``, ``inserted`` or ``updated``."""
-    details = f"struct({', '.join(_EVENT_DETAILS)})"
-    return (
-        events.selectExpr(EVENT, f"{details} AS stored")
-        .join(latest_versions(event_feed).selectExpr(EVENT, f"{details} AS fed"), EVENT, "full")
-        .selectExpr(
-            EVENT,
-            "coalesce(fed, stored) AS version",
-            "CASE WHEN fed IS NULL THEN 'kept' WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END AS origin",
-        )
-        .select(EVENT, "version.*", "origin")
-    )
+    """The current version of every event."""
+    fed = latest_versions(event_feed)
+    return events.join(fed, EVENT, "left_anti").unionByName(fed)
 
 
 def change_counts(values: DataFrame, value_feed: DataFrame, elements: DataFrame) -> DataFrame:

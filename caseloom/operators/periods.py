@@ -15,7 +15,7 @@ def join_periods(rows: DataFrame, time: str, periods: DataFrame, start: str, end
 
     Periods may last seconds or decades, so no single grid suits them. Each is filed in the narrowest grid
     whose cells are at least as long as itself, where it touches at most two cells and shares them with few
-    others. A row looks into its own cell of every grid.
+    others. A row looks into its own cell of every grid that holds any period.
     """
     first, last = minute_number(start), minute_number(end)
     narrowest = " ".join(f"WHEN {last} - {first} <= {width} THEN {literal(width)}" for width in _WIDTHS)
@@ -24,9 +24,10 @@ def join_periods(rows: DataFrame, time: str, periods: DataFrame, start: str, end
         .selectExpr("*", f"CASE {narrowest} END AS _width")
         .selectExpr("*", f"explode(sequence({first} DIV _width, {last} DIV _width)) AS _cell")
     )
+    widths = sorted(width for (width,) in filed.select("_width").distinct().collect()) or _WIDTHS[:1]
     probes = (
         rows.selectExpr("*", f"{minute_number(time)} AS _minute")
-        .selectExpr("*", f"explode(array({', '.join(map(literal, _WIDTHS))})) AS _width")
+        .selectExpr("*", f"explode(array({', '.join(map(literal, widths))})) AS _width")
         .selectExpr("*", "_minute DIV _width AS _cell")
     )
     matched = probes.join(broadcast_if_few(filed), ["_width", "_cell"]).where(f"{time} > {start} AND {time} <= {end}")

@@ -56,7 +56,7 @@ class Picks:
             for (among, stage, code), number in self._slots.items()
         )
         events = self._events_with_roles()
-        if self._tracker.sparse:
+        if self._tracker.bulky:
             # Even a huge enrollment has only a few events to pick from, which may spare the values a shuffle.
             events = broadcast_if_few(materialize(events))
         candidates = (

@@ -8,9 +8,9 @@ from caseloom.care import INDIVIDUAL_CARE, SCORE, CareProgram
 from caseloom.functions.literals import literal
 from caseloom.operators.enrollments import DEFAULT_CURSOR, due_cases, select_cases
 from caseloom.plans.writes import RULE_CHANGES, apply_changes, refresh_cases, store_changes
-from caseloom.rules.child_scores import score_corrections
+from caseloom.rules.child_scores import SCORING_CODES, score_corrections
 from caseloom.rules.individual_care import individual_care_pack
-from caseloom.schema import ENROLLMENT, RUN_MARKERS, TRACKER_TABLES
+from caseloom.schema import RUN_MARKERS, TRACKER_TABLES
 from caseloom.sources.parquet import single_row
 from caseloom.sources.store import Draft, Snapshot
 
@@ -41,12 +41,12 @@ def backfill_scores(
     if refresh:
         pack.check(tracker)
 
-    cases = due_cases(tracker, care.program, DEFAULT_CURSOR)
+    cases = due_cases(tracker, care.program, DEFAULT_CURSOR, SCORING_CODES)
     derivation = score_corrections(cases.tracker, care.consultation, run_time)
     corrections = store_changes(draft, cases, derivation, [SCORE], SCORE_CORRECTIONS, include_deleted=True)
     apply_changes(draft, cases, corrections, [SCORE])
     if refresh:
-        corrected = select_cases(draft.preview().tracker.prepared(), corrections.select(ENROLLMENT).distinct())
+        corrected = select_cases(draft.preview().tracker.prepared(), corrections, pack.codes)
         refresh_cases(draft, corrected, pack)
-    draft.append(RUN_MARKERS, single_row(spark, RUN_MARKERS, name=MARKER_NAME, value=MARKER_VALUE))
+    draft.own(RUN_MARKERS, single_row(spark, RUN_MARKERS, name=MARKER_NAME, value=MARKER_VALUE))
     return draft.commit()

@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.operators.edits import apply_edits, raise_event_stamps
+from caseloom.operators.edits import raise_event_stamps
 from caseloom.operators.enrollments import in_program, owners, select_cases
 from caseloom.operators.feeds import (
     latest_versions,
@@ -15,9 +15,10 @@ from caseloom.operators.feeds import (
     net_edits,
     rejected_changes,
 )
-from caseloom.plans.writes import patch_values, refresh_cases
+from caseloom.plans.writes import copy_values, patch_values, refresh_cases
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
 from caseloom.schema import EVENT_FEED, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUES, Table
@@ -70,7 +71,8 @@ def ingest_with_refresh(
 ) -> Snapshot:
     """Apply both feeds and refresh every case that they touch, all in one commit.
 
-    Cases are chosen by what arrived, not by stamps, so late and silent changes are refreshed too.
+    Cases are chosen by what arrived, not by stamps, so late and silent changes are refreshed too. So is a case
+    that loses an event to another.
     """
     draft = Draft(spark, source, output, reads=TRACKER_TABLES)
     stored = draft.base.tracker
@@ -83,8 +85,8 @@ def ingest_with_refresh(
         lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(value_feed)),
     )
     merged = draft.preview().tracker.prepared()
-    touched = in_program(merged, owners(merged, named_events(event_feed, value_feed)), pack.program)
-    refresh_cases(draft, select_cases(merged, touched), pack)
+    touched = owners(KeySet.of(named_events(event_feed, value_feed)), stored, merged)
+    refresh_cases(draft, select_cases(merged, in_program(merged, touched, pack.program), pack.codes), pack)
     return draft.commit()
 
 
@@ -99,7 +101,7 @@ def write_edited_values(draft: Draft, table: Table, stored: DataFrame, edits: Da
     if draft.holds(table):
         patch_values(draft, table, stored, materialize(edits))
     else:
-        draft.replace(table, apply_edits(stored, edits))
+        copy_values(draft, table, stored, stored, materialize(edits))
 
 
 def write_merged_events(draft: Draft, table: Table, stored: DataFrame, event_feed: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom import care as mh
 from caseloom.care import INDIVIDUAL_CARE, CareProgram
 from caseloom.functions.literals import literal
-from caseloom.operators.edits import delete_values
+from caseloom.operators.edits import as_deletes
 from caseloom.operators.events import LIVE, first_events, stage_events
 from caseloom.operators.facts import Field
 from caseloom.plans.ingest import write_edited_values
@@ -101,7 +101,7 @@ def retract_stranded(spark: SparkSession, source: str, output: str, care: CarePr
     draft = Draft(spark, source, output, reads=[STAGES, ELEMENTS, EVENTS, VALUES])
     tracker = draft.base.tracker
     retracted = draft.replace(RETRACTED_VALUES, stranded_values(tracker, care))
-    draft.replace(VALUES, delete_values(tracker.values, retracted))
+    write_edited_values(draft, VALUES, tracker.values, as_deletes(retracted))
     return draft.commit()
 
 

@@ -1,19 +1,24 @@
 """Run each batch job on a folder of tracker tables, into a fresh output, and show what it stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom import care as mh
 from caseloom.care import INDIVIDUAL_CARE as CARE
-from caseloom.operators import edits, feeds
+from caseloom.operators import feeds
 from caseloom.operators.events import stage_events
+from caseloom.operators.facts import Field
 from caseloom.operators.values import element_values, stage_values
 from caseloom.plans import ingest, maintenance
 from caseloom.plans.backfill import SCORE_CORRECTIONS, backfill_scores
 from caseloom.plans.catch_up import catch_up
+from caseloom.plans.impact import compare_packs
 from caseloom.plans.refresh import preview_pack, run_incremental, run_pack, stage_incremental
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.reports.outcomes import corrected_outcomes
 from caseloom.rules.case import CHANGE_COLUMNS
+from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.rules.queries import RUN_TIME
 from caseloom.runtime.scratch import scratch_folder
@@ -33,6 +38,14 @@ def rule_pack_changes(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(changes, scratch_folder(spark))
 
 
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The derived values that differ once the score change comes from the outcome score and not from the rating."""
+    new, rating = INDIVIDUAL_CARE_PACK, Field(CARE.consultation, mh.IMPROVEMENT)
+    (edited,) = new.rules_for(mh.SCORE_CHANGE)
+    rules = tuple(replace(rule, first=rating, last=rating) if rule is edited else rule for rule in new.rules)
+    return write_table(compare_packs(open_tracker(spark, folder), replace(new, rules=rules), new), scratch_folder(spark))
+
+
 def custom_rule_pack(spark: SparkSession, folder: str) -> DataFrame:
     """The changes made by running the group-care pack, which is declared in JSON, on its whole program."""
     outcome = run_pack(spark, folder, scratch_folder(spark), since=None, pack=RulePack.bundled("group_care"))
@@ -109,14 +122,18 @@ def upsert_value_only(spark: SparkSession, folder: str) -> DataFrame:
 def merge_events(spark: SparkSession, folder: str) -> DataFrame:
     """The whole event table after the event feed, with where each event's version came from."""
     outcome = ingest.ingest_events(spark, folder, folder, scratch_folder(spark))
-    return feeds.merge_events(open_tracker(spark, folder).events, outcome.read(EVENT_FEED))
+    known = open_tracker(spark, folder).events.selectExpr(EVENT, "true AS was_stored")
+    origins = outcome.read(EVENT_FEED).select(EVENT).distinct().join(known, EVENT, "left")
+    origins = origins.selectExpr(EVENT, "IF(was_stored, 'updated', 'inserted') AS origin")
+    return outcome.read(EVENTS).join(origins, EVENT, "left").fillna({"origin": "kept"})
 
 
 def touch_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every event's stamp before and after raising it to those of the feed's upserts."""
     outcome = ingest.stamp_events(spark, folder, folder, scratch_folder(spark))
-    raised = edits.raise_event_stamps(open_tracker(spark, folder).events, outcome.read(VALUE_FEED))
-    return raised.select(EVENT, "old_lastupdated", "lastupdated", "advanced")
+    before = open_tracker(spark, folder).events.selectExpr(EVENT, "lastupdated AS old_lastupdated")
+    stamps = outcome.read(EVENTS).join(before, EVENT, "left")
+    return stamps.selectExpr(EVENT, "old_lastupdated", "lastupdated", "NOT lastupdated <=> old_lastupdated AS advanced")
 
 
 def ingest_and_refresh(spark: SparkSession, folder: str) -> DataFrame:

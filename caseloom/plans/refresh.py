@@ -13,8 +13,8 @@ from caseloom.rules.engine import as_edits, derive
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.schema import RUN_LOG, TRACKER_TABLES
-from caseloom.sources.parquet import no_rows, single_row
-from caseloom.sources.store import Draft, Snapshot
+from caseloom.sources.parquet import single_row
+from caseloom.sources.store import Draft, NewInput, Snapshot
 from caseloom.sources.tracker import Tracker
 
 
@@ -25,11 +25,14 @@ def run_pack(
     since: datetime | None = DEFAULT_CURSOR,
     pack: RulePack = INDIVIDUAL_CARE_PACK,
 ) -> Snapshot:
-    """Refresh the cases changed after ``since``, or all of the pack's program. Leaves the run log alone."""
-    draft = Draft(spark, source, output, reads=TRACKER_TABLES)
+    """Refresh the cases changed after ``since``, or all of the pack's program. Leaves the run log alone.
+
+    A newer export is taken in as ``run_incremental`` does.
+    """
+    draft = Draft(spark, source, output, TRACKER_TABLES, NewInput.TAKE_IN)
     tracker = draft.base.tracker.prepared()
     pack.check(tracker)
-    refresh_cases(draft, due_cases(tracker, pack.program, since), pack)
+    refresh_cases(draft, due_cases(tracker, pack.program, since, pack.codes), pack)
     return draft.commit()
 
 
@@ -38,7 +41,7 @@ def preview_pack(
 ) -> DataFrame:
     """The changes that ``run_pack`` would make, each with its effect on the stored values."""
     pack.check(tracker.prepared())
-    cases = due_cases(tracker, pack.program, since).tracker
+    cases = due_cases(tracker, pack.program, since, pack.codes).tracker
     edits = as_edits(cases, derive(cases, pack.rules).changes, pack.target_codes)
     return with_effects(element_values(cases, *pack.target_codes), edits)
 
@@ -54,12 +57,11 @@ class StagedRun:
 
     def commit(self) -> Snapshot:
         """Log the start time, unless no case was due, and publish it together with the tables."""
-        draft = self.draft
+        draft, entry = self.draft, None
         if self.found_work:
             last_id = draft.base.read(RUN_LOG).selectExpr("max(id)").first()[0] or 0
-            draft.append(RUN_LOG, single_row(draft.spark, RUN_LOG, id=last_id + 1, executiondate=self.run_time))
-        elif not draft.base.parts(RUN_LOG):
-            draft.replace(RUN_LOG, no_rows(draft.spark, RUN_LOG))
+            entry = single_row(draft.spark, RUN_LOG, id=last_id + 1, executiondate=self.run_time)
+        draft.own(RUN_LOG, entry)
         return draft.commit()
 
 
@@ -67,7 +69,7 @@ def stage_incremental(
     spark: SparkSession, source: str, output: str, run_time: datetime, pack: RulePack = INDIVIDUAL_CARE_PACK
 ) -> StagedRun:
     """Do all the work of ``run_incremental`` short of committing it."""
-    draft = Draft(spark, source, output, reads=(*TRACKER_TABLES, RUN_LOG))
+    draft = Draft(spark, source, output, (*TRACKER_TABLES, RUN_LOG), NewInput.TAKE_IN)
     cursor = read_cursor(draft.base.read(RUN_LOG))
     work = f"{pack} at {run_time}"
     if draft.adopt(work):
@@ -75,11 +77,11 @@ def stage_incremental(
 
     tracker = draft.base.tracker.prepared()
     pack.check(tracker)
-    cases = due_cases(tracker, pack.program, cursor)
-    if cases.size:
+    cases = due_cases(tracker, pack.program, cursor, pack.codes)
+    if cases.enrollments.size:
         refresh_cases(draft, cases, pack)
         draft.park(work)
-    return StagedRun(draft, run_time, cursor, found_work=cases.size > 0)
+    return StagedRun(draft, run_time, cursor, found_work=cases.enrollments.size > 0)
 
 
 def run_incremental(
@@ -89,5 +91,9 @@ def run_incremental(
 
     Values, event stamps and the log row take effect together. After a failure, call it again; with the same
     ``run_time``, tables that were already written in full are not computed twice.
+
+    If ``source`` is another export than last time, or its event or value files have changed, all of it replaces the
+    output's tracker tables in the same commit. The output keeps its own run log. Cases that are not due stay as that
+    export has them, so it should include the derived values of earlier runs.
     """
     return stage_incremental(spark, source, output, run_time, pack).commit()

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps
+from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps, untouched_rows
 from caseloom.operators.enrollments import Selection
 from caseloom.operators.values import element_values
 from caseloom.rules.engine import Derivation, as_edits, derive, malformed_numbers
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.parallel import together
-from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, VALUES, Table
+from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, VALUE_KEY, VALUES, Table
 from caseloom.sources.store import Draft
 
 # The changes that the latest run asked for, and the enrollments that it looked at.
@@ -31,7 +31,7 @@ RULE_CHANGES = Table(
     optional=True,
 )
 PROCESSED_ENROLLMENTS = Table("processed_enrollments", {ENROLLMENT: "bigint"}, (ENROLLMENT,), optional=True)
-# Values that some run had to read as null because they were not numbers.
+# Values that some run had to read as null because they were not numbers, and that no later run found corrected.
 MALFORMED_NUMBERS = Table(
     "malformed_numbers",
     {ENROLLMENT: "bigint", EVENT: "bigint", ELEMENT: "bigint", "value": "string"},
@@ -45,7 +45,7 @@ def refresh_cases(draft: Draft, cases: Selection, pack: RulePack) -> None:
     changes, _ = together(
         draft.spark,
         lambda: store_changes(draft, cases, derive(cases.tracker, pack.rules), pack.target_codes),
-        lambda: draft.replace(PROCESSED_ENROLLMENTS, cases.enrollments),
+        lambda: draft.replace(PROCESSED_ENROLLMENTS, cases.enrollments.rows),
     )
     apply_changes(draft, cases, changes, pack.target_codes)
 
@@ -59,15 +59,22 @@ def store_changes(
     include_deleted: bool = False,
 ) -> DataFrame:
     """Write changes of ``codes`` to ``table`` and return them; quarantine the malformed inputs."""
-    tracker = cases.tracker
     changes, _ = together(
         draft.spark,
-        lambda: draft.replace(table, as_edits(tracker, derivation.changes, codes)),
-        lambda: draft.upsert(MALFORMED_NUMBERS, malformed_numbers(tracker, derivation.number_checks, include_deleted)),
+        lambda: draft.replace(table, as_edits(cases.tracker, derivation.changes, codes)),
+        lambda: _quarantine(draft, cases, derivation, include_deleted),
     )
     return changes
 
 
+def _quarantine(draft: Draft, cases: Selection, derivation: Derivation, include_deleted: bool) -> None:
+    """List the cases' malformed numbers, and strike off those whose text has since changed or gone."""
+    tracker, codes = cases.tracker, {field.code for field, _ in derivation.number_checks}
+    listed = draft.preview().read(MALFORMED_NUMBERS, cases.events).where(tracker.elements.among(*sorted(codes)))
+    corrected = listed.join(tracker.values, [*VALUE_KEY, "value"], "left_anti")
+    draft.upsert(MALFORMED_NUMBERS, malformed_numbers(tracker, derivation.number_checks, include_deleted), corrected)
+
+
 def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Sequence[str]) -> None:
     """Apply changes of ``codes`` on the selected cases to the values, and raise their events' stamps.
 
@@ -76,10 +83,11 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
     current = draft.preview()
 
     def write_values() -> None:
+        candidates = element_values(cases.tracker, *codes)
         if draft.holds(VALUES):
-            patch_values(draft, VALUES, element_values(cases.tracker, *codes), changes)
+            patch_values(draft, VALUES, candidates, changes)
         else:
-            draft.replace(VALUES, apply_edits(current.read(VALUES), changes))
+            copy_values(draft, VALUES, current.read(VALUES), candidates, changes)
 
     def write_events() -> None:
         if draft.holds(EVENTS):
@@ -90,6 +98,14 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
     together(draft.spark, write_values, write_events)
 
 
+def copy_values(draft: Draft, table: Table, stored: DataFrame, candidates: DataFrame, edits: DataFrame) -> None:
+    """Write all of ``stored`` after ``edits``. Only the edited rows, which are among ``candidates``, get sorted."""
+    untouched, edited = together(
+        draft.spark, lambda: untouched_rows(stored, edits), lambda: apply_edits(edited_rows(candidates, edits), edits)
+    )
+    draft.replace(table, untouched.unionByName(edited))
+
+
 def patch_values(draft: Draft, table: Table, stored: DataFrame, edits: DataFrame) -> None:
     """Write to a value table only the keys that ``edits`` name, as they are after editing ``stored``."""
     edited = apply_edits(edited_rows(stored, edits), edits)

@@ -18,6 +18,7 @@ from caseloom.functions.times import latest
 from caseloom.operators.events import VISIT_ORDER, numbered_events
 from caseloom.operators.facts import CaseFacts, Cell, Field, Visit
 from caseloom.operators.picks import Among
+from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT, RULE_AUTHOR
 from caseloom.sources.tracker import Tracker
 
@@ -167,7 +168,9 @@ class Case(CaseFacts):
         """Add the session number of every live event of the target's stage."""
         if any(field.stage == target.stage for field in [*self._steps, *self._numberings]):
             raise UnappliedWrite(target.stage)
-        self._numberings[target] = numbered_events(self.tracker, target.stage)
+        self._numberings[target] = numbered_events(self.tracker, target.stage).select(
+            ENROLLMENT, EVENT, "executiondate", "position", "numbered_stamp"
+        )
 
     @property
     def number_checks(self) -> set[tuple[Field, str]]:
@@ -186,7 +189,11 @@ class Case(CaseFacts):
 
     def changes(self) -> DataFrame:
         """All recorded writes, with ``CHANGE_COLUMNS`` and the target's ``stage_uid``."""
-        frames = [self.case_changes(self.frame())] if self._steps else []
+        frames = []
+        if self._steps:
+            # Both the numbers and the stamps that other rules read come from one ranking.
+            self._numberings = {target: materialize(events) for target, events in self._numberings.items()}
+            frames.append(self.case_changes(self.frame()))
         frames += [_numbering_changes(target, events) for target, events in self._numberings.items()]
         return reduce(DataFrame.union, frames)
 

@@ -16,6 +16,8 @@ from caseloom.rules.engine import Derivation
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, RULE_AUTHOR
 from caseloom.sources.tracker import Tracker
 
+SCORING_CODES = (AGE, SCORE, SUBTRACTED_ITEM, *ADDED_ITEMS)
+
 
 def item_scores(tracker: Tracker, stage: str, items: Sequence[str], run_time: datetime) -> DataFrame:
     """For every event of ``stage``, deleted or not, the sum of ``items``: 0 if negative or empty.
@@ -41,7 +43,7 @@ def child_scores(tracker: Tracker, stage: str, run_time: datetime) -> DataFrame:
     among = tracker.elements.among
     answers = _per_event(
         tracker,
-        [AGE, SCORE, SUBTRACTED_ITEM, *ADDED_ITEMS],
+        SCORING_CODES,
         age=f"max(IF({among(AGE)}, {integer('value')}, NULL))",
         item_sum=_item_sum(tracker, ADDED_ITEMS),
         subtracted=_item_sum(tracker, [SUBTRACTED_ITEM]),

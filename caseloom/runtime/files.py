@@ -1,10 +1,20 @@
 """Small text files on whatever file system Spark itself reads and writes."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when a file under ``paths`` is added, removed or rewritten. No content is read."""
+    if not paths:
+        return 0
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -17,12 +27,12 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The alphabetically last name that matches a glob pattern."""
-        matches = self._files.globStatus(self._path(pattern))
-        if not matches:
-            return None
-        return matches[len(matches) - 1].getPath().toString().removeprefix(f"{self.uri}/")
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """The highest of the entries that are numbered from 1 without gaps, found by bisection instead of a listing."""
+        beyond = 1
+        while self.exists(name_of(beyond)):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self.exists(name_of(n))) - 1
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

@@ -17,11 +17,6 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams cut lineage in every batch; this lets Spark drop the files that no plan uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state has no watermark, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -30,9 +30,14 @@ class HotKeys:
     pieces: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Estimate key sizes from a sample; at most a thousand hashes leave the executors."""
+    def find(cls, rows: DataFrame, columns: Sequence[str], row_count: float = math.inf) -> "HotKeys":
+        """Estimate key sizes from a sample; at most a thousand hashes leave the executors.
+
+        A known ``row_count`` that is too small for any hot key saves the pass.
+        """
         threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        if row_count < threshold:
+            return cls(tuple(columns))
         sightings = min(_SIGHTINGS, threshold)
         largest = (
             rows.select(*columns)

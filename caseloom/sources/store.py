@@ -2,8 +2,8 @@
 
 A job writes its tables into a fresh folder and then publishes a small numbered manifest that names them.
 Readers follow the newest manifest, so a job that stops halfway changes nothing and can simply be run
-again. Nothing is overwritten or deleted. Tables that no job has written are read from the export that the
-output was started from, which must therefore stay as it is.
+again. Nothing is overwritten or deleted. Tables that no job has written are read from the export. If the
+export's events or values change after the output has copied them, a job either takes them in or refuses to run.
 
     <output>/versions/0000000002/manifest.json
     <output>/data/<attempt>/<table>-<part>/*.parquet
@@ -16,21 +16,25 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from enum import Enum, auto
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.runtime.broadcast import filter_by_keys
-from caseloom.runtime.files import Folder
+from caseloom.runtime.files import Folder, listing_digest
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
-from caseloom.schema import ELEMENT, Table
+from caseloom.schema import ELEMENT, EVENTS, TRACKER_TABLES, VALUES, Table
 from caseloom.sources.parquet import file_name, no_rows, verify_schema
 from caseloom.sources.tracker import Tracker
 
-# Once a table has more increments than this, they are merged into one. Its first part is left alone.
+# When more increments than this have been merged equally often, they are merged into one. A row is thus rewritten
+# only a logarithmic number of times, and a table's first part never.
 MAX_INCREMENTS = 8
-_VERSION_DIGITS = 10
+_MERGED = "-merged"
+_EDITED_BY_JOBS = (EVENTS, VALUES)
 _MANIFEST = "manifest.json"
 
 
@@ -38,12 +42,26 @@ class ConcurrentCommit(RuntimeError):
     """Another job published a version after this one had read its input."""
 
 
+class UnreadInput(ValueError):
+    """The source is not the one whose tables the output has copied."""
+
+
+class NewInput(Enum):
+    """What a job does about such a source."""
+
+    REFUSE = auto()
+    TAKE_IN = auto()
+    # The job follows the source's files itself.
+    FOLLOW = auto()
+
+
 @dataclass(frozen=True)
 class Manifest:
     """What one version consists of.
 
-    ``source`` is the input that the output was started from, ``export`` the folder of plain tables behind
+    ``source`` is the input that the output builds on, ``export`` the folder of plain tables behind
     it, ``parts`` the folders of each written table, oldest first, and ``batches`` each stream's last batch.
+    ``editions`` identifies the source's event and value files as they were when this version read them.
     """
 
     source: str
@@ -51,11 +69,12 @@ class Manifest:
     version: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    editions: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def newest(cls, folder: Folder) -> "Manifest | None":
-        version = folder.last_match(f"versions/{'[0-9]' * _VERSION_DIGITS}")
-        return cls(**json.loads(folder.read_text(f"{version}/{_MANIFEST}"))) if version else None
+        version = folder.last_number(_version_folder)
+        return cls(**json.loads(folder.read_text(f"{_version_folder(version)}/{_MANIFEST}"))) if version else None
 
 
 class Snapshot:
@@ -74,31 +93,32 @@ class Snapshot:
     @classmethod
     def current(cls, spark: SparkSession, source: str, output: str) -> "Snapshot":
         """The newest version of ``output``, or ``source`` as long as no job has completed there."""
-        origin, folder = Folder(spark, source).uri, Folder(spark, output)
-        newest = Manifest.newest(folder)
-        if newest is None:
-            return cls(spark, replace(cls.open(spark, source).manifest, source=origin, version=0, batches={}))
-        if origin not in (newest.source, folder.uri):
-            raise ValueError(f"{folder.uri} continues {newest.source}; use a new output for {origin}")
-        return cls(spark, newest)
+        if newest := Manifest.newest(Folder(spark, output)):
+            return cls(spark, newest)
+        given = cls.open(spark, source).manifest
+        return cls(spark, Manifest(Folder(spark, source).uri, given.export, parts=given.parts))
 
     @cached_property
     def tracker(self) -> Tracker:
-        return Tracker(self.spark, self.read)
+        return Tracker(self.spark, self.read, look_up=self.read)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
+        """The rows of ``table``, or those that match ``keys``. Each part is then narrowed before any is shuffled."""
         parts = self.parts(table)
         if not parts:
             return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
+        reader, narrow = self.spark.read.schema(table.ddl), keys.narrow if keys else lambda rows: rows
         if len(parts) == 1 or not table.key:
-            return reader.parquet(*parts)
-        first, changed = reader.parquet(parts[0]), reader.parquet(*parts[1:]).select(*table.key)
+            return narrow(reader.parquet(*parts))
+        if keys and not set(keys.rows.columns) <= set(table.key):
+            # A row that matches may have been replaced by one that does not.
+            return narrow(self.read(table, KeySet.of(narrow(reader.parquet(*parts)).select(*table.key))))
+        first, changed = narrow(reader.parquet(parts[0])), narrow(_read_increments(self.spark, table, parts[1:]))
         if ELEMENT in table.key:
-            kept = filter_by_keys(first, changed, "left_anti", kind=ELEMENT)
+            kept = filter_by_keys(first, changed.select(*table.key), "left_anti", kind=ELEMENT)
         else:
-            kept = first.join(changed, changed.columns, "left_anti")
-        added = _read_increments(self.spark, table, parts[1:]).where("_present")
+            kept = first.join(changed, list(table.key), "left_anti")
+        added = (_newest(table, changed) if len(parts) > 2 else changed).where("_present")
         return kept.select(*table.columns).union(added.select(*table.columns))
 
     def is_written(self, table: Table) -> bool:
@@ -121,6 +141,10 @@ class Snapshot:
         ]
         together(self.spark, *checks)
 
+    def edition(self, table: Table) -> int:
+        """A number that changes whenever the files of ``table`` do."""
+        return listing_digest(self.spark, self.parts(replace(table, optional=True)))
+
 
 class Draft:
     """The next version of a job output. Nobody else sees its writes until ``commit``.
@@ -129,10 +153,18 @@ class Draft:
     tables that the job ``reads``. Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, reads: Sequence[Table] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        reads: Sequence[Table] = (),
+        new_input: NewInput = NewInput.REFUSE,
+    ):
         self.spark = spark
         self._output = Folder(spark, output)
-        self.base = Snapshot.current(spark, source, output)
+        self._published = Snapshot.current(spark, source, output).manifest
+        self.base = Snapshot(spark, self._continued_from(Folder(spark, source).uri, new_input))
         self.base.verify(*reads)
         self._attempt = f"{self._output.uri}/data/{uuid.uuid4().hex}"
         self._parts = dict(self.base.manifest.parts)
@@ -156,6 +188,14 @@ class Draft:
         self._add_increment(table, part)
         return self.spark.read.schema(table.ddl).parquet(part)
 
+    def own(self, table: Table, added: DataFrame | None = None) -> None:
+        """Add rows to a small table, and keep all of it in the output so that it outlasts the export."""
+        if not self.holds(table):
+            stored = self.preview().read(table)
+            self.replace(table, stored if added is None else stored.union(added))
+        elif added is not None:
+            self.append(table, added)
+
     def upsert(self, table: Table, rows: DataFrame, dropping: DataFrame | None = None) -> None:
         """Remove the keys that ``dropping`` names, then put ``rows``, one per key, in place."""
         if not self.preview().parts(table):
@@ -186,26 +226,49 @@ class Draft:
     def commit(self, **batches: int) -> Snapshot:
         """Publish all writes at once, together with the batch numbers of the streams that made them."""
         base = self.base.manifest
-        if self._parts == base.parts and not batches:
+        same_input = not base.version or base == self._published
+        if same_input and self._parts == base.parts and not batches:
             return self.base
         manifest = replace(base, version=base.version + 1, parts=dict(self._parts), batches=base.batches | batches)
-        version = f"versions/{manifest.version:0{_VERSION_DIGITS}d}"
-        if not self._output.claim(version, _MANIFEST, json.dumps(asdict(manifest), indent=2)):
+        if not self._output.claim(_version_folder(manifest.version), _MANIFEST, json.dumps(asdict(manifest), indent=2)):
             raise ConcurrentCommit(f"{self._output.uri} already has a version {manifest.version}; run again")
         return Snapshot(self.spark, manifest)
 
+    def _continued_from(self, source: str, new_input: NewInput) -> Manifest:
+        """The newest version, with the tracker tables of ``source`` in place of its own if they are to be taken in."""
+        published = self._published
+        if source == self._output.uri or (source == published.source and new_input is NewInput.FOLLOW):
+            return published
+        given, names = Snapshot.open(self.spark, source), [table.name for table in _EDITED_BY_JOBS]
+        editions = dict(zip(names, together(self.spark, *(partial(given.edition, t) for t in _EDITED_BY_JOBS))))
+        outdated = any(name in published.parts and read != editions[name] for name, read in published.editions.items())
+        if source == published.source and not outdated:
+            return replace(published, editions=editions)
+        if new_input is not NewInput.TAKE_IN or published.batches:
+            raise UnreadInput(
+                f"{self._output.uri} holds tables from an earlier state of {published.source}; to read {source} as it "
+                f"is now, {'' if published.batches else 'let a scheduled run take it in or '}use a new output"
+            )
+        replaced = {table.name for table in TRACKER_TABLES}
+        parts = {name: folders for name, folders in published.parts.items() if name not in replaced}
+        parts |= {name: folders for name, folders in given.manifest.parts.items() if name in replaced}
+        return replace(published, source=source, export=given.manifest.export, parts=parts, editions=editions)
+
     def _parking_place(self, work: str) -> str:
         identity = json.dumps([asdict(self.base.manifest), work], sort_keys=True)
         return f"parked/{hashlib.sha256(identity.encode()).hexdigest()}"
 
     def _add_increment(self, table: Table, part: str) -> None:
         first, *increments = [*self.preview().parts(table), part]
-        if len(increments) > MAX_INCREMENTS:
-            increments = [self._write(table, _read_increments(self.spark, table, increments))]
+        merges = 0
+        while len(alike := [name for name in increments if _times_merged(name) == merges]) > MAX_INCREMENTS:
+            merges += 1
+            rows = _read_increments(self.spark, table, alike)
+            increments[-len(alike) :] = [self._write(table, _newest(table, rows) if table.key else rows, merges)]
         self._parts[table.name] = [first, *increments]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        part = f"{self._attempt}/{table.name}-{uuid.uuid4().hex[:8]}"
+    def _write(self, table: Table, rows: DataFrame, merges: int = 0) -> str:
+        part = f"{self._attempt}/{table.name}-{uuid.uuid4().hex[:8]}{_MERGED * merges}"
         rows.write.parquet(part)
         return part
 
@@ -215,16 +278,23 @@ def open_tracker(spark: SparkSession, location: str) -> Tracker:
     return Snapshot.open(spark, location).tracker
 
 
+def _version_folder(version: int) -> str:
+    return f"versions/{version:010d}"
+
+
+def _times_merged(part: str) -> int:
+    return part.rpartition("/")[2].count(_MERGED)
+
+
 def _read_increments(spark: SparkSession, table: Table, parts: Sequence[str]) -> DataFrame:
-    """Several increments as one. In a keyed table ``_present`` tells rows from removed keys."""
+    """All rows of some increments. In a keyed table ``_present`` tells rows from removed keys."""
     if not table.key:
         return spark.read.schema(table.ddl).parquet(*parts)
-    frames = [spark.read.schema(f"{table.ddl}, _present boolean").parquet(part) for part in parts]
-    if len(frames) == 1:
-        return frames[0]
-    aged = (
-        frame.selectExpr(*table.key, "struct(*) AS row", f"struct({age} AS age, _present) AS precedence")
-        for age, frame in enumerate(frames)
-    )
-    newest = reduce(DataFrame.union, aged).groupBy(*table.key).agg(F.expr("max_by(row, precedence) AS row"))
-    return newest.select("row.*")
+    reader = spark.read.schema(f"{table.ddl}, _present boolean")
+    frames = (reader.parquet(part).selectExpr("*", f"{age} AS _age") for age, part in enumerate(parts))
+    return reduce(DataFrame.union, frames)
+
+
+def _newest(table: Table, increments: DataFrame) -> DataFrame:
+    row = f"max_by(struct({', '.join(table.columns)}, _present), struct(_age, _present)) AS row"
+    return increments.groupBy(*table.key).agg(F.expr(row)).select("row.*")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal, one_of, translate
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.skew import HotKeys
 from caseloom.schema import ELEMENTS, ENROLLMENT, ENROLLMENTS, EVENT, EVENTS, PROGRAMS, STAGES, VALUES, Table
@@ -82,16 +83,23 @@ class Dimension:
 class Tracker:
     """Programs, stages, elements, enrollments, events and values. Each is read on first use.
 
-    A tracker is ``sparse`` if its events have been narrowed to some cases while its values have not.
+    ``look_up`` reads only the rows that match some keys, for a source that can do so cheaply. A tracker is ``bulky``
+    if it has been narrowed to some cases whose events are too many to broadcast.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[Table], DataFrame],
+        look_up: Callable[[Table, KeySet], DataFrame] | None = None,
+    ):
         self.spark = spark
-        self.sparse = False
+        self.bulky = False
         self.programs = Dimension(PROGRAMS, read)
         self.stages = Dimension(STAGES, read)
         self.elements = Dimension(ELEMENTS, read)
         self._read = read
+        self._look_up = look_up
 
     @cached_property
     def enrollments(self) -> DataFrame:
@@ -106,6 +114,14 @@ class Tracker:
         """The value rows as stored, repeats included."""
         return self._read(VALUES)
 
+    def events_of(self, keys: KeySet) -> DataFrame:
+        """The events with one of these ids, or of these enrollments."""
+        return self._look_up(EVENTS, keys) if self._look_up else keys.narrow(self.events)
+
+    def values_of(self, keys: KeySet) -> DataFrame:
+        """The value rows of these events, or with these whole keys."""
+        return self._look_up(VALUES, keys) if self._look_up else keys.narrow(self.values)
+
     @cached_property
     def hot_enrollments(self) -> HotKeys:
         """Enrollments with too many events for one task, such as a catch-all for walk-in patients."""
@@ -113,16 +129,15 @@ class Tracker:
 
     def prepared(self) -> "Tracker":
         """This tracker, after making at the same time the small lookups that a long job makes one by one."""
-        lookups = [dimension.preload for dimension in (self.programs, self.stages, self.elements)]
-        together(self.spark, *lookups, lambda: self.hot_enrollments)
+        together(self.spark, self.programs.preload, self.stages.preload, self.elements.preload)
         return self
 
     def join_cases(self, per_event: DataFrame, per_case: DataFrame, how: str = "inner") -> DataFrame:
         """Join event rows to one row per enrollment, spreading oversized enrollments over many tasks."""
         return self.hot_enrollments.join(per_event, per_case, how, spread_by=EVENT)
 
-    def with_rows(self, events: DataFrame, values: DataFrame, sparse: bool = False) -> "Tracker":
+    def with_rows(self, events: DataFrame, values: DataFrame, bulky: bool = False) -> "Tracker":
         """A tracker over a subset or a later version of these rows, reusing the lookups made so far."""
         other = copy.copy(self)
-        other.events, other.values, other.sparse = events, values, sparse
+        other.events, other.values, other.bulky, other._look_up = events, values, bulky, None
         return other

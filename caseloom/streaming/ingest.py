@@ -2,38 +2,31 @@
 
 A late change may belong between two that have been applied. These jobs therefore keep the tables as they
 were before the first batch, and a journal of all changes. Each batch works out anew only the keys that it
-names, from those two.
+names, from those two, and shuffles no other rows of either.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps
-from caseloom.operators.enrollments import in_program, owners, select_cases
-from caseloom.operators.feeds import KNOWN_OP, named_events, net_edits, rejected_changes, with_changed_keys
+from caseloom.operators.enrollments import owners
+from caseloom.operators.feeds import KNOWN_OP, named_events, net_edits, rejected_changes
 from caseloom.plans.ingest import REJECTED_CHANGES, write_edited_values, write_merged_events
-from caseloom.plans.writes import RULE_CHANGES, apply_changes, store_changes
-from caseloom.rules.engine import derive
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
-from caseloom.runtime.skew import matching
-from caseloom.schema import ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUE_KEY, VALUES, Table
+from caseloom.schema import EVENT, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUE_KEY, VALUES, Table
 from caseloom.sources.store import Draft
 from caseloom.sources.tracker import Tracker
 from caseloom.streaming.journal import BOTH_FEEDS, both_feeds, journal_of, split_feeds
 from caseloom.streaming.runner import StreamSetup
+from caseloom.streaming.standing import ENTERED_EVENTS, ENTERED_VALUES, first_refresh, later_refresh, tracker_over
 
 INITIAL_VALUES = VALUES.twin("initial_values")
+INITIAL_EVENTS = EVENTS.twin("initial_events")
 VALUE_JOURNAL = journal_of(VALUE_FEED, "value_journal")
 FEED_JOURNAL = journal_of(BOTH_FEEDS, "feed_journal")
-# The tables with the feeds applied but without any write of the rules.
-ENTERED_VALUES = VALUES.twin("entered_values")
-ENTERED_EVENTS = EVENTS.twin("entered_events")
-# The changes of each case's latest refresh.
-STANDING_CHANGES = RULE_CHANGES.twin("standing_changes")
-WORKING_TABLES = (ENTERED_VALUES, ENTERED_EVENTS, STANDING_CHANGES)
 
 
 def follow_values(setup: StreamSetup) -> StreamingQuery:
@@ -43,8 +36,7 @@ def follow_values(setup: StreamSetup) -> StreamingQuery:
     def merge(draft: Draft, batch: DataFrame) -> None:
         if not draft.base.parts(VALUE_JOURNAL):
             draft.link(INITIAL_VALUES, VALUES)
-        arrived = draft.append(VALUE_JOURNAL, batch)
-        _merge_values(draft, VALUES, arrived, earlier=draft.base.read(VALUE_JOURNAL))
+        _merge_values(draft, VALUES, draft.append(VALUE_JOURNAL, batch), VALUE_JOURNAL)
 
     return setup.start("merge_values", setup.arrivals(VALUE_FEED), merge)
 
@@ -52,9 +44,8 @@ def follow_values(setup: StreamSetup) -> StreamingQuery:
 def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> StreamingQuery:
     """Merge both feeds into the tracker tables and refresh the cases that they touch.
 
-    Rules always read entered data, and a case's new changes replace its earlier ones. After every batch the
-    tables therefore equal what one batch job would make of all changes so far, stamps included. A value that
-    arrives before its event takes part as soon as the event is there.
+    After every batch the tables equal what one batch job would make of all changes so far, stamps included. A value
+    that arrives before its event takes part as soon as the event is there.
     """
     tables = setup.current()
     tables.verify(*TRACKER_TABLES)
@@ -64,71 +55,44 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
         first_batch = not draft.base.parts(FEED_JOURNAL)
         if first_batch:
             draft.link(INITIAL_VALUES, VALUES)
+            draft.link(INITIAL_EVENTS, EVENTS)
         event_changes, value_changes = split_feeds(draft.append(FEED_JOURNAL, batch))
-        entered = _merge_entered(draft, event_changes, value_changes)
+        named = KeySet.of(named_events(event_changes, value_changes))
+        initial = tracker_over(draft, INITIAL_EVENTS, INITIAL_VALUES)
+        versions, _ = split_feeds(draft.preview().read(FEED_JOURNAL, named))
+        together(
+            draft.spark,
+            lambda: _merge_values(draft, ENTERED_VALUES, value_changes, FEED_JOURNAL),
+            lambda: write_merged_events(draft, ENTERED_EVENTS, initial.events, versions),
+        )
+
+        entered = tracker_over(draft, ENTERED_EVENTS, ENTERED_VALUES)
+        touched = materialize(owners(named, initial, entered))
         if first_batch:
-            _first_refresh(draft, entered, named_events(event_changes, value_changes), pack)
-        else:
-            _later_refresh(draft, entered, event_changes, value_changes, pack)
+            first_refresh(draft, touched, pack)
+            return
+        passed_through = KeySet.of(owners(named, draft.base.tracker).subtract(touched))
+        if passed_through.size:
+            touched = materialize(touched.union(_touched_earlier(draft, passed_through, initial, entered)))
+        later_refresh(draft, touched, passed_through.rows, named.rows, value_changes.where(KNOWN_OP), pack)
 
     return setup.start("ingest_refresh", both_feeds(setup), ingest)
 
 
-def _merge_values(draft: Draft, table: Table, arrived: DataFrame, earlier: DataFrame) -> None:
-    history = arrived.unionByName(with_changed_keys(earlier, arrived))
-    together(
-        draft.spark,
-        lambda: write_edited_values(draft, table, draft.preview().read(INITIAL_VALUES), net_edits(history)),
-        lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(arrived)),
-    )
-
-
-def _merge_entered(draft: Draft, event_changes: DataFrame, value_changes: DataFrame) -> Tracker:
-    """Bring the entered tables up to date, and return a tracker over them."""
-    earlier_events, earlier_values = split_feeds(draft.base.read(FEED_JOURNAL))
-    versions = event_changes.unionByName(matching(earlier_events, event_changes, [EVENT]))
-    together(
-        draft.spark,
-        lambda: _merge_values(draft, ENTERED_VALUES, value_changes, earlier_values),
-        lambda: write_merged_events(draft, ENTERED_EVENTS, draft.base.read(EVENTS), versions),
-    )
-    current, entered = draft.preview(), {EVENTS.name: ENTERED_EVENTS, VALUES.name: ENTERED_VALUES}
-    return Tracker(draft.spark, lambda table: current.read(entered.get(table.name, table))).prepared()
-
-
-def _first_refresh(draft: Draft, entered: Tracker, named: DataFrame, pack: RulePack) -> None:
-    """Publish the entered tables, with the changes for the touched cases on top."""
-    cases = select_cases(entered, in_program(entered, owners(entered, named), pack.program))
-    changes = store_changes(draft, cases, derive(cases.tracker, pack.rules), pack.target_codes)
-    draft.link(STANDING_CHANGES, RULE_CHANGES)
-    draft.link(VALUES, ENTERED_VALUES)
-    draft.link(EVENTS, ENTERED_EVENTS)
-    apply_changes(draft, cases, changes, pack.target_codes)
-
-
-def _later_refresh(
-    draft: Draft, entered: Tracker, event_changes: DataFrame, value_changes: DataFrame, pack: RulePack
-) -> None:
-    """Withdraw the changes of the cases that own or owned a named event, and derive them again."""
-    named = named_events(event_changes, value_changes)
-    affected = materialize(owners(entered, named).union(owners(draft.base.tracker, named)).distinct())
-    ever_named = named_events(*split_feeds(draft.preview().read(FEED_JOURNAL)))
-    touched = affected.join(owners(entered, ever_named), ENROLLMENT, "left_semi")
-    cases = select_cases(entered, in_program(entered, touched, pack.program))
-    changes = store_changes(draft, cases, derive(cases.tracker, pack.rules), pack.target_codes)
-
-    withdrawn = materialize(entered.join_cases(draft.base.read(STANDING_CHANGES), affected, "left_semi"))
-    draft.upsert(STANDING_CHANGES, changes, dropping=withdrawn)
-    rule_keys = changes.select(*VALUE_KEY).union(withdrawn.select(*VALUE_KEY))
-    value_keys = materialize(rule_keys.union(value_changes.where(KNOWN_OP).select(*VALUE_KEY)).distinct())
-    _republish(draft, entered, value_keys, rule_keys.select(EVENT).union(named).distinct())
-
-
-def _republish(draft: Draft, entered: Tracker, value_keys: DataFrame, event_keys: DataFrame) -> None:
-    """Write the given values and events as entered, with the standing changes on top."""
-    standing = draft.preview().read(STANDING_CHANGES)
-    values = apply_edits(edited_rows(entered.values, value_keys), edited_rows(standing, value_keys))
-    events = raise_event_stamps(*(rows.join(event_keys, EVENT, "left_semi") for rows in (entered.events, standing)))
-    together(
-        draft.spark, lambda: draft.upsert(VALUES, values, dropping=value_keys), lambda: draft.upsert(EVENTS, events)
-    )
+def _merge_values(draft: Draft, table: Table, arrived: DataFrame, journal: Table) -> None:
+    def merge() -> None:
+        current = draft.preview()
+        history = current.read(journal, KeySet.of(arrived.where(KNOWN_OP).select(*VALUE_KEY)))
+        write_edited_values(draft, table, current.read(INITIAL_VALUES), net_edits(history))
+
+    together(draft.spark, merge, lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(arrived)))
+
+
+def _touched_earlier(draft: Draft, cases: KeySet, initial: Tracker, entered: Tracker) -> DataFrame:
+    """Those of ``cases`` that own, at the start or now, an event which any change so far has named.
+
+    An enrollment that only held such an event in between is not touched in the end.
+    """
+    held = KeySet.of(initial.events_of(cases).union(entered.events_of(cases)).select(EVENT))
+    named = KeySet.of(named_events(*split_feeds(draft.preview().read(FEED_JOURNAL, held))))
+    return cases.narrow(owners(named, initial, entered))

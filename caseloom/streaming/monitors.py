@@ -1,4 +1,7 @@
-"""Live tables about cases and about the feeds themselves."""
+"""Live tables about cases and about the feeds themselves.
+
+Each job keeps a journal of what has arrived. A batch fetches from it only the rows of the keys that the batch names.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from caseloom.care import INDIVIDUAL_CARE, CareProgram
 from caseloom.functions.clinical import followups
 from caseloom.functions.times import minute_number, minute_start
-from caseloom.operators.enrollments import owners
 from caseloom.operators.facts import CaseFacts
-from caseloom.operators.feeds import KNOWN_OP, merge_events
-from caseloom.runtime.broadcast import broadcast_if_few
+from caseloom.operators.feeds import KNOWN_OP, latest_versions
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.scratch import materialize
-from caseloom.runtime.skew import HotKeys, matching
+from caseloom.runtime.skew import HotKeys
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENT_FEED, EVENTS, STAGES, Table
 from caseloom.sources.store import Draft
 from caseloom.sources.tracker import Tracker
@@ -20,6 +22,7 @@ from caseloom.streaming.journal import both_feeds, journal_of
 from caseloom.streaming.runner import StreamSetup
 
 EVENT_JOURNAL = journal_of(EVENT_FEED, "event_journal")
+CURRENT_EVENTS = EVENTS.twin("current_events")
 CASE_COUNTERS = Table(
     "case_counters",
     {
@@ -38,10 +41,15 @@ MINUTE_LOADS = Table(
     ("minute_start",),
     optional=True,
 )
+MINUTE_JOURNAL = Table(
+    "minute_journal",
+    {"minute_start": "timestamp_ntz", "changeid": "bigint", ENROLLMENT: "bigint", "lastupdated": "timestamp_ntz"},
+    optional=True,
+)
 SILENT_EDITS = Table(
     "silent_edits",
     {"changeid": "bigint", "received": "timestamp_ntz", "op": "string", EVENT: "bigint", ELEMENT: "bigint"},
-    ("changeid",),
+    (EVENT, "changeid"),
     optional=True,
 )
 ARRIVAL_JOURNAL = Table("arrival_journal", {"feed": "string", **SILENT_EDITS.columns}, optional=True)
@@ -56,16 +64,17 @@ def follow_case_counters(setup: StreamSetup, care: CareProgram = INDIVIDUAL_CARE
     setup.current().verify(STAGES, EVENTS)
 
     def recount(draft: Draft, batch: DataFrame) -> None:
-        stored = draft.base.tracker
-        arrived = draft.append(EVENT_JOURNAL, batch).select(EVENT).distinct()
-        journal = draft.preview().read(EVENT_JOURNAL)
+        if not draft.base.parts(CURRENT_EVENTS):
+            draft.link(CURRENT_EVENTS, EVENTS)
+        arrived = draft.append(EVENT_JOURNAL, batch)
+        named, before = KeySet.of(arrived.select(EVENT)), draft.preview()
+        draft.upsert(CURRENT_EVENTS, latest_versions(before.read(EVENT_JOURNAL, named)))
         # An event counts for whichever enrollment its current version names, so it can also leave one.
-        left = matching(owners(stored, arrived), journal, [ENROLLMENT])
-        named = matching(journal, arrived, [EVENT]).select(ENROLLMENT)
-        affected = materialize(named.union(left).distinct())
-        history = stored.join_cases(stored.events, broadcast_if_few(affected), "left_semi")
-        current = stored.with_rows(merge_events(history, journal), stored.values)
-        draft.upsert(CASE_COUNTERS, _case_counters(current, affected, care))
+        left = before.read(CASE_COUNTERS, KeySet.of(before.read(CURRENT_EVENTS, named).select(ENROLLMENT)))
+        affected = KeySet.of(arrived.select(ENROLLMENT).union(left.select(ENROLLMENT)))
+        stored = draft.base.tracker
+        current = stored.with_rows(draft.preview().read(CURRENT_EVENTS, affected), stored.values)
+        draft.upsert(CASE_COUNTERS, _case_counters(current, affected.rows, care))
 
     return setup.start("case_counters", setup.arrivals(EVENT_FEED), recount)
 
@@ -75,24 +84,18 @@ def follow_minute_loads(setup: StreamSetup) -> StreamingQuery:
 
     A change is ``behind_cursor`` if a run at the start of its minute would already be past its stamp.
     """
-    # Streams have no distinct counts. Each row becomes one mark for its change and one for its enrollment,
-    # and only the first of equal marks within a minute reaches the sums.
-    marks = (
-        setup.arrivals(EVENT_FEED)
-        .selectExpr("*", f"{minute_start('received')} AS minute_start")
-        .selectExpr(
-            "minute_start",
-            "coalesce(lastupdated <= minute_start, true) AS behind",
-            f"stack(2, true, changeid, false, {ENROLLMENT}) AS (of_change, id)",
+
+    def recount(draft: Draft, batch: DataFrame) -> None:
+        arrived = draft.append(MINUTE_JOURNAL, batch.selectExpr("*", f"{minute_start('received')} AS minute_start"))
+        changes = draft.preview().read(MINUTE_JOURNAL, KeySet.of(arrived.select("minute_start")))
+        loads = changes.groupBy("minute_start").agg(
+            F.expr("count(DISTINCT changeid) AS changes"),
+            F.expr(f"count(DISTINCT {ENROLLMENT}) AS enrollments"),
+            F.expr("count(DISTINCT IF(lastupdated > minute_start, NULL, changeid)) AS behind_cursor"),
         )
-        .dropDuplicates(["minute_start", "of_change", "id"])
-    )
-    loads = marks.groupBy("minute_start").agg(
-        F.expr("count_if(of_change) AS changes"),
-        F.expr("count_if(NOT of_change) AS enrollments"),
-        F.expr("count_if(of_change AND behind) AS behind_cursor"),
-    )
-    return setup.start("minute_loads", loads, lambda draft, updated: draft.upsert(MINUTE_LOADS, updated))
+        draft.upsert(MINUTE_LOADS, loads)
+
+    return setup.start("minute_loads", setup.arrivals(EVENT_FEED), recount)
 
 
 def follow_silent_edits(setup: StreamSetup) -> StreamingQuery:
@@ -104,10 +107,10 @@ def follow_silent_edits(setup: StreamSetup) -> StreamingQuery:
 
     def reassess(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(ARRIVAL_JOURNAL, batch)
-        reopened = matching(draft.base.read(SILENT_EDITS), arrived.where(of_event), [EVENT])
-        suspects = arrived.where(KNOWN_OP).select(*SILENT_EDITS.columns).unionByName(reopened)
-        silent = _unannounced(suspects, draft.preview().read(ARRIVAL_JOURNAL).where(of_event))
-        draft.upsert(SILENT_EDITS, silent, dropping=reopened)
+        reopened = draft.base.read(SILENT_EDITS, KeySet.of(arrived.where(of_event).select(EVENT)))
+        suspects = materialize(arrived.where(KNOWN_OP).select(*SILENT_EDITS.columns).unionByName(reopened))
+        announcements = draft.preview().read(ARRIVAL_JOURNAL, KeySet.of(suspects.select(EVENT))).where(of_event)
+        draft.upsert(SILENT_EDITS, _unannounced(suspects, announcements), dropping=reopened)
 
     return setup.start("silent_edits", both_feeds(setup), reassess)
 

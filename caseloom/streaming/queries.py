@@ -13,7 +13,7 @@ from caseloom.operators.feeds import with_changed_keys
 from caseloom.runtime.scratch import scratch_folder
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, VALUE_KEY, VALUES
 from caseloom.sources.store import Snapshot
-from caseloom.streaming import ingest, monitors, refresh
+from caseloom.streaming import ingest, monitors, refresh, standing
 from caseloom.streaming.runner import StreamSetup
 
 
@@ -28,7 +28,7 @@ def stream_ingest_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The derived values that stand after following both feeds, except condition at exit and mean gap."""
     outcome = _drain(ingest.follow_feeds, spark, folder)
     omitted = one_of("code", [CONDITION_AT_EXIT, MEAN_GAP])
-    derived = outcome.read(ingest.STANDING_CHANGES).where(f"op = 'upsert' AND NOT {omitted}")
+    derived = outcome.read(standing.STANDING_CHANGES).where(f"op = 'upsert' AND NOT {omitted}")
     stored = derived.select(ENROLLMENT, *VALUE_KEY, "code").join(outcome.read(VALUES), VALUE_KEY)
     return stored.select(ENROLLMENT, EVENT, "code", "value", "lastupdated")
 

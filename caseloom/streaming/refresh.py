@@ -3,30 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.operators.enrollments import in_program, select_cases
-from caseloom.plans.writes import PROCESSED_ENROLLMENTS, refresh_cases
+from caseloom.operators.enrollments import owners
+from caseloom.operators.feeds import latest_versions
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
-from caseloom.schema import ENROLLMENT, EVENTS, TRACKER_TABLES
-from caseloom.sources.store import Draft
+from caseloom.runtime.keys import KeySet
+from caseloom.runtime.scratch import materialize
+from caseloom.schema import ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUES
+from caseloom.sources.store import Draft, NewInput
 from caseloom.streaming.runner import StreamSetup
+from caseloom.streaming.standing import ENTERED_EVENTS, ENTERED_VALUES, first_refresh, later_refresh
 
-SIGNALLED_ENROLLMENTS = PROCESSED_ENROLLMENTS.twin("signalled_enrollments")
+_ARRIVAL_ORDER = "struct(_metadata.file_modification_time, lastupdated, _metadata.file_path) AS changeid"
 
 
 def follow_events(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> StreamingQuery:
-    """Refresh, from its whole stored history, the enrollment of each event that arrives.
+    """Store each event that arrives, whatever its stamp, and refresh its enrollment from its whole history.
 
-    An arriving row is only a signal, whatever its stamp. The job writes to its output and never to the
-    folder that it follows, so its own writes set off nothing.
+    A later arrival replaces an earlier version of the event, and an enrollment that thereby loses it is refreshed too.
+    The values of an arriving event are taken from the source's value table as it is then, so put them there first.
+    The job writes to its output and never to the folder that it follows, so its own writes set off nothing.
     """
     tables = setup.current()
     tables.verify(*TRACKER_TABLES)
     pack.check(tables.tracker)
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        tracker = draft.base.tracker.prepared()
-        signalled = draft.replace(SIGNALLED_ENROLLMENTS, batch.select(ENROLLMENT).distinct())
-        refresh_cases(draft, select_cases(tracker, in_program(tracker, signalled, pack.program)), pack)
-
-    return setup.start("refresh", setup.arrivals(EVENTS), refresh)
+        stored, arrived = draft.base.tracker, materialize(latest_versions(batch))
+        named = KeySet.of_stored(arrived.select(EVENT))
+        former_owners = owners(named, stored)
+        touched = arrived.select(ENROLLMENT).union(former_owners).distinct()
+        if draft.base.parts(ENTERED_EVENTS):
+            draft.upsert(ENTERED_EVENTS, arrived)
+            values = draft.base.read(ENTERED_VALUES, named).union(stored.values_of(named))
+            later_refresh(draft, materialize(touched), former_owners, named.rows, values, pack)
+        else:
+            # A source that is also the followed folder may hold several versions of an event that is yet to arrive.
+            waiting = stored.events.join(named.rows, EVENT, "left_anti").dropDuplicates([EVENT])
+            draft.replace(ENTERED_EVENTS, waiting.unionByName(arrived))
+            draft.link(ENTERED_VALUES, VALUES)
+            first_refresh(draft, touched, pack)
+
+    return setup.start("refresh", setup.arrivals(EVENTS).selectExpr("*", _ARRIVAL_ORDER), refresh, NewInput.FOLLOW)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.schema import Table
 from caseloom.sources.parquet import file_name
-from caseloom.sources.store import Draft, Snapshot
+from caseloom.sources.store import Draft, NewInput, Snapshot
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,13 @@ class StreamSetup:
         """The tables as the next batch will find them."""
         return Snapshot.current(self.spark, self.source, self.output)
 
-    def start(self, job: str, stream: DataFrame, handle: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
+    def start(
+        self,
+        job: str,
+        stream: DataFrame,
+        handle: Callable[[Draft, DataFrame], None],
+        new_input: NewInput = NewInput.REFUSE,
+    ) -> StreamingQuery:
         """Run ``handle`` on each batch of ``stream`` and commit its writes with the batch's number.
 
         Spark offers a batch again if it stopped before noting it as done. The number shows whether that
@@ -46,21 +52,17 @@ class StreamSetup:
         """
 
         def commit_batch(batch: DataFrame, number: int) -> None:
-            draft = Draft(self.spark, self.source, self.output)
+            draft = Draft(self.spark, self.source, self.output, new_input=new_input)
             committed = draft.base.manifest.batches.get(job, -1)
             if number == committed + 1:
                 handle(draft, batch)
                 draft.commit(**{job: number})
-            elif number == committed:
-                # Stateful operators save their state only when the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
-            else:
+            elif number != committed:
                 raise RuntimeError(f"{self.output} has batch {committed} of {job}, but its checkpoint offers {number}")
 
         pace = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(commit_batch)
+            stream.writeStream.foreachBatch(commit_batch)
             .option("checkpointLocation", f"{self.output}/streams/{job}")
             .trigger(**pace)
             .start()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from caseloom.care import CareProgram
-from caseloom.plans import ingest, maintenance
+from caseloom.plans import ingest, maintenance, queries
 from caseloom.plans.backfill import backfill_scores
 from caseloom.plans.catch_up import catch_up
 from caseloom.plans.refresh import run_incremental, run_pack, stage_incremental
@@ -15,7 +15,7 @@ from caseloom.rules.individual_care import individual_care_pack
 from caseloom.rules.pack import RulePack
 from caseloom.rules.single_source import AMBIGUOUS_ENROLLMENTS
 from caseloom.schema import ELEMENTS, EVENTS, PROGRAMS, RUN_LOG, RUN_MARKERS, STAGES, VALUE_KEY, VALUES
-from caseloom.sources.store import Draft, Snapshot
+from caseloom.sources.store import Draft, Snapshot, UnreadInput
 from caseloom.sources.tracker import UnresolvedName
 from caseloom.specs import specification
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -71,6 +71,31 @@ def test_the_first_run_creates_the_log_and_quarantines_junk(spark, tmp_path, out
     assert run_incremental(spark, export, output, datetime(2025, 1, 2)).manifest == outcome.manifest
 
 
+@pytest.mark.parametrize("place", [".", "newer"], ids=["changed_in_place", "another_folder"])
+def test_a_later_run_takes_in_a_newer_export(spark, tmp_path, output, place):
+    older = traced_case().visit(16, CONSULTATION, "01-21", {67: "two", 13: "?"})
+    run_incremental(spark, older.export(tmp_path), output, at("03-01"))
+    newer = traced_case().visit(16, CONSULTATION, "01-21", {67: "2", 13: "?"})
+    newer = newer.visit(17, CONSULTATION, "01-03", {12: "21"}, stamp="03-02").export(tmp_path / place)
+    with pytest.raises(UnreadInput):
+        maintenance.retract_stranded(spark, newer, output)
+
+    outcome = run_incremental(spark, newer, output, at("04-01"))
+    counted = outcome.read(VALUES).where("dataelementid IN (58, 76)").select(*VALUE_KEY, "value")
+    assert_same_rows(counted, [(15, 58, "5"), (17, 76, "1"), (11, 76, "2"), (12, 76, "3"), (13, 76, "4"), (16, 76, "5")])
+    assert_same_rows(outcome.read(RUN_LOG), [(1, at("03-01")), (2, at("04-01"))])
+    assert_same_rows(outcome.read(MALFORMED_NUMBERS), [(1, 16, 13, "?")])
+
+
+def test_a_newer_export_is_taken_in_even_if_no_case_is_due(spark, tmp_path, output):
+    pack = RulePack("IndivCare01", individual_care_pack().rules_for("TK_MH58"))
+    run_incremental(spark, traced_case().export(tmp_path), output, NOW, pack)
+    newer = Records().visit(1, CONSULTATION, "01-01", {12: "3"}, case=2)
+    run_incremental(spark, newer.export(tmp_path / "newer"), output, datetime(2025, 1, 2), pack)
+    assert_same_rows(Snapshot.open(spark, output).read(VALUES), newer[VALUES])
+    assert_same_rows(Snapshot.open(spark, output).read(RUN_LOG), [(1, NOW)])
+
+
 def test_a_stamp_equal_to_the_cursor_is_not_due(spark, tmp_path, output):
     records = traced_case()
     records[RUN_LOG].extend([(1, at("02-02")), (2, at("01-01")), (3, None)])
@@ -170,6 +195,23 @@ def test_retracting_removes_exactly_the_listed_values(spark, messy_export, outpu
     assert not outcome.is_written(EVENTS)
 
 
+def test_retracting_from_an_output_writes_only_the_removed_keys(spark, messy_export, output):
+    before = ingest.ingest_values(spark, messy_export, messy_export, output)
+    after = maintenance.retract_stranded(spark, messy_export, output)
+    *kept, increment = after.parts(VALUES)
+    assert kept == before.parts(VALUES)
+    assert spark.read.parquet(increment).count() == after.read(maintenance.RETRACTED_VALUES).count() > 0
+    assert maintenance.stranded_values(after.tracker).isEmpty()
+
+
+@pytest.mark.parametrize("query", [queries.merge_events, queries.touch_events])
+def test_a_broken_write_shows_in_the_result(spark, messy_export, monkeypatch, query):
+    write = Draft.replace
+    monkeypatch.setattr(Draft, "replace", lambda draft, table, rows: write(draft, table, rows.where("NOT deleted")))
+    with pytest.raises(AssertionError, match="missing"):
+        assert_matches_sql(query(spark, messy_export), specification(query.__name__), messy_export)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [

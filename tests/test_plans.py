@@ -6,16 +6,20 @@ import pytest
 from pyspark.sql import DataFrame
 
 from caseloom.operators import queries as operators
-from caseloom.operators.edits import apply_edits, edited_rows
+from caseloom.operators.edits import apply_edits, edited_rows, untouched_rows
 from caseloom.operators.enrollments import due_cases
 from caseloom.operators.facts import Field
+from caseloom.plans.ingest import ingest_values
 from caseloom.quality import queries as quality
 from caseloom.reports import queries as reports
 from caseloom.rules import queries as rules
-from caseloom.rules.engine import derive
+from caseloom.rules.engine import derive, malformed_numbers
 from caseloom.rules.generic import CopyFirst, CountValues
+from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.runtime.broadcast import BROADCAST_SETTING
-from caseloom.schema import VALUE_FEED, VALUES
+from caseloom.runtime.keys import KeySet
+from caseloom.runtime.skew import HOT_KEY_SETTING
+from caseloom.schema import ENROLLMENT, EVENT, VALUE_FEED, VALUES
 from caseloom.sources.store import Snapshot, open_tracker
 from tests.compare import assert_same_rows
 from tests.settings import session_settings
@@ -61,6 +65,41 @@ def test_applying_edits_shuffles_the_values_once(spark, messy_export, plan_of):
     assert shuffles(plan_of(apply_edits(tables.read(VALUES), tables.read(VALUE_FEED)))) == 1
 
 
+def test_values_that_no_edit_names_are_not_sorted(spark, messy_export, plan_of):
+    tables = Snapshot.open(spark, messy_export)
+    plan = plan_of(untouched_rows(tables.read(VALUES), tables.read(VALUE_FEED)))
+    assert shuffles(plan) == 1 and "Sort" not in plan
+
+
+@pytest.mark.parametrize("route", ["spark", "as_if_large"])
+def test_the_rules_work_on_one_narrowed_copy_of_the_values_and_one_ranking(spark, messy_export, plan_of, request, route):
+    request.getfixturevalue(route)
+    pack = INDIVIDUAL_CARE_PACK
+    cases = due_cases(open_tracker(spark, messy_export), pack.program, None, pack.codes).tracker
+    assert cases.values.join(cases.events, EVENT, "left_anti").isEmpty()
+    assert cases.values.where(f"NOT {cases.elements.among(*pack.codes)}").isEmpty()
+    derivation = derive(cases, pack.rules)
+    for rows in (derivation.changes, malformed_numbers(cases, derivation.number_checks)):
+        assert not re.findall("Scan parquet|Window", plan_of(rows))
+
+
+def test_broadcast_keys_are_not_salted(spark, messy_export, plan_of):
+    tracker = open_tracker(spark, messy_export)
+    with session_settings(spark, {HOT_KEY_SETTING: "12"}):
+        plan = plan_of(tracker.events_of(KeySet.of(tracker.enrollments.select(ENROLLMENT))))
+    assert "BroadcastHashJoin LeftSemi" in plan and "_salt" not in plan
+
+
+def test_a_lookup_narrows_every_part_of_a_table_at_its_scan(spark, messy_export, output, plan_of):
+    for _ in range(3):
+        tables = ingest_values(spark, messy_export, messy_export, output)
+    keys = KeySet.of(tables.read(VALUE_FEED).select(EVENT).where(f"{EVENT} % 3 = 0"))
+    plan = plan_of(tables.read(VALUES, keys))
+    scans = len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE))
+    assert plan.count("BroadcastHashJoin LeftSemi") == plan.count(f"GreaterThanOrEqual({EVENT}") == scans
+    assert_same_rows(tables.read(VALUES, keys), tables.read(VALUES).join(keys.rows, EVENT, "left_semi"))
+
+
 def test_a_small_selection_drops_other_values_before_any_shuffle(spark, messy_export, plan_of):
     plan = plan_of(due_cases(open_tracker(spark, messy_export), "GroupCare01", None).tracker.values)
     assert "BroadcastHashJoin LeftSemi" in plan
@@ -79,7 +118,7 @@ def test_few_cases_with_many_events_pick_their_values_by_broadcast(spark, messy_
     def changes(broadcast_rows: int) -> DataFrame:
         with session_settings(spark, {BROADCAST_SETTING: str(broadcast_rows)}):
             cases = due_cases(open_tracker(spark, messy_export), "IndivCare01", None).tracker
-            assert cases.sparse
+            assert cases.bulky
             return derive(cases, [rule]).changes
 
     by_broadcast, by_shuffle = changes(100), changes(0)

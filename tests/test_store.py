@@ -6,11 +6,12 @@ from random import Random
 
 import pytest
 
+from caseloom.runtime.keys import KeySet
 from caseloom.schema import ELEMENTS, EVENTS, Table
 from caseloom.sources import store
 from caseloom.sources import tracker as tracker_module
 from caseloom.sources.parquet import SchemaError, file_name, single_row
-from caseloom.sources.store import ConcurrentCommit, Draft, Snapshot, open_tracker
+from caseloom.sources.store import ConcurrentCommit, Draft, Snapshot, UnreadInput, open_tracker
 from caseloom.sources.tracker import UnresolvedName
 from tests.compare import assert_same_rows
 from tests.records import Records, traced_case, write_rows
@@ -45,10 +46,11 @@ def test_the_slower_of_two_writers_fails(spark, export, output):
     assert_same_rows(Snapshot.open(spark, output).read(LOG), [(0, None)])
 
 
-def test_increments_pile_up_only_so_far(spark, export, output, monkeypatch):
+def test_increments_are_merged_in_tiers(spark, export, output, monkeypatch):
     monkeypatch.setattr(store, "MAX_INCREMENTS", 2)
     random, keyed, logged = Random(5), {}, []
-    for step in range(8):
+    # Three increments make one of the next tier, so their number is the digit sum of the step in base three.
+    for step, increments in enumerate([0, 1, 2, 1, 2, 3, 2, 3, 4, 1]):
         put, dropped = random.randrange(3), random.randrange(3)
         row = single_row(spark, KEYED, id=put, text=str(step))
         draft = Draft(spark, export, output)
@@ -59,8 +61,18 @@ def test_increments_pile_up_only_so_far(spark, export, output, monkeypatch):
         keyed[put] = str(step)
         logged.append((put, str(step)))
         assert_same_rows(snapshot.read(KEYED), list(keyed.items()))
-        assert len(snapshot.parts(KEYED)) <= 3
+        assert len(snapshot.parts(KEYED)) == 1 + increments
     assert_same_rows(snapshot.read(LOG), logged)
+    assert Snapshot.open(spark, output).manifest.version == 10
+
+
+def test_a_lookup_finds_current_rows_only(spark, export, output):
+    draft = Draft(spark, export, output)
+    for rows in ([(1, "a"), (2, "a"), (3, "b")], [(2, "b"), (3, "a")], [(4, "a")]):
+        draft.upsert(KEYED, spark.createDataFrame(rows, KEYED.ddl))
+    snapshot, wanted = draft.commit(), single_row(spark, KEYED, id=2, text="a")
+    assert_same_rows(snapshot.read(KEYED, KeySet.of(wanted.select("id"))), [(2, "b")])
+    assert_same_rows(snapshot.read(KEYED, KeySet.of(wanted.select("text"))), [(1, "a"), (3, "a"), (4, "a")])
 
 
 def test_an_output_can_be_the_source_of_another(spark, export, output, tmp_path):
@@ -76,7 +88,7 @@ def test_an_output_is_not_continued_from_another_export(spark, export, output, t
     draft = Draft(spark, export, output)
     draft.append(LOG, single_row(spark, LOG, id=1))
     draft.commit()
-    with pytest.raises(ValueError, match="use a new output"):
+    with pytest.raises(UnreadInput, match="use a new output"):
         Draft(spark, Records().export(tmp_path / "other"), output)
 
 

@@ -19,7 +19,7 @@ from caseloom.streaming import ingest, monitors, refresh
 from caseloom.streaming.runner import StreamSetup
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.messy import messy_records
-from tests.records import write_rows
+from tests.records import CLOSURE, CONSULTATION, Records, at, traced_case, write_rows
 
 Job = Callable[[StreamSetup], StreamingQuery]
 DELIVERIES = 3
@@ -90,6 +90,40 @@ def test_arriving_events_give_the_values_of_one_refresh(spark, follow, messy_exp
     assert_same_rows(outcome.read(VALUES).drop("lastupdated"), at_once.read(VALUES).drop("lastupdated"))
 
 
+def test_events_that_enter_the_source_later_give_the_tables_of_one_batch(spark, tmp_path, output, messy_export):
+    records = messy_records(seed=1)
+    source = records.export(tmp_path, without=(EVENTS,))
+    setup, events = StreamSetup(spark, source, source, output), records[EVENTS]
+    for number, delivery in enumerate([events[::2], events[1::4], events[3::4]]):
+        write_rows(Path(source, file_name(EVENTS), f"{number}.parquet"), EVENTS, delivery)
+        refresh.follow_events(setup).awaitTermination()
+    at_once = run_pack(spark, messy_export, str(tmp_path / "batch"), since=None)
+    for table in (VALUES, EVENTS):
+        assert_same_rows(setup.current().read(table), at_once.read(table))
+
+
+def test_edited_deleted_moved_and_new_events_replace_what_was_derived(spark, tmp_path, output):
+    def other_cases(records: Records) -> Records:
+        return records.visit(20, CLOSURE, "02-01", case=2).visit(30, CLOSURE, "02-01", case=3)
+
+    before = other_cases(traced_case()).visit(21, CONSULTATION, "01-10", {53: "true"}, case=2)
+    setup = StreamSetup(spark, before.export(tmp_path), str(tmp_path / "feeds"), output)
+    write_rows(Path(setup.feeds, file_name(EVENTS), "0.parquet"), EVENTS, before[EVENTS])
+    refresh.follow_events(setup).awaitTermination()
+
+    after = other_cases(traced_case()).visit(21, CONSULTATION, "01-10", {53: "true"}, case=3)
+    after.visit(16, CLOSURE, "01-30", {36: "9"})
+    after[EVENTS][1] = (11, 1, CONSULTATION, at("01-22"), at("01-05"), at("01-04"), False)
+    after[EVENTS][2] = (*after[EVENTS][2][:-1], True)
+    write_rows(Path(setup.source, file_name(VALUES)), VALUES, after[VALUES])
+    write_rows(Path(setup.feeds, file_name(EVENTS), "1.parquet"), EVENTS, list({*after[EVENTS]} - {*before[EVENTS]}))
+    refresh.follow_events(setup).awaitTermination()
+
+    at_once = run_pack(spark, after.export(tmp_path / "after"), str(tmp_path / "batch"), since=None)
+    for table in (VALUES, EVENTS):
+        assert_same_rows(setup.current().read(table), at_once.read(table))
+
+
 @pytest.mark.parametrize(
     ("job", "feeds", "table", "expected"),
     [
