@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.care import INDIVIDUAL_CARE, CareProgram
 from caseloom.operators.enrollments import DEFAULT_CURSOR
-from caseloom.plans import backfill, catch_up, ingest, maintenance, refresh, write_back
+from caseloom.plans import backfill, catch_up, deliver, export_diff, impact, ingest, maintenance, refresh, write_back
 from caseloom.rules.individual_care import individual_care_pack
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.session import build_session
 from caseloom.schema import EVENTS, VALUES
 from caseloom.sources.database import Database
 from caseloom.sources.dump import import_dump, write_dump
+from caseloom.sources.naming import Naming
 from caseloom.sources.parquet import write_table
 from caseloom.sources.store import Snapshot, open_tracker
 from caseloom.streaming import ingest as ingest_streams
 from caseloom.streaming import monitors
 from caseloom.streaming.refresh import follow_events
 from caseloom.streaming.runner import StreamSetup
+from caseloom.streaming.standing import WORKING_TABLES
 
 _INGESTS = {
     "all": ingest.ingest_with_refresh,
@@ -72,6 +74,25 @@ def _dry_run(spark: SparkSession, options: Options) -> DataFrame:
     return write_table(changes, options.output).groupBy("effect").count()
 
 
+def _compare_rules(spark: SparkSession, options: Options) -> DataFrame:
+    """Write every derived value that edited rules would change, and count them."""
+    edited = RulePack.from_json(options.edited.read_text())
+    differences = impact.compare_packs(open_tracker(spark, options.source), _pack(options), edited, options.since)
+    return write_table(differences, options.output).groupBy("code", "effect").count()
+
+
+def _diff(spark: SparkSession, options: Options) -> DataFrame:
+    """Write what differs between two full exports, and count the events."""
+    found = export_diff.diff_exports(spark, options.source, options.newer, options.output)
+    return found.by_event.groupBy("event_change").count()
+
+
+def _deliver(spark: SparkSession, options: Options) -> Snapshot:
+    """Apply the changes derived from an export to tracker tables, holding back the cases edited since."""
+    naming = Naming(**json.loads(options.names.read_text())) if options.names else Naming()
+    return deliver.deliver_changes(spark, options.source, options.target, naming, options.since, _pack(options))
+
+
 def _catch_up(spark: SparkSession, options: Options) -> DataFrame:
     """Repeat the scheduled run until it changes no value."""
     return catch_up.catch_up(spark, options.source, options.output, options.run_time, pack=_pack(options))
@@ -96,7 +117,7 @@ def _retract(spark: SparkSession, options: Options) -> Snapshot:
 
 def _compact(spark: SparkSession, options: Options) -> Snapshot:
     """Rewrite an output's events and values as one plain Parquet folder each."""
-    return maintenance.compact(spark, options.output, [EVENTS, VALUES, *ingest_streams.WORKING_TABLES])
+    return maintenance.compact(spark, options.output, [EVENTS, VALUES, *WORKING_TABLES, monitors.CURRENT_EVENTS])
 
 
 def _ingest(spark: SparkSession, options: Options) -> Snapshot:
@@ -173,6 +194,12 @@ def _parser() -> argparse.ArgumentParser:
         _run: [source, output, run_time, uids, pack],
         _derive: [source, output, since, uids, pack],
         _dry_run: [source, output, since, uids, pack],
+        _compare_rules: [source, output, since, uids, pack, _option("--edited", type=Path, required=True)],
+        _diff: [source, output, _option("--newer", required=True, help="the later export")],
+        _deliver: [
+            *(source, _option("--target", required=True, help="folder of the event and value tables to change")),
+            *(_option("--names", type=Path, help="JSON file with the target's tables and columns"), since, uids, pack),
+        ],
         _catch_up: [source, output, run_time, uids, pack],
         _backfill: [source, output, run_time, uids, _option("--refresh", action="store_true")],
         _full_refresh: [source, output, run_time, uids],
@@ -185,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
             _option("--files-per-batch", type=int),
         ],
         _write_back: [
-            _option("--connection", type=Path, required=True, help="JSON file with url, properties, table_names"),
+            _option("--connection", type=Path, required=True, help="JSON file with the arguments of Database"),
             *(_option("--quarantine", help="new folder for malformed numbers"), run_time, uids, pack),
         ],
         _export_dump: [source, output],

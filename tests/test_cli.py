@@ -61,3 +61,13 @@ def test_dumping_and_importing(spark, command, output):
     command("import-dump --source {out}/dump --output {out}/typed")
     accepted = spark.read.parquet(f"{output}/typed/status=accepted")
     assert_same_rows(accepted.select(*VALUES.columns), traced_case()[VALUES])
+
+
+def test_comparing_rules_and_exports_and_delivering(spark, command, output, tmp_path):
+    command("compare-rules --source {in} --output {out}/impact --edited {pack}")
+    assert spark.read.parquet(f"{output}/impact").where("code = 'TK_MH76' AND effect = 'removed'").count() == 3
+    target = traced_case().export(tmp_path / "live")
+    command("deliver --source {in} --pack {pack} --target " + target)
+    command("diff --source {in} --output {out}/diff --newer " + target)
+    changed = spark.read.parquet(f"{output}/diff/changed_values")
+    assert_same_rows(changed.selectExpr("change", "old.value AS was", "new.value"), [("updated", "9", "3")])
