@@ -14,9 +14,8 @@ from caseloom.llm.slack_packing import place_pieces
 from caseloom.llm.substring_dedup import remove_repeated_words
 from caseloom.llm.suffix_dedup import remove_repeated_bytes
 from caseloom.llm.token_counts import count_tokens
-from caseloom.llm.token_matrices import write_matrices
+from caseloom.llm.token_matrices import pack_matrices
 from caseloom.llm.tokenizing import tokenizer_file
-from caseloom.runtime.scratch import scratch_folder
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 50256
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
@@ -43,9 +42,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the corpus as packed sequences of 4,096 token ids, and return them as stored."""
+    """The corpus as packed sequences of 4,096 token ids, with positions and segment bounds, ready to be written."""
     form = TokenFormat(tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
-    return write_matrices(read_documents(spark, folder), form, scratch_folder(spark))
+    return pack_matrices(read_documents(spark, folder), form)
 
 
 def slack_packing(spark: SparkSession, folder: str) -> DataFrame:
