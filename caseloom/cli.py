@@ -44,7 +44,7 @@ _STREAMS = {
     "minute-loads": lambda setup, _: monitors.follow_minute_loads(setup),
     "silent-edits": lambda setup, _: monitors.follow_silent_edits(setup),
 }
-_QUERY_PACKAGES = ("operators", "functions", "rules", "plans", "streaming", "quality", "reports", "models")
+QUERY_PACKAGES = ("operators", "functions", "rules", "plans", "streaming", "quality", "reports", "models")
 
 Options = argparse.Namespace
 
@@ -157,7 +157,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (importlib.import_module(f"caseloom.{package}.queries") for package in _QUERY_PACKAGES)
+    modules = (importlib.import_module(f"caseloom.{package}.queries") for package in QUERY_PACKAGES)
     return {
         name: function
         for module in modules

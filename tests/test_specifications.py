@@ -12,15 +12,16 @@ from pathlib import Path
 import pytest
 
 import caseloom
+from caseloom.cli import QUERY_PACKAGES
 from caseloom.specs import specification
 from tests.compare import assert_matches_sql
 from tests.settings import large_table_routes
 
 
 def _specified_queries() -> Iterator[Callable]:
-    for source in sorted(Path(caseloom.__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"caseloom.{source.parent.name}.queries")
-        for statement in sorted(source.parent.glob("sql/*.sql")):
+    for package in QUERY_PACKAGES:
+        module = importlib.import_module(f"caseloom.{package}.queries")
+        for statement in sorted(Path(caseloom.__file__).parent.glob(f"{package}/sql/*.sql")):
             if query := getattr(module, statement.stem, None):
                 yield query
 
