@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 # What a row costs a task apart from its text, so that many empty documents still count as work.
@@ -30,6 +30,11 @@ def shares_of(docs: DataFrame, share_bytes: int) -> int:
     return max(1, math.ceil((total or 0) / share_bytes))
 
 
+def one_task_each(rows: DataFrame, share: str, shares: int) -> GroupedData:
+    """Group by a column that numbers equal shares from 0. Hashing it would give some tasks several and others none."""
+    return rows.repartitionById(shares, share).groupBy(share)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` does not have yet."""
     taken = {column.lower() for column in rows.columns}

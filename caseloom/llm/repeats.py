@@ -36,7 +36,7 @@ from caseloom.llm.arrays import (
     whole_texts,
 )
 from caseloom.llm.copies import later_copies
-from caseloom.llm.corpus import ROW_BYTES, ids_and_texts
+from caseloom.llm.corpus import ROW_BYTES, ids_and_texts, one_task_each
 from caseloom.llm.parcels import PARCELS, pack, unpack
 from caseloom.llm.words import hashes_of
 from caseloom.runtime.scratch import materialize
@@ -120,8 +120,9 @@ def remove_repeats(docs: DataFrame, method: Method, sharding: Sharding) -> DataF
         def visit(key: tuple[pa.Scalar, ...], texts: pa.Table, mail: pa.Table) -> pa.Table:
             return step(_Shard(method, key[0].as_py(), count, texts, mail))
 
-        mail = copies.unionByName(parcels, allowMissingColumns=True).groupBy("receiver")
-        return rows.selectExpr("*", f"{shard_number} AS shard").groupBy("shard").cogroup(mail).applyInArrow(visit, schema)
+        texts = one_task_each(rows.selectExpr("*", f"{shard_number} AS shard"), "shard", count)
+        mail = one_task_each(copies.unionByName(parcels, allowMissingColumns=True), "receiver", count)
+        return texts.cogroup(mail).applyInArrow(visit, schema)
 
     def count_sightings(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
         return _shared_anchors(key[0].as_py(), parcels, sharding.hot_anchor)
@@ -130,9 +131,9 @@ def remove_repeats(docs: DataFrame, method: Method, sharding: Sharding) -> DataF
         return _repeated_windows(key[0].as_py(), parcels, method)
 
     sightings = at_shards(_Shard.sightings, docs.sparkSession.createDataFrame([], PARCELS).where("false"), PARCELS)
-    shared = sightings.groupBy("receiver").applyInArrow(count_sightings, PARCELS)
+    shared = one_task_each(sightings, "receiver", count).applyInArrow(count_sightings, PARCELS)
     contexts = at_shards(_Shard.contexts, shared, PARCELS)
-    repeated = contexts.groupBy("receiver").applyInArrow(compare_contexts, PARCELS)
+    repeated = one_task_each(contexts, "receiver", count).applyInArrow(compare_contexts, PARCELS)
     return at_shards(_Shard.without_repeats, repeated, _RESULT)
 
 
