@@ -10,14 +10,14 @@ from caseloom.functions.literals import literal
 from caseloom.functions.registry import register_scalar_functions, register_table_functions
 from caseloom.operators.events import stage_events
 from caseloom.operators.values import with_values
+from caseloom.runtime.skew import HotKeys
+from caseloom.schema import ENROLLMENT, EVENT
 from caseloom.sources.store import open_tracker
 
-# Rebalancing lets adaptive execution split an enrollment with very many closures.
+# The salt spreads an enrollment with very many closures over several tasks.
 _CLASSIFY_CLOSURES = """
     WITH top_scores AS (
-        SELECT /*+ REBALANCE */ programinstanceid, max(as_number(score)) AS top_score
-        FROM {consultations}
-        GROUP BY programinstanceid
+        SELECT programinstanceid, max(as_number(score)) AS top_score FROM {{consultations}} GROUP BY programinstanceid
     )
     SELECT programstageinstanceid,
            calendar_days(executiondate, created) AS entry_days,
@@ -25,7 +25,8 @@ _CLASSIFY_CLOSURES = """
            exit_outcome(
                top_score, as_number(rating), as_number(score_change), as_integer(age), as_number(visits)
            ) AS outcome
-    FROM {closures} LEFT JOIN top_scores USING (programinstanceid)
+    FROM (SELECT *, {salt} AS salt FROM {{closures}})
+    LEFT JOIN (SELECT *, {all_salts} AS salt FROM top_scores) USING (programinstanceid, salt)
 """
 
 
@@ -44,17 +45,21 @@ def sql_scalar_functions(spark: SparkSession, folder: str) -> DataFrame:
         age=(mh.AGE, "value"),
         visits=(mh.CONSULTATION_COUNT, "value"),
     )
-    return spark.sql(_CLASSIFY_CLOSURES, consultations=consultations, closures=closures)
+    hot = HotKeys.find(stage_events(tracker, CARE.closure), [ENROLLMENT])
+    statement = _CLASSIFY_CLOSURES.format(salt=hot.salt(EVENT), all_salts=hot.all_salts)
+    return spark.sql(statement, consultations=consultations, closures=closures)
 
 
 def sql_table_functions(spark: SparkSession, folder: str, since: datetime = datetime(2024, 7, 1)) -> DataFrame:
     """The live consultations of the cases changed after ``since``, each with its outcome score."""
-    register_table_functions(open_tracker(spark, folder))
-    consultation = literal(CARE.consultation)
+    tracker = open_tracker(spark, folder)
+    register_table_functions(tracker)
+    consultation, hot = literal(CARE.consultation), tracker.hot_enrollments
     return spark.sql(f"""
         SELECT visit.programinstanceid, programstageinstanceid, executiondate, value, score.lastupdated
-        FROM stage_events({consultation}) AS visit
-        SEMI JOIN changed_enrollments({literal(CARE.program)}, {literal(since)}) USING (programinstanceid)
+        FROM (SELECT *, {hot.salt(EVENT)} AS salt FROM stage_events({consultation})) AS visit
+        SEMI JOIN (SELECT *, {hot.all_salts} AS salt FROM changed_enrollments({literal(CARE.program)}, {literal(since)}))
+            USING (programinstanceid, salt)
         LEFT JOIN stage_values(array({consultation}), {literal(mh.SCORE)}) AS score
             USING (programstageinstanceid)
     """)

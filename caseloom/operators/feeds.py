@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.ordering import in_order
-from caseloom.runtime.skew import HotKeys, matching
+from caseloom.runtime.keys import KeySet
+from caseloom.runtime.skew import HotKeys
 from caseloom.schema import ELEMENT, EVENT, EVENTS, VALUE_KEY
 
 KNOWN_OP = "op IN ('upsert', 'delete')"
@@ -22,7 +23,7 @@ def rejected_changes(value_feed: DataFrame) -> DataFrame:
 
 def with_changed_keys(rows: DataFrame, value_feed: DataFrame) -> DataFrame:
     """The ``rows`` whose value key the feed upserts or deletes."""
-    return matching(rows, value_feed.where(KNOWN_OP), VALUE_KEY)
+    return KeySet.of(value_feed.where(KNOWN_OP).select(*VALUE_KEY)).narrow(rows)
 
 
 def named_events(event_feed: DataFrame, value_feed: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def change_counts(values: DataFrame, value_feed: DataFrame, elements: DataFrame)
     ordered = _in_change_order(changes.where(KNOWN_OP), neighbours=["op"])
     # Only a key's first change meets the stored table, and a hot key shrinks to a few rows before it does.
     transitions = ordered.groupBy(*VALUE_KEY, "op", F.col("previous.op").alias("previous_op")).count()
-    stored = _stored_rows(values, changes, "true AS stored")
+    stored = _stored_rows(values.select(*VALUE_KEY), changes, "true AS stored")
     present = "coalesce(previous_op = 'upsert', stored, false)"
     outcomes = transitions.join(stored, VALUE_KEY, "left").selectExpr(
         ELEMENT,
@@ -133,9 +134,7 @@ def _collapse(changes: DataFrame, op: str, stamp: str) -> DataFrame:
 
 def _stored_rows(values: DataFrame, changes: DataFrame, *aggregates: str) -> DataFrame:
     """One row per changed key that is stored."""
-    # Spark would not split a hot key in the join if the aggregate could reuse the join's partitioning.
-    matched = with_changed_keys(values, changes).hint("rebalance")
-    return matched.groupBy(*VALUE_KEY).agg(*map(F.expr, aggregates))
+    return with_changed_keys(values, changes).groupBy(*VALUE_KEY).agg(*map(F.expr, aggregates))
 
 
 def _in_change_order(changes: DataFrame, neighbours: list[str]) -> DataFrame:

@@ -43,5 +43,6 @@ class KeySet:
         near, columns = table.where(self.in_range), self.rows.columns
         if self.few:
             return near.join(F.broadcast(self.rows), columns, "left_semi").select(table.columns)
-        spread_by = ", ".join(table.columns)
+        # Copies of one row differ only in where they lie.
+        spread_by = ", ".join([*table.columns, "spark_partition_id()"])
         return HotKeys.find(near, columns).join(near, self.rows, "left_semi", spread_by).select(table.columns)

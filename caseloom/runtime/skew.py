@@ -59,6 +59,15 @@ class HotKeys:
         """SQL that is true on the rows of hot keys and false on all others."""
         return one_of(_hash(self.columns), self.hashes)
 
+    def salt(self, spread_by: str) -> str:
+        """SQL for the piece that a row belongs to; 0 unless its key is hot."""
+        return f"IF({self.condition}, pmod(hash({spread_by}), {self.pieces}), 0)"
+
+    @property
+    def all_salts(self) -> str:
+        """A SQL generator of every piece that a row's key is cut into."""
+        return f"explode(sequence(0, IF({self.condition}, {self.pieces - 1}, 0)))"
+
     def join(self, rows: DataFrame, per_key: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join ``rows`` to a frame with one row per key, salting hot keys by the ``spread_by`` column.
 
@@ -66,21 +75,10 @@ class HotKeys:
         """
         if not self:
             return rows.join(per_key, list(self.columns), how)
-        salted = rows.selectExpr("*", f"IF({self.condition}, pmod(hash({spread_by}), {self.pieces}), 0) AS _salt")
-        replicated = per_key.selectExpr(
-            "*", f"explode(sequence(0, IF({self.condition}, {self.pieces - 1}, 0))) AS _salt"
-        )
+        salted = rows.selectExpr("*", f"{self.salt(spread_by)} AS _salt")
+        replicated = per_key.selectExpr("*", f"{self.all_salts} AS _salt")
         return salted.join(replicated, [*self.columns, "_salt"], how).drop("_salt")
 
 
-def matching(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``columns`` occur in ``keys``. Either side may repeat one key very often.
-
-    Repeats in ``keys`` collapse on the map side. A hot key in ``rows`` is split by adaptive execution, which
-    does so only if both sides come straight out of a shuffle; the rebalance sees to that.
-    """
-    return rows.join(keys.select(*columns).distinct().hint("rebalance"), list(columns), "left_semi")
-
-
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

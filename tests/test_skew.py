@@ -7,7 +7,8 @@ import pytest
 
 from caseloom.operators.ordering import in_order
 from caseloom.runtime.broadcast import BROADCAST_SETTING, filter_by_keys
-from caseloom.runtime.skew import HOT_KEY_SETTING, HotKeys, matching
+from caseloom.runtime.keys import KeySet
+from caseloom.runtime.skew import HOT_KEY_SETTING, HotKeys
 from tests.compare import assert_same_rows
 from tests.settings import session_settings
 
@@ -57,16 +58,11 @@ def test_salted_join_spreads_a_hot_key(spark, rows):
     assert max(sizes) < sum(sizes) / 3
 
 
-def test_matching_spreads_a_key_that_is_hot_on_both_sides(spark):
-    rows = spark.range(0, 90_000, numPartitions=12).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
-    small_partitions = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, small_partitions):
-        sizes = _task_sizes(matching(rows, rows.where("id < 1000"), ["key"]))
+def test_narrowing_spreads_copies_of_one_row_without_adaptive_execution(spark):
+    rows = spark.range(0, 90_000, numPartitions=24).selectExpr("IF(id % 2 = 0, -1, id) AS key")
+    plain = {"spark.sql.adaptive.enabled": "false", HOT_KEY_SETTING: "1000"}
+    with session_settings(spark, plain):
+        sizes = _task_sizes(KeySet.of(rows.where("key < 1000")).narrow(rows))
     assert sum(sizes) == 45_500
     assert max(sizes) < sum(sizes) / 3
 
