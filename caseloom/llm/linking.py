@@ -1,14 +1,16 @@
 """Find the components of similar documents within groups of candidates, without ever listing a group's pairs.
 
 A task holds a bounded tile of one group. It compares only documents that are not connected yet, and returns at most
-one link for each. So a large group of near copies costs about one comparison per member.
+one link for each. So a large group of near copies costs about one comparison per member. A large group of documents
+that merely share boilerplate falls apart under prefix filtering.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.components import connected_components
@@ -22,42 +24,127 @@ Comparison = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 _LEAST_ROW_BYTES = 4096
 
 
-def link_groups(members: DataFrame, contents: DataFrame, compare: Comparison, block_bytes: int) -> DataFrame:
-    """The ``connected_components`` of all similar pairs that share a group.
+class Jaccard(NamedTuple):
+    """A comparison of texts that holds where their sets of ``features`` have at least this ``similarity``."""
 
-    ``members`` has ``group`` and ``doc_id``. ``contents`` has ``doc_id``, ``content`` and whatever else ``compare``
-    reads. A group with more than ``block_bytes`` is cut into blocks, which overlap a little so that their components
-    merge. Only the members that this leaves outside the group's largest component then meet all the other blocks.
+    compare: Comparison
+    features: Column
+    similarity: float
+
+
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of each ``bucket`` that has several ``doc_id``s, with its ``size`` and its ``first`` document.
+
+    Buckets with the same members become one ``group``.
     """
-    members = materialize(contents.join(broadcast_if_few(materialize(members)), "doc_id"))
-    large = materialize(_block_counts(members, block_bytes, "blocks").where("blocks > 1"))
-    blocked = attach(members, large, "group", "doc_id", "left").selectExpr(
-        "*", "pmod(xxhash64(doc_id), coalesce(blocks, 1)) AS block"
+    shared = materialize(
+        entries.groupBy("bucket")
+        .agg(F.expr("count(*) AS size"), F.expr("min(doc_id) AS first"), F.expr("bit_xor(xxhash64(doc_id)) AS members"))
+        .where("size > 1")
+        .selectExpr("bucket", "size", "first", "xxhash64(size, first, members) AS group")
     )
+    return attach(entries, shared, "bucket", "doc_id").drop("bucket").distinct()
+
+
+def screen_groups(members: DataFrame, sketches: DataFrame, compare: Comparison, block_bytes: int) -> DataFrame:
+    """The ``connected_components`` of the pairs in ``shared_buckets`` that their ``sketches`` do not rule out.
+
+    A group that is too large for one task is passed on whole.
+    """
+    members, fits = materialize(members), f"size <= {block_bytes // _LEAST_ROW_BYTES}"
+    tiles = sketches.join(broadcast_if_few(members.where(fits).select("group", "doc_id")), "doc_id")
+    screened = _link_tiles(tiles.selectExpr("*", "0 AS tile", "doc_id AS component_id", "true AS probing"), compare)
+    return connected_components(screened.union(members.where(f"NOT {fits} AND first < doc_id").select("doc_id", "first")))
+
+
+def link_groups(members: DataFrame, texts: DataFrame, jaccard: Jaccard, block_bytes: int) -> DataFrame:
+    """The ``connected_components`` of all similar pairs within disjoint groups, given as ``group`` and ``doc_id``.
+
+    A group with more than ``block_bytes`` of ``text`` is cut into blocks, which overlap a little so that their
+    components merge. If that leaves it in several components, a second pass finds every link between them.
+    """
+    members = materialize(texts.join(broadcast_if_few(materialize(members)), "doc_id"))
+    large = _block_counts(members, block_bytes, "blocks", at_least=2)
+    blocked = _in_blocks(members, large)
     overlapping = "IF(block > 0 AND pmod(hash(doc_id), 8) = 0, array(block, block DIV 2), array(block))"
     tiles = blocked.selectExpr("*", f"explode({overlapping}) AS tile", "doc_id AS component_id", "true AS probing")
-    components = connected_components(_link_tiles(tiles, compare))
     if not large.count():
-        return components
+        return materialize(_link_tiles(tiles, jaccard.compare).distinct())
+    components = connected_components(_link_tiles(tiles, jaccard.compare))
 
     known = blocked.where("blocks > 1").join(broadcast_if_few(components), "doc_id", "left")
-    known = materialize(known.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    further = materialize(_link_tiles(_outsider_tiles(known, block_bytes), compare))
+    known = known.selectExpr("group", "doc_id", "text", "coalesce(component_id, doc_id) AS component_id")
+    divided = known.groupBy("group").agg(F.expr("min(component_id) < max(component_id) AS divided")).where("divided")
+    known = materialize(attach(known, materialize(divided.select("group")), "group", "doc_id"))
+    if not known.count():
+        return components
+
+    regrouped = shared_buckets(_prefix_buckets(known, jaccard, block_bytes // _LEAST_ROW_BYTES))
+    regrouped = materialize(regrouped.groupBy("group", "doc_id").agg(F.bool_or("central").alias("central")))
+    known = materialize(known.drop("group").join(broadcast_if_few(regrouped), "doc_id"))
+    further = materialize(_link_tiles(_remaining_tiles(known, block_bytes), jaccard.compare))
     return connected_components(components.union(further)) if further.count() else components
 
 
-def _block_counts(members: DataFrame, block_bytes: int, name: str) -> DataFrame:
-    count = f"ceil(sum(greatest(octet_length(content), {_LEAST_ROW_BYTES})) / {block_bytes}) AS {name}"
-    return members.groupBy("group").agg(F.expr(count))
+def _block_counts(members: DataFrame, block_bytes: int, name: str, at_least: int = 1) -> DataFrame:
+    count = f"ceil(sum(greatest(octet_length(text), {_LEAST_ROW_BYTES})) / {block_bytes}) AS {name}"
+    return materialize(members.groupBy("group").agg(F.expr(count)).where(f"{name} >= {at_least}"))
 
 
-def _outsider_tiles(known: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair every block of a group with every batch of its members that are outside its largest component."""
-    sizes = known.groupBy("group", "component_id").count()
-    largest = materialize(sizes.groupBy("group").agg(F.max(F.struct("count", "component_id")).component_id.alias("main")))
-    outsiders = attach(known, largest, "group", "doc_id").where("component_id != main").drop("main")
-    batches = materialize(_block_counts(outsiders, block_bytes, "batches"))
-    visiting = attach(outsiders, batches, "group", "doc_id").selectExpr(
+def _in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+    counted = attach(members, large, "group", "doc_id", "left").fillna({"blocks": 1})
+    return counted.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block")
+
+
+def _prefix_buckets(members: DataFrame, jaccard: Jaccard, rare: int) -> DataFrame:
+    """Smaller buckets in which all similar pairs of a group still meet (Xiao et al., 2008).
+
+    With features ordered from rare to frequent within the group, two sets that need n in common share one that is not
+    among the last n - 1 of either. A set joins a bucket for each such feature that at most ``rare`` members have, and
+    stays in its group only if one of them is more frequent. It is ``central`` in a bucket if it could be the smaller
+    set of a pair there, which takes a larger n.
+    """
+
+    def buckets(needed_share: float) -> str:
+        prefix = f"slice(shared, 1, greatest(size(shared) - int(size * {needed_share}D) + 1, 0))"
+        return f"array_distinct(transform({prefix}, entry -> IF(entry.count > {rare}, group, entry.feature)))"
+
+    entries = (
+        materialize(members.select("group", "doc_id", F.xxhash64("text").alias("row"), jaccard.features.alias("hashes")))
+        .selectExpr("group", "doc_id", "row", "size(hashes) AS size", "explode(hashes) AS feature")
+        .withColumn("feature", F.xxhash64("group", "feature"))
+    )
+    holders = materialize(entries.groupBy("feature").count().where("count > 1"))
+    as_either, as_smaller = buckets(jaccard.similarity), buckets(2 * jaccard.similarity / (1 + jaccard.similarity))
+    return materialize(
+        attach(entries, holders, "feature", "doc_id")
+        .groupBy("group", "doc_id", "row", "size")
+        .agg(F.expr("sort_array(collect_set(struct(count, feature))) AS shared"))
+        .selectExpr("doc_id", f"size({as_smaller}) AS central_ones", f"{as_either} AS buckets")
+        .selectExpr("*", "posexplode(buckets) AS (place, bucket)")
+        .selectExpr("doc_id", "bucket", "place < central_ones AS central")
+    )
+
+
+def _remaining_tiles(known: DataFrame, block_bytes: int) -> DataFrame:
+    """Pair every block of a group with every batch of its probing members.
+
+    A link that is still missing has a central end, and an end outside the largest component. Whichever kind of member
+    is rarer in the group does the probing.
+    """
+    known = _in_blocks(known, _block_counts(known, block_bytes, "blocks", at_least=2))
+    plans = materialize(
+        known.groupBy("group", "component_id")
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(central) AS centrals"))
+        .groupBy("group")
+        .agg(
+            F.expr("max(struct(size, component_id)).component_id AS main"),
+            F.expr("sum(centrals) < sum(size) - max(size) AS few_centrals"),
+        )
+    )
+    probing = attach(known, plans, "group", "doc_id").where("IF(few_centrals, central, component_id != main)")
+    batches = _block_counts(probing, block_bytes, "batches")
+    visiting = attach(probing.select(known.columns), batches, "group", "doc_id").selectExpr(
         "*",
         "explode(transform(sequence(0, blocks - 1), host -> host * batches + pmod(xxhash64(doc_id), batches))) AS tile",
         "true AS probing",

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from caseloom.llm import hyperminhash
-from caseloom.llm.arrays import bounds_of, by_bytes, bytes_of, changes, ranges, whole_texts
+from caseloom.llm.arrays import bounds_of, by_bytes, bytes_of, changes, lists, ranges, whole_texts
 from caseloom.llm.copies import later_copies
 from caseloom.llm.corpus import ids_and_texts
 from caseloom.llm.joins import attach
-from caseloom.llm.linking import link_groups
+from caseloom.llm.linking import Jaccard, link_groups, screen_groups, shared_buckets
 from caseloom.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
 from caseloom.runtime.broadcast import broadcast_if_few
 from caseloom.runtime.scratch import materialize, scratch_folder
@@ -64,16 +64,16 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = later_copies(linkable.select("doc_id", "fingerprint"))
     distinct = linkable.join(broadcast_if_few(copies), "doc_id", "left_anti")
 
-    suspects = link_groups(
-        _band_groups(distinct, *hyperminhash.banding(similarity.percent / 100, miss_chance)),
-        linkable.selectExpr("doc_id", "n_shingles", "registers AS content"),
+    suspects = screen_groups(
+        shared_buckets(_bands(distinct, *hyperminhash.banding(similarity.percent / 100, miss_chance))),
+        linkable.drop("fingerprint"),
         partial(_by_estimate, hyperminhash.lowest_estimate(similarity.percent / 100, miss_chance)),
         similarity.block_bytes,
     )
     confirmed = link_groups(
         suspects.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) AS doc_id").distinct(),
-        texts.withColumnRenamed("text", "content"),
-        partial(_by_full_sets, similarity),
+        texts,
+        _exact(similarity),
         similarity.block_bytes,
     )
 
@@ -93,47 +93,46 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _sketches(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = whole_texts(batch["text"])
-        for rows in by_bytes(texts, _BATCH_BYTES):
-            sets = list(_shingle_hashes(Words.split(texts[rows], ASCII_LOWER_CASE), shingle_words))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_shingles": [len(shingles) for shingles in sets],
-                    "fingerprint": [xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-                    "registers": [hyperminhash.sketch(found).tobytes() if len(found) else b"" for found in sets],
-                }
-            )
-
-
-def _shingle_hashes(words: Words, size: int) -> Iterator[np.ndarray]:
-    hashes, bounds = words.hashes(), words.text_bounds.tolist()
-    grams = gram_hashes(hashes, size)
-    for start, end in zip(bounds, bounds[1:]):
-        if end - start < size:
-            yield gram_hashes(hashes[start:end], max(end - start, 1))
-        else:
-            shingles = np.sort(grams[start : end - size + 1])
-            yield shingles[changes(shingles)]
-
-
-def _band_groups(sketches: DataFrame, width: int, bands: int) -> DataFrame:
-    """The documents that agree in a band, as ``group`` and ``doc_id``. Bands with the same members are one group."""
-    band_bytes = width * hyperminhash.REGISTER.itemsize
-    banded = sketches.selectExpr("doc_id", "registers", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
-        "doc_id", f"xxhash64(band, substring(registers, 1 + band * {band_bytes}, {band_bytes})) AS bucket"
+        rows = [
+            (len(found), xxh3_128_digest(found.tobytes()), hyperminhash.sketch(found).tobytes() if len(found) else b"")
+            for found in _shingle_hashes(whole_texts(batch["text"]), shingle_words)
+        ]
+        columns = map(pa.array, zip(*rows))
+        yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_shingles", "fingerprint", "registers"])
+
+
+def _shingle_hashes(texts: pa.LargeStringArray, size: int) -> Iterator[np.ndarray]:
+    """Each text's set of shingles, as sorted hashes."""
+    for rows in by_bytes(texts, _BATCH_BYTES):
+        words = Words.split(texts[rows], ASCII_LOWER_CASE)
+        hashes, bounds = words.hashes(), words.text_bounds.tolist()
+        grams = gram_hashes(hashes, size)
+        for start, end in zip(bounds, bounds[1:]):
+            if end - start < size:
+                yield gram_hashes(hashes[start:end], max(end - start, 1))
+            else:
+                shingles = np.sort(grams[start : end - size + 1])
+                yield shingles[changes(shingles)]
+
+
+def _bands(sketches: DataFrame, width: int, bands: int) -> DataFrame:
+    size = width * hyperminhash.REGISTER.itemsize
+    return sketches.selectExpr("doc_id", "registers", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
+        "doc_id", f"xxhash64(band, substring(registers, 1 + band * {size}, {size})) AS bucket"
     )
-    shared = materialize(
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.expr("xxhash64(min(doc_id), bit_xor(xxhash64(doc_id))) AS group"))
-        .where("size > 1")
-        .drop("size")
-    )
-    return attach(banded, shared, "bucket", "doc_id").select("group", "doc_id").distinct()
+
+
+def _exact(similarity: Similarity) -> Jaccard:
+    @F.arrow_udf("array<long>")
+    def shingles(column: pa.Array) -> pa.Array:
+        sets = list(_shingle_hashes(whole_texts(column), similarity.shingle_words))
+        return lists(np.concatenate(sets).view(np.int64), bounds_of(np.array([len(found) for found in sets])))
+
+    return Jaccard(partial(_by_full_sets, similarity), shingles("text"), similarity.percent / 100)
 
 
 def _by_estimate(lowest: float, tile: pa.Table):
-    data, _ = bytes_of(tile["content"].cast(pa.large_binary()).combine_chunks())
+    data, _ = bytes_of(tile["registers"].cast(pa.large_binary()).combine_chunks())
     registers, sizes = data.view(hyperminhash.REGISTER).reshape(len(tile), -1), tile["n_shingles"].to_numpy()
 
     def similar(row: int, others: np.ndarray) -> np.ndarray:
@@ -144,7 +143,7 @@ def _by_estimate(lowest: float, tile: pa.Table):
 
 def _by_full_sets(similarity: Similarity, tile: pa.Table):
     """Shingles are numbered by their text, so no hash takes part in a confirmation."""
-    words = Words.split(whole_texts(tile["content"]), ASCII_LOWER_CASE)
+    words = Words.split(whole_texts(tile["text"]), ASCII_LOWER_CASE)
     lengths = np.diff(words.text_bounds)
     widths = np.clip(lengths, 1, similarity.shingle_words)
     counts = lengths - widths + 1

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from caseloom.llm import hyperminhash, queries
+from caseloom.llm import hyperminhash, linking, queries
 from caseloom.llm.components import connected_components
 from caseloom.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.compare import assert_same_rows
@@ -90,5 +90,21 @@ def test_no_link_is_lost_when_a_large_group_is_cut_into_blocks(spark, as_if_larg
     assert_same_rows(find_near_duplicates(documents(spark, rows), Similarity(block_bytes=60_000)), expected)
 
 
+def test_documents_that_only_share_boilerplate_are_not_all_compared(spark, monkeypatch):
+    generator, compared_rows, link_tiles = random.Random(4), [], linking._link_tiles
+    texts = [f"{prose(0, 200)} {prose(n, 22)}" for n in range(1, 301)]
+    rows = list(enumerate(texts + [f"{text} extra" for text in generator.sample(texts, 20)]))
+
+    def counting(tiles, compare):
+        compared_rows.append(tiles.count())
+        return link_tiles(tiles, compare)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    found = find_near_duplicates(documents(spark, rows), Similarity(percent=85, block_bytes=200_000))
+    assert_same_rows(found, grouped_by_hand(rows, 85))
+    # Every sketch is a suspect, yet across blocks only the twenty true pairs meet, each as a visitor and two hosts.
+    assert compared_rows[-2] >= len(rows) and 0 < compared_rows[-1] <= 60
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
