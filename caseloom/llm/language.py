@@ -51,6 +51,13 @@ class LanguageModel:
     def probabilities(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _softmax(means @ self.weights * (self.scale * counts / (counts + self.half_evidence))[:, None])
 
+    def compact(self) -> "LanguageModel":
+        """An equivalent model. Averaging is linear, so with few languages their logits make a narrower embedding."""
+        if len(self.languages) >= self.embeddings.shape[1]:
+            return replace(self, embeddings=np.asfortranarray(self.embeddings))
+        logits = np.asfortranarray(self.embeddings @ self.weights, np.float32)
+        return replace(self, embeddings=logits, weights=np.eye(len(self.languages)))
+
     def predict(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
         """The likeliest language of each text, and its probability."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -74,6 +81,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
     Each row is judged on its own, so repeated rows stay repeated. Other columns pass through, nulls included; those
     named like the three results are replaced. An empty table gives an empty result.
     """
+    model = model.compact()
 
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:
