@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import binaries, bounds_of, ranges, whole_texts
-from caseloom.llm.corpus import ids_and_texts
+from caseloom.llm.corpus import ids_and_texts, one_task_each
 from caseloom.llm.tokenizing import SharedTokenizer
 
 # The pieces of this much text are packed together. A group wastes about half a sequence, in well over a thousand.
@@ -56,8 +56,8 @@ def cut_into_pieces(docs: DataFrame, form: TokenFormat) -> DataFrame:
 
 def packing_groups(pieces: DataFrame, groups: int) -> GroupedData:
     """Deal pieces evenly into groups. Neither a long document nor a much copied text stays in one of them."""
-    dealt = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups))
-    return pieces.withColumn(GROUP, dealt).groupBy(GROUP)
+    dealt = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).cast("int")
+    return one_task_each(pieces.withColumn(GROUP, dealt), GROUP, groups)
 
 
 def longest_first(pieces: pa.Table) -> pa.Table:
