@@ -9,6 +9,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from caseloom.llm.arrays import by_bytes, merge_spans, ranges, rows_of, whole_texts
-from caseloom.llm.corpus import ROW_BYTES
+from caseloom.llm.corpus import ROW_BYTES, unused_name
 from caseloom.llm.edit_embedding import OUTSIDE, WalkHashes, closest_passage
 from caseloom.llm.words import Words, gram_hashes, spelling
+from caseloom.runtime.scratch import materialize
 
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "end_word": pa.int64()}))
 _WITHOUT_PUNCTUATION = spelling(string.punctuation)
@@ -36,7 +38,7 @@ class Matching:
 
     Unchanged items are always found, and those at the edit limit with a chance of ``target_recall``. An item of fewer
     than ``min_words`` words occurs in clean text by chance, so it is not looked for. At most about ``index_bytes`` of
-    items are collected and broadcast at once; a larger benchmark becomes several indexes.
+    items are collected and broadcast at once; a larger benchmark takes one pass over the corpus per index.
     """
 
     max_edit_percent: int = 20
@@ -47,7 +49,7 @@ class Matching:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(), column: str = "leaks") -> DataFrame:
-    """Add ``column``: each of the ``items`` in ``text``, as ``item_id``, ``edits`` and ``end_word``. No shuffle.
+    """Add ``column``: each of the ``items`` in ``text``, as ``item_id``, ``edits`` and ``end_word``.
 
     Of equally close passages the first is reported. A null or empty text has no leaks, and a long one is searched
     whole. Each row is searched on its own, so repeated rows stay repeated. Repeated items count once and items without
@@ -59,7 +61,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     parts = math.ceil(size / matching.index_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     searches = (_search(ItemIndex(items.where(part == n).toArrow(), matching)) for n in range(parts))
-    return docs.withColumn(column, F.sort_array(F.concat(*searches)))
+    if parts == 1:
+        return docs.withColumn(column, F.sort_array(next(searches)))
+
+    key = unused_name(docs, "row_digest")
+    keyed = docs.drop(column).withColumn(key, F.sha2(F.concat_ws(" ", "doc_id", "text"), 256))
+    passes = (materialize(keyed.select(key, F.explode(found).alias("leak"))) for found in searches)
+    leaks = reduce(DataFrame.union, passes).groupBy(key).agg(F.sort_array(F.collect_set("leak")).alias(column))
+    return keyed.join(leaks, key, "left").withColumn(column, F.coalesce(column, F.array())).drop(key)
 
 
 def _search(index: "ItemIndex") -> Column:
@@ -102,7 +111,8 @@ class ItemIndex:
 
         found = [[] for _ in range(len(texts))]
         for (row, item), starts in hits.items():
-            text, wanted = words[bounds[row] : bounds[row + 1]], self._words[self._bounds[item] : self._bounds[item + 1]]
+            text = words[bounds[row] : bounds[row + 1]]
+            wanted = self._words[self._bounds[item] : self._bounds[item + 1]]
             margin, starts = 2 * len(wanted), np.array(starts)
             passages = []
             for low, high in zip(*merge_spans(np.maximum(starts - margin, 0), starts + margin)):

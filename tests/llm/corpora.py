@@ -12,7 +12,8 @@ Row = tuple[int | None, str | None]
 # Names that the operators use for results or for working columns.
 CLASHING_NAMES = (
     "n_tokens length ids sequence_id offset packing_group words host kept component_id content group fingerprint "
-    "shard row_key receiver leaks secrets due_rules trigram hits bytes reach lang_pred score rejected document draw"
+    "shard row_key receiver leaks secrets due_rules trigram hits bytes reach lang_pred score rejected document draw "
+    "row_digest"
 ).split()
 
 
@@ -52,7 +53,8 @@ def documents(spark: SparkSession, rows: Sequence[Row], **columns: Sequence[str
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array([text for _, text in rows], pa.string()),
     }
-    return spark.createDataFrame(pa.table(table | {name: pa.array(cells, pa.string()) for name, cells in columns.items()}))
+    further = {name: pa.array(cells, pa.string()) for name, cells in columns.items()}
+    return spark.createDataFrame(pa.table(table | further))
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
