@@ -55,6 +55,11 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return bounds
 
 
+def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each row of a ragged array of whole numbers; 0 for an empty row."""
+    return np.diff(bounds_of(values)[bounds])
+
+
 def rows_of(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The row of a ragged array that holds each of the flat ``positions``."""
     return np.searchsorted(bounds, positions, "right") - 1

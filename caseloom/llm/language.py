@@ -10,7 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.arrays import ODD_MULTIPLIER, bounds_of, by_bytes, bytes_of, eight_grams, ranges, whole_texts
+from caseloom.llm.arrays import (
+    ODD_MULTIPLIER,
+    bounds_of,
+    by_bytes,
+    bytes_of,
+    eight_grams,
+    ranges,
+    row_sums,
+    whole_texts,
+)
 from caseloom.llm.words import SPACE, Words, spelling
 
 UNDETERMINED = "und"
@@ -20,6 +29,7 @@ _BUCKET_BITS = 17
 _BATCH_BYTES = 1 << 18
 _SNIPPETS_PER_STEP = 32
 _HELD_BACK_EVERY = 5
+_LEAD_OVER_GUESS = 0.2
 
 
 @dataclass(frozen=True)
@@ -51,6 +61,12 @@ class LanguageModel:
     def probabilities(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _softmax(means @ self.weights * (self.scale * counts / (counts + self.half_evidence))[:, None])
 
+    def least_score(self, min_confidence: float) -> float:
+        if not self.languages:
+            return 0.0
+        guess = 1 / len(self.languages)
+        return max(min_confidence, guess + _LEAD_OVER_GUESS * (1 - guess))
+
     def compact(self) -> "LanguageModel":
         """An equivalent model. Averaging is linear, so with few languages their logits make a narrower embedding."""
         if len(self.languages) >= self.embeddings.shape[1]:
@@ -71,12 +87,13 @@ class LanguageModel:
         return pa.array([*self.languages, UNDETERMINED]).take(best), score
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.6) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``. Only ``text`` is read, all of it.
 
-    A text is rejected if its score is below ``min_confidence``; it still gets its likeliest language, the
-    alphabetically first in a tie. A null or empty text, or one without a letter, is ``und``, scores 0 and is
-    rejected. A model that had nothing to learn from calls everything ``und`` and rejects nothing.
+    A text is rejected if its score is below ``min_confidence``, or hardly above that of a guess. One that mixes two
+    known languages thus stays. A rejected text still gets its likeliest language, the alphabetically first in a tie.
+    A null or empty text, or one without a letter, is ``und``, scores 0 and is rejected. A model that had nothing to
+    learn from calls everything ``und`` and rejects nothing.
 
     Each row is judged on its own, so repeated rows stay repeated. Other columns pass through, nulls included; those
     named like the three results are replaced. An empty table gives an empty result.
@@ -89,7 +106,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
 
     found = language("text")
     predicted = docs.withColumns({"lang_pred": found.lang_pred, "score": found.score})
-    return predicted.withColumn("rejected", F.col("score") < (min_confidence if model.languages else 0))
+    return predicted.withColumn("rejected", F.col("score") < model.least_score(min_confidence))
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -160,7 +177,7 @@ class _Subwords:
 
     def means(self, embeddings: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mean embedding of each run of words, and its number of subwords. Distinct words are summed once."""
-        counts = np.diff(bounds_of(np.diff(self.word_bounds)[codes])[bounds])
+        counts = row_sums(np.diff(self.word_bounds)[codes], bounds)
         means, filled = np.zeros((len(counts), embeddings.shape[1])), np.flatnonzero(counts)
         buckets, codes = self.buckets.astype(np.intp), codes.astype(np.intp)
         for dimension, values in enumerate(embeddings.T):

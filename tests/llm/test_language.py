@@ -47,6 +47,13 @@ def test_an_unknown_script_is_rejected_with_a_learned_language(spark, model):
     assert row.rejected and row.lang_pred in model.languages
 
 
+def test_a_mix_of_two_known_languages_is_not_rejected(spark):
+    rows = [(doc_id, prose(doc_id, 40, ["abcdef", "ghijkl", "mnopqr", "stuvwx"][doc_id % 4])) for doc_id in range(80)]
+    trained = train_language_model(documents(spark, rows, lang=["a", "b", "c", "d"] * 20))
+    mixed = [(n, f"{prose(100, 45 + n, 'abcdef')} {prose(101, 55 - n, 'ghijkl')}") for n in range(0, 11, 2)]
+    assert identify_language(documents(spark, mixed), trained).where("rejected OR lang_pred > 'b'").isEmpty()
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     found = identify_language(with_clashing_columns(documents(spark, odd_rows())), model).collect()
     assert len(found) == len(odd_rows())
@@ -61,7 +68,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
 def test_a_rare_language_is_learned_within_a_small_bound(spark):
     rows = [(doc_id, prose(doc_id, 30, "abcdefg" if doc_id >= 4 else "tuvwxyz")) for doc_id in range(3000)] + odd_rows()
     langs = ["rare"] * 4 + ["common"] * 2996 + ["blank"] * 3 + [None] * (len(odd_rows()) - 3)
-    trained = train_language_model(with_clashing_columns(documents(spark, rows, lang=langs)), Training(max_documents=90))
+    docs = with_clashing_columns(documents(spark, rows, lang=langs))
+    trained = train_language_model(docs, Training(max_documents=90))
     assert trained.languages == ["common", "rare"]
     assert trained.predict(pa.array([prose(5000, 30, "tuvwxyz")], pa.large_string()))[0].to_pylist() == ["rare"]
 
