@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` holds the
 ``documents`` and ``benchmark`` tables. All stages but the last return the columns of ``docs``.
+
+Usage: spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from caseloom.llm.secret_scan import redact_secrets
 from caseloom.llm.slack_packing import pack_documents
 from caseloom.llm.tokenizing import tokenizer_file
 from caseloom.runtime.scratch import scratch_folder
+from caseloom.runtime.session import build_session
 from caseloom.sources.parquet import write_table
 
 
@@ -41,8 +46,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and recount ``n_chars``. All rows stay, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a marker, and adjust ``n_chars`` to match. All rows stay, and a null stays null."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +66,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder and read from there by the next."""
-    docs, output = read_documents(spark, sf_dir), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the last one's result.
+
+    Each result is written under ``output``, by default a new folder in shared storage, and read from there by the next.
+    """
+    docs, output = read_documents(spark, sf_dir), output or scratch_folder(spark)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), *sys.argv[1:])

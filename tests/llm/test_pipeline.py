@@ -20,7 +20,8 @@ PLANTED = [
 
 
 def corpus_folder(spark, folder, rows, langs) -> str:
-    docs = documents(spark, rows, lang=langs, source=[None] * len(rows)).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, rows, lang=langs, source=[None] * len(rows))
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
     documents(spark, [(1, ITEM)]).toDF("item_id", "text").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
