@@ -16,7 +16,7 @@ def running(values: str, combine: str) -> str:
 
     The reach doubles in every pass, so an array of n elements costs n log n steps and not n squared.
     """
-    earlier = "partial[place - shiftleft(1, pass)]"
-    one_pass = f"transform(partial, (cell, place) -> IF(place < shiftleft(1, pass), cell, {combine.format('cell', earlier)}))"
+    combined = combine.format("cell", "partial[place - shiftleft(1, pass)]")
+    one_pass = f"transform(partial, (cell, place) -> IF(place < shiftleft(1, pass), cell, {combined}))"
     passes = "sequence(0, int(log2(greatest(size(cells), 1))))"
     return let("cells", values, f"aggregate({passes}, cells, (partial, pass) -> {one_pass})")

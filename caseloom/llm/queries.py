@@ -71,7 +71,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, from a model that has not seen the held-out quarter of them."""
-    docs = read_documents(spark, folder).selectExpr("doc_id", "text", "lang", "crc32(string(doc_id)) % 4 = 2 AS held_out")
+    held_out = "crc32(string(doc_id)) % 4 = 2 AS held_out"
+    docs = read_documents(spark, folder).selectExpr("doc_id", "text", "lang", held_out)
     identified = identify_language(docs, train_language_model(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 

@@ -42,8 +42,8 @@ def bucket_pointers(data: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndar
     def refine(suffixes: np.ndarray, keys: np.ndarray, sorted_depth: int) -> None:
         order = np.argsort(keys)
         suffixes, opens = suffixes[order], changes(keys[order])
-        buckets, places = pointers[suffixes], np.arange(len(suffixes))
-        pointers[suffixes] = buckets + np.maximum.accumulate(places * opens) - np.maximum.accumulate(places * changes(buckets))
+        # Each new bucket starts as far into the old one as its first suffix now lies.
+        pointers[suffixes] += _last_true(opens) - _last_true(changes(pointers[suffixes]))
         offset = min(sorted_depth, depth - sorted_depth)
         unfinished = suffixes[~(opens & np.roll(opens, -1))]
         unfinished = unfinished[room[unfinished] >= sorted_depth + offset]
@@ -55,6 +55,10 @@ def bucket_pointers(data: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndar
     return pointers
 
 
+def _last_true(flags: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(np.arange(len(flags)) * flags)
+
+
 class _Bytes(NamedTuple):
     data: np.ndarray
     text_bounds: np.ndarray
@@ -91,7 +95,8 @@ class _SuffixBuckets:
             minimizers.append(mix(smallest[runs]))
         first = np.concatenate(starts)
         windows = np.diff(first, append=len(data) - self.window + 1)
-        anchors = Anchors(np.concatenate(minimizers), first, windows, np.zeros(len(first), np.int16), np.ones(len(first), bool))
+        no_lead, all_indexed = np.zeros(len(first), np.int16), np.ones(len(first), bool)
+        anchors = Anchors(np.concatenate(minimizers), first, windows, no_lead, all_indexed)
         return anchors.at(first + self.window <= bounds[rows_of(bounds, first) + 1])
 
     def classify(self, contexts: pa.LargeBinaryArray, windows: np.ndarray, lead: np.ndarray) -> np.ndarray:

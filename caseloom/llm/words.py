@@ -25,7 +25,11 @@ ASCII_LOWER_CASE = AS_WRITTEN.lower()
 
 @dataclass(frozen=True)
 class Words:
-    """``data`` holds every word followed by one space. ``bounds`` cuts it into words, ``text_bounds`` those into texts."""
+    """``data`` holds every word followed by one space.
+
+    ``bounds`` cuts it into words, and ``text_bounds`` those into texts. ``spaced_ends`` says where each word ends in
+    the original texts, had each of them a space appended.
+    """
 
     data: np.ndarray
     bounds: np.ndarray

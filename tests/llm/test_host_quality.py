@@ -31,7 +31,8 @@ def test_sample_corpus(spark, sample_export, sample_rows):
 
 def test_odd_rows_without_a_host(spark):
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    rows = [*odd_rows(), (1, "a a a a"), (2, "a b c"), (3, "x\n \n \nx\nx\r\n<b>#"), (4, half_repeated), (5, prose(5, 49))]
+    rows = [*odd_rows(), (1, "a a a a"), (2, "a b c"), (3, "x\n \n \nx\nx\r\n<b>#")]
+    rows += [(4, half_repeated), (5, prose(5, 49))]
     judged = judge_documents(with_clashing_columns(documents(spark, rows, source=[None] * len(rows))))
     assert_same_rows(judged.select(MEASURES), [counted_by_hand(*row) for row in rows])
 

@@ -58,7 +58,9 @@ def test_jumbled_secrets_and_odd_rows(spark, as_if_large, tmp_path):
     assert_same_rows(queries.secret_scan(spark, str(tmp_path)), [scanned_by_hand(*row) for row in rows])
 
 
-@pytest.mark.parametrize("pattern", [*(rule.pattern for rule in RULES), "a(bc|d)?ef+g", "(abc|x)yz", "(abc)*def|gh[ij]k"])
+@pytest.mark.parametrize(
+    "pattern", [*(rule.pattern for rule in RULES), "a(bc|d)?ef+g", "(abc|x)yz", "(abc)*def|gh[ij]k"]
+)
 @settings(max_examples=30, deadline=None)
 @given(st.data())
 def test_every_match_satisfies_its_trigram_query(pattern, data):
