@@ -55,11 +55,11 @@ def sql_table_functions(spark: SparkSession, folder: str, since: datetime = date
     tracker = open_tracker(spark, folder)
     register_table_functions(tracker)
     consultation, hot = literal(CARE.consultation), tracker.hot_enrollments
+    changed = f"changed_enrollments({literal(CARE.program)}, {literal(since)})"
     return spark.sql(f"""
         SELECT visit.programinstanceid, programstageinstanceid, executiondate, value, score.lastupdated
         FROM (SELECT *, {hot.salt(EVENT)} AS salt FROM stage_events({consultation})) AS visit
-        SEMI JOIN (SELECT *, {hot.all_salts} AS salt FROM changed_enrollments({literal(CARE.program)}, {literal(since)}))
-            USING (programinstanceid, salt)
+        SEMI JOIN (SELECT *, {hot.all_salts} AS salt FROM {changed}) USING (programinstanceid, salt)
         LEFT JOIN stage_values(array({consultation}), {literal(mh.SCORE)}) AS score
             USING (programstageinstanceid)
     """)

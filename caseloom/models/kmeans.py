@@ -96,10 +96,10 @@ def _best_run(points: DataFrame, columns: Sequence[str], seeds: list[Centres], s
 def _lloyd_step(
     points: DataFrame, columns: Sequence[str], previous: list[Centres], centres: list[Centres]
 ) -> list[_Run]:
-    count = len(centres[0])
+    was, now = (_nearest(columns, f"both[{side}]", len(centres[0])) for side in range(2))
     summaries = (
         points.selectExpr("*", f"posexplode({_array(list(zip(previous, centres)))}) AS (run, both)")
-        .selectExpr("*", f"{_nearest(columns, 'both[0]', count)} AS was", f"{_nearest(columns, 'both[1]', count)} AS now")
+        .selectExpr("*", f"{was} AS was", f"{now} AS now")
         .groupBy("run", "now.index")
         .agg(
             F.expr("sum(weight * now.distance)"),
@@ -108,7 +108,7 @@ def _lloyd_step(
         )
         .collect()
     )
-    runs = [_Run(0.0, 0, before, now, list(now)) for before, now in zip(previous, centres)]
+    runs = [_Run(0.0, 0, before, current, list(current)) for before, current in zip(previous, centres)]
     for number, index, cost, moved, mean in sorted(summaries):
         run = runs[number]
         run.means[index] = mean

@@ -53,7 +53,7 @@ def delete_values(values: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def untouched_rows(values: DataFrame, edits: DataFrame) -> DataFrame:
-    """One copy of each row whose key a stored frame of ``edits`` does not name. Hashing finds the copies, not a sort."""
+    """One copy of each row whose key a stored frame of ``edits`` does not name. Nothing is sorted."""
     return filter_by_keys(values, edits.select(*VALUE_KEY), "left_anti", kind=ELEMENT).distinct()
 
 

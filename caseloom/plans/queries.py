@@ -43,7 +43,8 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     new, rating = INDIVIDUAL_CARE_PACK, Field(CARE.consultation, mh.IMPROVEMENT)
     (edited,) = new.rules_for(mh.SCORE_CHANGE)
     rules = tuple(replace(rule, first=rating, last=rating) if rule is edited else rule for rule in new.rules)
-    return write_table(compare_packs(open_tracker(spark, folder), replace(new, rules=rules), new), scratch_folder(spark))
+    differences = compare_packs(open_tracker(spark, folder), replace(new, rules=rules), new)
+    return write_table(differences, scratch_folder(spark))
 
 
 def custom_rule_pack(spark: SparkSession, folder: str) -> DataFrame:

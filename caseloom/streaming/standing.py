@@ -67,7 +67,8 @@ def later_refresh(
 
     def publish_events() -> None:
         keys = KeySet.of(rule_keys.select(EVENT).union(events))
-        draft.upsert(EVENTS, raise_event_stamps(current.read(ENTERED_EVENTS, keys), current.read(STANDING_CHANGES, keys)))
+        raised = raise_event_stamps(current.read(ENTERED_EVENTS, keys), current.read(STANDING_CHANGES, keys))
+        draft.upsert(EVENTS, raised)
 
     together(draft.spark, publish_values, publish_events)
 

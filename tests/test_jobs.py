@@ -82,7 +82,8 @@ def test_a_later_run_takes_in_a_newer_export(spark, tmp_path, output, place):
 
     outcome = run_incremental(spark, newer, output, at("04-01"))
     counted = outcome.read(VALUES).where("dataelementid IN (58, 76)").select(*VALUE_KEY, "value")
-    assert_same_rows(counted, [(15, 58, "5"), (17, 76, "1"), (11, 76, "2"), (12, 76, "3"), (13, 76, "4"), (16, 76, "5")])
+    numbers = [(17, 76, "1"), (11, 76, "2"), (12, 76, "3"), (13, 76, "4"), (16, 76, "5")]
+    assert_same_rows(counted, [(15, 58, "5"), *numbers])
     assert_same_rows(outcome.read(RUN_LOG), [(1, at("03-01")), (2, at("04-01"))])
     assert_same_rows(outcome.read(MALFORMED_NUMBERS), [(1, 16, 13, "?")])
 

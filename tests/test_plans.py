@@ -72,7 +72,7 @@ def test_values_that_no_edit_names_are_not_sorted(spark, messy_export, plan_of):
 
 
 @pytest.mark.parametrize("route", ["spark", "as_if_large"])
-def test_the_rules_work_on_one_narrowed_copy_of_the_values_and_one_ranking(spark, messy_export, plan_of, request, route):
+def test_the_rules_share_one_narrowed_copy_of_the_values_and_one_ranking(spark, messy_export, plan_of, request, route):
     request.getfixturevalue(route)
     pack = INDIVIDUAL_CARE_PACK
     cases = due_cases(open_tracker(spark, messy_export), pack.program, None, pack.codes).tracker

@@ -115,7 +115,7 @@ def test_counters_follow_the_highest_change(gives):
 
 def test_a_stamp_at_a_run_time_belongs_to_that_run(gives):
     records = Records()
-    records[RUN_LOG].extend([(1, at("02-01")), (2, at("01-01")), (3, at("02-01")), (4, None), (5, at("02-01 00:00:10"))])
+    records[RUN_LOG].extend(enumerate(map(at, ["02-01", "01-01", "02-01", None, "02-01 00:00:10"])))
     for event, stamp in enumerate(["01-01", "01-01 00:00:00.000001", "02-01", "03-01", None]):
         records.visit(event, CONSULTATION, stamp, deleted=event == 2)
     expected = [
@@ -168,8 +168,9 @@ def test_reports_on_the_traced_case(gives, query, expected):
 
 
 def test_typed_columns_are_null_for_other_text(gives):
-    records = Records().visit(1, CONSULTATION, "01-01", {10: " x", 12: " +2.50", 13: "1e2", 36: "7.0", 67: "3", 53: "false"})
-    gives(reports.consultation_wide, records, [(1, 1, at("01-01"), " x", None, None, 2.5, None, None, None, 3, None, False)])
+    values = {10: " x", 12: " +2.50", 13: "1e2", 36: "7.0", 67: "3", 53: "false"}
+    expected = [(1, 1, at("01-01"), " x", None, None, 2.5, None, None, None, 3, None, False)]
+    gives(reports.consultation_wide, Records().visit(1, CONSULTATION, "01-01", values), expected)
 
 
 def test_sql_row_sources_cover_cases_without_events(gives):
@@ -197,7 +198,8 @@ def test_only_a_strictly_later_value_is_ahead_of_its_event(gives):
 def test_a_change_stamped_at_the_cursor_is_missed(gives):
     records = Records().visit(1, CONSULTATION, "01-01").visit(2, CONSULTATION, "01-01", case=2)
     records[RUN_LOG].append((1, at("10-18")))
-    records[EVENT_FEED].extend([event_change(1, "11-01", 1, stamp="10-18"), event_change(2, "11-01", 2, 2, stamp="10-19")])
+    records[EVENT_FEED].append(event_change(1, "11-01", 1, stamp="10-18"))
+    records[EVENT_FEED].append(event_change(2, "11-01", 2, case=2, stamp="10-19"))
     records[VALUE_FEED].extend([value_change(5, "delete", 12), value_change(9, None, 12)])
     gives(quality.cursor_missed_changes, records, [(1, 1, 1, at("11-05"))])
 
@@ -207,4 +209,5 @@ def test_event_problems_go_by_calendar_day(gives):
     records.visit(18, CLOSURE, None, stamp="02-02")
     records[EVENTS].append((19, 99, 99, None, None, None, None))
     unknown = [(99, 19, problem) for problem in ("unknown_enrollment", "unknown_stage", "null_deleted", "no_stamp")]
-    gives(quality.validate_events, records, [(1, 17, "after_closure"), (1, 18, "undated"), (1, 18, "extra_event"), *unknown])
+    expected = [(1, 17, "after_closure"), (1, 18, "undated"), (1, 18, "extra_event"), *unknown]
+    gives(quality.validate_events, records, expected)
