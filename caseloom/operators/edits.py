@@ -20,7 +20,8 @@ def apply_edits(values: DataFrame, edits: DataFrame) -> DataFrame:
     """The value table after ``edits``, one row per key.
 
     One aggregate both pairs edits with stored rows and drops repeated rows, so the table is shuffled once
-    and even a huge group of copies collapses on the map side.
+    and even a huge group of copies collapses on the map side. It sorts by the two ids, which costs less than
+    hashing the whole rows that no edit names.
     """
     stored = values.selectExpr(*VALUE_KEY, "struct(value, flag, storedby, created, lastupdated) AS old")
     incoming = edits.selectExpr(*VALUE_KEY, "struct(op, value, storedby, created, lastupdated) AS new")
@@ -52,11 +53,6 @@ def delete_values(values: DataFrame, keys: DataFrame) -> DataFrame:
     return apply_edits(values, as_deletes(keys))
 
 
-def untouched_rows(values: DataFrame, edits: DataFrame) -> DataFrame:
-    """One copy of each row whose key a stored frame of ``edits`` does not name. Nothing is sorted."""
-    return filter_by_keys(values, edits.select(*VALUE_KEY), "left_anti", kind=ELEMENT).distinct()
-
-
 def edited_rows(values: DataFrame, edits: DataFrame) -> DataFrame:
     """The rows of ``values`` whose key a stored frame of ``edits`` names."""
     return filter_by_keys(values, edits.select(*VALUE_KEY), "left_semi", kind=ELEMENT)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators.differences import unmatched_rows
-from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps, untouched_rows
+from caseloom.operators.edits import apply_edits, raise_event_stamps
 from caseloom.operators.enrollments import DEFAULT_CURSOR, due_cases, owners
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.rules.engine import as_edits, derive
@@ -78,8 +78,5 @@ class _TargetTable:
 
 
 def _with_edits(values: DataFrame, edits: DataFrame) -> DataFrame:
-    stored = edited_rows(values, edits)
-    edited = apply_edits(stored, edits)
-    if further := [name for name in values.columns if name not in VALUES.columns]:
-        edited = edited.join(stored.select(*VALUE_KEY, *further).distinct(), VALUE_KEY, "left")
-    return untouched_rows(values, edits).unionByName(edited)
+    edited, further = apply_edits(values, edits), [name for name in values.columns if name not in VALUES.columns]
+    return edited.join(values.select(*VALUE_KEY, *further).distinct(), VALUE_KEY, "left") if further else edited

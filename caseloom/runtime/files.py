@@ -2,24 +2,17 @@
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
-def listing_digest(spark: SparkSession, paths: Sequence[str]) -> int:
-    """A number that changes when a file under ``paths`` is added, removed or rewritten. No content is read."""
-    if not paths:
-        return 0
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
-
-
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
         path = self._path_class(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(path).toString()
@@ -34,6 +27,14 @@ class Folder:
             beyond *= 2
         return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self.exists(name_of(n))) - 1
 
+    def listing_digest(self) -> str:
+        """Changes when this file, or one in this folder, is added, removed or rewritten. No content is read."""
+        status = self._files.getFileStatus(self._path_class(self.uri))
+        if status.isFile():
+            return f"{status.getLen()} bytes at {status.getModificationTime()}"
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.uri)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

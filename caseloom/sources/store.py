@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.runtime.broadcast import filter_by_keys
-from caseloom.runtime.files import Folder, listing_digest
+from caseloom.runtime.files import Folder
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.schema import ELEMENT, EVENTS, TRACKER_TABLES, VALUES, Table
@@ -69,7 +69,7 @@ class Manifest:
     version: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
-    editions: dict[str, int] = field(default_factory=dict)
+    editions: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def newest(cls, folder: Folder) -> "Manifest | None":
@@ -141,9 +141,9 @@ class Snapshot:
         ]
         together(self.spark, *checks)
 
-    def edition(self, table: Table) -> int:
-        """A number that changes whenever the files of ``table`` do."""
-        return listing_digest(self.spark, self.parts(replace(table, optional=True)))
+    def edition(self, table: Table) -> list[str]:
+        """Digests that change whenever the files of ``table`` do."""
+        return [Folder(self.spark, part).listing_digest() for part in self.parts(replace(table, optional=True))]
 
 
 class Draft:
@@ -239,8 +239,8 @@ class Draft:
         published = self._published
         if source == self._output.uri or (source == published.source and new_input is NewInput.FOLLOW):
             return published
-        given, names = Snapshot.open(self.spark, source), [table.name for table in _EDITED_BY_JOBS]
-        editions = dict(zip(names, together(self.spark, *(partial(given.edition, t) for t in _EDITED_BY_JOBS))))
+        given = Snapshot.open(self.spark, source)
+        editions = {table.name: given.edition(table) for table in _EDITED_BY_JOBS}
         outdated = any(name in published.parts and read != editions[name] for name, read in published.editions.items())
         if source == published.source and not outdated:
             return replace(published, editions=editions)

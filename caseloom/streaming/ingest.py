@@ -74,7 +74,8 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
         passed_through = KeySet.of(owners(named, draft.base.tracker).subtract(touched))
         if passed_through.size:
             touched = materialize(touched.union(_touched_earlier(draft, passed_through, initial, entered)))
-        later_refresh(draft, touched, passed_through.rows, named.rows, value_changes.where(KNOWN_OP), pack)
+        outdated = touched.union(passed_through.rows)
+        later_refresh(draft, touched, outdated, named.rows, value_changes.where(KNOWN_OP), pack)
 
     return setup.start("ingest_refresh", both_feeds(setup), ingest)
 

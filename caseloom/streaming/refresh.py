@@ -1,6 +1,7 @@
 """Keep derived fields current without polling: an arriving event sets off the rules for its case."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.operators.enrollments import owners
@@ -14,7 +15,7 @@ from caseloom.sources.store import Draft, NewInput
 from caseloom.streaming.runner import StreamSetup
 from caseloom.streaming.standing import ENTERED_EVENTS, ENTERED_VALUES, first_refresh, later_refresh
 
-_ARRIVAL_ORDER = "struct(_metadata.file_modification_time, lastupdated, _metadata.file_path) AS changeid"
+_ARRIVAL_ORDER = "struct(_metadata.file_modification_time, lastupdated, hash(_metadata.file_path)) AS changeid"
 
 
 def follow_events(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> StreamingQuery:
@@ -29,19 +30,35 @@ def follow_events(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) ->
     pack.check(tables.tracker)
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        stored, arrived = draft.base.tracker, materialize(latest_versions(batch))
-        named = KeySet.of_stored(arrived.select(EVENT))
-        former_owners = owners(named, stored)
-        touched = arrived.select(ENROLLMENT).union(former_owners).distinct()
         if draft.base.parts(ENTERED_EVENTS):
-            draft.upsert(ENTERED_EVENTS, arrived)
-            values = draft.base.read(ENTERED_VALUES, named).union(stored.values_of(named))
-            later_refresh(draft, materialize(touched), former_owners, named.rows, values, pack)
+            _take_later(draft, materialize(latest_versions(batch)), pack)
         else:
-            # A source that is also the followed folder may hold several versions of an event that is yet to arrive.
-            waiting = stored.events.join(named.rows, EVENT, "left_anti").dropDuplicates([EVENT])
-            draft.replace(ENTERED_EVENTS, waiting.unionByName(arrived))
-            draft.link(ENTERED_VALUES, VALUES)
-            first_refresh(draft, touched, pack)
+            _take_first(draft, batch, pack)
 
     return setup.start("refresh", setup.arrivals(EVENTS).selectExpr("*", _ARRIVAL_ORDER), refresh, NewInput.FOLLOW)
+
+
+def _take_first(draft: Draft, batch: DataFrame, pack: RulePack) -> None:
+    """Stored events count as versions that came before any arrival. One aggregate merges both and finds the owners."""
+    versions = materialize(
+        draft.base.read(EVENTS)
+        .unionByName(batch, allowMissingColumns=True)
+        .groupBy(EVENT)
+        .agg(
+            F.expr(f"max_by(struct({', '.join(EVENTS.columns)}), struct(changeid, lastupdated)) AS event"),
+            F.expr(f"max(IF(changeid IS NULL, {ENROLLMENT}, NULL)) AS former_owner"),
+            F.expr("any(changeid IS NOT NULL) AS arrived"),
+        )
+    )
+    draft.replace(ENTERED_EVENTS, versions.select("event.*"))
+    draft.link(ENTERED_VALUES, VALUES)
+    touched = versions.where("arrived").selectExpr(f"explode(array(event.{ENROLLMENT}, former_owner)) AS {ENROLLMENT}")
+    first_refresh(draft, touched.distinct(), pack)
+
+
+def _take_later(draft: Draft, arrived: DataFrame, pack: RulePack) -> None:
+    named, published = KeySet.of_stored(arrived.select(EVENT)), draft.base.tracker
+    touched = materialize(arrived.select(ENROLLMENT).union(owners(named, published)).distinct())
+    draft.upsert(ENTERED_EVENTS, arrived)
+    values = draft.base.read(ENTERED_VALUES, named).union(published.values_of(named))
+    later_refresh(draft, touched, touched, named.rows, values, pack)

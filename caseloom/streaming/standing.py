@@ -48,13 +48,13 @@ def first_refresh(draft: Draft, touched: DataFrame, pack: RulePack) -> None:
 def later_refresh(
     draft: Draft, touched: DataFrame, outdated: DataFrame, events: DataFrame, values: DataFrame, pack: RulePack
 ) -> None:
-    """Withdraw the changes of the ``touched`` and ``outdated`` enrollments, and derive the touched ones again.
+    """Withdraw the changes of the ``outdated`` enrollments, and derive the ``touched`` ones among them again.
 
     Whatever that alters is published, together with the ``events`` and ``values``, given by key, that were entered.
     """
 
     def standing_keys() -> DataFrame:
-        return materialize(draft.base.read(STANDING_CHANGES, KeySet.of(touched.union(outdated))).select(*VALUE_KEY))
+        return materialize(draft.base.read(STANDING_CHANGES, KeySet.of(outdated)).select(*VALUE_KEY))
 
     (_, changes), withdrawn = together(draft.spark, lambda: _derive(draft, touched, pack), standing_keys)
     draft.upsert(STANDING_CHANGES, changes, dropping=withdrawn)
