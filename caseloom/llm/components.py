@@ -1,47 +1,48 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by small-star and large-star steps (Kiveris et al., 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.llm.joins import Stored, attach, store
 from caseloom.runtime.scratch import scratch_folder
-from caseloom.runtime.skew import HotKeys
 from caseloom.sources.parquet import write_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Stored:
     """From links of a ``doc_id`` to a smaller ``component_id``, each document's link to the smallest it can reach.
 
     That smallest document has no row. The number of passes is about logarithmic in the longest chain, and no pass
-    adds links. Each is stored as a table, whose true size the optimizer knows, unlike that of a checkpoint.
+    adds links. Each is written as a table, whose true size the optimizer knows, unlike that of a checkpoint.
     """
     links = links.select("doc_id", "component_id")
     while True:
         links = write_table(links.distinct(), scratch_folder(links.sparkSession))
-        if _is_star_forest(links):
-            return links
-        links = _small_star(_large_star(links))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the small end of every link on to that document's smallest neighbour."""
-    onward = _smallest_neighbours(links).withColumnRenamed("doc_id", "component_id")
-    joined = HotKeys.find(links, ["component_id"]).join(links, onward, "left", "doc_id")
-    return joined.selectExpr("doc_id", "coalesce(smallest, component_id) AS component_id")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every document and its smaller neighbours to the smallest of them."""
-    return links.join(_smallest_neighbours(links), "doc_id").selectExpr(
-        "IF(component_id = smallest, doc_id, component_id) AS doc_id", "smallest AS component_id"
+        unsettled = store(_unsettled(links))
+        if not unsettled.size:
+            return Stored(links, links.count())
+        links = _large_star(_small_star(links, unsettled), unsettled)
+
+
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The documents that have a smaller neighbour and some other link too, each with its ``smallest`` neighbour."""
+    return (
+        links.selectExpr("stack(2, doc_id, component_id, component_id, bigint(NULL)) AS (doc_id, smaller)")
+        .groupBy("doc_id")
+        .agg(F.min("smaller").alias("smallest"), F.count("*").alias("degree"))
+        .where("smallest IS NOT NULL AND degree > 1")
+        .drop("degree")
     )
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("doc_id").agg(F.min("component_id").alias("smallest"))
+def _small_star(links: DataFrame, unsettled: Stored) -> DataFrame:
+    """Link a document's other smaller neighbours to its smallest one instead."""
+    return links.join(unsettled.lookup, "doc_id", "left").selectExpr(
+        "IF(smallest < component_id, component_id, doc_id) AS doc_id", "least(smallest, component_id) AS component_id"
+    )
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every document that links to a smaller one has no other link."""
-    ends = links.selectExpr("stack(2, doc_id, true, component_id, false) AS (document, is_larger)")
-    degrees = ends.groupBy("document").agg(F.expr("bool_or(is_larger) AND count(*) > 1 AS unsettled"))
-    return not degrees.where("unsettled").count()
+def _large_star(links: DataFrame, unsettled: Stored) -> DataFrame:
+    """Move the small end of every link on to that document's smallest neighbour."""
+    onward = unsettled._replace(rows=unsettled.rows.withColumnRenamed("doc_id", "component_id"))
+    moved = attach(links, onward, "component_id", "left")
+    return moved.selectExpr("doc_id", "least(smallest, component_id) AS component_id")

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.joins import attach
-from caseloom.runtime.scratch import materialize
+from caseloom.llm.joins import Stored, attach, store
 
 
-def later_copies(rows: DataFrame) -> DataFrame:
+def later_copies(rows: DataFrame) -> Stored:
     """The stored ``rows`` whose ``fingerprint`` also has a smaller ``doc_id``, with the smallest as ``original``."""
-    originals = materialize(
+    originals = store(
         rows.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("latest"))
         .where("original < latest")
         .drop("latest")
     )
-    return materialize(attach(rows, originals, "fingerprint", "doc_id").where("original < doc_id").drop("fingerprint"))
+    return store(attach(rows, originals, "fingerprint").where("original < doc_id").drop("fingerprint"))

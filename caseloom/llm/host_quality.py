@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.expressions import WHITE_SPACE, let
-from caseloom.llm.joins import attach
+from caseloom.llm.joins import attach, store
 from caseloom.runtime.scratch import materialize
 
 
@@ -39,9 +39,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origi
     """
     measured = materialize(measure(docs, rules, origin))
     host_key = F.unhex(F.md5("host")).alias("host_key")
-    verdicts = materialize(judge_hosts(measured, rules).select(host_key, "host_failure_rate", "host_blocked"))
+    verdicts = store(judge_hosts(measured, rules).select(host_key, "host_failure_rate", "host_blocked"))
     return (
-        attach(measured.select("*", host_key), verdicts, "host_key", "doc_id", "left")
+        attach(measured.select("*", host_key), verdicts, "host_key", "left")
         .drop("host_key")
         .fillna({"host_blocked": False})
         .withColumn("kept", F.expr("NOT base_failed AND NOT host_blocked"))

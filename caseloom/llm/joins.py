@@ -1,17 +1,39 @@
-"""Attach one row per key to a table in which one key may hold a large share of the rows."""
+"""Intermediate results that know their size, and joins to them in which one key may hold a large share of the rows."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.runtime.broadcast import may_broadcast
+from caseloom.runtime.scratch import materialize
 from caseloom.runtime.skew import HotKeys
 
 
-def attach(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to the stored, fixed-width ``per_key``.
+class Stored(NamedTuple):
+    rows: DataFrame
+    size: int
+
+    @property
+    def few(self) -> bool:
+        return may_broadcast(self.rows.sparkSession, self.size)
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows for a join, broadcast if they are few. They must be of a fixed width."""
+        return F.broadcast(self.rows) if self.few else self.rows
+
+
+def store(rows: DataFrame) -> Stored:
+    """Compute and count ``rows``. Few rows are then read by one task per core, however many tasks produced them."""
+    stored = materialize(rows)
+    gathered = stored.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    counted = Stored(gathered, gathered.count())
+    return counted if counted.few else counted._replace(rows=stored)
+
 
-    It is broadcast if a count shows it to be small. Otherwise hot keys are salted by the ``spread_by`` column.
-    """
-    if may_broadcast(rows.sparkSession, per_key.count()):
-        return rows.join(F.broadcast(per_key), key, how)
-    return HotKeys.find(rows, [key]).join(rows, per_key, how, spread_by)
+def attach(rows: DataFrame, per_key: Stored, key: str, how: str = "inner") -> DataFrame:
+    """Join documents to one row per ``key``. Unless those can be broadcast, hot keys are salted by ``doc_id``."""
+    if per_key.few:
+        return rows.join(per_key.lookup, key, how)
+    return HotKeys.find(rows, [key]).join(rows, per_key.rows, how, "doc_id")

@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.components import connected_components
-from caseloom.llm.joins import attach
-from caseloom.runtime.broadcast import broadcast_if_few
-from caseloom.runtime.scratch import materialize
+from caseloom.llm.joins import Stored, attach, store
 
 # Given a tile, a function that says which of some of its rows are similar to one row.
 Comparison = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 # Comparisons grow with the square of a block's rows, so every row counts for at least this much.
 _LEAST_ROW_BYTES = 4096
+_UNCONNECTED = ("doc_id AS component_id", "true AS probing")
 
 
 class Jaccard(NamedTuple):
@@ -37,62 +36,62 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
     Buckets with the same members become one ``group``.
     """
-    shared = materialize(
+    shared = store(
         entries.groupBy("bucket")
         .agg(F.expr("count(*) AS size"), F.expr("min(doc_id) AS first"), F.expr("bit_xor(xxhash64(doc_id)) AS members"))
         .where("size > 1")
         .selectExpr("bucket", "size", "first", "xxhash64(size, first, members) AS group")
     )
-    return attach(entries, shared, "bucket", "doc_id").drop("bucket").distinct()
+    return attach(entries, shared, "bucket").drop("bucket").distinct()
 
 
-def screen_groups(members: DataFrame, sketches: DataFrame, compare: Comparison, block_bytes: int) -> DataFrame:
+def screen_groups(members: DataFrame, sketches: DataFrame, compare: Comparison, block_bytes: int) -> Stored:
     """The ``connected_components`` of the pairs in ``shared_buckets`` that their ``sketches`` do not rule out.
 
     A group that is too large for one task is passed on whole.
     """
-    members, fits = materialize(members), f"size <= {block_bytes // _LEAST_ROW_BYTES}"
-    tiles = sketches.join(broadcast_if_few(members.where(fits).select("group", "doc_id")), "doc_id")
-    screened = _link_tiles(tiles.selectExpr("*", "0 AS tile", "doc_id AS component_id", "true AS probing"), compare)
-    return connected_components(screened.union(members.where(f"NOT {fits} AND first < doc_id").select("doc_id", "first")))
+    stored, fits = store(members), f"size <= {block_bytes // _LEAST_ROW_BYTES}"
+    tiles = sketches.join(stored.lookup, "doc_id").where(fits).selectExpr("*", "0 AS tile", *_UNCONNECTED)
+    passed_on = stored.rows.where(f"NOT {fits} AND first < doc_id").select("doc_id", "first")
+    return connected_components(_link_tiles(tiles, compare).union(passed_on))
 
 
-def link_groups(members: DataFrame, texts: DataFrame, jaccard: Jaccard, block_bytes: int) -> DataFrame:
+def link_groups(members: DataFrame, texts: DataFrame, jaccard: Jaccard, block_bytes: int) -> Stored:
     """The ``connected_components`` of all similar pairs within disjoint groups, given as ``group`` and ``doc_id``.
 
     A group with more than ``block_bytes`` of ``text`` is cut into blocks, which overlap a little so that their
     components merge. If that leaves it in several components, a second pass finds every link between them.
     """
-    members = materialize(texts.join(broadcast_if_few(materialize(members)), "doc_id"))
+    members = store(texts.join(store(members).lookup, "doc_id")).rows
     large = _block_counts(members, block_bytes, "blocks", at_least=2)
     blocked = _in_blocks(members, large)
     overlapping = "IF(block > 0 AND pmod(hash(doc_id), 8) = 0, array(block, block DIV 2), array(block))"
-    tiles = blocked.selectExpr("*", f"explode({overlapping}) AS tile", "doc_id AS component_id", "true AS probing")
-    if not large.count():
-        return materialize(_link_tiles(tiles, jaccard.compare).distinct())
-    components = connected_components(_link_tiles(tiles, jaccard.compare))
+    links = _link_tiles(blocked.selectExpr("*", f"explode({overlapping}) AS tile", *_UNCONNECTED), jaccard.compare)
+    if not large.size:
+        return store(links.distinct())
 
-    known = blocked.where("blocks > 1").join(broadcast_if_few(components), "doc_id", "left")
+    components = connected_components(links)
+    known = blocked.where("blocks > 1").join(components.lookup, "doc_id", "left")
     known = known.selectExpr("group", "doc_id", "text", "coalesce(component_id, doc_id) AS component_id")
-    divided = known.groupBy("group").agg(F.expr("min(component_id) < max(component_id) AS divided")).where("divided")
-    known = materialize(attach(known, materialize(divided.select("group")), "group", "doc_id"))
-    if not known.count():
+    groups = known.groupBy("group").agg(F.expr("min(component_id) < max(component_id) AS is_divided"))
+    divided = store(groups.where("is_divided").select("group"))
+    if not divided.size:
         return components
 
+    known = store(attach(known, divided, "group")).rows
     regrouped = shared_buckets(_prefix_buckets(known, jaccard, block_bytes // _LEAST_ROW_BYTES))
-    regrouped = materialize(regrouped.groupBy("group", "doc_id").agg(F.bool_or("central").alias("central")))
-    known = materialize(known.drop("group").join(broadcast_if_few(regrouped), "doc_id"))
-    further = materialize(_link_tiles(_remaining_tiles(known, block_bytes), jaccard.compare))
-    return connected_components(components.union(further)) if further.count() else components
+    known = known.drop("group").join(store(regrouped.select("group", "doc_id", "central")).lookup, "doc_id")
+    further = store(_link_tiles(_remaining_tiles(store(known).rows, block_bytes), jaccard.compare))
+    return connected_components(components.rows.union(further.rows)) if further.size else components
 
 
-def _block_counts(members: DataFrame, block_bytes: int, name: str, at_least: int = 1) -> DataFrame:
+def _block_counts(members: DataFrame, block_bytes: int, name: str, at_least: int = 1) -> Stored:
     count = f"ceil(sum(greatest(octet_length(text), {_LEAST_ROW_BYTES})) / {block_bytes}) AS {name}"
-    return materialize(members.groupBy("group").agg(F.expr(count)).where(f"{name} >= {at_least}"))
+    return store(members.groupBy("group").agg(F.expr(count)).where(f"{name} >= {at_least}"))
 
 
-def _in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
-    counted = attach(members, large, "group", "doc_id", "left").fillna({"blocks": 1})
+def _in_blocks(members: DataFrame, large: Stored) -> DataFrame:
+    counted = attach(members, large, "group", "left").fillna({"blocks": 1})
     return counted.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block")
 
 
@@ -109,21 +108,19 @@ def _prefix_buckets(members: DataFrame, jaccard: Jaccard, rare: int) -> DataFram
         prefix = f"slice(shared, 1, greatest(size(shared) - int(size * {needed_share}D) + 1, 0))"
         return f"array_distinct(transform({prefix}, entry -> IF(entry.count > {rare}, group, entry.feature)))"
 
-    entries = (
-        materialize(members.select("group", "doc_id", F.xxhash64("text").alias("row"), jaccard.features.alias("hashes")))
-        .selectExpr("group", "doc_id", "row", "size(hashes) AS size", "explode(hashes) AS feature")
-        .withColumn("feature", F.xxhash64("group", "feature"))
-    )
-    holders = materialize(entries.groupBy("feature").count().where("count > 1"))
+    sets = store(members.select("group", "doc_id", F.xxhash64("text").alias("row"), jaccard.features.alias("hashes")))
+    entries = sets.rows.selectExpr("group", "doc_id", "row", "size(hashes) AS size", "explode(hashes) AS feature")
+    entries = entries.withColumn("feature", F.xxhash64("group", "feature"))
+    holders = store(entries.groupBy("feature").count().where("count > 1"))
     as_either, as_smaller = buckets(jaccard.similarity), buckets(2 * jaccard.similarity / (1 + jaccard.similarity))
-    return materialize(
-        attach(entries, holders, "feature", "doc_id")
+    return store(
+        attach(entries, holders, "feature")
         .groupBy("group", "doc_id", "row", "size")
         .agg(F.expr("sort_array(collect_set(struct(count, feature))) AS shared"))
         .selectExpr("doc_id", f"size({as_smaller}) AS central_ones", f"{as_either} AS buckets")
         .selectExpr("*", "posexplode(buckets) AS (place, bucket)")
         .selectExpr("doc_id", "bucket", "place < central_ones AS central")
-    )
+    ).rows
 
 
 def _remaining_tiles(known: DataFrame, block_bytes: int) -> DataFrame:
@@ -133,7 +130,7 @@ def _remaining_tiles(known: DataFrame, block_bytes: int) -> DataFrame:
     is rarer in the group does the probing.
     """
     known = _in_blocks(known, _block_counts(known, block_bytes, "blocks", at_least=2))
-    plans = materialize(
+    plans = store(
         known.groupBy("group", "component_id")
         .agg(F.expr("count(*) AS size"), F.expr("count_if(central) AS centrals"))
         .groupBy("group")
@@ -142,14 +139,14 @@ def _remaining_tiles(known: DataFrame, block_bytes: int) -> DataFrame:
             F.expr("sum(centrals) < sum(size) - max(size) AS few_centrals"),
         )
     )
-    probing = attach(known, plans, "group", "doc_id").where("IF(few_centrals, central, component_id != main)")
+    probing = attach(known, plans, "group").where("IF(few_centrals, central, component_id != main)")
     batches = _block_counts(probing, block_bytes, "batches")
-    visiting = attach(probing.select(known.columns), batches, "group", "doc_id").selectExpr(
+    visiting = attach(probing.select(known.columns), batches, "group").selectExpr(
         "*",
         "explode(transform(sequence(0, blocks - 1), host -> host * batches + pmod(xxhash64(doc_id), batches))) AS tile",
         "true AS probing",
     )
-    hosting = attach(known, batches, "group", "doc_id").selectExpr(
+    hosting = attach(known, batches, "group").selectExpr(
         "*", "explode(sequence(block * batches, (block + 1) * batches - 1)) AS tile", "false AS probing"
     )
     return visiting.unionByName(hosting)

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from caseloom.llm import hyperminhash
-from caseloom.llm.arrays import bounds_of, by_bytes, bytes_of, changes, lists, ranges, whole_texts
+from caseloom.llm.arrays import bounds_of, by_bytes, bytes_of, changes, lists, ranges, row_sums, whole_texts
 from caseloom.llm.copies import later_copies
 from caseloom.llm.corpus import ids_and_texts
-from caseloom.llm.joins import attach
+from caseloom.llm.joins import attach, store
 from caseloom.llm.linking import Jaccard, link_groups, screen_groups, shared_buckets
 from caseloom.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
-from caseloom.runtime.broadcast import broadcast_if_few
-from caseloom.runtime.scratch import materialize, scratch_folder
+from caseloom.runtime.scratch import scratch_folder
 from caseloom.sources.parquet import write_table
 
 _BATCH_BYTES = 1 << 20
@@ -62,7 +61,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = later_copies(linkable.select("doc_id", "fingerprint"))
-    distinct = linkable.join(broadcast_if_few(copies), "doc_id", "left_anti")
+    distinct = linkable.join(copies.lookup, "doc_id", "left_anti")
 
     suspects = screen_groups(
         shared_buckets(_bands(distinct, *hyperminhash.banding(similarity.percent / 100, miss_chance))),
@@ -71,14 +70,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         similarity.block_bytes,
     )
     confirmed = link_groups(
-        suspects.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) AS doc_id").distinct(),
+        suspects.rows.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) AS doc_id").distinct(),
         texts,
         _exact(similarity),
         similarity.block_bytes,
     )
 
-    copies = attach(copies, confirmed.withColumnRenamed("doc_id", "original"), "original", "doc_id", "left")
-    labels = confirmed.union(copies.selectExpr("doc_id", "coalesce(component_id, original)"))
+    originals = confirmed._replace(rows=confirmed.rows.withColumnRenamed("doc_id", "original"))
+    placed_copies = attach(copies.rows, originals, "original", "left")
+    labels = confirmed.rows.union(placed_copies.selectExpr("doc_id", "coalesce(component_id, original)"))
     labels = labels.groupBy("doc_id").agg(F.min("component_id").alias("smallest"))
     return sketches.join(labels, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(smallest, doc_id) AS component_id", "smallest IS NULL AS kept"
@@ -87,8 +87,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_near_duplicates`` keeps."""
-    dropped = materialize(find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
-    return docs.join(broadcast_if_few(dropped), "doc_id", "left_anti")
+    dropped = store(find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
+    return docs.join(dropped.lookup, "doc_id", "left_anti")
 
 
 def _sketches(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,8 @@ def _by_full_sets(similarity: Similarity, tile: pa.Table):
     widths = np.clip(lengths, 1, similarity.shingle_words)
     counts = lengths - widths + 1
     starts, rows = ranges(words.text_bounds[:-1], counts), np.repeat(np.arange(len(tile)), counts)
-    memberships = np.sort(rows << 32 | words.excerpts(starts, starts + widths[rows]).dictionary_encode().indices.to_numpy())
+    numbered = words.excerpts(starts, starts + widths[rows]).dictionary_encode()
+    memberships = np.sort(rows << 32 | numbered.indices.to_numpy())
     rows, shingles = np.divmod(memberships[changes(memberships)], 1 << 32)
     sizes, holders = np.bincount(rows, minlength=len(tile)), np.bincount(shingles)
 
@@ -165,7 +166,7 @@ def _by_full_sets(similarity: Similarity, tile: pa.Table):
         possible, own = others[verdicts], np.zeros(len(holders), bool)
         own[shingles[bounds[row] : bounds[row + 1]]] = True
         found = own[shingles[ranges(bounds[possible], shared[possible])]]
-        verdicts[verdicts] = enough(np.diff(bounds_of(found)[bounds_of(shared[possible])]), possible)
+        verdicts[verdicts] = enough(row_sums(found, bounds_of(shared[possible])), possible)
         return verdicts
 
     return similar

@@ -114,7 +114,7 @@ def remove_repeats(docs: DataFrame, method: Method, sharding: Sharding) -> DataF
     total = digests.agg(F.sum(F.col("size").cast("long") + ROW_BYTES)).first()[0] or 0
     count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / sharding.shard_bytes))
     shard_number = f"int(pmod(row_key, {count}))"
-    copies = later_copies(digests.drop("size")).selectExpr(f"{shard_number} AS receiver", "row_key AS copy_key")
+    copies = later_copies(digests.drop("size")).rows.selectExpr(f"{shard_number} AS receiver", "row_key AS copy_key")
 
     def at_shards(step: Callable[[_Shard], pa.Table], parcels: DataFrame, schema: str) -> DataFrame:
         def visit(key: tuple[pa.Scalar, ...], texts: pa.Table, mail: pa.Table) -> pa.Table:

@@ -27,10 +27,12 @@ def smallest_reachable(links) -> dict[int, int]:
 
 
 def grouped_by_hand(rows, percent: int) -> list[tuple]:
-    sets, holders, links = {doc_id: shingles_of(text) for doc_id, text in rows if doc_id is not None}, defaultdict(list), []
+    sets = {doc_id: shingles_of(text) for doc_id, text in rows if doc_id is not None}
+    holders, links = defaultdict(list), []
     for doc_id, own in sets.items():
-        common = Counter(other for shingle in own for other in holders[shingle])
-        links += [(doc_id, other) for other, n in common.items() if 100 * n >= percent * (len(own) + len(sets[other]) - n)]
+        for other, common in Counter(other for shingle in own for other in holders[shingle]).items():
+            if 100 * common >= percent * (len(own) + len(sets[other]) - common):
+                links.append((doc_id, other))
         for shingle in own:
             holders[shingle].append(doc_id)
     smallest = smallest_reachable(links)
@@ -62,8 +64,9 @@ def test_bands_meet_the_chance_of_a_miss():
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(40), 40)
-    links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(n, 101) for n in range(102, 200)] + [(150, 100)]
-    found = connected_components(spark.createDataFrame(links, "doc_id long, component_id long"))
+    links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
+    links += [(n, 101) for n in range(102, 200)] + [(150, 100)]
+    found = connected_components(spark.createDataFrame(links, "doc_id long, component_id long")).rows
     assert_same_rows(found, [(doc_id, least) for doc_id, least in smallest_reachable(links).items() if doc_id != least])
 
 
