@@ -19,6 +19,16 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/benchmark.parquet")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 8 MB at a time, unless the session says otherwise.
+
+    Spark's default of 64 MB suits short rows. A batch is held several times over, outside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(8 << 20))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with null as the empty text. No other column can then clash with a working one."""
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(CAST(text AS STRING), '') AS text")

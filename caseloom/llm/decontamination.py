@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from caseloom.llm.arrays import by_bytes, merge_spans, ranges, rows_of, whole_texts
-from caseloom.llm.corpus import ROW_BYTES, unused_name
+from caseloom.llm.corpus import ROW_BYTES, limit_arrow_batches, unused_name
 from caseloom.llm.edit_embedding import OUTSIDE, WalkHashes, closest_passage
 from caseloom.llm.words import Words, gram_hashes, spelling
 from caseloom.runtime.scratch import materialize
@@ -56,6 +56,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     text never match. Other columns pass through, nulls included, except one that is named ``column``. An empty corpus
     gives an empty result, and an empty benchmark leaves every document clean.
     """
+    limit_arrow_batches(docs.sparkSession)
     items = items.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
     parts = math.ceil(size / matching.index_bytes)

@@ -20,6 +20,7 @@ from caseloom.llm.arrays import (
     row_sums,
     whole_texts,
 )
+from caseloom.llm.corpus import limit_arrow_batches
 from caseloom.llm.words import SPACE, Words, spelling
 
 UNDETERMINED = "und"
@@ -98,6 +99,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
     Each row is judged on its own, so repeated rows stay repeated. Other columns pass through, nulls included; those
     named like the three results are replaced. An empty table gives an empty result.
     """
+    limit_arrow_batches(docs.sparkSession)
     model = model.compact()
 
     @F.arrow_udf("lang_pred string, score double")

@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 from caseloom.llm import hyperminhash
 from caseloom.llm.arrays import bounds_of, by_bytes, bytes_of, changes, lists, ranges, row_sums, whole_texts
 from caseloom.llm.copies import later_copies
-from caseloom.llm.corpus import ids_and_texts
+from caseloom.llm.corpus import ids_and_texts, limit_arrow_batches
 from caseloom.llm.joins import attach, store
 from caseloom.llm.linking import Jaccard, link_groups, screen_groups, shared_buckets
 from caseloom.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
@@ -51,6 +51,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows that share an id count as one document and are each returned. A row without an id is linked with nothing and
     is kept, with a null component. Other columns are ignored, and an empty table gives an empty result.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts, miss_chance = ids_and_texts(docs), similarity.miss_chance / 2
     sketches = write_table(
         texts.mapInArrow(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import binaries, bounds_of, ranges, whole_texts
-from caseloom.llm.corpus import ids_and_texts, one_task_each
+from caseloom.llm.corpus import ids_and_texts, limit_arrow_batches, one_task_each
 from caseloom.llm.tokenizing import SharedTokenizer
 
 # The pieces of this much text are packed together. A group wastes about half a sequence, in well over a thousand.
@@ -42,6 +42,7 @@ def cut_into_pieces(docs: DataFrame, form: TokenFormat) -> DataFrame:
     (unsigned little-endian). A null or empty text is one piece that holds the end id. Each row is cut on its own,
     also a repeated one or one without an id. Other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     tokenizer = SharedTokenizer(docs.sparkSession, form.tokenizer_path)
     if max(tokenizer.library().size - 1, form.end_id, form.sequence_length - 1) > np.iinfo(form.dtype).max:
         raise ValueError(f"{form.id_bytes} bytes are too few for these ids and positions")

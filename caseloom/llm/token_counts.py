@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import whole_texts
+from caseloom.llm.corpus import limit_arrow_batches
 from caseloom.llm.tokenizing import SharedTokenizer
 
 
@@ -19,6 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     rows stay repeated. Other columns pass through, nulls included; an existing ``n_tokens`` is replaced. An empty
     table gives an empty result.
     """
+    limit_arrow_batches(docs.sparkSession)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("long")

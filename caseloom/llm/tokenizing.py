@@ -6,20 +6,22 @@ encodes each distinct one once. This also keeps a very long text from reaching t
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from caseloom.llm.arrays import binaries, bounds_of, by_bytes, bytes_of, ranges
+from caseloom.llm.arrays import binaries, bounds_of, by_bytes, bytes_of, ranges, row_sums
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 _BATCH_BYTES = 1 << 20
+_BATCHES_PER_LOOKUP = 12
 _LIBRARY_BATCH_BYTES = 4 << 10
 _REMEMBERED_BYTES = 32 << 20
 
@@ -67,7 +69,7 @@ class Encoder:
         """The number of tokens in each text."""
         counts = np.zeros(len(texts), np.int64)
         for rows, entries, bounds in self._look_up(texts):
-            counts[rows] = np.diff(bounds_of(self._sizes[entries])[bounds])
+            counts[rows] = row_sums(self._sizes[entries], bounds)
         return counts
 
     def ids(self, texts: pa.LargeStringArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -78,16 +80,13 @@ class Encoder:
 
     def _look_up(self, texts: pa.LargeStringArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each batch: its rows, the memory entry of each fragment, and the bounds of each text among them."""
-        batches = [(rows, *self._cut(texts[rows])) for rows in by_bytes(texts, _BATCH_BYTES)]
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        at = len(self._known)
-        merged = pa.concat_arrays([self._known, *(found.dictionary for _, found, _ in batches)]).dictionary_encode()
-        self._learn(merged.dictionary)
-        entries = merged.indices.to_numpy()
-        for rows, found, bounds in batches:
-            yield rows, entries[at:].take(found.indices.to_numpy()), bounds
-            at += len(found.dictionary)
+        waiting = by_bytes(texts, _BATCH_BYTES)
+        while batches := [(rows, *self._cut(texts[rows])) for rows in islice(waiting, _BATCHES_PER_LOOKUP)]:
+            merged = pa.concat_arrays([found.dictionary for _, found, _ in batches]).dictionary_encode()
+            entries, at = self._entries_of(merged.dictionary)[merged.indices.to_numpy()], 0
+            for rows, found, bounds in batches:
+                yield rows, entries[at:].take(found.indices.to_numpy()), bounds
+                at += len(found.dictionary)
 
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, bounds = bytes_of(texts)
@@ -100,18 +99,30 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
-    def _learn(self, known_then_new: pa.LargeBinaryArray) -> None:
-        sizes, ids = [self._sizes], [self._ids]
-        new = known_then_new[len(self._known) :].cast(pa.large_string())
-        for rows in by_bytes(new, _LIBRARY_BATCH_BYTES):
-            encoded = self._encode(new[rows].to_numpy(zero_copy_only=False).tolist())
+    def _entries_of(self, distinct: pa.LargeBinaryArray) -> np.ndarray:
+        """Where distinct fragments are in the memory, after adding the new ones. The smaller side is the one hashed."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        entries, needed = np.full(len(distinct), -1, np.int32), np.flatnonzero(places >= 0)
+        entries[places[needed]] = needed
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return entries
+
+    def _learn(self, fragments: pa.LargeBinaryArray) -> None:
+        sizes, ids, texts = [self._sizes], [self._ids], fragments.cast(pa.large_string())
+        for rows in by_bytes(texts, _LIBRARY_BATCH_BYTES):
+            encoded = self._encode(texts[rows].to_numpy(zero_copy_only=False).tolist())
             sizes.append(np.fromiter(map(len, encoded), np.int32))
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        self._known, self._sizes, self._ids = known_then_new, np.concatenate(sizes), np.concatenate(ids)
+        self._known = pa.chunked_array([*filter(len, self._known.chunks), fragments])
+        self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
         self._starts = bounds_of(self._sizes)
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
+        self._known = pa.chunked_array([], pa.large_binary())
         self._sizes, self._ids = np.zeros(0, np.int32), np.zeros(0, np.uint32)
         self._starts = bounds_of(self._sizes)
 
