@@ -1,5 +1,7 @@
 """Training-ready binary output: id matrices packed best-fit-decreasing, with segment bounds and position resets."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ SEQUENCES = (
     "sequence_id long, n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
     "doc_ids array<long>, pieces array<int>"
 )
+_IDS_AT_ONCE = 1 << 18
 
 
 def pack_matrices(docs: DataFrame, form: TokenFormat, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -27,8 +30,12 @@ def pack_matrices(docs: DataFrame, form: TokenFormat, group_bytes: int = GROUP_B
     columns are ignored, and an empty table gives no sequences.
     """
 
-    def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        return _sequences(key[0], longest_first(group), form)
+    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = longest_first(pa.Table.from_batches(batches))
+        sequences = sequence_ids(key[0], best_fit(pieces["length"].to_numpy().tolist(), form.sequence_length))
+        parts = sequences // max(_IDS_AT_ONCE // form.sequence_length, 1)
+        for part in np.unique(parts):
+            yield _matrix_rows(pieces.filter(parts == part), sequences[parts == part], form)
 
     return packing_groups(cut_into_pieces(docs, form), shares_of(docs, group_bytes)).applyInArrow(pack, SEQUENCES)
 
@@ -89,11 +96,11 @@ def best_fit(lengths: list[int], capacity: int) -> np.ndarray:
     return np.array(bins, np.int64)
 
 
-def _sequences(group: pa.Scalar, pieces: pa.Table, form: TokenFormat) -> pa.Table:
+def _matrix_rows(pieces: pa.Table, sequences: np.ndarray, form: TokenFormat) -> pa.RecordBatch:
+    """Lay each piece into its sequence."""
     width, lengths = form.sequence_length, pieces["length"].to_numpy()
-    bins = best_fit(lengths.tolist(), width)
-    segment_bounds = bounds_of(np.bincount(bins))
-    count = len(segment_bounds) - 1
+    numbers, bins = np.unique(sequences, return_inverse=True)
+    count, segment_bounds = len(numbers), bounds_of(np.bincount(bins))
 
     input_ids = np.full((count, width), form.end_id, form.dtype)
     position_ids = np.zeros((count, width), form.dtype)
@@ -108,9 +115,9 @@ def _sequences(group: pa.Scalar, pieces: pa.Table, form: TokenFormat) -> pa.Tabl
 
     order, row_bounds = np.argsort(bins, kind="stable"), np.arange(count + 1) * width
     cumulative = np.insert(np.array(ends, np.int32)[order], segment_bounds[:-1], 0)
-    return pa.table(
+    return pa.record_batch(
         {
-            "sequence_id": sequence_ids(group, np.arange(count)),
+            "sequence_id": numbers,
             "n_tokens": np.array(used, np.int32),
             "input_ids": binaries(input_ids.ravel(), row_bounds).cast(pa.binary()),
             "position_ids": binaries(position_ids.ravel(), row_bounds).cast(pa.binary()),
