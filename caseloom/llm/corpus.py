@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # What a row costs a task apart from its text, so that many empty documents still count as work.
 ROW_BYTES = 256
+# Beyond this many shares, a task works through several, one after the other.
+_MAX_TASKS = 100_000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +44,7 @@ def shares_of(docs: DataFrame, share_bytes: int) -> int:
 
 def one_task_each(rows: DataFrame, share: str, shares: int) -> GroupedData:
     """Group by a column that numbers equal shares from 0. Hashing it would give some tasks several and others none."""
-    return rows.repartitionById(shares, share).groupBy(share)
+    return rows.repartitionById(min(shares, _MAX_TASKS), share).groupBy(share)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

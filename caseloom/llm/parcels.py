@@ -1,39 +1,81 @@
 """Shuffle very many small records cheaply: all that one group has for another travel as one compressed row."""
 
+from dataclasses import dataclass
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from caseloom.llm.arrays import run_starts
+from caseloom.llm.corpus import one_task_each
 
-PARCELS = "receiver int, sender int, payload binary"
+PARCELS = "receiver int, payload binary"
+_ADDRESS = [pa.field("to", pa.int32()), pa.field("from", pa.int32())]
 
 
-def pack(records: pa.Table, receivers: np.ndarray, sender: int) -> pa.Table:
-    """One parcel for each distinct receiver of the ``records``."""
-    order = np.argsort(receivers, kind="stable")
-    starts, compressor = run_starts(receivers[order]), zstandard.ZstdCompressor(level=3)
-    edges = [*starts.tolist(), len(order)]
-    payloads = [
-        compressor.compress(batch[start:end].serialize())
-        for batch in records.take(order).combine_chunks().to_batches()
-        for start, end in zip(edges, edges[1:])
-    ]
-    return pa.table(
-        {
-            "receiver": receivers[order[starts]].astype(np.int32),
-            "sender": np.full(len(starts), sender, np.int32),
-            "payload": pa.array(payloads, pa.binary()),
-        }
-    )
+@dataclass(frozen=True)
+class Post:
+    """Delivery among ``groups`` numbered groups, none of which sends to more than ``fan_out`` others.
+
+    With more groups than that, direct parcels would shrink to single records. They are relayed instead: each hop
+    puts one more digit of the receiver's number in place.
+    """
+
+    groups: int
+    fan_out: int
+
+    def pack(self, records: pa.Table, receivers: np.ndarray, sender: int) -> pa.Table:
+        """The parcels in which ``records`` set out."""
+        for field, numbers in zip(_ADDRESS, [receivers, np.full(len(records), sender)]):
+            records = records.append_column(field, [numbers.astype(np.int32)])
+        return self._parcels(records, sender, hop=1)
+
+    def deliver(self, parcels: DataFrame, schema: pa.Schema) -> DataFrame:
+        """Relay parcels of records with this ``schema`` until each names its final receiver."""
+        for hop in range(2, self._hops + 1):
+            parcels = self._relay(parcels, schema, hop)
+        return parcels
+
+    @property
+    def _hops(self) -> int:
+        return next(hops for hops in count(1) if max(self.fan_out, 2) ** hops >= self.groups)
+
+    @property
+    def _base(self) -> int:
+        return next(base for base in count(int(self.groups ** (1 / self._hops))) if base**self._hops >= self.groups)
+
+    def _relay(self, parcels: DataFrame, schema: pa.Schema, hop: int) -> DataFrame:
+        def forward(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
+            return self._parcels(_addressed_records(arrived, schema), key[0].as_py(), hop)
+
+        return one_task_each(parcels, "receiver", self._base**self._hops).applyInArrow(forward, PARCELS)
+
+    def _parcels(self, records: pa.Table, holder: int, hop: int) -> pa.Table:
+        in_place = self._base**hop
+        receivers = holder - holder % in_place + records["to"].to_numpy() % in_place
+        order = np.argsort(receivers, kind="stable")
+        starts, compressor = run_starts(receivers[order]), zstandard.ZstdCompressor(level=3)
+        edges = [*starts.tolist(), len(order)]
+        payloads = [
+            compressor.compress(batch[start:end].serialize())
+            for batch in records.take(order).combine_chunks().to_batches()
+            for start, end in zip(edges, edges[1:])
+        ]
+        return pa.table({"receiver": receivers[order[starts]], "payload": pa.array(payloads, pa.binary())})
 
 
 def unpack(parcels: pa.Table, schema: pa.Schema) -> tuple[pa.Table, np.ndarray]:
-    """The records in the ``parcels``, and the sender of each."""
-    decompressor = zstandard.ZstdDecompressor()
+    """The records in delivered ``parcels``, and the sender of each."""
+    records = _addressed_records(parcels, schema)
+    return records.select(schema.names), records["from"].to_numpy().astype(np.int64)
+
+
+def _addressed_records(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
+    addressed, decompressor = pa.schema([*schema, *_ADDRESS]), zstandard.ZstdDecompressor()
     batches = [
-        pa.ipc.read_record_batch(pa.py_buffer(decompressor.decompress(payload)), schema)
+        pa.ipc.read_record_batch(pa.py_buffer(decompressor.decompress(payload)), addressed)
         for payload in parcels["payload"].to_numpy()
     ]
-    senders = np.repeat(parcels["sender"].to_numpy().astype(np.int64), np.fromiter(map(len, batches), np.int64))
-    return pa.Table.from_batches(batches, schema).combine_chunks(), senders
+    return pa.Table.from_batches(batches, addressed).combine_chunks()

@@ -15,6 +15,7 @@ very frequent anchor are split into single windows, which meet by their own cont
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -31,13 +32,14 @@ from caseloom.llm.arrays import (
     lists,
     merge_spans,
     ranges,
+    row_sums,
     rows_of,
     run_starts,
     whole_texts,
 )
 from caseloom.llm.copies import later_copies
 from caseloom.llm.corpus import ROW_BYTES, ids_and_texts, one_task_each
-from caseloom.llm.parcels import PARCELS, pack, unpack
+from caseloom.llm.parcels import PARCELS, Post, unpack
 from caseloom.llm.words import hashes_of
 from caseloom.runtime.scratch import materialize
 
@@ -99,9 +101,13 @@ class Method(Protocol):
 
 @dataclass(frozen=True)
 class Sharding:
-    """A task holds about ``shard_bytes`` of text at a time. An anchor seen ``hot_anchor`` times is spread out."""
+    """A task holds about ``shard_bytes`` of text at a time, and sends to at most ``fan_out`` others.
+
+    An anchor that is seen ``hot_anchor`` times is spread out. None of these settings changes a result.
+    """
 
     shard_bytes: int = 8 << 20
+    fan_out: int = 8192
     hot_anchor: int = 10_000
 
 
@@ -113,36 +119,38 @@ def remove_repeats(docs: DataFrame, method: Method, sharding: Sharding) -> DataF
     )
     total = digests.agg(F.sum(F.col("size").cast("long") + ROW_BYTES)).first()[0] or 0
     count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / sharding.shard_bytes))
-    shard_number = f"int(pmod(row_key, {count}))"
-    copies = later_copies(digests.drop("size")).rows.selectExpr(f"{shard_number} AS receiver", "row_key AS copy_key")
+    post, shard_number = Post(count, sharding.fan_out), f"int(pmod(row_key, {count}))"
+    copies = later_copies(digests.drop("size")).rows.selectExpr(
+        f"{shard_number} AS receiver", "row_key AS copy_key", "binary(NULL) AS payload"
+    )
 
-    def at_shards(step: Callable[[_Shard], pa.Table], parcels: DataFrame, schema: str) -> DataFrame:
+    def at_shards(step: Callable[[_Shard], pa.Table], parcels: DataFrame | None, schema: str = PARCELS) -> DataFrame:
         def visit(key: tuple[pa.Scalar, ...], texts: pa.Table, mail: pa.Table) -> pa.Table:
-            return step(_Shard(method, key[0].as_py(), count, texts, mail))
+            return step(_Shard(method, post, key[0].as_py(), texts, mail))
 
         texts = one_task_each(rows.selectExpr("*", f"{shard_number} AS shard"), "shard", count)
-        mail = one_task_each(copies.unionByName(parcels, allowMissingColumns=True), "receiver", count)
-        return texts.cogroup(mail).applyInArrow(visit, schema)
+        mail = copies if parcels is None else copies.unionByName(parcels, allowMissingColumns=True)
+        return texts.cogroup(one_task_each(mail, "receiver", count)).applyInArrow(visit, schema)
 
-    def count_sightings(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        return _shared_anchors(key[0].as_py(), parcels, sharding.hot_anchor)
+    def at_buckets(step: Callable[[pa.Table], tuple[pa.Table, np.ndarray]], parcels: DataFrame) -> DataFrame:
+        def answer(key: tuple[pa.Scalar, ...], mail: pa.Table) -> pa.Table:
+            return post.pack(*step(mail), key[0].as_py())
 
-    def compare_contexts(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        return _repeated_windows(key[0].as_py(), parcels, method)
+        return one_task_each(parcels, "receiver", count).applyInArrow(answer, PARCELS)
 
-    sightings = at_shards(_Shard.sightings, docs.sparkSession.createDataFrame([], PARCELS).where("false"), PARCELS)
-    shared = one_task_each(sightings, "receiver", count).applyInArrow(count_sightings, PARCELS)
-    contexts = at_shards(_Shard.contexts, shared, PARCELS)
-    repeated = one_task_each(contexts, "receiver", count).applyInArrow(compare_contexts, PARCELS)
+    sightings = post.deliver(at_shards(_Shard.sightings, None), _SIGHTINGS)
+    shared = post.deliver(at_buckets(partial(_shared_anchors, sharding.hot_anchor), sightings), _SHARED)
+    contexts = post.deliver(at_shards(_Shard.contexts, shared), _CONTEXTS)
+    repeated = post.deliver(at_buckets(partial(_repeated_windows, method), contexts), _RUNS)
     return at_shards(_Shard.without_repeats, repeated, _RESULT)
 
 
 class _Shard:
     """A shard's texts and mail. The texts are put in a fixed order, so a position means the same at every visit."""
 
-    def __init__(self, method: Method, number: int, count: int, rows: pa.Table, mail: pa.Table):
+    def __init__(self, method: Method, post: Post, number: int, rows: pa.Table, mail: pa.Table):
         rows = rows.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
-        self._method, self._number, self._count = method, number, count
+        self._method, self._post, self._number = method, post, number
         self._doc_ids, self._texts = rows["doc_id"], whole_texts(rows["text"])
         self._units = method.split(self._texts)
         self._is_copy = np.isin(rows["row_key"].to_numpy(), mail["copy_key"].drop_null().to_numpy())
@@ -159,7 +167,7 @@ class _Shard:
             np.minimum.reduceat(doc_ids, starts) != np.maximum.reduceat(doc_ids, starts),
             np.logical_or.reduceat(anchors.indexed[order], starts),
         ]
-        return pack(pa.table(columns, schema=_SIGHTINGS), keys >> 32, self._number)
+        return self._post.pack(pa.table(columns, schema=_SIGHTINGS), keys >> 32, self._number)
 
     def contexts(self) -> pa.Table:
         shared, buckets = unpack(self._parcels, _SHARED)
@@ -176,7 +184,7 @@ class _Shard:
         first, end = merge_spans(settled.first, settled.first + settled.windows)
         records = [pa.table(columns, schema=_CONTEXTS), pa.table([first, end - first], schema=_RUNS)]
         receivers = np.append(sent.hashes >> 32, np.full(len(first), self._number))
-        return pack(pa.concat_tables(records, promote_options="default"), receivers, self._number)
+        return self._post.pack(pa.concat_tables(records, promote_options="default"), receivers, self._number)
 
     def without_repeats(self) -> pa.Table:
         bounds, window = self._units.text_bounds, self._method.window
@@ -200,7 +208,7 @@ class _Shard:
             {
                 "doc_id": self._doc_ids,
                 "n_units": np.diff(bounds),
-                "n_removed": np.diff(bounds_of(ends - starts)[span_bounds]),
+                "n_removed": row_sums(ends - starts, span_bounds),
                 "spans": lists(spans, span_bounds),
                 "kept": binaries(kept, byte_bounds - bounds_of(byte_ends - byte_starts)[span_bounds]).cast(pa.binary()),
             }
@@ -227,22 +235,24 @@ class _Shard:
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket in the upper half and 32 bits of the hash in the lower. A collision only costs a comparison."""
-        return ((hashes >> 32) * self._count >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+        buckets = ((hashes >> 32) * self._post.groups) >> 32
+        return (buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
 
-def _shared_anchors(bucket: int, parcels: pa.Table, hot_anchor: int) -> pa.Table:
+def _shared_anchors(hot_anchor: int, parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """Tell each shard which of its anchors are indexed somewhere and occur in more than one document."""
     sightings, shards = unpack(parcels, _SIGHTINGS)
     order = np.argsort(sightings["anchor"].to_numpy())
     anchors, times, spread, indexed = (column.to_numpy()[order] for column in sightings.columns)
     bounds = np.append(run_starts(anchors), len(anchors))
-    holders, times, spread, indexed = np.diff(bounds), *(np.diff(bounds_of(x)[bounds]) for x in (times, spread, indexed))
+    holders = np.diff(bounds)
+    times, spread, indexed = (row_sums(column, bounds) for column in (times, spread, indexed))
     shared = np.repeat((indexed > 0) & ((holders > 1) | (spread > 0)), holders)
     answers = pa.table([anchors[shared], np.repeat(times >= hot_anchor, holders)[shared]], schema=_SHARED)
-    return pack(answers, shards[order[shared]], bucket)
+    return answers, shards[order[shared]]
 
 
-def _repeated_windows(bucket: int, parcels: pa.Table, method: Method) -> pa.Table:
+def _repeated_windows(method: Method, parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """Tell each shard which of its windows an earlier document has. Contexts are compared a few lanes at a time."""
     records, shards = unpack(parcels, _CONTEXTS)
     places, windows = shards << 32 | records["first"].to_numpy(), records["windows"].to_numpy().astype(np.int64)
@@ -258,7 +268,7 @@ def _repeated_windows(bucket: int, parcels: pa.Table, method: Method) -> pa.Tabl
         starts.append(ranges(places[chosen], windows[chosen])[_earliest(classes, doc_ids) < doc_ids])
         ends.append(starts[-1] + 1)
     first, end = merge_spans(np.concatenate(starts), np.concatenate(ends))
-    return pack(pa.table([first & 0xFFFFFFFF, end - first], schema=_RUNS), first >> 32, bucket)
+    return pa.table([first & 0xFFFFFFFF, end - first], schema=_RUNS), first >> 32
 
 
 def _earliest(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

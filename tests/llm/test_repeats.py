@@ -18,7 +18,11 @@ from caseloom.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 
-SHARDINGS = {"usual": Sharding(), "small_and_hot": Sharding(shard_bytes=20_000, hot_anchor=3)}
+SHARDINGS = {
+    "usual": Sharding(),
+    "small_and_hot": Sharding(shard_bytes=20_000, hot_anchor=3),
+    "relayed": Sharding(shard_bytes=40_000, fan_out=4, hot_anchor=3),
+}
 
 
 def removed_by_hand(rows: list[tuple[int | None, Sequence]], window: int):
@@ -52,7 +56,8 @@ def patchwork() -> list[tuple]:
     for doc_id in generator.sample(range(200), 120):
         starts = [generator.randrange(len(source)) for _ in range(generator.randint(1, 3))]
         parts = [source[start : start + generator.randint(40, 130)] for start in starts]
-        rows.append((doc_id, prose(1000 + doc_id, doc_id % 9).join(parts).replace(" ", generator.choice([" ", "\n "]), 1)))
+        text = prose(1000 + doc_id, doc_id % 9).join(parts)
+        rows.append((doc_id, text.replace(" ", generator.choice([" ", "\n "]), 1)))
     periodic = [(300 + n, unit * (10 + 7 * n)) for n, unit in enumerate(["a ", "a ", "a b ", "b a ", "a ", "\0"] * 2)]
     return [*rows, *periodic, *odd_rows(), (950, dict(odd_rows())[904][-300:]), (951, "short"), (952, "short")]
 
@@ -83,7 +88,7 @@ def test_words_of_the_sample_corpus(spark, sample_export, sample_rows):
     assert_same_rows(queries.substring_dedup(spark, sample_export), expected)
 
 
-@pytest.mark.parametrize(("window", "sharding"), [(50, "usual"), (50, "small_and_hot"), (9, "small_and_hot")])
+@pytest.mark.parametrize(("window", "sharding"), [(50, "usual"), (50, "small_and_hot"), (9, "relayed")])
 def test_bytes_of_a_patchwork(spark, window, sharding):
     found = remove_repeated_bytes(with_clashing_columns(documents(spark, patchwork())), window, SHARDINGS[sharding])
     expected = [
@@ -103,6 +108,12 @@ def test_words_of_a_patchwork(spark, as_if_large, window, sharding):
     assert_same_rows(found.selectExpr("* EXCEPT (text)", r"trim(regexp_replace(text, r'\s+', ' '))"), expected)
 
 
+def test_a_task_can_work_through_several_shards(spark, monkeypatch):
+    expected = remove_repeated_words(documents(spark, patchwork())).toArrow()
+    monkeypatch.setattr("caseloom.llm.corpus._MAX_TASKS", 3)
+    assert_same_rows(remove_repeated_words(documents(spark, patchwork()), sharding=SHARDINGS["relayed"]), expected)
+
+
 def test_the_layout_around_a_removed_passage_stays(spark):
     docs = documents(spark, [(1, prose(1, 13)), (2, f"Title\n\n{prose(1, 13)}\tend  here")])
     assert remove_repeated_words(docs).where("doc_id = 2").first().text == "Title\n\n\tend  here"
