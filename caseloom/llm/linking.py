@@ -34,7 +34,7 @@ class Jaccard(NamedTuple):
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries of each ``bucket`` that has several ``doc_id``s, with its ``size`` and its ``first`` document.
 
-    Buckets with the same members become one ``group``.
+    Buckets with the same members get the same ``group``.
     """
     shared = store(
         entries.groupBy("bucket")
@@ -42,7 +42,7 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
         .where("size > 1")
         .selectExpr("bucket", "size", "first", "xxhash64(size, first, members) AS group")
     )
-    return attach(entries, shared, "bucket").drop("bucket").distinct()
+    return attach(entries, shared, "bucket").drop("bucket")
 
 
 def screen_groups(members: DataFrame, sketches: DataFrame, compare: Comparison, block_bytes: int) -> Stored:
@@ -50,7 +50,7 @@ def screen_groups(members: DataFrame, sketches: DataFrame, compare: Comparison,
 
     A group that is too large for one task is passed on whole.
     """
-    stored, fits = store(members), f"size <= {block_bytes // _LEAST_ROW_BYTES}"
+    stored, fits = store(members.distinct()), f"size <= {block_bytes // _LEAST_ROW_BYTES}"
     tiles = sketches.join(stored.lookup, "doc_id").where(fits).selectExpr("*", "0 AS tile", *_UNCONNECTED)
     passed_on = stored.rows.where(f"NOT {fits} AND first < doc_id").select("doc_id", "first")
     return connected_components(_link_tiles(tiles, compare).union(passed_on))
@@ -80,7 +80,8 @@ def link_groups(members: DataFrame, texts: DataFrame, jaccard: Jaccard, block_by
 
     known = store(attach(known, divided, "group")).rows
     regrouped = shared_buckets(_prefix_buckets(known, jaccard, block_bytes // _LEAST_ROW_BYTES))
-    known = known.drop("group").join(store(regrouped.select("group", "doc_id", "central")).lookup, "doc_id")
+    regrouped = store(regrouped.groupBy("group", "doc_id").agg(F.bool_or("central").alias("central")))
+    known = known.drop("group").join(regrouped.lookup, "doc_id")
     further = store(_link_tiles(_remaining_tiles(store(known).rows, block_bytes), jaccard.compare))
     return connected_components(components.rows.union(further.rows)) if further.size else components
 
