@@ -21,6 +21,11 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/benchmark.parquet")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One vector per row: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have texts reach Python 8 MB at a time, unless the session says otherwise.
 

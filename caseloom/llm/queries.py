@@ -1,12 +1,16 @@
 """Each corpus operator with its production settings, as a function of ``(spark, folder)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caseloom.llm.corpus import ids_and_texts, read_benchmark, read_documents, shares_of
+from caseloom.functions.literals import literal
+from caseloom.llm.corpus import ids_and_texts, read_benchmark, read_documents, read_embeddings, shares_of
 from caseloom.llm.decontamination import find_leaks
 from caseloom.llm.expressions import WHITE_SPACE
+from caseloom.llm.fill_in_middle import fill_in_middle, restored_text
 from caseloom.llm.host_quality import judge_documents
 from caseloom.llm.language import identify_language, train_language_model
+from caseloom.llm.line_dedup import remove_repeated_lines
 from caseloom.llm.near_duplicates import Similarity, find_near_duplicates
 from caseloom.llm.pieces import GROUP_BYTES, TokenFormat, cut_into_pieces
 from caseloom.llm.secret_scan import BASE_RULES, find_secrets
@@ -16,10 +20,13 @@ from caseloom.llm.suffix_dedup import remove_repeated_bytes
 from caseloom.llm.token_counts import count_tokens
 from caseloom.llm.token_matrices import pack_matrices
 from caseloom.llm.tokenizing import tokenizer_file
+from caseloom.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
+from caseloom.runtime.scratch import materialize
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 50256
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 CONTEXT_LIMIT = 1024
+GRID_STEPS, GRID_OFFSET, WHITENED_COMPONENTS = 64, 1_000_000, 16
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +104,45 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_words(read_documents(spark, folder), 13).selectExpr(
         "doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256"
     )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of that and of the way back."""
+    return fill_in_middle(read_documents(spark, folder)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, rounded to a grid, on each of the 16 leading components of the n distinct grid points.
+
+    ``deviation`` is its squared distance from their mean, times n squared; null beyond the range of a long.
+    """
+    rounded = f"transform(embedding, entry -> try_add(floor({GRID_STEPS} * double(entry)), {GRID_OFFSET})) AS embedding"
+    points = usable_vectors(read_embeddings(spark, folder)).selectExpr("vec_id", rounded)
+    distinct = materialize(points.select("embedding").distinct())
+    fit = fit_whitening(distinct, max_components=WHITENED_COMPONENTS)
+    sums, explained = (", ".join(map(literal, numbers.tolist())) for numbers in (fit.sums, fit.explained))
+    gap = f"try_subtract(try_multiply({literal(fit.count)}, entry), total)"
+    gaps = f"zip_with(embedding, CAST(array({sums}) AS ARRAY<BIGINT>), (entry, total) -> {gap})"
+    return (
+        whiten(points, fit)
+        .selectExpr("*", f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation")
+        .selectExpr("vec_id", "deviation", "posexplode_outer(whitened) AS (place, whitened)")
+        .where("place IS NOT NULL")
+        .selectExpr(
+            *("vec_id", "place + 1 AS component", f"{literal(fit.count)} AS n", "deviation", "whitened"),
+            f"get(CAST(array({explained}) AS ARRAY<DOUBLE>), place) AS explained",
+            f"{literal(identity_error(distinct, fit))} AS identity_error",
+        )
+    )
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents have."""
+    cleaned = remove_repeated_lines(ids_and_texts(read_documents(spark, folder)))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")

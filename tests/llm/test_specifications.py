@@ -1,4 +1,4 @@
-"""The three deduplicators return exactly the rows of their plain SQL statements."""
+"""The queries that plain SQL can state return exactly the rows of their statements."""
 
 import duckdb
 import pyarrow as pa
@@ -9,9 +9,15 @@ from caseloom.specs import specification
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.suffix_dedup, queries.substring_dedup])
-def test_query_matches_its_specification(spark, data_root, query):
-    folder = str(data_root / "sf0.001")
+@pytest.mark.parametrize(
+    ("query", "scale"),
+    [
+        *((query, "sf0.001") for query in (queries.near_duplicates, queries.suffix_dedup, queries.substring_dedup)),
+        *((query, "sf0.01") for query in (queries.line_dedup, queries.infilling_examples)),
+    ],
+)
+def test_query_matches_its_specification(spark, data_root, query, scale):
+    folder = str(data_root / scale)
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
         expected = pa.table(connection.sql(specification(query.__name__)))
