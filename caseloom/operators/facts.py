@@ -97,11 +97,17 @@ class CaseFacts:
         return self._totals.setdefault(f"{aggregate} FILTER (WHERE {condition})", f"total_{len(self._totals)}")
 
     def over_values(
-        self, field: Field, function: str, reading: Callable[[Cell], str], include_deleted: bool = False
+        self,
+        field: Field,
+        function: str,
+        reading: Callable[[Cell], str],
+        include_deleted: bool = False,
+        equals: str | None = None,
     ) -> str:
-        """The SQL aggregate ``function`` of what ``reading`` makes of each of the field's rows."""
+        """The SQL aggregate ``function`` of a ``reading`` of the field's rows, or of those with the text ``equals``."""
         self.fields_read.add(field)
-        per_row = reading(Cell(field, present="true", column=str))
+        row = Cell(field, present="true", column=str)
+        per_row = reading(row) if equals is None else f"IF({row.matches(equals)}, {reading(row)}, NULL)"
         name = self._readings.setdefault((field.code, per_row), f"reading_{len(self._readings)}")
         return self.over_events([field.stage], f"{function}({name})", include_deleted)
 
@@ -113,11 +119,11 @@ class CaseFacts:
 
     def count_rows(self, field: Field, equals: str | None = None, include_deleted: bool = False) -> str:
         """The number of the field's rows, or of those with exactly the text ``equals``."""
-        return self.over_values(field, "count_if", lambda cell: cell.matches(equals), include_deleted)
+        return self.over_values(field, "count_if", lambda cell: cell.present, include_deleted, equals)
 
     def latest_row_stamp(self, field: Field, equals: str | None = None) -> str:
         """The latest stamp among the rows that ``count_rows`` counts."""
-        return self.over_values(field, "max", lambda cell: f"IF({cell.matches(equals)}, {cell.stamp}, NULL)")
+        return self.over_values(field, "max", lambda cell: cell.stamp, equals=equals)
 
     def has(self, *stages: str) -> str:
         """Whether the enrollment has an event in each of ``stages``."""

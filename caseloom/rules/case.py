@@ -7,7 +7,7 @@ row, and later rules read those columns, so a whole chain of rules is one projec
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,10 +138,15 @@ class Case(CaseFacts):
         return super().pick(among, field)
 
     def over_values(
-        self, field: Field, function: str, reading: Callable[[Cell], str], include_deleted: bool = False
+        self,
+        field: Field,
+        function: str,
+        reading: Callable[[Cell], str],
+        include_deleted: bool = False,
+        equals: str | None = None,
     ) -> str:
         self._require_not_written(field)
-        return super().over_values(field, function, reading, include_deleted)
+        return super().over_values(field, function, reading, include_deleted, equals)
 
     def first_event(self, stage: str) -> Visit:
         stored = super().first_event(stage)
@@ -197,6 +202,11 @@ class Case(CaseFacts):
         frames += [_numbering_changes(target, events) for target, events in self._numberings.items()]
         return reduce(DataFrame.union, frames)
 
+    @cached_property
+    def stored_changes(self) -> DataFrame:
+        """The ``changes``, computed once. No further write may be recorded."""
+        return materialize(self.changes())
+
     def case_changes(self, frame: DataFrame) -> DataFrame:
         """The writes to first events that this case's ``frame`` holds, one per row."""
         return (

@@ -1,7 +1,9 @@
 """Evaluate an ordered list of rules for all enrollments at once."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,7 @@ from caseloom.sources.tracker import Tracker
 
 # A field that is read as a number, and the SQL test that its ``value`` should pass.
 NumberCheck = tuple[Field, str]
+SomeCase = TypeVar("SomeCase", bound=Case)
 
 
 @dataclass(frozen=True)
@@ -30,17 +33,27 @@ class Derivation:
 def derive(tracker: Tracker, rules: Sequence[Rule]) -> Derivation:
     """Evaluate ``rules`` as if each one's changes were applied before the next one runs.
 
-    The changes have one row per target event and code; a rule that does nothing gives no row. Usually the
-    whole list takes a single pass over the tables. Only a rule that aggregates over an earlier rule's
-    output, or reads session numbers, starts another.
+    The changes have one row per target event and code; a rule that does nothing gives no row.
     """
-    case = Case(tracker)
+    *earlier, last = passes(tracker, rules, Case)
+    changes = reduce(DataFrame.union, [*(case.stored_changes for case in earlier), last.changes()])
+    return Derivation(changes, frozenset().union(*(case.number_checks for case in (*earlier, last))))
+
+
+def passes(tracker: Tracker, rules: Sequence[Rule], open_case: Callable[[Tracker], SomeCase]) -> list[SomeCase]:
+    """The cases in which ``rules`` have recorded their writes, each over the tables as those before it leave them.
+
+    Usually the whole list takes a single pass. Only a rule that aggregates over an earlier rule's output, or reads
+    session numbers, starts another.
+    """
+    case = open_case(tracker)
     for index, rule in enumerate(rules):
         try:
             rule.apply_to(case)
         except UnappliedWrite:
-            return _in_two_passes(tracker, rules[:index], rules[index:])
-    return Derivation(case.changes(), frozenset(case.number_checks))
+            (done,) = passes(tracker, rules[:index], open_case)
+            return [done, *passes(_after(done, rules[:index]), rules[index:], open_case)]
+    return [case]
 
 
 def as_edits(tracker: Tracker, changes: DataFrame, codes: Iterable[str]) -> DataFrame:
@@ -63,15 +76,12 @@ def malformed_numbers(tracker: Tracker, checks: Iterable[NumberCheck], include_d
     )
 
 
-def _in_two_passes(tracker: Tracker, earlier: Sequence[Rule], later: Sequence[Rule]) -> Derivation:
-    first = derive(tracker, earlier)
-    changes = materialize(first.changes)
-    updated = tracker.with_rows(
+def _after(case: Case, rules: Sequence[Rule]) -> Tracker:
+    tracker, changes = case.tracker, case.stored_changes
+    return tracker.with_rows(
         raise_event_stamps(tracker.events, changes).select(*EVENTS.columns),
-        apply_edits(tracker.values, as_edits(tracker, changes, (rule.target.code for rule in earlier))),
+        apply_edits(tracker.values, as_edits(tracker, changes, (rule.target.code for rule in rules))),
     )
-    second = derive(updated, later)
-    return Derivation(changes.union(second.changes), first.number_checks | second.number_checks)
 
 
 def _any(conditions: Iterable[str]) -> str:
