@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom.care import INDIVIDUAL_CARE, CareProgram
 from caseloom.operators.enrollments import DEFAULT_CURSOR
 from caseloom.plans import backfill, catch_up, deliver, export_diff, impact, ingest, maintenance, refresh, write_back
+from caseloom.plans.fetch import case_records, store_tracker
 from caseloom.rules.individual_care import individual_care_pack
+from caseloom.rules.lineage import root_sources
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.session import build_session
 from caseloom.schema import EVENTS, VALUES
@@ -22,7 +24,7 @@ from caseloom.sources.database import Database
 from caseloom.sources.dump import import_dump, write_dump
 from caseloom.sources.naming import Naming
 from caseloom.sources.parquet import write_table
-from caseloom.sources.store import Snapshot, open_tracker
+from caseloom.sources.store import Snapshot, as_exported, open_tracker
 from caseloom.streaming import ingest as ingest_streams
 from caseloom.streaming import monitors
 from caseloom.streaming.refresh import follow_events
@@ -31,6 +33,7 @@ from caseloom.streaming.standing import WORKING_TABLES
 
 _INGESTS = {
     "all": ingest.ingest_with_refresh,
+    "feeds": ingest.ingest_feeds,
     "values": ingest.ingest_values,
     "events": ingest.ingest_events,
     "corrections": ingest.ingest_corrections,
@@ -60,12 +63,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: Options) -> Snapshot:
     """Refresh the cases changed since the last logged run, and log this run."""
-    return refresh.run_incremental(spark, options.source, options.output, options.run_time, _pack(options))
+    return refresh.run_incremental(
+        spark, options.source, options.output, options.run_time, _pack(options), options.export_wins
+    )
 
 
 def _derive(spark: SparkSession, options: Options) -> Snapshot:
     """Refresh the cases changed after a given time, leaving the run log alone."""
-    return refresh.run_pack(spark, options.source, options.output, options.since, _pack(options))
+    return refresh.run_pack(spark, options.source, options.output, options.since, _pack(options), options.export_wins)
 
 
 def _dry_run(spark: SparkSession, options: Options) -> DataFrame:
@@ -74,6 +79,24 @@ def _dry_run(spark: SparkSession, options: Options) -> DataFrame:
     return write_table(changes, options.output).groupBy("effect").count()
 
 
+def _trace(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the direct sources of every derived value and the entries at their root, and count those."""
+    direct = refresh.trace_pack(open_tracker(spark, options.source), options.since, _pack(options))
+    roots = root_sources(write_table(direct, f"{options.output}/direct_sources"))
+    return write_table(roots, f"{options.output}/root_sources").groupBy("code").count()
+
+
+def _store(spark: SparkSession, options: Options) -> Snapshot:
+    """Copy all events and values into an output, filed by case, without running any rule."""
+    return store_tracker(spark, options.source, options.output)
+
+
+def _fetch(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the events and values of some cases, and optionally write all of them."""
+    records = case_records(spark, options.source, options.enrollments)
+    return write_table(records, options.output) if options.output else records
+
+
 def _compare_rules(spark: SparkSession, options: Options) -> DataFrame:
     """Write every derived value that edited rules would change, and count them."""
     edited = RulePack.from_json(options.edited.read_text())
@@ -116,8 +139,9 @@ def _retract(spark: SparkSession, options: Options) -> Snapshot:
 
 
 def _compact(spark: SparkSession, options: Options) -> Snapshot:
-    """Rewrite an output's events and values as one plain Parquet folder each."""
-    return maintenance.compact(spark, options.output, [EVENTS, VALUES, *WORKING_TABLES, monitors.CURRENT_EVENTS])
+    """Rewrite an output's events and values as one Parquet folder each."""
+    tables = [EVENTS, VALUES, as_exported(EVENTS), as_exported(VALUES), *WORKING_TABLES, monitors.CURRENT_EVENTS]
+    return maintenance.compact(spark, options.output, tables)
 
 
 def _ingest(spark: SparkSession, options: Options) -> Snapshot:
@@ -190,10 +214,14 @@ def _parser() -> argparse.ArgumentParser:
     pack = _option("--pack", type=Path, help="JSON rule pack to run instead of individual care")
     since = _option("--since", type=moment, default=DEFAULT_CURSOR)
     since.add_argument("--all", dest="since", action="store_const", const=None, help="ignore stamps")
+    export_wins = _option("--export-wins", action="store_true", help="drop earlier results that a new export lacks")
     commands = {
-        _run: [source, output, run_time, uids, pack],
-        _derive: [source, output, since, uids, pack],
+        _run: [source, output, run_time, uids, pack, export_wins],
+        _derive: [source, output, since, uids, pack, export_wins],
         _dry_run: [source, output, since, uids, pack],
+        _trace: [source, output, since, uids, pack],
+        _store: [source, output],
+        _fetch: [_option("enrollments", type=int, nargs="+", metavar="ENROLLMENT"), source, _option("--output")],
         _compare_rules: [source, output, since, uids, pack, _option("--edited", type=Path, required=True)],
         _diff: [source, output, _option("--newer", required=True, help="the later export")],
         _deliver: [

@@ -1,4 +1,6 @@
-"""Compare two states of the event and value tables. Texts compare exactly, null equals null, and repeats count once."""
+"""Compare states of the event and value tables. Texts compare exactly, null equals null, and repeats count once."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,26 +8,27 @@ from pyspark.sql import functions as F
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, Table
 
 
-def unmatched_rows(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
-    """One copy of each row that only one of the two states has, with ``is_new``.
+def unmatched_rows(table: Table, *states: DataFrame) -> DataFrame:
+    """One copy of each row that some of the ``states`` lack, with a bit in ``holders`` for each that has it.
 
     One hash aggregate cancels the equal rows, so nothing is sorted and repeats collapse on the map side.
     """
-    both = old.selectExpr(*table.columns, "false AS side").union(new.selectExpr(*table.columns, "true AS side"))
-    sides = both.groupBy(*table.columns).agg(F.expr("min(side) AS is_new"), F.expr("max(side) AS any_new"))
-    return sides.where("is_new = any_new").drop("any_new")
+    marked = (rows.selectExpr(*table.columns, f"{1 << place} AS holder") for place, rows in enumerate(states))
+    held = reduce(DataFrame.union, marked).groupBy(*table.columns).agg(F.expr("bit_or(holder) AS holders"))
+    return held.where(f"bit_count(holders) < {len(states)}")
+
+
+def disagreements(table: Table, **states: DataFrame) -> DataFrame:
+    """Per key on which the ``states`` do not all agree, its row in each of them; null where it is absent."""
+    row = f"struct({', '.join(name for name in table.columns if name not in table.key)})"
+    rows = (f"max(IF(getbit(holders, {place}) = 1, {row}, NULL)) AS {name}" for place, name in enumerate(states))
+    return unmatched_rows(table, *states.values()).groupBy(*table.key).agg(*map(F.expr, rows))
 
 
 def row_changes(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """Per key that differs: its whole ``old`` and ``new`` row, and ``change``: inserted, removed or updated."""
-    row = f"struct({', '.join(name for name in table.columns if name not in table.key)})"
     change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change"
-    return (
-        unmatched_rows(old, new, table)
-        .groupBy(*table.key)
-        .agg(F.expr(f"max(IF(is_new, NULL, {row})) AS old"), F.expr(f"max(IF(is_new, {row}, NULL)) AS new"))
-        .selectExpr(*table.key, change, "old", "new")
-    )
+    return disagreements(table, old=old, new=new).selectExpr(*table.key, change, "old", "new")
 
 
 def changes_by_event(old: DataFrame, new: DataFrame, event_changes: DataFrame, value_changes: DataFrame) -> DataFrame:

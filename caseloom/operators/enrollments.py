@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.literals import literal
-from caseloom.runtime.keys import KeySet
+from caseloom.runtime.keys import After, KeySet
 from caseloom.runtime.scratch import materialize
 from caseloom.runtime.skew import HotKeys
 from caseloom.schema import ENROLLMENT, EVENT
@@ -37,7 +36,7 @@ def in_program(tracker: Tracker, per_case: DataFrame, program: str) -> DataFrame
 def changed_enrollments(tracker: Tracker, program: str, since: datetime = DEFAULT_CURSOR) -> DataFrame:
     """A program's enrollments with an event, even a deleted one, stamped strictly after ``since``."""
     changed = (
-        tracker.events.where(f"lastupdated > {literal(since)}")
+        tracker.events_of(After("lastupdated", since))
         .groupBy(ENROLLMENT)
         .agg(F.expr("count(*) AS changed_events"), F.expr("max(lastupdated) AS latest_change"))
     )
@@ -76,7 +75,15 @@ def select_cases(tracker: Tracker, enrollments: DataFrame, codes: Sequence[str]
     return Selection(cases, event_keys, narrowed)
 
 
-def due_cases(tracker: Tracker, program: str, since: datetime | None, codes: Sequence[str] | None = None) -> Selection:
-    """A program's cases with an event stamped after ``since``, or all its cases."""
+def due_cases(
+    tracker: Tracker,
+    program: str,
+    since: datetime | None,
+    codes: Sequence[str] | None = None,
+    also: DataFrame | None = None,
+) -> Selection:
+    """A program's cases that have an event stamped after ``since`` or are ``also`` named, or else all its cases."""
     due = program_enrollments(tracker, program) if since is None else changed_enrollments(tracker, program, since)
+    if also is not None:
+        due = due.select(ENROLLMENT).union(in_program(tracker, also, program))
     return select_cases(tracker, due, codes)

@@ -5,14 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.literals import literal
-from caseloom.operators.edits import edited_rows, with_effects
-from caseloom.operators.values import element_values
-from caseloom.plans.refresh import StagedRun, stage_incremental
+from caseloom.operators.edits import with_effects
+from caseloom.plans.refresh import VALUES_BEFORE_RULES, StagedRun, stage_incremental
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
-from caseloom.schema import Table
+from caseloom.schema import VALUE_KEY, Table
 from caseloom.sources.parquet import single_row
 from caseloom.sources.store import Snapshot
 
@@ -53,7 +53,7 @@ def catch_up(
             raise RuntimeError(f"values still change after {run} runs")
         staged = stage_incremental(spark, source, output, first_start + run * interval, pack)
         run += 1
-        enrollments, values_changed = _measure(staged, pack)
+        enrollments, values_changed = _measure(staged)
         summary = single_row(
             spark,
             CATCH_UP_RUNS,
@@ -74,11 +74,11 @@ def _runs(snapshot: Snapshot, first_start: datetime) -> DataFrame:
     return snapshot.read(CATCH_UP_RUNS).where(f"first_start = {literal(first_start)}").drop("first_start")
 
 
-def _measure(staged: StagedRun, pack: RulePack) -> list[int]:
+def _measure(staged: StagedRun) -> list[int]:
     """How many enrollments a run processed, and how many values it inserted, removed or altered."""
     if not staged.found_work:
         return [0, 0]
-    before, after = staged.draft.base.tracker, staged.draft.preview()
+    after = staged.draft.preview()
     changes = after.read(RULE_CHANGES)
-    effects = with_effects(edited_rows(element_values(before, *pack.target_codes), changes), changes)
+    effects = with_effects(after.read(VALUES_BEFORE_RULES, KeySet.of_stored(changes.select(*VALUE_KEY))), changes)
     return together(after.spark, after.read(PROCESSED_ENROLLMENTS).count, effects.where("alters").count)

@@ -1,5 +1,6 @@
 """Deliver changes that were computed from an export to tracker tables that staff have gone on editing."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -17,6 +18,7 @@ from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUE_KEY, VALUES, Table
 from caseloom.sources.naming import Naming
+from caseloom.sources.ranges import filing_column
 from caseloom.sources.store import Draft, Snapshot
 
 HELD_BACK_ENROLLMENTS = PROCESSED_ENROLLMENTS.twin("held_back_enrollments")
@@ -45,8 +47,8 @@ def deliver_changes(
     cases = due_cases(exported, pack.program, since, pack.codes).tracker
 
     def edited_cases() -> KeySet:
-        by_row = unmatched_rows(exported.events, events.rows, EVENTS).select(EVENT)
-        edited = KeySet.of(by_row.union(unmatched_rows(exported.values, values.rows, VALUES).select(EVENT)))
+        by_row = unmatched_rows(EVENTS, exported.events, events.rows).select(EVENT)
+        edited = KeySet.of(by_row.union(unmatched_rows(VALUES, exported.values, values.rows).select(EVENT)))
         return KeySet.of(owners(edited, exported, exported.with_rows(events.rows, values.rows)))
 
     changes, edited = together(
@@ -56,8 +58,8 @@ def deliver_changes(
     delivered = draft.replace(DELIVERED_CHANGES, cases.join_cases(changes, held_back, "left_anti"))
     together(
         spark,
-        lambda: values.write(_with_edits(values.rows, delivered)),
-        lambda: events.write(raise_event_stamps(events.rows, delivered)),
+        lambda: values.write(_with_edits, delivered),
+        lambda: events.write(raise_event_stamps, delivered),
     )
     return draft.commit()
 
@@ -66,15 +68,28 @@ class _TargetTable:
     """One of the target's tables. Its ``rows`` have the library's column names, and its further columns as they are."""
 
     def __init__(self, draft: Draft, naming: Naming, table: Table):
-        declared = naming.declaration(table)
-        draft.base.verify(declared)
-        stored = draft.spark.read.parquet(draft.base.parts(declared)[0])
-        self._draft, self._names = draft, naming.columns_of(table)
-        self._table = replace(declared, columns=dict(stored.dtypes))
-        self.rows = draft.base.read(self._table).withColumnsRenamed({own: name for name, own in self._names.items()})
-
-    def write(self, rows: DataFrame) -> None:
-        self._draft.replace(self._table, rows.withColumnsRenamed(self._names))
+        self._draft, self._names, self._key = draft, naming.columns_of(table), table.key
+        self._table = naming.declaration(table)
+        draft.base.verify(self._table)
+        first_part = draft.base.parts(self._table)[0]
+        if filing_column(first_part):
+            self._table = table
+        else:
+            self._table = replace(self._table, columns=dict(draft.spark.read.parquet(first_part).dtypes))
+        self.rows = self._read()
+
+    def write(self, apply: Callable[[DataFrame, DataFrame], DataFrame], changes: DataFrame) -> None:
+        """Write the rows after ``changes``: all of them the first time, later only those that the changes name."""
+        if self._draft.holds(self._table):
+            keys = KeySet.of(changes.select(*self._key).withColumnsRenamed(self._names))
+            changed = apply(self._read(keys), changes).withColumnsRenamed(self._names)
+            self._draft.upsert(self._table, changed, dropping=keys.rows)
+        else:
+            self._draft.replace(self._table, apply(self.rows, changes).withColumnsRenamed(self._names))
+
+    def _read(self, keys: KeySet | None = None) -> DataFrame:
+        rows = self._draft.base.read(self._table, keys)
+        return rows.withColumnsRenamed({own: name for name, own in self._names.items()})
 
 
 def _with_edits(values: DataFrame, edits: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from caseloom.rules.pack import RulePack
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
-from caseloom.schema import EVENT_FEED, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUES, Table
+from caseloom.schema import EVENT, EVENT_FEED, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUE_KEY, VALUES, Table
 from caseloom.sources.store import Draft, Snapshot
 
 # Value changes that had no effect because their op is null or unknown.
@@ -31,38 +31,40 @@ REJECTED_CHANGES = VALUE_FEED.twin("rejected_changes")
 def ingest_values(spark: SparkSession, source: str, feeds: str, output: str) -> Snapshot:
     """Apply a batch of upserts and deletes to the value table. Event stamps stay as they are."""
     draft = Draft(spark, source, output, reads=[VALUES])
-    feed = read_feed(spark, feeds, VALUE_FEED)
-    together(
-        spark,
-        lambda: write_edited_values(draft, VALUES, draft.base.read(VALUES), net_edits(feed)),
-        lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(feed)),
-    )
+    _merge_value_feed(draft, read_feed(spark, feeds, VALUE_FEED))
     return draft.commit()
 
 
 def ingest_corrections(spark: SparkSession, source: str, feeds: str, output: str) -> Snapshot:
     """Apply a batch's upserts silently: stored rows get the new text and keep their author and times."""
     draft = Draft(spark, source, output, reads=[VALUES])
-    edits = net_amendments(read_feed(spark, feeds, VALUE_FEED))
-    write_edited_values(draft, VALUES, draft.base.read(VALUES), edits)
+    write_edited_values(draft, net_amendments(read_feed(spark, feeds, VALUE_FEED)))
     return draft.commit()
 
 
 def ingest_events(spark: SparkSession, source: str, feeds: str, output: str) -> Snapshot:
     """Apply a batch of new, edited and soft-deleted events to the event table."""
     draft = Draft(spark, source, output, reads=[EVENTS])
-    write_merged_events(draft, EVENTS, draft.base.read(EVENTS), read_feed(spark, feeds, EVENT_FEED))
+    _merge_event_feed(draft, read_feed(spark, feeds, EVENT_FEED))
     return draft.commit()
 
 
 def stamp_events(spark: SparkSession, source: str, feeds: str, output: str) -> Snapshot:
     """Raise event stamps to those of a batch's upserts, so that the next scheduled run sees them."""
     draft = Draft(spark, source, output, reads=[EVENTS])
-    raised = raise_event_stamps(draft.base.read(EVENTS), read_feed(spark, feeds, VALUE_FEED))
+    upserts = read_feed(spark, feeds, VALUE_FEED).where("op = 'upsert'")
     if draft.holds(EVENTS):
-        draft.upsert(EVENTS, raised.where("advanced"))
+        named = draft.base.read(EVENTS, KeySet.of(upserts.select(EVENT)))
+        draft.upsert(EVENTS, raise_event_stamps(named, upserts).where("advanced"))
     else:
-        draft.replace(EVENTS, raised)
+        draft.take_over(EVENTS, raise_event_stamps(draft.base.read(EVENTS), upserts), edited=upserts)
+    return draft.commit()
+
+
+def ingest_feeds(spark: SparkSession, source: str, feeds: str, output: str) -> Snapshot:
+    """Apply both feeds in one commit. No rule runs."""
+    draft = Draft(spark, source, output, reads=[EVENTS, VALUES])
+    _merge_feeds(draft, feeds)
     return draft.commit()
 
 
@@ -77,15 +79,9 @@ def ingest_with_refresh(
     draft = Draft(spark, source, output, reads=TRACKER_TABLES)
     stored = draft.base.tracker
     pack.check(stored)
-    event_feed, value_feed = read_feed(spark, feeds, EVENT_FEED), read_feed(spark, feeds, VALUE_FEED)
-    together(
-        spark,
-        lambda: write_edited_values(draft, VALUES, stored.values, net_edits(value_feed)),
-        lambda: write_merged_events(draft, EVENTS, stored.events, event_feed),
-        lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(value_feed)),
-    )
+    named = _merge_feeds(draft, feeds)
     merged = draft.preview().tracker.prepared()
-    touched = owners(KeySet.of(named_events(event_feed, value_feed)), stored, merged)
+    touched = owners(KeySet.of(named), stored, merged)
     refresh_cases(draft, select_cases(merged, in_program(merged, touched, pack.program), pack.codes), pack)
     return draft.commit()
 
@@ -96,17 +92,32 @@ def read_feed(spark: SparkSession, feeds: str, table: Table) -> DataFrame:
     return folder.read(table)
 
 
-def write_edited_values(draft: Draft, table: Table, stored: DataFrame, edits: DataFrame) -> None:
-    """Write ``stored`` after ``edits``: the whole table the first time, later only the edited keys."""
-    if draft.holds(table):
-        patch_values(draft, table, stored, materialize(edits))
+def write_edited_values(draft: Draft, edits: DataFrame) -> None:
+    """Write the values after ``edits``: the whole table the first time, later only the edited keys."""
+    current, edits = draft.preview(), materialize(edits)
+    if draft.holds(VALUES):
+        patch_values(draft, VALUES, current.read(VALUES, KeySet.of_stored(edits.select(*VALUE_KEY))), edits)
     else:
-        draft.replace(table, apply_edits(stored, edits))
+        draft.take_over(VALUES, apply_edits(current.read(VALUES), edits), edited=edits)
 
 
-def write_merged_events(draft: Draft, table: Table, stored: DataFrame, event_feed: DataFrame) -> None:
-    """Write ``stored`` after the feed: the whole table the first time, later only the fed events."""
-    if draft.holds(table):
-        draft.upsert(table, latest_versions(event_feed))
+def _merge_feeds(draft: Draft, feeds: str) -> DataFrame:
+    """Write both tables after their feeds, and return the events that these name."""
+    event_feed, value_feed = (read_feed(draft.spark, feeds, table) for table in (EVENT_FEED, VALUE_FEED))
+    together(draft.spark, lambda: _merge_value_feed(draft, value_feed), lambda: _merge_event_feed(draft, event_feed))
+    return named_events(event_feed, value_feed)
+
+
+def _merge_value_feed(draft: Draft, feed: DataFrame) -> None:
+    together(
+        draft.spark,
+        lambda: write_edited_values(draft, net_edits(feed)),
+        lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(feed)),
+    )
+
+
+def _merge_event_feed(draft: Draft, feed: DataFrame) -> None:
+    if draft.holds(EVENTS):
+        draft.upsert(EVENTS, latest_versions(feed))
     else:
-        draft.replace(table, merge_events(stored, event_feed))
+        draft.take_over(EVENTS, merge_events(draft.base.read(EVENTS), feed), edited=feed)

@@ -16,19 +16,7 @@ from caseloom.plans.ingest import write_edited_values
 from caseloom.rules.engine import as_edits
 from caseloom.rules.single_source import AMBIGUOUS_ENROLLMENTS, CopyToAll, CountToAll, DaysToAll, StageRule, fill_stage
 from caseloom.runtime.parallel import together
-from caseloom.schema import (
-    ELEMENT,
-    ELEMENTS,
-    ENROLLMENT,
-    EVENT,
-    EVENTS,
-    RULE_AUTHOR,
-    STAGE,
-    STAGES,
-    VALUE_KEY,
-    VALUES,
-    Table,
-)
+from caseloom.schema import ELEMENT, ELEMENTS, ENROLLMENT, EVENT, EVENTS, RULE_AUTHOR, STAGES, VALUE_KEY, VALUES, Table
 from caseloom.sources.store import Draft, Snapshot
 from caseloom.sources.tracker import Tracker
 
@@ -72,7 +60,7 @@ def refresh_all_closures(
     edits = as_edits(tracker, result.changes, (rule.target.code for rule in rules))
     together(
         spark,
-        lambda: write_edited_values(draft, VALUES, tracker.values, edits.replace("upsert", "amend", "op")),
+        lambda: write_edited_values(draft, edits.replace("upsert", "amend", "op")),
         lambda: draft.replace(AMBIGUOUS_ENROLLMENTS, result.ambiguous),
     )
     return draft.commit()
@@ -101,21 +89,15 @@ def retract_stranded(spark: SparkSession, source: str, output: str, care: CarePr
     draft = Draft(spark, source, output, reads=[STAGES, ELEMENTS, EVENTS, VALUES])
     tracker = draft.base.tracker
     retracted = draft.replace(RETRACTED_VALUES, stranded_values(tracker, care))
-    write_edited_values(draft, VALUES, tracker.values, as_deletes(retracted))
+    write_edited_values(draft, as_deletes(retracted))
     return draft.commit()
 
 
 def compact(spark: SparkSession, output: str, tables: Sequence[Table] = (EVENTS, VALUES)) -> Snapshot:
-    """Rewrite those of the event and value ``tables`` that an output holds as one plain Parquet folder each.
+    """Rewrite those ``tables`` that an output holds as one Parquet folder each, so that readers resolve no increments.
 
-    Readers then resolve no increments. Each file holds a range of events, so an event's values combine before
-    any shuffle. Within a file the rows are sorted by element or stage, so a scan for some skips the others' pages.
+    Values that arrived later are thereby filed with the rest of their case.
     """
     draft = Draft(spark, output, output)
-
-    def rewrite(table: Table) -> None:
-        ranges = draft.base.read(table).repartitionByRange(*table.key)
-        draft.replace(table, ranges.sortWithinPartitions(ELEMENT if ELEMENT in table.columns else STAGE, EVENT))
-
-    together(spark, *(partial(rewrite, table) for table in tables if draft.holds(table)))
+    together(spark, *(partial(draft.replace, table, draft.base.read(table)) for table in tables if draft.holds(table)))
     return draft.commit()

@@ -1,26 +1,30 @@
 """Run each batch job on a folder of tracker tables, into a fresh output, and show what it stored."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom import care as mh
 from caseloom.care import INDIVIDUAL_CARE as CARE
 from caseloom.operators import feeds
+from caseloom.operators.enrollments import changed_enrollments, read_cursor
 from caseloom.operators.events import stage_events
 from caseloom.operators.facts import Field
 from caseloom.operators.values import element_values, stage_values
 from caseloom.plans import ingest, maintenance
 from caseloom.plans.backfill import SCORE_CORRECTIONS, backfill_scores
 from caseloom.plans.catch_up import catch_up
+from caseloom.plans.fetch import case_records, store_tracker
 from caseloom.plans.impact import compare_packs
-from caseloom.plans.refresh import preview_pack, run_incremental, run_pack, stage_incremental
+from caseloom.plans.refresh import preview_pack, run_incremental, run_pack, stage_incremental, trace_pack
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.reports.outcomes import corrected_outcomes
 from caseloom.rules.case import CHANGE_COLUMNS
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.rules.queries import RUN_TIME
+from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import scratch_folder
 from caseloom.schema import ENROLLMENT, EVENT, EVENT_FEED, EVENTS, RUN_LOG, VALUE_FEED, VALUES
 from caseloom.sources.parquet import write_table
@@ -38,6 +42,11 @@ def rule_pack_changes(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(changes, scratch_folder(spark))
 
 
+def value_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every upsert that the rules would make once for each value row that it is computed from."""
+    return write_table(trace_pack(open_tracker(spark, folder)), scratch_folder(spark))
+
+
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The derived values that differ once the score change comes from the outcome score and not from the rating."""
     new, rating = INDIVIDUAL_CARE_PACK, Field(CARE.consultation, mh.IMPROVEMENT)
@@ -142,6 +151,20 @@ def ingest_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _processed_values(ingest.ingest_with_refresh(spark, folder, folder, scratch_folder(spark)))
 
 
+def fetch_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tracker and update it from the feeds, then fetch the ``one`` case last named and all that are ``due``."""
+    output = scratch_folder(spark)
+    store_tracker(spark, folder, output)
+    updated = ingest.ingest_feeds(spark, folder, folder, output)
+    last_named = updated.read(EVENT_FEED).selectExpr(f"max_by({ENROLLMENT}, changeid) AS {ENROLLMENT}")
+    due = changed_enrollments(updated.tracker, CARE.program, read_cursor(updated.read(RUN_LOG)))
+
+    def answer(request: str, enrollments: DataFrame) -> DataFrame:
+        return case_records(spark, output, enrollments).selectExpr(f"'{request}' AS request", "*")
+
+    return DataFrame.union(*together(spark, partial(answer, "one", last_named), partial(answer, "due", due)))
+
+
 def _processed_values(outcome: Snapshot) -> DataFrame:
     """The stored values of the enrollments that the latest run processed, each with its event's stamp."""
     events = _of_processed(outcome, outcome.read(EVENTS))

@@ -6,17 +6,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators.edits import with_effects
-from caseloom.operators.enrollments import DEFAULT_CURSOR, due_cases, read_cursor
+from caseloom.operators.enrollments import DEFAULT_CURSOR, Selection, due_cases, read_cursor
 from caseloom.operators.values import element_values
+from caseloom.plans.reconcile import take_in_export
 from caseloom.plans.writes import refresh_cases
 from caseloom.rules.engine import as_edits, derive
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
+from caseloom.rules.lineage import direct_sources
 from caseloom.rules.pack import RulePack
-from caseloom.schema import RUN_LOG, TRACKER_TABLES
+from caseloom.schema import RUN_LOG, TRACKER_TABLES, VALUES
 from caseloom.sources.parquet import single_row
 from caseloom.sources.store import Draft, NewInput, Snapshot
 from caseloom.sources.tracker import Tracker
 
+# The values as the rules of the latest scheduled run found them, after any new export. No row is copied for this.
+VALUES_BEFORE_RULES = VALUES.twin("values_before_rules")
+
 
 def run_pack(
     spark: SparkSession,
@@ -24,15 +29,14 @@ def run_pack(
     output: str,
     since: datetime | None = DEFAULT_CURSOR,
     pack: RulePack = INDIVIDUAL_CARE_PACK,
+    export_wins: bool = False,
 ) -> Snapshot:
     """Refresh the cases changed after ``since``, or all of the pack's program. Leaves the run log alone.
 
     A newer export is taken in as ``run_incremental`` does.
     """
     draft = Draft(spark, source, output, TRACKER_TABLES, NewInput.TAKE_IN)
-    tracker = draft.base.tracker.prepared()
-    pack.check(tracker)
-    refresh_cases(draft, due_cases(tracker, pack.program, since, pack.codes), pack)
+    refresh_cases(draft, _due_with_new_export(draft, pack, since, export_wins), pack)
     return draft.commit()
 
 
@@ -46,6 +50,14 @@ def preview_pack(
     return with_effects(element_values(cases, *pack.target_codes), edits)
 
 
+def trace_pack(
+    tracker: Tracker, since: datetime | None = DEFAULT_CURSOR, pack: RulePack = INDIVIDUAL_CARE_PACK
+) -> DataFrame:
+    """Each upsert that ``run_pack`` would make, once for every value row that it is computed from."""
+    pack.check(tracker.prepared())
+    return direct_sources(due_cases(tracker, pack.program, since, pack.codes).tracker, pack.rules)
+
+
 @dataclass(frozen=True)
 class StagedRun:
     """A scheduled run whose values and events are written, but which is not logged and not yet visible."""
@@ -66,34 +78,52 @@ class StagedRun:
 
 
 def stage_incremental(
-    spark: SparkSession, source: str, output: str, run_time: datetime, pack: RulePack = INDIVIDUAL_CARE_PACK
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run_time: datetime,
+    pack: RulePack = INDIVIDUAL_CARE_PACK,
+    export_wins: bool = False,
 ) -> StagedRun:
     """Do all the work of ``run_incremental`` short of committing it."""
     draft = Draft(spark, source, output, (*TRACKER_TABLES, RUN_LOG), NewInput.TAKE_IN)
     cursor = read_cursor(draft.base.read(RUN_LOG))
-    work = f"{pack} at {run_time}"
+    work = f"{pack} at {run_time} with {export_wins=}"
     if draft.adopt(work):
         return StagedRun(draft, run_time, cursor, found_work=True)
 
-    tracker = draft.base.tracker.prepared()
-    pack.check(tracker)
-    cases = due_cases(tracker, pack.program, cursor, pack.codes)
+    cases = _due_with_new_export(draft, pack, cursor, export_wins)
     if cases.enrollments.size:
+        draft.link(VALUES_BEFORE_RULES, VALUES)
         refresh_cases(draft, cases, pack)
         draft.park(work)
     return StagedRun(draft, run_time, cursor, found_work=cases.enrollments.size > 0)
 
 
 def run_incremental(
-    spark: SparkSession, source: str, output: str, run_time: datetime, pack: RulePack = INDIVIDUAL_CARE_PACK
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run_time: datetime,
+    pack: RulePack = INDIVIDUAL_CARE_PACK,
+    export_wins: bool = False,
 ) -> Snapshot:
     """The scheduled job: refresh the cases changed since the last logged run, then log ``run_time``.
 
     Values, event stamps and the log row take effect together. After a failure, call it again; with the same
     ``run_time``, tables that were already written in full are not computed twice.
 
-    If ``source`` is another export than last time, or its event or value files have changed, all of it replaces the
-    output's tracker tables in the same commit. The output keeps its own run log. Cases that are not due stay as that
-    export has them, so it should include the derived values of earlier runs.
+    If ``source`` is another export than last time, or its event or value files have changed, its edits are taken in
+    by the same commit. The output keeps its run log, and every earlier result that the export has not edited. Where
+    both changed a row, the case is refreshed too. See ``take_in_export``, also for ``export_wins``.
     """
-    return stage_incremental(spark, source, output, run_time, pack).commit()
+    return stage_incremental(spark, source, output, run_time, pack, export_wins).commit()
+
+
+def _due_with_new_export(draft: Draft, pack: RulePack, since: datetime | None, export_wins: bool) -> Selection:
+    tracker, disputed = draft.base.tracker.prepared(), None
+    pack.check(tracker)
+    if draft.unread:
+        disputed = take_in_export(draft, export_wins)
+        tracker = draft.preview().tracker.prepared()
+    return due_cases(tracker, pack.program, since, pack.codes, also=disputed)

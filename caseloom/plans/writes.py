@@ -37,6 +37,7 @@ MALFORMED_NUMBERS = Table(
     {ENROLLMENT: "bigint", EVENT: "bigint", ELEMENT: "bigint", "value": "string"},
     (EVENT, ELEMENT),
     optional=True,
+    filed_by=(ENROLLMENT, EVENT),
 )
 
 
@@ -84,20 +85,19 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
 
     def write_values() -> None:
         if draft.holds(VALUES):
-            patch_values(draft, VALUES, element_values(cases.tracker, *codes), changes)
+            patch_values(draft, VALUES, edited_rows(element_values(cases.tracker, *codes), changes), changes)
         else:
-            draft.replace(VALUES, apply_edits(current.read(VALUES), changes))
+            draft.take_over(VALUES, apply_edits(current.read(VALUES), changes), edited=changes)
 
     def write_events() -> None:
         if draft.holds(EVENTS):
             draft.upsert(EVENTS, raise_event_stamps(cases.tracker.events, changes).where("advanced"))
         else:
-            draft.replace(EVENTS, raise_event_stamps(current.read(EVENTS), changes))
+            draft.take_over(EVENTS, raise_event_stamps(current.read(EVENTS), changes), edited=changes)
 
     together(draft.spark, write_values, write_events)
 
 
 def patch_values(draft: Draft, table: Table, stored: DataFrame, edits: DataFrame) -> None:
-    """Write to a value table only the keys that ``edits`` name, as they are after editing ``stored``."""
-    edited = apply_edits(edited_rows(stored, edits), edits)
-    draft.upsert(table, edited, dropping=edits.where("op = 'delete'"))
+    """Write to a value table only the keys that ``edits`` name. ``stored`` holds the rows of just those keys."""
+    draft.upsert(table, apply_edits(stored, edits), dropping=edits.where("op = 'delete'"))

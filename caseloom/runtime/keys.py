@@ -1,6 +1,8 @@
 """Narrow a large table to some keys, at a cost that follows the keys rather than the table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from caseloom.functions.literals import literal
 from caseloom.runtime.broadcast import may_broadcast
 from caseloom.runtime.scratch import materialize
 from caseloom.runtime.skew import HotKeys
+from caseloom.runtime.spans import LAST_POSITION, Spans
 
 
 @dataclass(frozen=True)
@@ -30,19 +33,58 @@ class KeySet:
         size, low, high = rows.selectExpr("count(*)", f"min({first})", f"max({first})").first()
         return cls(rows, size, f"{first} BETWEEN {literal(low)} AND {literal(high)}")
 
+    @property
+    def columns(self) -> list[str]:
+        return self.rows.columns
+
     @property
     def few(self) -> bool:
         return may_broadcast(self.rows.sparkSession, self.size)
 
+    @property
+    def leading(self) -> "KeySet":
+        """The same lookup by the first column alone."""
+        return replace(self, rows=self.rows.select(self.columns[0]))
+
+    @cached_property
+    def spans(self) -> Spans:
+        return Spans.covering(self.rows, self.columns[0])
+
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys.
 
         The range lets Parquet skip files and pages. Few keys are broadcast, so that all other rows are dropped at
         the scan; many are joined by a shuffle in which hot ones are salted.
         """
-        near, columns = table.where(self.in_range), self.rows.columns
+        near, columns = table.where(self.in_range), self.columns
         if self.few:
             return near.join(F.broadcast(self.rows), columns, "left_semi").select(table.columns)
         # Copies of one row differ only in where they lie.
         spread_by = ", ".join([*table.columns, "spark_partition_id()"])
         return HotKeys.find(near, columns).join(near, self.rows, "left_semi", spread_by).select(table.columns)
+
+
+@dataclass(frozen=True)
+class After:
+    """The rows whose time ``column`` is strictly after ``moment``."""
+
+    column: str
+    moment: datetime
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.column]
+
+    @property
+    def leading(self) -> "After":
+        return self
+
+    @property
+    def spans(self) -> Spans:
+        return Spans([((self.moment.date() - date(1970, 1, 1)).days, LAST_POSITION)])
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        return table.where(f"{self.column} > {literal(self.moment)}")
+
+
+Lookup = KeySet | After

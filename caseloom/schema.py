@@ -23,21 +23,23 @@ RULE_AUTHOR = "auto-generated"
 class Table:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
-    An ``optional`` table reads as empty until something is written to it.
+    An ``optional`` table reads as empty until something is written to it. Jobs store a large table in ranges of the
+    first column of ``filed_by``, which is never null, so that a lookup by any of those columns reads little else.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     optional: bool = False
+    filed_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def twin(self, name: str) -> "Table":
+    def twin(self, name: str, **differences) -> "Table":
         """An initially empty table of the same shape."""
-        return replace(self, name=name, optional=True)
+        return replace(self, name=name, optional=True, **differences)
 
 
 PROGRAMS = Table("programs", {PROGRAM: "bigint", "uid": "string"}, (PROGRAM,))
@@ -56,8 +58,9 @@ EVENTS = Table(
         "deleted": "boolean",
     },
     (EVENT,),
+    filed_by=(ENROLLMENT, EVENT, "lastupdated"),
 )
-# Exports may repeat a value row; rows with the same key are exact copies.
+# Exports may repeat a value row; rows with the same key are exact copies. A value is filed with its event's enrollment.
 VALUES = Table(
     "trackedentitydatavalue",
     {
@@ -70,6 +73,7 @@ VALUES = Table(
         "lastupdated": "timestamp_ntz",
     },
     (EVENT, ELEMENT),
+    filed_by=(ENROLLMENT, EVENT),
 )
 TRACKER_TABLES = (PROGRAMS, STAGES, ELEMENTS, ENROLLMENTS, EVENTS, VALUES)
 

@@ -2,13 +2,14 @@
 
 A job writes its tables into a fresh folder and then publishes a small numbered manifest that names them.
 Readers follow the newest manifest, so a job that stops halfway changes nothing and can simply be run
-again. Nothing is overwritten or deleted. Tables that no job has written are read from the export. If the
-export's events or values change after the output has copied them, a job either takes them in or refuses to run.
+again. Nothing is overwritten or deleted. Tables that no job has written are read from the export. If the content of
+the export's events or values changes after the output has copied them, a job either takes it in or refuses to run.
 
     <output>/versions/0000000002/manifest.json
-    <output>/data/<attempt>/<table>-<part>/*.parquet
+    <output>/data/<attempt>/<table>-<part>/
 
-Frequent jobs add only their changed rows as a further part of a table instead of rewriting it.
+Frequent jobs add only their changed rows as a further part of a table instead of rewriting it. Large parts are
+partitioned as ``ranges`` describes.
 """
 
 import hashlib
@@ -22,12 +23,14 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.operators.differences import unmatched_rows
 from caseloom.runtime.broadcast import filter_by_keys
 from caseloom.runtime.files import Folder
-from caseloom.runtime.keys import KeySet
+from caseloom.runtime.keys import KeySet, Lookup
 from caseloom.runtime.parallel import together
-from caseloom.schema import ELEMENT, EVENTS, TRACKER_TABLES, VALUES, Table
+from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUES, Table
 from caseloom.sources.parquet import file_name, no_rows, verify_schema
+from caseloom.sources.ranges import range_count, read_part, write_part
 from caseloom.sources.tracker import Tracker
 
 # When more increments than this have been merged equally often, they are merged into one. A row is thus rewritten
@@ -50,6 +53,7 @@ class NewInput(Enum):
     """What a job does about such a source."""
 
     REFUSE = auto()
+    # The job merges the draft's ``unread`` tables into its own.
     TAKE_IN = auto()
     # The job follows the source's files itself.
     FOLLOW = auto()
@@ -102,24 +106,25 @@ class Snapshot:
     def tracker(self) -> Tracker:
         return Tracker(self.spark, self.read, look_up=self.read)
 
-    def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
+    def read(self, table: Table, keys: Lookup | None = None) -> DataFrame:
         """The rows of ``table``, or those that match ``keys``. Each part is then narrowed before any is shuffled."""
         parts = self.parts(table)
         if not parts:
             return no_rows(self.spark, table)
-        reader, narrow = self.spark.read.schema(table.ddl), keys.narrow if keys else lambda rows: rows
         if len(parts) == 1 or not table.key:
-            return narrow(reader.parquet(*parts))
-        if keys and not set(keys.rows.columns) <= set(table.key):
+            return _read_parts(self.spark, table, parts, keys)
+        increments = partial(_read_increments, self.spark, table, parts[1:])
+        first, changed = _read_parts(self.spark, table, parts[:1], keys), increments(keys)
+        by_key = not keys or set(keys.columns) <= set(table.key)
+        if not by_key:
             # A row that matches may have been replaced by one that does not.
-            return narrow(self.read(table, KeySet.of(narrow(reader.parquet(*parts)).select(*table.key))))
-        first, changed = narrow(reader.parquet(parts[0])), narrow(_read_increments(self.spark, table, parts[1:]))
+            changed = increments(KeySet.of(first.select(*table.key).union(changed.select(*table.key))))
         if ELEMENT in table.key:
             kept = filter_by_keys(first, changed.select(*table.key), "left_anti", kind=ELEMENT)
         else:
             kept = first.join(changed, list(table.key), "left_anti")
-        added = (_newest(table, changed) if len(parts) > 2 else changed).where("_present")
-        return kept.select(*table.columns).union(added.select(*table.columns))
+        added = (_newest(table, changed) if len(parts) > 2 else changed).where("_present").select(*table.columns)
+        return kept.select(*table.columns).union(added if by_key else keys.narrow(added))
 
     def is_written(self, table: Table) -> bool:
         """Whether a job has written ``table``. Only then is it free of repeated keys."""
@@ -150,7 +155,8 @@ class Draft:
     """The next version of a job output. Nobody else sees its writes until ``commit``.
 
     It builds on the output's newest version, or on ``source`` if the output is new, and first verifies the
-    tables that the job ``reads``. Different tables may be written from different threads.
+    tables that the job ``reads``. ``unread`` lists the tables whose files in the source are not the ones that the
+    output copied. Different tables may be written from different threads.
     """
 
     def __init__(
@@ -164,7 +170,10 @@ class Draft:
         self.spark = spark
         self._output = Folder(spark, output)
         self._published = Snapshot.current(spark, source, output).manifest
-        self.base = Snapshot(spark, self._continued_from(Folder(spark, source).uri, new_input))
+        self._parts = self._published.parts
+        self.source = Snapshot.open(spark, source)
+        manifest, self.unread = self._continued_from(Folder(spark, source).uri, new_input)
+        self.base = Snapshot(spark, manifest)
         self.base.verify(*reads)
         self._attempt = f"{self._output.uri}/data/{uuid.uuid4().hex}"
         self._parts = dict(self.base.manifest.parts)
@@ -179,14 +188,44 @@ class Draft:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._parts[table.name] = [self._write(table, rows.select(*table.columns))]
+        rows, current, size = rows.select(*table.columns), self.preview(), 0
+        if table.filed_by and (parts := current.parts(table)):
+            size = _read_parts(self.spark, table, parts).count()
+        if ENROLLMENT in table.filed_by and ENROLLMENT not in table.columns and range_count(self.spark, size) > 1:
+            # This only decides where rows lie, so it may be out of date, and any number does for an unknown event.
+            owners = current.read(replace(EVENTS, optional=True)).select(EVENT, ENROLLMENT)
+            rows = rows.join(owners, EVENT, "left").withColumn(ENROLLMENT, F.coalesce(ENROLLMENT, EVENT))
+        self._parts[table.name] = [self._write(table, rows, size=size if range_count(self.spark, size) > 1 else None)]
         return self.preview().read(table)
 
+    def take_over(self, table: Table, rows: DataFrame, edited: DataFrame) -> None:
+        """Make ``rows`` the output's first own copy of a source table, from which they differ at the ``edited`` keys.
+
+        The source's rows at those keys are set aside, so that ``as_exported(table)`` outlasts the export's files.
+        """
+        exported, before = as_exported(table), self.preview()
+
+        def write_displaced() -> str:
+            keys = KeySet.of(edited.select(*table.key))
+            return self._write(exported, _increment(table, before.read(table, keys).distinct(), keys.rows))
+
+        _, displaced = together(self.spark, lambda: self.replace(table, rows), write_displaced)
+        self._parts[exported.name] = [*self._parts[table.name], displaced]
+
+    def hold(self, *tables: Table) -> None:
+        """Copy those of the source's ``tables`` unchanged of which the output has no copy yet."""
+
+        def copy(table: Table) -> None:
+            self.replace(table, self.preview().read(table).distinct())
+            self.link(as_exported(table), table)
+
+        together(self.spark, *(partial(copy, table) for table in tables if not self.holds(table)))
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as stored."""
         part = self._write(table, rows.select(*table.columns))
         self._add_increment(table, part)
-        return self.spark.read.schema(table.ddl).parquet(part)
+        return read_part(self.spark, table, part)
 
     def own(self, table: Table, added: DataFrame | None = None) -> None:
         """Add rows to a small table, and keep all of it in the output so that it outlasts the export."""
@@ -198,14 +237,10 @@ class Draft:
 
     def upsert(self, table: Table, rows: DataFrame, dropping: DataFrame | None = None) -> None:
         """Remove the keys that ``dropping`` names, then put ``rows``, one per key, in place."""
-        if not self.preview().parts(table):
+        if self.preview().parts(table):
+            self._add_increment(table, self._write(table, _increment(table, rows, dropping)))
+        else:
             self.replace(table, rows)
-            return
-        increment = rows.selectExpr(*table.columns, "true AS _present")
-        if dropping is not None:
-            dropped = dropping.selectExpr(*table.key, "false AS _present")
-            increment = increment.unionByName(dropped, allowMissingColumns=True)
-        self._add_increment(table, self._write(table, increment))
 
     def link(self, table: Table, original: Table) -> None:
         """Let ``table`` start out with the present content of ``original``, without copying it."""
@@ -234,25 +269,33 @@ class Draft:
             raise ConcurrentCommit(f"{self._output.uri} already has a version {manifest.version}; run again")
         return Snapshot(self.spark, manifest)
 
-    def _continued_from(self, source: str, new_input: NewInput) -> Manifest:
-        """The newest version, with the tracker tables of ``source`` in place of its own if they are to be taken in."""
-        published = self._published
-        if source == self._output.uri or (source == published.source and new_input is NewInput.FOLLOW):
-            return published
-        given = Snapshot.open(self.spark, source)
-        editions = {table.name: given.edition(table) for table in _EDITED_BY_JOBS}
-        outdated = any(name in published.parts and read != editions[name] for name, read in published.editions.items())
-        if source == published.source and not outdated:
-            return replace(published, editions=editions)
-        if new_input is not NewInput.TAKE_IN or published.batches:
-            raise UnreadInput(
-                f"{self._output.uri} holds tables from an earlier state of {published.source}; to read {source} as it "
-                f"is now, {'' if published.batches else 'let a scheduled run take it in or '}use a new output"
-            )
-        replaced = {table.name for table in TRACKER_TABLES}
-        parts = {name: folders for name, folders in published.parts.items() if name not in replaced}
-        parts |= {name: folders for name, folders in given.manifest.parts.items() if name in replaced}
-        return replace(published, source=source, export=given.manifest.export, parts=parts, editions=editions)
+    def _continued_from(self, source: str, new_input: NewInput) -> tuple[Manifest, list[Table]]:
+        """The newest version on top of ``source`` as it is now, and the copied tables that the job has to take in."""
+        published, given = self._published, self.source.manifest
+        if source == self._output.uri:
+            return published, []
+        moved, editions = source != published.source, {t.name: self.source.edition(t) for t in _EDITED_BY_JOBS}
+        copied = {table.name: published.editions.get(table.name) for table in _EDITED_BY_JOBS if self.holds(table)}
+        unread = [t for t in _EDITED_BY_JOBS if t.name in copied and (moved or copied[t.name] != editions[t.name])]
+        if new_input is NewInput.FOLLOW and not moved:
+            editions |= copied
+        elif new_input is not NewInput.TAKE_IN or published.batches:
+            if moved or not all(map(self._has_same_content, unread)):
+                advice = "use a new output" if published.batches else "let a scheduled run take it in or use a new output"
+                raise UnreadInput(
+                    f"{self._output.uri} holds tables from an earlier state of {published.source}; "
+                    f"to read {source} as it is now, {advice}"
+                )
+            unread = []
+        followed = {table.name for table in TRACKER_TABLES if not self.holds(table)}
+        parts = {name: folders for name, folders in published.parts.items() if name not in followed}
+        parts |= {name: folders for name, folders in given.parts.items() if name in followed}
+        return replace(published, source=source, export=given.export, parts=parts, editions=editions), unread
+
+    def _has_same_content(self, table: Table) -> bool:
+        self.source.verify(table)
+        copied = Snapshot(self.spark, self._published).read(as_exported(table))
+        return unmatched_rows(table, copied, self.source.read(table)).isEmpty()
 
     def _parking_place(self, work: str) -> str:
         identity = json.dumps([asdict(self.base.manifest), work], sort_keys=True)
@@ -263,14 +306,18 @@ class Draft:
         merges = 0
         while len(alike := [name for name in increments if _times_merged(name) == merges]) > MAX_INCREMENTS:
             merges += 1
-            rows = _read_increments(self.spark, table, alike)
+            read = _read_increments if table.key else _read_parts
+            rows = read(self.spark, table, alike)
             increments[-len(alike) :] = [self._write(table, _newest(table, rows) if table.key else rows, merges)]
         self._parts[table.name] = [first, *increments]
 
-    def _write(self, table: Table, rows: DataFrame, merges: int = 0) -> str:
-        part = f"{self._attempt}/{table.name}-{uuid.uuid4().hex[:8]}{_MERGED * merges}"
-        rows.write.parquet(part)
-        return part
+    def _write(self, table: Table, rows: DataFrame, merges: int = 0, size: int | None = None) -> str:
+        return write_part(rows, table, f"{self._attempt}/{table.name}-{uuid.uuid4().hex[:8]}{_MERGED * merges}", size)
+
+
+def as_exported(table: Table) -> Table:
+    """A copied table as the source had it when it was last read, without the changes of any job."""
+    return table.twin(f"exported_{table.name}", filed_by=())
 
 
 def open_tracker(spark: SparkSession, location: str) -> Tracker:
@@ -286,13 +333,28 @@ def _times_merged(part: str) -> int:
     return part.rpartition("/")[2].count(_MERGED)
 
 
-def _read_increments(spark: SparkSession, table: Table, parts: Sequence[str]) -> DataFrame:
-    """All rows of some increments. In a keyed table ``_present`` tells rows from removed keys."""
-    if not table.key:
-        return spark.read.schema(table.ddl).parquet(*parts)
-    reader = spark.read.schema(f"{table.ddl}, _present boolean")
-    frames = (reader.parquet(part).selectExpr("*", f"{age} AS _age") for age, part in enumerate(parts))
-    return reduce(DataFrame.union, frames)
+def _increment(table: Table, rows: DataFrame, dropping: DataFrame | None) -> DataFrame:
+    """Rows and removed keys in one frame, in which ``_present`` tells them apart."""
+    increment = rows.selectExpr(*table.columns, "true AS _present")
+    if dropping is None:
+        return increment
+    dropped = dropping.selectExpr(*table.key, "false AS _present")
+    if table.filed_by and table.filed_by[0] in table.columns.keys() - table.key:
+        # A removed key has to be filed under something, and any number does.
+        dropped = dropped.withColumn(table.filed_by[0], F.col(table.key[0]))
+    return increment.unionByName(dropped, allowMissingColumns=True)
+
+
+def _read_parts(spark: SparkSession, table: Table, parts: Sequence[str], keys: Lookup | None = None) -> DataFrame:
+    rows = reduce(DataFrame.union, (read_part(spark, table, part, keys) for part in parts))
+    return keys.narrow(rows) if keys else rows
+
+
+def _read_increments(spark: SparkSession, table: Table, parts: Sequence[str], keys: Lookup | None = None) -> DataFrame:
+    stored = replace(table, columns={**table.columns, "_present": "boolean"})
+    frames = (read_part(spark, stored, part, keys).selectExpr("*", f"{age} AS _age") for age, part in enumerate(parts))
+    rows = reduce(DataFrame.union, frames)
+    return keys.narrow(rows) if keys else rows
 
 
 def _newest(table: Table, increments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal, one_of, translate
-from caseloom.runtime.keys import KeySet
+from caseloom.runtime.keys import KeySet, Lookup
 from caseloom.runtime.parallel import together
 from caseloom.runtime.skew import HotKeys
 from caseloom.schema import ELEMENTS, ENROLLMENT, ENROLLMENTS, EVENT, EVENTS, PROGRAMS, STAGES, VALUES, Table
@@ -91,7 +91,7 @@ class Tracker:
         self,
         spark: SparkSession,
         read: Callable[[Table], DataFrame],
-        look_up: Callable[[Table, KeySet], DataFrame] | None = None,
+        look_up: Callable[[Table, Lookup], DataFrame] | None = None,
     ):
         self.spark = spark
         self.bulky = False
@@ -114,8 +114,8 @@ class Tracker:
         """The value rows as stored, repeats included."""
         return self._read(VALUES)
 
-    def events_of(self, keys: KeySet) -> DataFrame:
-        """The events with one of these ids, or of these enrollments."""
+    def events_of(self, keys: Lookup) -> DataFrame:
+        """The events with one of these ids, of these enrollments, or stamped after a time."""
         return self._look_up(EVENTS, keys) if self._look_up else keys.narrow(self.events)
 
     def values_of(self, keys: KeySet) -> DataFrame:

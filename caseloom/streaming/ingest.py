@@ -2,15 +2,16 @@
 
 A late change may belong between two that have been applied. These jobs therefore keep the tables as they
 were before the first batch, and a journal of all changes. Each batch works out anew only the keys that it
-names, from those two, and shuffles no other rows of either.
+names, from those two, and scans only the ranges of either in which these keys lie.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.operators.enrollments import owners
-from caseloom.operators.feeds import KNOWN_OP, named_events, net_edits, rejected_changes
-from caseloom.plans.ingest import REJECTED_CHANGES, write_edited_values, write_merged_events
+from caseloom.operators.feeds import KNOWN_OP, latest_versions, named_events, net_edits, rejected_changes
+from caseloom.plans.ingest import REJECTED_CHANGES
+from caseloom.plans.writes import patch_values
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.keys import KeySet
@@ -35,6 +36,7 @@ def follow_values(setup: StreamSetup) -> StreamingQuery:
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         if not draft.base.parts(VALUE_JOURNAL):
+            draft.hold(VALUES)
             draft.link(INITIAL_VALUES, VALUES)
         _merge_values(draft, VALUES, draft.append(VALUE_JOURNAL, batch), VALUE_JOURNAL)
 
@@ -54,8 +56,10 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
     def ingest(draft: Draft, batch: DataFrame) -> None:
         first_batch = not draft.base.parts(FEED_JOURNAL)
         if first_batch:
-            draft.link(INITIAL_VALUES, VALUES)
-            draft.link(INITIAL_EVENTS, EVENTS)
+            draft.hold(EVENTS, VALUES)
+            for events, values in ((INITIAL_EVENTS, INITIAL_VALUES), (ENTERED_EVENTS, ENTERED_VALUES)):
+                draft.link(events, EVENTS)
+                draft.link(values, VALUES)
         event_changes, value_changes = split_feeds(draft.append(FEED_JOURNAL, batch))
         named = KeySet.of(named_events(event_changes, value_changes))
         initial = tracker_over(draft, INITIAL_EVENTS, INITIAL_VALUES)
@@ -63,7 +67,7 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
         together(
             draft.spark,
             lambda: _merge_values(draft, ENTERED_VALUES, value_changes, FEED_JOURNAL),
-            lambda: write_merged_events(draft, ENTERED_EVENTS, initial.events, versions),
+            lambda: draft.upsert(ENTERED_EVENTS, latest_versions(versions)),
         )
 
         entered = tracker_over(draft, ENTERED_EVENTS, ENTERED_VALUES)
@@ -82,9 +86,9 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
 
 def _merge_values(draft: Draft, table: Table, arrived: DataFrame, journal: Table) -> None:
     def merge() -> None:
-        current = draft.preview()
-        history = current.read(journal, KeySet.of(arrived.where(KNOWN_OP).select(*VALUE_KEY)))
-        write_edited_values(draft, table, current.read(INITIAL_VALUES), net_edits(history))
+        current, keys = draft.preview(), KeySet.of(arrived.where(KNOWN_OP).select(*VALUE_KEY))
+        edits = materialize(net_edits(current.read(journal, keys)))
+        patch_values(draft, table, current.read(INITIAL_VALUES, keys), edits)
 
     together(draft.spark, merge, lambda: draft.upsert(REJECTED_CHANGES, rejected_changes(arrived)))
 

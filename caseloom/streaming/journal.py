@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from caseloom.schema import EVENT_FEED, VALUE_FEED, Table
+from caseloom.schema import EVENT, EVENT_FEED, VALUE_FEED, Table
 from caseloom.streaming.runner import StreamSetup
 
 _FEEDS = (EVENT_FEED, VALUE_FEED)
@@ -10,8 +10,8 @@ BOTH_FEEDS = Table("both_feeds", {"feed": "string", **EVENT_FEED.columns, **VALU
 
 
 def journal_of(feed: Table, name: str) -> Table:
-    """An append-only table of a feed's rows, repeats included."""
-    return Table(name, feed.columns, optional=True)
+    """An append-only table of a feed's rows, which may repeat."""
+    return Table(name, feed.columns, optional=True, filed_by=(EVENT,))
 
 
 def both_feeds(setup: StreamSetup) -> DataFrame:

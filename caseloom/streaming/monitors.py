@@ -34,6 +34,7 @@ CASE_COUNTERS = Table(
     },
     (ENROLLMENT,),
     optional=True,
+    filed_by=(ENROLLMENT,),
 )
 MINUTE_LOADS = Table(
     "minute_loads",
@@ -45,14 +46,16 @@ MINUTE_JOURNAL = Table(
     "minute_journal",
     {"minute_start": "timestamp_ntz", "changeid": "bigint", ENROLLMENT: "bigint", "lastupdated": "timestamp_ntz"},
     optional=True,
+    filed_by=("minute_start",),
 )
 SILENT_EDITS = Table(
     "silent_edits",
     {"changeid": "bigint", "received": "timestamp_ntz", "op": "string", EVENT: "bigint", ELEMENT: "bigint"},
     (EVENT, "changeid"),
     optional=True,
+    filed_by=(EVENT,),
 )
-ARRIVAL_JOURNAL = Table("arrival_journal", {"feed": "string", **SILENT_EDITS.columns}, optional=True)
+ARRIVAL_JOURNAL = Table("arrival_journal", {"feed": "string", **SILENT_EDITS.columns}, optional=True, filed_by=(EVENT,))
 
 
 def follow_case_counters(setup: StreamSetup, care: CareProgram = INDIVIDUAL_CARE) -> StreamingQuery:
@@ -65,6 +68,7 @@ def follow_case_counters(setup: StreamSetup, care: CareProgram = INDIVIDUAL_CARE
 
     def recount(draft: Draft, batch: DataFrame) -> None:
         if not draft.base.parts(CURRENT_EVENTS):
+            draft.hold(EVENTS)
             draft.link(CURRENT_EVENTS, EVENTS)
         arrived = draft.append(EVENT_JOURNAL, batch)
         named, before = KeySet.of(arrived.select(EVENT)), draft.preview()

@@ -12,17 +12,17 @@ from caseloom.operators.enrollments import Selection, in_program, select_cases
 from caseloom.plans.writes import RULE_CHANGES, apply_changes, store_changes
 from caseloom.rules.engine import derive
 from caseloom.rules.pack import RulePack
-from caseloom.runtime.keys import KeySet
+from caseloom.runtime.keys import KeySet, Lookup
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
-from caseloom.schema import EVENT, EVENTS, VALUE_KEY, VALUES, Table
+from caseloom.schema import ENROLLMENT, EVENT, EVENTS, VALUE_KEY, VALUES, Table
 from caseloom.sources.store import Draft
 from caseloom.sources.tracker import Tracker
 
 ENTERED_VALUES = VALUES.twin("entered_values")
 ENTERED_EVENTS = EVENTS.twin("entered_events")
 # The changes of each case's latest refresh.
-STANDING_CHANGES = RULE_CHANGES.twin("standing_changes")
+STANDING_CHANGES = RULE_CHANGES.twin("standing_changes", filed_by=(ENROLLMENT, EVENT))
 WORKING_TABLES = (ENTERED_VALUES, ENTERED_EVENTS, STANDING_CHANGES)
 
 
@@ -30,7 +30,7 @@ def tracker_over(draft: Draft, events: Table, values: Table) -> Tracker:
     """A tracker that takes its events and values from these tables of the draft, as they are now."""
     current, stand_ins = draft.preview(), {EVENTS.name: events, VALUES.name: values}
 
-    def read(table: Table, keys: KeySet | None = None) -> DataFrame:
+    def read(table: Table, keys: Lookup | None = None) -> DataFrame:
         return current.read(stand_ins.get(table.name, table), keys)
 
     return Tracker(draft.spark, read, look_up=read)
@@ -39,10 +39,13 @@ def tracker_over(draft: Draft, events: Table, values: Table) -> Tracker:
 def first_refresh(draft: Draft, touched: DataFrame, pack: RulePack) -> None:
     """Publish the entered tables, with the changes for the ``touched`` enrollments on top."""
     cases, changes = _derive(draft, touched, pack)
-    draft.link(STANDING_CHANGES, RULE_CHANGES)
     draft.link(VALUES, ENTERED_VALUES)
     draft.link(EVENTS, ENTERED_EVENTS)
-    apply_changes(draft, cases, changes, pack.target_codes)
+    together(
+        draft.spark,
+        lambda: apply_changes(draft, cases, changes, pack.target_codes),
+        lambda: draft.replace(STANDING_CHANGES, changes),
+    )
 
 
 def later_refresh(

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.skew import HOT_KEY_SETTING
+from caseloom.sources.ranges import RANGED_ROWS_SETTING
 
 
 @contextmanager
@@ -25,7 +26,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def large_table_routes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Make tiny tables take the routes meant for huge ones: split hot keys, and no broadcasts."""
-    return session_settings(
-        spark, {HOT_KEY_SETTING: "12", BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    """Make tiny tables take the routes meant for huge ones: split hot keys, no broadcasts, and files in ranges."""
+    no_broadcasts = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return session_settings(spark, {HOT_KEY_SETTING: "12", RANGED_ROWS_SETTING: "300", **no_broadcasts})

@@ -71,3 +71,15 @@ def test_comparing_rules_and_exports_and_delivering(spark, command, output, tmp_
     command("diff --source {in} --output {out}/diff --newer " + target)
     changed = spark.read.parquet(f"{output}/diff/changed_values")
     assert_same_rows(changed.selectExpr("change", "old.value AS was", "new.value"), [("updated", "9", "3")])
+
+
+def test_storing_and_fetching(spark, command, output):
+    command("store --source {in} --output {out}/tables")
+    command("fetch 1 2 --source {out}/tables --output {out}/records")
+    assert spark.read.parquet(f"{output}/records").count() == 6
+
+
+def test_tracing(spark, command, output):
+    command("trace --source {in} --output {out}")
+    roots = spark.read.parquet(f"{output}/root_sources").where("code = 'TK_MH23'")
+    assert_same_rows(roots.selectExpr("source_code", "array_join(via, '')"), [("TK_MH24", ""), ("TK_MH58", "TK_MH52")])

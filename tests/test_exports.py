@@ -85,3 +85,13 @@ def test_a_missing_column_fails_before_the_target_changes(spark, tmp_path):
     with pytest.raises(SchemaError, match="column entered_elsewhere is missing"):
         deliver_changes(spark, _four_cases().export(tmp_path), target, replace(NAMING, tables={}), pack=COUNTS)
     assert {path.suffix for path in Path(target).iterdir()} == {".parquet"}
+
+
+def test_a_later_delivery_writes_only_its_own_rows(spark, tmp_path, as_if_large):
+    target = _four_cases().export(tmp_path / "live")
+    count, followups = (replace(COUNTS, rules=(rule,)) for rule in COUNTS.rules)
+    first = deliver_changes(spark, _four_cases().export(tmp_path), target, pack=count)
+    second = deliver_changes(spark, target, target, pack=followups)
+    assert second.parts(VALUES)[:-1] == first.parts(VALUES)
+    added = second.read(VALUES).exceptAll(first.read(VALUES)).select(EVENT, "dataelementid", "value")
+    assert_same_rows(added, [(10 * case, 52, "0") for case in (1, 2, 3, 4)])
