@@ -1,214 +1,159 @@
 """Find benchmark items in a corpus, also where they were lightly rewritten.
 
-Case and ASCII punctuation are ignored, and distances count words. Item-sized windows of each text are embedded by
-random walks and looked up by repeated bit sampling. Every hit is then verified by the exact edit distance.
+Case and punctuation are ignored, and distances count words. In scripts without spaces every character is a word.
+
+1. Windows of the items are embedded by random walks. Samples of the embeddings are the keys of a distributed index.
+2. One pass over the corpus does the same for every item-sized window. A sieve spares it the passages that share too few
+   words with any item, and drops most keys that are not in the index.
+3. The keys are joined with the index, and every pair of passage and item is verified by the exact edit distance.
 """
 
-import math
 import string
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from caseloom.llm.arrays import by_bytes, merge_spans, ranges, rows_of, whole_texts
-from caseloom.llm.corpus import ROW_BYTES, limit_arrow_batches, unused_name
-from caseloom.llm.edit_embedding import OUTSIDE, WalkHashes, closest_passage
+from caseloom.llm.arrays import binaries, bounds_of, by_bytes, bytes_of, lists, ranges, rows_of, whole_texts
+from caseloom.llm.corpus import limit_arrow_batches, unused_name
+from caseloom.llm.edit_embedding import closest_passage
+from caseloom.llm.item_search import LengthClass, Matching, Sieve, class_numbers, length_class
+from caseloom.llm.joins import Stored, attach, store
 from caseloom.llm.words import Words, gram_hashes, spelling
 from caseloom.runtime.scratch import materialize
 
-_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "end_word": pa.int64()}))
 _WITHOUT_PUNCTUATION = spelling(string.punctuation)
-# Windows are as long as an item, rounded down to one of these. Longer items are looked for section by section.
-_WINDOW_SIZES = np.array([1, 2, 3, 4, 6, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 64])
-_TRIALS, _REPETITIONS_AT_ONCE, _MAX_REPETITIONS = 500, 8, 2048
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai", "Tibetan")
+_UNSPACED = "[" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS) + "]"
+_PASSAGE = ["row_digest", "length_class", "offset"]
 _BATCH_BYTES = 1 << 20
 
 
-@dataclass(frozen=True)
-class Matching:
-    """A passage leaks an item if it differs from it by at most ``max_edit_percent`` of the item's words.
-
-    Unchanged items are always found, and those at the edit limit with a chance of ``target_recall``. An item of fewer
-    than ``min_words`` words occurs in clean text by chance, so it is not looked for. At most about ``index_bytes`` of
-    items are collected and broadcast at once; a larger benchmark takes one pass over the corpus per index.
-    """
-
-    max_edit_percent: int = 20
-    min_words: int = 8
-    target_recall: float = 0.99
-    index_bytes: int = 4 << 20
-    seed: int = 0
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(), column: str = "leaks") -> DataFrame:
-    """Add ``column``: each of the ``items`` in ``text``, as ``item_id``, ``edits`` and ``end_word``.
+    """Add ``column``: each of the ``items`` in ``text``, as ``item_id``, ``edits``, ``end_word`` and ``item_words``.
+
+    Every item with a word is looked for. One of very few words occurs in clean text too, so filter on ``item_words`` if
+    the benchmark has such. Of equally close passages the first is reported.
 
-    Of equally close passages the first is reported. A null or empty text has no leaks, and a long one is searched
-    whole. Each row is searched on its own, so repeated rows stay repeated. Repeated items count once and items without
-    text never match. Other columns pass through, nulls included, except one that is named ``column``. An empty corpus
-    gives an empty result, and an empty benchmark leaves every document clean.
+    A null or empty text has no leaks, and a long one is searched whole. Each row is searched on its own, so repeated
+    rows stay repeated. Repeated items count once, and items that are null or have no word never match. Other columns
+    pass through, nulls included, except one that is named ``column``. An empty corpus gives an empty result, and an
+    empty benchmark leaves every document clean.
     """
     limit_arrow_batches(docs.sparkSession)
-    items = items.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
-    size = items.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
-    parts = math.ceil(size / matching.index_bytes)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    searches = (_search(ItemIndex(items.where(part == n).toArrow(), matching)) for n in range(parts))
-    if parts == 1:
-        return docs.withColumn(column, F.sort_array(next(searches)))
-
-    key = unused_name(docs, "row_digest")
-    keyed = docs.drop(column).withColumn(key, F.sha2(F.concat_ws(" ", "doc_id", "text"), 256))
-    passes = (materialize(keyed.select(key, F.explode(found).alias("leak"))) for found in searches)
-    leaks = reduce(DataFrame.union, passes).groupBy(key).agg(F.sort_array(F.collect_set("leak")).alias(column))
-    return keyed.join(leaks, key, "left").withColumn(column, F.coalesce(column, F.array())).drop(key)
-
-
-def _search(index: "ItemIndex") -> Column:
-    @F.arrow_udf(from_arrow_type(_LEAKS))
-    def leaks(column: pa.Array) -> pa.Array:
-        texts = whole_texts(column)
-        return pa.array([found for rows in by_bytes(texts, _BATCH_BYTES) for found in index.leaks(texts[rows])], _LEAKS)
-
-    return leaks("text")
-
-
-class ItemIndex:
-    """Benchmark items, with one hash table for each window size."""
-
-    def __init__(self, items: pa.Table, matching: Matching):
-        items = items.sort_by([("text", "ascending"), ("item_id", "ascending")])
-        self._ids = items["item_id"].to_pylist()
-        self._words, self._bounds = _hashed_words(whole_texts(items["text"]))
-        lengths = np.diff(self._bounds)
-        self._allowed = lengths * matching.max_edit_percent // 100
-
-        # If an item is within its edit limit, one of its sections is within an equal share of that limit.
-        cuts = -(-lengths // _WINDOW_SIZES[-1]) * (lengths >= matching.min_words)
-        owners = np.repeat(np.arange(len(lengths)), cuts)
-        sizes, edits = lengths[owners] // cuts[owners], self._allowed[owners] // cuts[owners]
-        starts = self._bounds[owners] + ranges(np.zeros_like(cuts), cuts) * sizes
-        sections = np.rec.fromarrays([owners, starts, sizes, edits], names="owner,start,length,edits")
-        windows, random = _WINDOW_SIZES[rows_of(_WINDOW_SIZES, sizes)], np.random.default_rng(matching.seed)
-        self.tables = [
-            _WindowTable(self._words, sections[windows == size], size, matching.target_recall, random)
-            for size in np.unique(windows).tolist()
-        ]
-
-    def leaks(self, texts: pa.LargeStringArray) -> list[list[tuple]]:
-        words, bounds = _hashed_words(texts)
-        symbols, trigrams, hits = _symbols(words), gram_hashes(words, 3), defaultdict(list)
-        for table in self.tables:
-            for row, item, start in table.hits(symbols, trigrams, bounds):
-                hits[row, item].append(start)
-
-        found = [[] for _ in range(len(texts))]
-        for (row, item), starts in hits.items():
-            text = words[bounds[row] : bounds[row + 1]]
-            wanted = self._words[self._bounds[item] : self._bounds[item + 1]]
-            margin, starts = 2 * len(wanted), np.array(starts)
-            passages = []
-            for low, high in zip(*merge_spans(np.maximum(starts - margin, 0), starts + margin)):
-                edits, end = closest_passage(wanted.tolist(), text[low:high].tolist())
-                passages.append((edits, int(low) + end))
-            if min(passages)[0] <= self._allowed[item]:
-                found[row].append((self._ids[item], *min(passages)))
-        return found
-
-
-class _WindowTable:
-    """The sections that share a window size, under as many hashes as the target recall takes."""
-
-    def __init__(self, words: np.ndarray, sections: np.recarray, size: int, recall: float, random: np.random.Generator):
-        self._size, symbols = size, _symbols(words)
-        walks = WalkHashes.draw(size, _MAX_REPETITIONS, random)
-        self._walks = walks[: _repetitions_for(recall, walks, symbols, sections, size, random)]
-        keys = self._walks.keys(symbols[sections.start[:, None] + np.arange(size)]).ravel()
-        order = np.argsort(keys)
-        self._keys, self._owners = keys[order], sections.owner[order % len(sections)].astype(np.int32)
-
-        # An edit spoils at most three word trigrams, so a close passage keeps a known number of a section's.
-        trigrams = gram_hashes(words, 3)[ranges(sections.start, np.maximum(sections.length - 2, 0))]
-        self._trigram_shift = np.uint64(64 - min(len(trigrams).bit_length() + 7, 23))
-        self._has_trigram = np.zeros(1 << 64 - int(self._trigram_shift), bool)
-        self._has_trigram[trigrams >> self._trigram_shift] = True
-        self._needed = int((sections.length - 2 - 3 * sections.edits).min())
-        self._reach, self._lead = int((sections.length + sections.edits).max()), int(sections.edits.max())
-
-    def hits(self, symbols: np.ndarray, trigrams: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, item and window start of every collision."""
-        all_rows, all_starts = self._possible_windows(trigrams, bounds)
-        for at in range(0, len(all_rows), self._walks.batch_size):
-            rows, starts = (values[at : at + self._walks.batch_size] for values in (all_rows, all_starts))
-            places = (bounds[rows] + starts)[:, None] + np.arange(self._size)
-            inside = (places >= bounds[rows, None]) & (places < bounds[rows + 1, None])
-            keys = self._walks.keys(np.where(inside, symbols.take(places, mode="clip"), OUTSIDE)).ravel()
-            first = np.searchsorted(self._keys, keys)
-            colliding = np.flatnonzero(self._keys.take(first, mode="clip") == keys)
-            counts = np.searchsorted(self._keys, keys[colliding], "right") - first[colliding]
-            window, items = np.repeat(colliding % len(rows), counts), self._owners[ranges(first[colliding], counts)]
-            yield from set(zip(rows[window].tolist(), items.tolist(), starts[window].tolist()))
-
-    def _possible_windows(self, trigrams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text and start of every window, except those with too few known trigrams to be close to any section.
-
-        A window may start before its text, in case the first words of the item are the ones left out.
-        """
-        if self._needed > 0:
-            known = np.flatnonzero(self._has_trigram.take((trigrams >> self._trigram_shift).view(np.int64)))
-            last = known[self._needed - 1 :]
-            dense = np.flatnonzero(last - known[: len(last)] < self._reach)
-            first, last = known[dense], last[dense]
-        else:
-            first = last = np.arange(bounds[-1])
-        rows = rows_of(bounds, first)
-        origin = (rows << 32) + self._lead - bounds[rows]
-        low, high = merge_spans(np.maximum(origin + last - self._reach + 1, rows << 32), origin + first + 1)
-        windows = ranges(low, high - low)
-        return windows >> 32, (windows & 0xFFFFFFFF) - self._lead
-
-
-def _repetitions_for(
-    recall: float, walks: WalkHashes, symbols: np.ndarray, sections: np.recarray, size: int, random: np.random.Generator
-) -> int:
-    """Rewrite sections up to their edit limit, and count the repetitions until the share ``recall`` has collided.
-
-    Half as many again are added, because the trials are only a sample.
-    """
-    originals, windows, trial_of = [], [], []
-    for trial, (_, start, length, edits) in enumerate(sections[random.integers(len(sections), size=_TRIALS)].tolist()):
-        passage = symbols[start : start + length].tolist()
-        for place, kind, word in random.integers(1 << 32, size=(edits, 3)).tolist():
-            place, (removed, added) = place % max(len(passage), 1), [(1, 1), (1, 0), (0, 1)][kind % 3]
-            passage[place : place + removed] = [word | 1] * added
-        passage = [OUTSIDE] * edits + passage + [OUTSIDE] * 2 * edits
-        originals.append(symbols[start : start + size])
-        windows += [passage[shift : shift + size] for shift in range(2 * edits + 1)]
-        trial_of += [trial] * (2 * edits + 1)
-
-    originals, windows, trial_of = np.array(originals), np.array(windows, np.uint32), np.array(trial_of)
-    missed = np.ones(_TRIALS, bool)
-    for used in range(_REPETITIONS_AT_ONCE, _MAX_REPETITIONS * 2 // 3, _REPETITIONS_AT_ONCE):
-        some, open_windows = walks[used - _REPETITIONS_AT_ONCE : used], missed[trial_of]
-        expected = some.keys(originals[missed])[:, np.cumsum(missed)[trial_of[open_windows]] - 1]
-        missed[trial_of[open_windows][(some.keys(windows[open_windows]) == expected).any(0)]] = False
-        if 1 - missed.mean() >= recall:
-            return used * 3 // 2
-    raise ValueError(f"a recall of {recall} is out of reach at this edit limit")
+    items = items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
+    items = materialize(items.mapInArrow(_split_items, "item_id long, length_class long, item_words long, item binary"))
+    words = dict(items.groupBy("length_class").sum("item_words").collect())
+    classes = [length_class(number, matching) for number in sorted(words)]
+    items = Stored(items.withColumn("item_key", F.xxhash64("item")), sum(words.values()))
+    entries = store(items.rows.mapInArrow(partial(_entries, classes), "hash long, length_class long, item_key long"))
+
+    digest = F.unhex(F.sha2(F.concat(F.concat_ws("", "doc_id"), F.lit(" "), "text"), 256))
+    passages = store(
+        docs.select(digest.alias("row_digest"), "text").mapInArrow(
+            partial(_suspect_passages, classes, Sieve.of(*entries)),
+            "row_digest binary, length_class long, offset long, words binary, keys array<long>",
+        )
+    )
+    index = entries._replace(rows=entries.rows.select("hash", "item_key").dropna())
+    keys = passages.rows.select(*_PASSAGE, F.explode(F.array_distinct("keys")).alias("hash"))
+    pairs = attach(keys, index, "hash", spread_by="row_digest").drop("hash").distinct().join(passages.rows, _PASSAGE)
+    found = store(_verified(attach(pairs.drop("length_class"), items, "item_key", spread_by="row_digest"), matching))
+
+    listed = unused_name(docs, "listed")
+    leaks = F.sort_array(F.collect_list(F.struct("item_id", "edits", "end_word", "item_words"))).alias("leaks")
+    per_row = found._replace(rows=found.rows.groupBy("row_digest").agg(leaks).select(F.struct("*").alias(listed)))
+    joined = docs.join(per_row.lookup, digest == F.col(f"{listed}.row_digest"), "left")
+    return joined.withColumn(column, F.coalesce(f"{listed}.leaks", F.array())).drop(listed)
+
+
+def _split_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, bounds = _hashed_words(whole_texts(batch["text"]))
+        lengths = np.diff(bounds)
+        columns = [batch["item_id"], class_numbers(lengths), lengths, binaries(words, bounds).cast(pa.binary())]
+        yield pa.record_batch(columns, ["item_id", "length_class", "item_words", "item"]).filter(lengths > 0)
+
+
+def _entries(classes: list[LengthClass], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items' keys, and without an item their runs of words, which only the sieve takes."""
+
+    def listed(hashes: np.ndarray, kind: LengthClass, item_keys: pa.Array) -> pa.RecordBatch:
+        columns = [hashes.view(np.int64), np.full(len(hashes), kind.number), item_keys]
+        return pa.record_batch(columns, ["hash", "length_class", "item_key"])
+
+    for batch in batches:
+        for kind in classes:
+            own = batch.filter(pc.equal(batch["length_class"], kind.number))
+            if len(own):
+                lengths = own["item_words"].to_numpy()
+                words, bounds = bytes_of(own["item"].cast(pa.large_binary()))[0].view(np.uint64), bounds_of(lengths)
+                owners, keys = kind.walks.item_keys(words, bounds, kind.window)
+                yield listed(keys, kind, own["item_key"].take(owners))
+                grams = np.unique(gram_hashes(words, kind.gram)[ranges(bounds[:-1], lengths - kind.gram + 1)])
+                yield listed(grams, kind, pa.nulls(len(grams), pa.int64()))
+
+
+def _suspect_passages(
+    classes: list[LengthClass], sieve: Sieve, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    by_gram = {kind.gram: [other for other in classes if other.gram == kind.gram] for kind in classes}
+    for batch in batches:
+        texts = whole_texts(batch["text"])
+        for part in by_bytes(texts, _BATCH_BYTES):
+            words, bounds = _hashed_words(texts[part])
+            for gram, kinds in by_gram.items():
+                known_grams = sieve.pass_through(gram_hashes(words, gram), [kind.number for kind in kinds])
+                for kind, known in zip(kinds, known_grams):
+                    rows, offsets, sizes = kind.passages(known, bounds)
+                    if len(rows):
+                        cut_out = words[ranges(bounds[rows] + offsets, sizes)], bounds_of(sizes)
+                        places = [batch["row_digest"][part].take(rows), np.full(len(rows), kind.number), offsets]
+                        contents = [binaries(*cut_out).cast(pa.binary()), _likely_keys(kind, sieve, *cut_out)]
+                        passages = pa.record_batch([*places, *contents], [*_PASSAGE, "words", "keys"])
+                        yield passages.filter(pc.greater(passages["keys"].value_lengths(), 0))
+
+
+def _likely_keys(kind: LengthClass, sieve: Sieve, words: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Per passage, those keys of its windows that the index may have."""
+    owners, kept = [], []
+    for passages, keys in kind.walks.window_keys(words, bounds, min(kind.edits, kind.window)):
+        by_window = keys.T.ravel()
+        (places,) = sieve.pass_through(by_window, [kind.number])
+        owners.append(passages[places // len(keys)])
+        kept.append(by_window[places].view(np.int64))
+    return lists(np.concatenate(kept), bounds_of(np.bincount(np.concatenate(owners), minlength=len(bounds) - 1)))
+
+
+def _verified(pairs: DataFrame, matching: Matching) -> DataFrame:
+    """Per row and item, the closest of the passages that are within the edit limit."""
+
+    @F.arrow_udf("edits long, end long")
+    def closest(items: pa.Array, passages: pa.Array) -> pa.Array:
+        words = ((np.frombuffer(cell.as_buffer(), np.uint64).tolist() for cell in cells) for cells in (items, passages))
+        return pa.array(map(closest_passage, *words), pa.struct({"edits": pa.int64(), "end": pa.int64()}))
+
+    return (
+        pairs.withColumn("closest", closest("item", "words"))
+        .groupBy("row_digest", "item_id", "item_key", "item_words")
+        .agg(F.expr("min(struct(int(closest.edits) AS edits, offset + closest.end AS end_word)) AS best"))
+        .where(f"100L * best.edits <= {matching.max_edit_percent} * item_words")
+        .select("row_digest", "item_id", "item_words", "best.*")
+    )
 
 
 def _hashed_words(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.split(pc.utf8_lower(texts), _WITHOUT_PUNCTUATION)
+    texts = pc.utf8_lower(texts)
+    data, bounds = bytes_of(texts)
+    # Characters that start with the bytes in between are Latin letters and their accents, and need no second look.
+    beyond_latin = np.zeros(len(texts), bool)
+    beyond_latin[rows_of(bounds, np.flatnonzero((data == 0xC2) | (data > 0xCC)))] = True
+    if beyond_latin.any():
+        unpunctuated = pc.replace_substring_regex(texts.filter(beyond_latin), r"[^\PP\x00-\x7F]|[^\PZ ]", " ")
+        texts = pc.replace_with_mask(texts, beyond_latin, pc.replace_substring_regex(unpunctuated, _UNSPACED, r" \0 "))
+    words = Words.split(texts, _WITHOUT_PUNCTUATION)
     return words.hashes(), words.text_bounds
-
-
-def _symbols(words: np.ndarray) -> np.ndarray:
-    return words.astype(np.uint32) | 1

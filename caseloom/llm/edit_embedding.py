@@ -1,20 +1,21 @@
 """Edit distance between sequences of words: a hash under which close sequences collide, and the exact distance."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from caseloom.llm.arrays import ODD_MULTIPLIER
+from caseloom.llm.arrays import ODD_MULTIPLIER, bounds_of, ranges
 
-# Symbols are odd 32-bit hashes of words. The walk stops at END; OUTSIDE fills a window beyond its text.
+# Symbols are odd 32-bit hashes of words. A walk stops at END; OUTSIDE stands for whatever came before a text.
 END, OUTSIDE = 0, 0x9E3779B9
-_SAMPLES = 3
-_WALKS_AT_ONCE = 1 << 15
+_SAMPLES, _SAMPLINGS_PER_WALK = 3, 8
+_WALKS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
 class WalkHashes:
-    """Repetitions of the CGK embedding (Chakraborty, Goldenberg and Koucký), each with a few sampled coordinates.
+    """Repetitions of the CGK embedding (Chakraborty, Goldenberg and Koucký), each sampled in several ways.
 
     At every step a walk writes the symbol it stands on, and moves on if a coin for that step and symbol says so. Two
     walks that an edit has put out of step drift at random until they meet, and then stay together. A small edit
@@ -23,35 +24,77 @@ class WalkHashes:
 
     coins: np.ndarray
     sampled_steps: np.ndarray
+    salts: np.ndarray
 
     @classmethod
-    def draw(cls, size: int, repetitions: int, random: np.random.Generator) -> "WalkHashes":
-        """For windows of ``size`` symbols, which take about twice as many steps. Samples are spread over the walk."""
-        stratum = max(1, size // 2)
-        coins = random.integers(1 << 32, size=(repetitions, _SAMPLES * stratum), dtype=np.uint32) | 1
-        return cls(coins, random.integers(stratum, size=(repetitions, _SAMPLES)) + stratum * np.arange(_SAMPLES))
-
-    def __getitem__(self, repetitions: slice) -> "WalkHashes":
-        return WalkHashes(self.coins[repetitions], self.sampled_steps[repetitions])
-
-    @property
-    def batch_size(self) -> int:
-        """How many windows to hash in one call for the walks to stay in the processor's cache."""
-        return max(1, _WALKS_AT_ONCE // len(self.coins))
-
-    def keys(self, windows: np.ndarray) -> np.ndarray:
-        """One key per repetition (rows) and window (columns)."""
-        symbols = np.pad(windows, ((0, 0), (0, 1)), constant_values=END).ravel()
-        at = np.tile(np.arange(len(windows)) * (windows.shape[1] + 1), (len(self.coins), 1))
-        keys = np.repeat(self.coins[:, :1].astype(np.uint64), len(windows), axis=1)
-        for step in range(self.coins.shape[1]):
-            written = symbols.take(at)
-            sampling = np.flatnonzero((self.sampled_steps == step).any(1))
-            keys[sampling] = keys[sampling] * ODD_MULTIPLIER + written[sampling]
-            at += written * self.coins[:, step, None] >> 31
+    def draw(cls, window: int, walks: int, random: np.random.Generator) -> "WalkHashes":
+        """For windows of ``window`` symbols, which take about twice as many steps. Any step may be sampled."""
+        coins = random.integers(1 << 32, size=(walks, 2 * window), dtype=np.uint32) | 1
+        sampled_steps = np.sort(random.integers(2 * window, size=(walks, _SAMPLINGS_PER_WALK, _SAMPLES)))
+        # No walk leaves its window in the first half of its steps, so every item has at least this key.
+        sampled_steps[0, 0] //= 2
+        return cls(coins, sampled_steps, random.integers(1 << 64, size=(walks, _SAMPLINGS_PER_WALK), dtype=np.uint64))
+
+    def __getitem__(self, walks: slice) -> "WalkHashes":
+        return WalkHashes(self.coins[walks], self.sampled_steps[walks], self.salts[walks])
+
+    def item_keys(self, words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The item and key of each sample of enough windows to cover every item.
+
+        Samples from beyond an item's end are left out, and so are those with fewer different words than others have.
+        """
+        lengths = np.diff(bounds)
+        counts = -(-lengths // window)
+        owners = np.repeat(np.arange(len(lengths)), counts)
+        offsets = np.minimum(ranges(np.zeros_like(counts), counts) * window, lengths[owners] - window)
+        symbols, starts = _laid_out(words, bounds, lead=0)
+        items, keys = [], []
+        for part, samples in self._sample(symbols, starts[owners] + offsets):
+            variety = (1 + (samples[1:] != samples[:-1]).sum(0)) * (samples[-1] != END)
+            chosen = variety == np.maximum(variety.max(0), 1)
+            items.append(owners[part][chosen.nonzero()[1]])
+            keys.append(self._keys(samples)[chosen])
+        return np.concatenate(items), np.concatenate(keys)
+
+    def window_keys(self, words: np.ndarray, bounds: np.ndarray, lead: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few windows at a time, the text of each and a column of its keys.
+
+        Windows start at every word and up to ``lead`` before a text, in case an item's first words were left out.
+        """
+        symbols, starts = _laid_out(words, bounds, lead)
+        sizes = np.diff(bounds) + lead
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        return ((owners[part], self._keys(samples)) for part, samples in self._sample(symbols, ranges(starts, sizes)))
+
+    def _sample(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        walks, steps = self.coins.shape
+        batch = max(1, _WALKS_AT_ONCE // walks)
+        for part in (slice(first, first + batch) for first in range(0, len(starts), batch)):
+            at = np.tile(starts[part], (walks, 1))
+            embedding = np.empty((steps, *at.shape), np.uint32)
+            for written, coins in zip(embedding, self.coins.T):
+                symbols.take(at, out=written, mode="clip")
+                at += written * coins[:, None] >> 31
+            sampled = embedding[np.moveaxis(self.sampled_steps, 2, 0), np.arange(walks)[:, None]]
+            yield part, sampled.reshape(_SAMPLES, self.salts.size, -1)
+
+    def _keys(self, samples: np.ndarray) -> np.ndarray:
+        keys = self.salts.reshape(-1, 1)
+        for symbols in samples:
+            keys = (keys + symbols) * ODD_MULTIPLIER
         return keys
 
 
+def _laid_out(words: np.ndarray, bounds: np.ndarray, lead: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as symbols, each after ``lead`` times OUTSIDE and before an END, and where each one's lead starts."""
+    lengths = np.diff(bounds)
+    edges = bounds_of(lead + lengths + 1)
+    symbols = np.full(edges[-1], OUTSIDE, np.uint32)
+    symbols[ranges(edges[:-1] + lead, lengths)] = words.astype(np.uint32) | 1
+    symbols[edges[1:] - 1] = END
+    return symbols, edges[:-1]
+
+
 def closest_passage(item: list[int], text: list[int]) -> tuple[int, int]:
     """The fewest edits that turn some passage of ``text`` into ``item``, and where the first such passage ends.
 

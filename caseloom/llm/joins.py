@@ -20,7 +20,7 @@ class Stored(NamedTuple):
 
     @property
     def lookup(self) -> DataFrame:
-        """The rows for a join, broadcast if they are few. They must be of a fixed width."""
+        """The rows for a join, broadcast if they are few. For rows that hold lists, ``size`` counts the entries."""
         return F.broadcast(self.rows) if self.few else self.rows
 
 
@@ -32,8 +32,8 @@ def store(rows: DataFrame) -> Stored:
     return counted if counted.few else counted._replace(rows=stored)
 
 
-def attach(rows: DataFrame, per_key: Stored, key: str, how: str = "inner") -> DataFrame:
-    """Join documents to one row per ``key``. Unless those can be broadcast, hot keys are salted by ``doc_id``."""
+def attach(rows: DataFrame, per_key: Stored, key: str, how: str = "inner", spread_by: str = "doc_id") -> DataFrame:
+    """Join documents to a few rows per ``key``. Unless those can be broadcast, hot keys are salted."""
     if per_key.few:
         return rows.join(per_key.lookup, key, how)
-    return HotKeys.find(rows, [key]).join(rows, per_key.rows, how, "doc_id")
+    return HotKeys.find(rows, [key]).join(rows, per_key.rows, how, spread_by)

@@ -13,7 +13,7 @@ Row = tuple[int | None, str | None]
 CLASHING_NAMES = (
     "n_tokens length ids sequence_id offset packing_group words host kept component_id content group fingerprint "
     "shard row_key receiver leaks secrets due_rules trigram hits bytes reach lang_pred score rejected document draw "
-    "row_digest form output n_units prefix_chars n_lines n_dropped bitmap keep position vector entry whitened"
+    "row_digest form output n_units prefix_chars n_lines n_dropped bitmap keep position vector entry whitened listed"
 ).split()
 
 

@@ -1,15 +1,18 @@
 """Recall on rewritten items, and exact verification."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from caseloom.llm import queries
-from caseloom.llm.decontamination import Matching, find_leaks
+from caseloom.llm.decontamination import find_leaks
 from caseloom.llm.edit_embedding import closest_passage
+from caseloom.llm.item_search import Matching
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -59,6 +62,79 @@ def test_recall_at_the_edit_limit(spark, lengths):
     assert sum(len(item_ids) for _, item_ids in found) >= 0.985 * len(rows)
 
 
+def new_words(count: int, generator: random.Random) -> list[str]:
+    return [f"new{generator.randrange(10**6)}" for _ in range(count)]
+
+
+def spliced(words: list[str], places: list[int], removed: int, added: int, generator: random.Random) -> list[str]:
+    for place in sorted(places, reverse=True):
+        words = words[:place] + new_words(added, generator) + words[place + removed :]
+    return words
+
+
+# For n words and k edits: the places, and how many words are removed and added at each.
+REWRITES = {
+    "scattered insertions": lambda n, k, draw: (draw.sample(range(n), k), 0, 1),
+    "scattered deletions": lambda n, k, draw: (draw.sample(range(n), k), 1, 0),
+    "every fifth word replaced": lambda n, k, draw: (range(draw.randrange(5), n, 5)[:k], 1, 1),
+    "insertions in the first half": lambda n, k, draw: (draw.sample(range(n // 2), k), 0, 1),
+    "a phrase inserted": lambda n, k, draw: ([draw.randrange(n)], 0, k),
+    "a phrase inserted after a third": lambda n, k, draw: ([n // 3], 0, k),
+    "a phrase deleted": lambda n, k, draw: ([draw.randrange(n - k + 1)], k, 0),
+}
+
+
+def rewritten_corpus(items: list[str], size: int) -> list[tuple[int, str]]:
+    generator, rewrites, rows = random.Random(8), list(REWRITES.values()), []
+    for doc_id in range(size):
+        words = plain_words(generator.choice(items))
+        edits = rewrites[doc_id % len(rewrites)](len(words), len(words) // 5, generator)
+        before, after = (prose(generator.random(), generator.choice([0, 3, 90])) for _ in range(2))
+        rows.append((doc_id, " ".join([before, *spliced(words, *edits, generator), after])))
+    return rows
+
+
+def plain_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def items_of(folder) -> list[str]:
+    return pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()
+
+
+def test_recall_for_every_kind_of_rewrite(spark, data_root):
+    items = items_of(data_root / "sf0.1")
+    found = find_leaks(documents(spark, rewritten_corpus(items, 400 * len(REWRITES))), benchmark(spark, items))
+    missed = found.where("size(leaks) = 0").selectExpr(f"doc_id % {len(REWRITES)} AS kind").groupBy("kind").count()
+    assert {list(REWRITES)[kind]: count for kind, count in missed.collect() if count > 400 * 0.01} == {}
+
+
+def test_the_query_equals_all_windows_against_all_items(spark, sample_export, sample_rows, tmp_path):
+    items = items_of(sample_export)
+    rows = rewritten_corpus(items, 70) + [(1000 + doc_id, text) for doc_id, text in sample_rows[:100]]
+    rows += [(5000 + n, rewritten(item, len(item.split()) // 3, random.Random(n))) for n, item in enumerate(items)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, items).write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = [
+        (doc_id, item_id, *closest, len(item))
+        for doc_id, text in ((doc_id, plain_words(text)) for doc_id, text in rows)
+        for item_id, item in enumerate(map(plain_words, items))
+        if (closest := closest_passage(item, text))[0] <= len(item) // 5
+    ]
+    assert_same_rows(queries.benchmark_leaks(spark, str(tmp_path)).selectExpr("doc_id", "inline(leaks)"), expected)
+
+
+def test_an_item_is_found_in_the_same_texts_whatever_the_other_items(spark, sample_export):
+    texts, hasty = items_of(sample_export), Matching(target_recall=0.2)
+    docs, items = documents(spark, rewritten_corpus(texts, 500)), benchmark(spark, texts)
+    whole, *parts = (
+        find_leaks(docs, items.where(chosen), hasty).selectExpr("doc_id", "inline(leaks)")
+        for chosen in ("true", "item_id % 4 = 0", "item_id % 4 > 0")
+    )
+    assert 0 < whole.count() < 500
+    assert_same_rows(DataFrame.union(*parts), whole)
+
+
 def test_verification_keeps_to_the_limit(spark):
     item = prose(1, 20, "abcdefgh")
     words = item.split()
@@ -71,21 +147,31 @@ def test_verification_keeps_to_the_limit(spark):
         (6, " ".join(words[10:])),
     ]
     found = find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, [item]))
-    assert_same_rows(found.selectExpr("doc_id", "inline(leaks)"), [(1, 0, 0, 21), (2, 0, 4, 16), (4, 0, 0, 20)])
+    expected = [(1, 0, 0, 21, 20), (2, 0, 4, 16, 20), (4, 0, 0, 20, 20)]
+    assert_same_rows(found.selectExpr("doc_id", "inline(leaks)"), expected)
 
 
-def test_odd_rows_with_a_benchmark_in_several_indexes(spark):
+def test_odd_rows_without_any_broadcast(spark, as_if_large):
     at_the_very_end = " ".join(dict(odd_rows())[904].split()[-30:])
-    items = benchmark(spark, [at_the_very_end, prose(907, 70), prose(909, 12), None, "", "leading and trailing"])
-    docs = with_clashing_columns(documents(spark, odd_rows()))
-    found = find_leaks(docs, items.union(items), Matching(index_bytes=600))
-    expected = [(904, 0), (907, 1), (908, 1), (None, 1), (909, 2), (909, 2)]
+    items = benchmark(spark, [at_the_very_end, prose(907, 70), prose(909, 12), None, "", "leading and trailing", "?!"])
+    found = find_leaks(with_clashing_columns(documents(spark, odd_rows())), items.union(items))
+    expected = [(904, 0), (907, 1), (908, 1), (None, 1), (909, 2), (909, 2), (-5, 5)]
     assert_same_rows(found.where("words = 'own'").selectExpr("doc_id", "explode(leaks.item_id)"), expected)
 
 
-def test_items_too_short_for_any_trigram_are_probed_everywhere(spark):
-    found = find_leaks(documents(spark, [(1, "a b c d"), (2, "b a")]), benchmark(spark, ["b c"]), Matching(min_words=1))
-    assert_same_rows(found.selectExpr("doc_id", "size(leaks)"), [(1, 1), (2, 0)])
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    items = ["Who built the bridge over Harrow Creek?", "b c", "Quillfeather", "请问哪一条河流经过这座古老城市的中心？"]
+    rows = [
+        (1, "Quiz: who built the bridge over “Harrow Creek” and when"),
+        (2, "a b c d quillfeather"),
+        (3, "c b quillfeathers"),
+        (4, "老师问：请问哪一条河流经过这座古老城市的中心?没有人回答。"),
+        (5, "他说请问哪条河流穿过这座古老城市的中心呢"),
+        (6, "这座古老城市的中心有一个广场"),
+    ]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items)).selectExpr("doc_id", "inline(leaks)")
+    assert_same_rows(found.drop("end_word"), [(1, 0, 0, 7), (2, 1, 0, 2), (2, 2, 0, 1), (4, 3, 0, 18), (5, 3, 2, 18)])
 
 
 def test_empty_tables(spark):
