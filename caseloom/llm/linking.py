@@ -2,7 +2,8 @@
 
 A task holds a bounded tile of one group. It compares only documents that are not connected yet, and returns at most
 one link for each. So a large group of near copies costs about one comparison per member. A large group of documents
-that merely share boilerplate falls apart under prefix filtering.
+that merely share boilerplate falls apart under prefix filtering, and large components that are close but not linked
+are told apart by all that each of them holds.
 """
 
 from collections.abc import Callable
@@ -20,6 +21,10 @@ from caseloom.llm.joins import Stored, attach, store
 Comparison = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 # Comparisons grow with the square of a block's rows, so every row counts for at least this much.
 _LEAST_ROW_BYTES = 4096
+# This share of a block's members, and at least this many, are compared in a second block too.
+_OVERLAP, _LEAST_OVERLAP = 1 / 8, 32
+# Bounds are loosened by this much, so that no rounding error can lose a link.
+_ROUNDING = "1e-6"
 _UNCONNECTED = ("doc_id AS component_id", "true AS probing")
 
 
@@ -48,7 +53,8 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 def screen_groups(members: DataFrame, sketches: DataFrame, compare: Comparison, block_bytes: int) -> Stored:
     """The ``connected_components`` of the pairs in ``shared_buckets`` that their ``sketches`` do not rule out.
 
-    A group that is too large for one task is passed on whole.
+    This only saves fetching texts. A group that is too large for one task has too many pairs to try here, so it is
+    passed on whole, and its pairs are estimated as ``link_groups`` brings them together.
     """
     stored, fits = store(members.distinct()), f"size <= {block_bytes // _LEAST_ROW_BYTES}"
     tiles = sketches.join(stored.lookup, "doc_id").where(fits).selectExpr("*", "0 AS tile", *_UNCONNECTED)
@@ -65,7 +71,8 @@ def link_groups(members: DataFrame, texts: DataFrame, jaccard: Jaccard, block_by
     members = store(texts.join(store(members).lookup, "doc_id")).rows
     large = _block_counts(members, block_bytes, "blocks", at_least=2)
     blocked = _in_blocks(members, large)
-    overlapping = "IF(block > 0 AND pmod(hash(doc_id), 8) = 0, array(block, block DIV 2), array(block))"
+    twice = f"pmod(hash(doc_id), 1000) < 1000 * greatest({_OVERLAP}D, {_LEAST_OVERLAP} * blocks / rows_in_blocks)"
+    overlapping = f"IF(block > 0 AND {twice}, array(block, block DIV 2), array(block))"
     links = _link_tiles(blocked.selectExpr("*", f"explode({overlapping}) AS tile", *_UNCONNECTED), jaccard.compare)
     if not large.size:
         return store(links.distinct())
@@ -79,16 +86,20 @@ def link_groups(members: DataFrame, texts: DataFrame, jaccard: Jaccard, block_by
         return components
 
     known = store(attach(known, divided, "group")).rows
-    regrouped = shared_buckets(_prefix_buckets(known, jaccard, block_bytes // _LEAST_ROW_BYTES))
-    regrouped = store(regrouped.groupBy("group", "doc_id").agg(F.bool_or("central").alias("central")))
-    known = known.drop("group").join(regrouped.lookup, "doc_id")
+    meetings = store(_meetings(known, jaccard, block_bytes // _LEAST_ROW_BYTES)).rows
+    attended = store(meetings.where("central").select("group").distinct())
+    if not attended.size:
+        return components
+
+    known = known.drop("group").join(store(attach(meetings, attended, "group")).lookup, "doc_id")
     further = store(_link_tiles(_remaining_tiles(store(known).rows, block_bytes), jaccard.compare))
     return connected_components(components.rows.union(further.rows)) if further.size else components
 
 
 def _block_counts(members: DataFrame, block_bytes: int, name: str, at_least: int = 1) -> Stored:
     count = f"ceil(sum(greatest(octet_length(text), {_LEAST_ROW_BYTES})) / {block_bytes}) AS {name}"
-    return store(members.groupBy("group").agg(F.expr(count)).where(f"{name} >= {at_least}"))
+    counts = members.groupBy("group").agg(F.expr(count), F.expr(f"count(*) AS rows_in_{name}"))
+    return store(counts.where(f"{name} >= {at_least}"))
 
 
 def _in_blocks(members: DataFrame, large: Stored) -> DataFrame:
@@ -96,58 +107,110 @@ def _in_blocks(members: DataFrame, large: Stored) -> DataFrame:
     return counted.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block")
 
 
-def _prefix_buckets(members: DataFrame, jaccard: Jaccard, rare: int) -> DataFrame:
-    """Smaller buckets in which all similar pairs of a group still meet (Xiao et al., 2008).
+def _meetings(members: DataFrame, jaccard: Jaccard, rare: int) -> DataFrame:
+    """Smaller groups in which all similar members of different components still meet.
 
-    With features ordered from rare to frequent within the group, two sets that need n in common share one that is not
-    among the last n - 1 of either. A set joins a bucket for each such feature that at most ``rare`` members have, and
-    stays in its group only if one of them is more frequent. It is ``central`` in a bucket if it could be the smaller
-    set of a pair there, which takes a larger n.
+    In one of them the pair's smaller set is ``central`` and the other is ``hosting``. A feature is frequent if more
+    than ``rare`` members have it. A pair either shares a rare feature, or nothing but frequent ones.
     """
+    profiles = store(_profiles(members, jaccard, rare)).rows
+    roles = _by_rare_features(profiles).unionByName(_by_frequent_features(profiles))
+    return roles.groupBy("group", "doc_id").agg(*(F.bool_or(role).alias(role) for role in ("central", "hosting")))
+
 
-    def buckets(needed_share: float) -> str:
-        prefix = f"slice(shared, 1, greatest(size(shared) - int(size * {needed_share}D) + 1, 0))"
-        return f"array_distinct(transform({prefix}, entry -> IF(entry.count > {rare}, group, entry.feature)))"
+def _profiles(members: DataFrame, jaccard: Jaccard, rare: int) -> DataFrame:
+    """Per member, its ``rare`` and ``frequent`` features that another component has too, from the rarest on.
 
-    sets = store(members.select("group", "doc_id", F.xxhash64("text").alias("row"), jaccard.features.alias("hashes")))
-    entries = sets.rows.selectExpr("group", "doc_id", "row", "size(hashes) AS size", "explode(hashes) AS feature")
+    It needs ``as_either`` in common with a partner, and ``as_smaller`` with one that is not smaller than itself. A
+    large component is a ``family`` of its own, and all other members of a group are one.
+    """
+    limit = jaccard.similarity
+    large = store(members.groupBy("component_id").count().where(f"count > {rare * _OVERLAP}"))
+    sets = attach(members, large, "component_id", "left").select(
+        *("group", "doc_id", "component_id", F.xxhash64("text").alias("row"), jaccard.features.alias("hashes")),
+        F.expr("xxhash64(group, IF(count > 0, component_id, NULL)) AS family"),
+    )
+    entries = store(sets).rows.selectExpr("* EXCEPT (hashes)", "size(hashes) AS size", "explode(hashes) AS feature")
     entries = entries.withColumn("feature", F.xxhash64("group", "feature"))
-    holders = store(entries.groupBy("feature").count().where("count > 1"))
-    as_either, as_smaller = buckets(jaccard.similarity), buckets(2 * jaccard.similarity / (1 + jaccard.similarity))
-    return store(
-        attach(entries, holders, "feature")
-        .groupBy("group", "doc_id", "row", "size")
+    holders = entries.groupBy("feature").agg(F.count("*").alias("count"), *_component_range())
+    return (
+        attach(entries, store(holders.where("least < greatest").select("feature", "count")), "feature")
+        .groupBy("family", "component_id", "doc_id", "row", "size")
         .agg(F.expr("sort_array(collect_set(struct(count, feature))) AS shared"))
-        .selectExpr("doc_id", f"size({as_smaller}) AS central_ones", f"{as_either} AS buckets")
-        .selectExpr("*", "posexplode(buckets) AS (place, bucket)")
-        .selectExpr("doc_id", "bucket", "place < central_ones AS central")
-    ).rows
+        .selectExpr(
+            *("family", "component_id", "doc_id", "size"),
+            f"filter(shared, entry -> entry.count <= {rare}).feature AS rare",
+            f"filter(shared, entry -> entry.count > {rare}).feature AS frequent",
+            f"int(ceil(size * {limit}D - {_ROUNDING})) AS as_either",
+            f"int(ceil(size * {2 * limit / (1 + limit)}D - {_ROUNDING})) AS as_smaller",
+            f"size(frequent) * {(1 + limit) / limit}D - size + {_ROUNDING} AS largest_partner",
+        )
+        .where("size(rare) + size(frequent) >= as_either")
+    )
+
+
+def _by_rare_features(profiles: DataFrame) -> DataFrame:
+    """Two sets that need n in common share a feature that is not among the last n - 1 of either (Xiao et al., 2008)."""
+    entries = profiles.selectExpr("*", "size(rare) + size(frequent) AS shared", "posexplode(rare) AS (place, bucket)")
+    prefixes = entries.where("place <= shared - as_either").selectExpr(
+        "doc_id", "bucket", "place <= shared - as_smaller AS central"
+    )
+    return shared_buckets(store(prefixes).rows).selectExpr("group", "doc_id", "central", "true AS hosting")
+
+
+def _by_frequent_features(profiles: DataFrame) -> DataFrame:
+    """A member meets a family only if the features of all its hosts together would make a link.
+
+    That takes one count per member and family, so two large families just short of each other are never paired up.
+    """
+    hosts = profiles.where("size(frequent) >= as_either")
+    held = hosts.selectExpr("family", "component_id", "largest_partner", "explode(frequent) AS feature")
+    unions = store(held.groupBy("family", "feature").agg(F.max("largest_partner").alias("room"), *_component_range()))
+    wanted = hosts.where("size(frequent) >= as_smaller").selectExpr(
+        "doc_id", "component_id", "size", "as_smaller", "explode(frequent) AS feature"
+    )
+    visitors = (
+        attach(wanted, unions, "feature")
+        .where("size <= room AND (least != component_id OR greatest != component_id)")
+        .groupBy("family", "doc_id", "as_smaller")
+        .count()
+        .where("count >= as_smaller")
+    )
+    return visitors.selectExpr("family AS group", "doc_id", "true AS central", "false AS hosting").union(
+        hosts.selectExpr("family", "doc_id", "false", "true")
+    )
+
+
+def _component_range() -> list[Column]:
+    return [F.min("component_id").alias("least"), F.max("component_id").alias("greatest")]
 
 
 def _remaining_tiles(known: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair every block of a group with every batch of its probing members.
+    """Pair the blocks of a group with the batches of its probing members.
 
-    A link that is still missing has a central end, and an end outside the largest component. Whichever kind of member
-    is rarer in the group does the probing.
+    A link that is still missing joins a central member to a hosting one, and has an end outside the largest component.
+    Either the central members probe the hosting ones, or those outside probe all, whichever takes fewer comparisons.
     """
-    known = _in_blocks(known, _block_counts(known, block_bytes, "blocks", at_least=2))
     plans = store(
         known.groupBy("group", "component_id")
-        .agg(F.expr("count(*) AS size"), F.expr("count_if(central) AS centrals"))
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(central) AS centrals"), F.expr("count_if(hosting) AS hosts"))
         .groupBy("group")
         .agg(
             F.expr("max(struct(size, component_id)).component_id AS main"),
-            F.expr("sum(centrals) < sum(size) - max(size) AS few_centrals"),
+            F.expr("sum(centrals) * (sum(hosts) / sum(size)) < sum(size) - max(size) AS by_role"),
         )
     )
-    probing = attach(known, plans, "group").where("IF(few_centrals, central, component_id != main)")
+    planned = attach(known, plans, "group")
+    hosts = planned.where("hosting OR NOT by_role")
+    probing = planned.where("IF(by_role, central, component_id != main)")
+    large = _block_counts(hosts, block_bytes, "blocks", at_least=2)
     batches = _block_counts(probing, block_bytes, "batches")
-    visiting = attach(probing.select(known.columns), batches, "group").selectExpr(
+    visiting = attach(_in_blocks(probing, large), batches, "group").selectExpr(
         "*",
         "explode(transform(sequence(0, blocks - 1), host -> host * batches + pmod(xxhash64(doc_id), batches))) AS tile",
         "true AS probing",
     )
-    hosting = attach(known, batches, "group").selectExpr(
+    hosting = attach(_in_blocks(hosts, large), batches, "group").selectExpr(
         "*", "explode(sequence(block * batches, (block + 1) * batches - 1)) AS tile", "false AS probing"
     )
     return visiting.unionByName(hosting)

@@ -3,12 +3,12 @@
 1. Every document gets a HyperMinHash sketch. Documents with the same shingle set are represented by the first.
 2. Documents that agree in a band of registers are candidates.
 3. Candidates whose collision-corrected estimate is not clearly too low become suspects.
-4. Only the suspects' texts are fetched, and links are confirmed on their full shingle sets.
+4. Only the suspects' texts are fetched. Pairs that pass the estimate are confirmed on their full shingle sets.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from caseloom.llm.arrays import bounds_of, by_bytes, bytes_of, changes, lists, r
 from caseloom.llm.copies import later_copies
 from caseloom.llm.corpus import ids_and_texts, limit_arrow_batches
 from caseloom.llm.joins import attach, store
-from caseloom.llm.linking import Jaccard, link_groups, screen_groups, shared_buckets
+from caseloom.llm.linking import Comparison, Jaccard, link_groups, screen_groups, shared_buckets
 from caseloom.llm.words import ASCII_LOWER_CASE, Words, gram_hashes
 from caseloom.runtime.scratch import scratch_folder
 from caseloom.sources.parquet import write_table
@@ -64,16 +64,17 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = later_copies(linkable.select("doc_id", "fingerprint"))
     distinct = linkable.join(copies.lookup, "doc_id", "left_anti")
 
+    estimate = partial(_by_estimate, hyperminhash.lowest_estimate(similarity.percent / 100, miss_chance))
     suspects = screen_groups(
         shared_buckets(_bands(distinct, *hyperminhash.banding(similarity.percent / 100, miss_chance))),
         linkable.drop("fingerprint"),
-        partial(_by_estimate, hyperminhash.lowest_estimate(similarity.percent / 100, miss_chance)),
+        estimate,
         similarity.block_bytes,
     )
     confirmed = link_groups(
         suspects.rows.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) AS doc_id").distinct(),
         texts,
-        _exact(similarity),
+        _confirmation(similarity, estimate),
         similarity.block_bytes,
     )
 
@@ -93,13 +94,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sketches(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [
-            (len(found), xxh3_128_digest(found.tobytes()), hyperminhash.sketch(found).tobytes() if len(found) else b"")
-            for found in _shingle_hashes(whole_texts(batch["text"]), shingle_words)
-        ]
-        columns = map(pa.array, zip(*rows))
-        yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_shingles", "fingerprint", "registers"])
+    return (_sketched(shingle_words, batch["doc_id"], whole_texts(batch["text"])) for batch in batches)
+
+
+def _sketched(shingle_words: int, doc_ids: pa.Array, texts: pa.LargeStringArray) -> pa.RecordBatch:
+    rows = [
+        (len(found), xxh3_128_digest(found.tobytes()), hyperminhash.sketch(found).tobytes() if len(found) else b"")
+        for found in _shingle_hashes(texts, shingle_words)
+    ]
+    return pa.record_batch([doc_ids, *map(pa.array, zip(*rows))], ["doc_id", "n_shingles", "fingerprint", "registers"])
 
 
 def _shingle_hashes(texts: pa.LargeStringArray, size: int) -> Iterator[np.ndarray]:
@@ -123,13 +126,26 @@ def _bands(sketches: DataFrame, width: int, bands: int) -> DataFrame:
     )
 
 
-def _exact(similarity: Similarity) -> Jaccard:
+def _confirmation(similarity: Similarity, estimate: Comparison) -> Jaccard:
     @F.arrow_udf("array<long>")
     def shingles(column: pa.Array) -> pa.Array:
         sets = list(_shingle_hashes(whole_texts(column), similarity.shingle_words))
         return lists(np.concatenate(sets).view(np.int64), bounds_of(np.array([len(found) for found in sets])))
 
-    return Jaccard(partial(_by_full_sets, similarity), shingles("text"), similarity.percent / 100)
+    def compare(tile: pa.Table):
+        """A tile is sketched again, which spares its texts a shuffle to meet their stored sketches."""
+        sketches = _sketched(similarity.shingle_words, tile["doc_id"].combine_chunks(), whole_texts(tile["text"]))
+        likely, exact = estimate(pa.table(sketches)), cache(partial(_by_full_sets, similarity, tile))
+
+        def similar(row: int, others: np.ndarray) -> np.ndarray:
+            verdicts = likely(row, others)
+            if verdicts.any():
+                verdicts[verdicts] = exact()(row, others[verdicts])
+            return verdicts
+
+        return similar
+
+    return Jaccard(compare, shingles("text"), similarity.percent / 100)
 
 
 def _by_estimate(lowest: float, tile: pa.Table):

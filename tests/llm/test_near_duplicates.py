@@ -93,16 +93,56 @@ def test_no_link_is_lost_when_a_large_group_is_cut_into_blocks(spark, as_if_larg
     assert_same_rows(find_near_duplicates(documents(spark, rows), Similarity(block_bytes=60_000)), expected)
 
 
-def test_documents_that_only_share_boilerplate_are_not_all_compared(spark, monkeypatch):
-    generator, compared_rows, link_tiles = random.Random(4), [], linking._link_tiles
-    texts = [f"{prose(0, 200)} {prose(n, 22)}" for n in range(1, 301)]
-    rows = list(enumerate(texts + [f"{text} extra" for text in generator.sample(texts, 20)]))
+@pytest.fixture
+def compared_rows(monkeypatch) -> list[int]:
+    """The rows in the tiles of each pass."""
+    sizes, link_tiles = [], linking._link_tiles
 
     def counting(tiles, compare):
-        compared_rows.append(tiles.count())
+        sizes.append(tiles.count())
         return link_tiles(tiles, compare)
 
     monkeypatch.setattr(linking, "_link_tiles", counting)
+    return sizes
+
+
+def families(count: int, members: int) -> list[tuple[int, str]]:
+    """Variants of one template that are 82% similar, each with many copies that differ from it in one word."""
+    generator, template = random.Random(5), prose(0, 300).split()
+    variants = [template[: 20 * n + 10] + prose(n + 1, 11).split() + template[20 * n + 21 :] for n in range(count)]
+    return [(doc_id, edited(" ".join(variants[doc_id % count]), 1, generator)) for doc_id in range(count * members)]
+
+
+def test_work_on_large_families_just_short_of_each_other_grows_in_proportion(spark, compared_rows):
+    work = []
+    for rows in (families(3, 130), families(3, 260)):
+        found = find_near_duplicates(documents(spark, rows), Similarity(percent=85, block_bytes=200_000))
+        assert_same_rows(found.select("doc_id", "component_id"), [(doc_id, doc_id % 3) for doc_id, _ in rows])
+        work.append(compared_rows[-1])
+    # One pass on sketches and one on texts for each corpus: no text had to meet another family.
+    assert len(compared_rows) == 4 and work[1] <= 2.2 * work[0] and work[1] <= 2 * len(rows)
+
+
+def test_a_single_link_between_large_families_is_found(spark):
+    rows, template = families(3, 70), prose(0, 300).split()
+    # Each keeps enough of one variant's own words to belong to its family alone, and both end in the same new ones.
+    for n in (0, 1):
+        own = template[: 20 * n + 10] + prose(n + 1, 11).split()[:7] + template[20 * n + 17 :]
+        rows.append((300 + n, " ".join([*own, prose(9, 12)])))
+    expected = grouped_by_hand(rows, 85)
+    assert {row[2] for row in expected} == {0, 2} and {row[2] for row in grouped_by_hand(rows[:-1], 85)} == {0, 1, 2}
+    assert_same_rows(find_near_duplicates(documents(spark, rows), Similarity(85, block_bytes=100_000)), expected)
+
+
+def test_pairs_of_a_bucket_too_large_for_a_task_are_estimated_too(spark, monkeypatch):
+    monkeypatch.setattr(hyperminhash, "lowest_estimate", lambda *_: 2.0)
+    found = find_near_duplicates(documents(spark, families(1, 12)), Similarity(block_bytes=20_000))
+    assert found.where("NOT kept").isEmpty()
+
+
+def test_documents_that_only_share_boilerplate_are_not_all_compared(spark, compared_rows):
+    generator, texts = random.Random(4), [f"{prose(0, 200)} {prose(n, 22)}" for n in range(1, 301)]
+    rows = list(enumerate(texts + [f"{text} extra" for text in generator.sample(texts, 20)]))
     found = find_near_duplicates(documents(spark, rows), Similarity(percent=85, block_bytes=200_000))
     assert_same_rows(found, grouped_by_hand(rows, 85))
     # Every sketch is a suspect, yet across blocks only the twenty true pairs meet, each as a visitor and two hosts.
