@@ -1,5 +1,6 @@
 """Shuffle very many small records cheaply: all that one group has for another travel as one compressed row."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -13,6 +14,8 @@ from caseloom.llm.corpus import one_task_each
 
 PARCELS = "receiver int, payload binary"
 _ADDRESS = [pa.field("to", pa.int32()), pa.field("from", pa.int32())]
+# Given the records at a relay: what becomes of them, and which ones any receiver can now deal with.
+Combiner = Callable[[pa.Table], tuple[pa.Table, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -32,10 +35,13 @@ class Post:
             records = records.append_column(field, [numbers.astype(np.int32)])
         return self._parcels(records, sender, hop=1)
 
-    def deliver(self, parcels: DataFrame, schema: pa.Schema) -> DataFrame:
-        """Relay parcels of records with this ``schema`` until each names its final receiver."""
+    def deliver(self, parcels: DataFrame, schema: pa.Schema, combine: Combiner | None = None) -> DataFrame:
+        """Relay parcels of records with this ``schema`` until each names its final receiver.
+
+        If every group sends the same record, ``combine`` keeps all but a few from reaching its one receiver.
+        """
         for hop in range(2, self._hops + 1):
-            parcels = self._relay(parcels, schema, hop)
+            parcels = self._relay(parcels, schema, hop, combine)
         return parcels
 
     @property
@@ -46,9 +52,14 @@ class Post:
     def _base(self) -> int:
         return next(base for base in count(int(self.groups ** (1 / self._hops))) if base**self._hops >= self.groups)
 
-    def _relay(self, parcels: DataFrame, schema: pa.Schema, hop: int) -> DataFrame:
+    def _relay(self, parcels: DataFrame, schema: pa.Schema, hop: int, combine: Combiner | None) -> DataFrame:
         def forward(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
-            return self._parcels(_addressed_records(arrived, schema), key[0].as_py(), hop)
+            records, holder = _addressed_records(arrived, schema), key[0].as_py()
+            if combine:
+                records, staying = combine(records)
+                receivers = np.where(staying, np.int32(holder), records["to"].to_numpy())
+                records = records.set_column(len(schema), _ADDRESS[0], [receivers])
+            return self._parcels(records, holder, hop)
 
         return one_task_each(parcels, "receiver", self._base**self._hops).applyInArrow(forward, PARCELS)
 

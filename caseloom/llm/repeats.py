@@ -8,12 +8,13 @@ always share one. The texts are dealt once into shards of bounded size, and thre
    positions of the repeated ones go back.
 3. It cuts these windows out.
 
-Later exact copies of a document skip the first two steps, and a shard sends equal contexts once. The contexts of a
-very frequent anchor are split into single windows, which meet by their own content.
+Later exact copies of a document skip the first two steps. A shard sends each distinct context once, however often its
+texts repeat it, and relays between many shards merge equal ones again. The contexts of a very frequent anchor are split
+into single windows, which meet by their own content.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -28,6 +29,7 @@ from caseloom.llm.arrays import (
     binaries,
     bounds_of,
     bytes_of,
+    changes,
     classes_of_pairs,
     lists,
     merge_spans,
@@ -46,11 +48,13 @@ from caseloom.runtime.scratch import materialize
 _RESULT = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _SIGHTINGS = pa.schema({"anchor": pa.uint32(), "times": pa.uint16(), "spread": pa.bool_(), "indexed": pa.bool_()})
 _SHARED = pa.schema({"anchor": pa.uint32(), "hot": pa.bool_()})
-_RUNS = pa.schema({"first": pa.uint32(), "windows": pa.uint32()})
+# Windows that are repeated. With an ``echo``, they equal those so many units earlier and are repeated only if these are.
+_RUNS = pa.schema({"first": pa.uint32(), "windows": pa.uint32(), "echo": pa.uint32()})
 _CONTEXTS = pa.schema(
     [*_RUNS, ("lead", pa.uint16()), ("lane", pa.uint8()), ("doc_id", pa.int64()), ("context", pa.binary())]
 )
 _LANE_BYTES = 1 << 19
+_CONTEXTS_AT_ONCE = 1 << 15
 
 
 class Units(Protocol):
@@ -75,17 +79,18 @@ class Anchors(NamedTuple):
     lead: np.ndarray
     indexed: np.ndarray
 
-    def at(self, chosen: np.ndarray) -> "Anchors":
+    def at(self, chosen: np.ndarray | slice) -> "Anchors":
         return Anchors(*(values[chosen] for values in self))
 
     def plus(self, others: "Anchors") -> "Anchors":
         return Anchors(*map(np.append, self, others))
 
     def singly(self) -> "Anchors":
-        """One occurrence for each window."""
-        each = self.at(np.repeat(np.arange(len(self.first)), self.windows))
-        shift = ranges(np.zeros_like(self.first), self.windows)
-        return each._replace(first=each.first + shift, windows=np.ones_like(shift), lead=(each.lead - shift).clip(0))
+        """One occurrence for each window that any of these stands for. They have no hashes yet."""
+        starts, ends = merge_spans(self.first, self.first + self.windows)
+        first = ranges(starts, ends - starts)
+        ones = np.ones(len(first), np.int8)
+        return Anchors(np.zeros_like(ones), first, ones, np.zeros_like(ones), ones.view(bool))
 
 
 class Method(Protocol):
@@ -140,7 +145,7 @@ def remove_repeats(docs: DataFrame, method: Method, sharding: Sharding) -> DataF
 
     sightings = post.deliver(at_shards(_Shard.sightings, None), _SIGHTINGS)
     shared = post.deliver(at_buckets(partial(_shared_anchors, sharding.hot_anchor), sightings), _SHARED)
-    contexts = post.deliver(at_shards(_Shard.contexts, shared), _CONTEXTS)
+    contexts = post.deliver(at_shards(_Shard.contexts, shared), _CONTEXTS, _settle_on_the_way)
     repeated = post.deliver(at_buckets(partial(_repeated_windows, method), contexts), _RUNS)
     return at_shards(_Shard.without_repeats, repeated, _RESULT)
 
@@ -176,22 +181,21 @@ class _Shard:
         anchors, settled = self._settle(anchors.at(_among(anchors.hashes, shared_keys)))
         is_hot = _among(anchors.hashes, hot_keys)
         spread, settled_singly = self._settle(anchors.at(is_hot).singly())
-        spread = spread._replace(hashes=self._keys(hashes_of(self._around(spread))))
+        spread = spread._replace(hashes=self._keys(self._digests(spread)))
 
-        sent, settled = anchors.at(~is_hot).plus(spread), settled.plus(settled_singly)
-        columns = [sent.first, sent.windows, sent.lead, sent.hashes % 256, self._documents(sent), self._around(sent)]
+        sent = anchors.at(~is_hot).plus(spread)
+        runs = [sent.first, sent.windows, np.zeros_like(sent.first)]
+        columns = [*runs, sent.lead, sent.hashes % 256, self._documents(sent), self._around(sent)]
         # Settled windows only need to reach the last visit, so they travel without any text.
-        first, end = merge_spans(settled.first, settled.first + settled.windows)
-        records = [pa.table(columns, schema=_CONTEXTS), pa.table([first, end - first], schema=_RUNS)]
-        receivers = np.append(sent.hashes >> 32, np.full(len(first), self._number))
+        records = [pa.table(columns, schema=_CONTEXTS), settled, settled_singly]
+        receivers = np.append(sent.hashes >> 32, np.full(len(settled) + len(settled_singly), self._number))
         return self._post.pack(pa.concat_tables(records, promote_options="default"), receivers, self._number)
 
     def without_repeats(self) -> pa.Table:
         bounds, window = self._units.text_bounds, self._method.window
-        runs, _ = unpack(self._parcels, _RUNS)
-        first, windows = (column.to_numpy().astype(np.int64) for column in runs.columns)
+        first, end = _with_echoes(unpack(self._parcels, _RUNS)[0])
         whole = np.flatnonzero(self._is_copy & (np.diff(bounds) >= window))
-        starts, ends = np.append(first, bounds[whole]), np.append(first + windows + window - 1, bounds[whole + 1])
+        starts, ends = np.append(first, bounds[whole]), np.append(end + window - 1, bounds[whole + 1])
         # Each text is moved one further along, so that spans of neighbouring texts do not touch.
         rows = rows_of(bounds, starts)
         starts, ends = merge_spans(starts + rows, ends + rows)
@@ -221,11 +225,26 @@ class _Shard:
         anchors = anchors.at(np.repeat(self._doc_ids.is_valid().to_numpy() & ~self._is_copy, per_text))
         return anchors._replace(hashes=self._keys(anchors.hashes))
 
-    def _settle(self, anchors: Anchors) -> tuple[Anchors, Anchors]:
-        """The occurrences that stay open, and those whose whole context an earlier document of this shard has."""
-        codes, doc_ids = self._around(anchors).dictionary_encode().indices.to_numpy(), self._documents(anchors)
-        settled = _earliest(classes_of_pairs(codes, anchors.lead), doc_ids) < doc_ids
-        return anchors.at(~settled), anchors.at(settled)
+    def _settle(self, anchors: Anchors) -> tuple[Anchors, pa.Table]:
+        """The first occurrence of each context, and runs for the others: repeats of an earlier document, or echoes."""
+        digests = self._digests(anchors) + anchors.lead.astype(np.uint64)
+        order = np.argsort(digests, kind="stable")
+        pairs = np.flatnonzero(~changes(digests[order]))
+        equal = np.zeros(len(pairs), bool)
+        for part in _slices(len(pairs)):
+            equal[part] = pc.equal(*(self._around(anchors.at(order[pairs[part] - back])) for back in (0, 1)))
+        later, earlier, doc_ids = order[pairs[equal]], order[pairs[equal] - 1], self._documents(anchors)
+        echoes = (anchors.first[later] - anchors.first[earlier]) * (doc_ids[later] == doc_ids[earlier])
+        places = echoes << 32 | anchors.first[later]
+        first, end = merge_spans(places, places + anchors.windows[later])
+        runs = pa.table([first & 0xFFFFFFFF, end - first, first >> 32], schema=_RUNS)
+        return anchors.at(np.delete(np.arange(len(order)), later)), runs
+
+    def _digests(self, anchors: Anchors) -> np.ndarray:
+        digests = np.empty(len(anchors.first), np.uint64)
+        for part in _slices(len(digests)):
+            digests[part] = hashes_of(self._around(anchors.at(part)))
+        return digests
 
     def _around(self, anchors: Anchors) -> pa.LargeBinaryArray:
         return self._units.excerpts(anchors.first, anchors.first + anchors.windows + self._method.window - 1)
@@ -252,12 +271,21 @@ def _shared_anchors(hot_anchor: int, parcels: pa.Table) -> tuple[pa.Table, np.nd
     return answers, shards[order[shared]]
 
 
+def _settle_on_the_way(records: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Take the text out of every context that an earlier document among these has too. It need not go any further."""
+    contexts, doc_ids = records["context"].combine_chunks(), records["doc_id"].fill_null(0).to_numpy()
+    codes = contexts.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    settled = _earliest(classes_of_pairs(codes, records["lead"].fill_null(0).to_numpy()), doc_ids) < doc_ids
+    place = records.schema.get_field_index("context")
+    return records.set_column(place, "context", pc.if_else(settled, pa.scalar(None, pa.binary()), contexts)), settled
+
+
 def _repeated_windows(method: Method, parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """Tell each shard which of its windows an earlier document has. Contexts are compared a few lanes at a time."""
     records, shards = unpack(parcels, _CONTEXTS)
     places, windows = shards << 32 | records["first"].to_numpy(), records["windows"].to_numpy().astype(np.int64)
     settled = records["context"].is_null().to_numpy()
-    starts, ends = [places[settled]], [(places + windows)[settled]]
+    repeated = [places[:0]]
     turns = records["lane"].fill_null(0).to_numpy().astype(np.int64) * (1 + records.nbytes // _LANE_BYTES) // 256
     for turn in np.unique(turns[~settled]):
         chosen = np.flatnonzero(~settled & (turns == turn))
@@ -265,10 +293,33 @@ def _repeated_windows(method: Method, parcels: pa.Table) -> tuple[pa.Table, np.n
         contexts = lanes["context"].cast(pa.large_binary()).combine_chunks()
         classes = method.classify(contexts, windows[chosen], lanes["lead"].to_numpy().astype(np.int64))
         doc_ids = np.repeat(lanes["doc_id"].to_numpy(), windows[chosen])
-        starts.append(ranges(places[chosen], windows[chosen])[_earliest(classes, doc_ids) < doc_ids])
-        ends.append(starts[-1] + 1)
-    first, end = merge_spans(np.concatenate(starts), np.concatenate(ends))
-    return pa.table([first & 0xFFFFFFFF, end - first], schema=_RUNS), first >> 32
+        repeated.append(ranges(places[chosen], windows[chosen])[_earliest(classes, doc_ids) < doc_ids])
+    starts = np.concatenate(repeated)
+    first, end = merge_spans(starts, starts + 1)
+    found = pa.table([first & 0xFFFFFFFF, end - first, np.zeros_like(first)], schema=_RUNS)
+    passed_on = records.select(_RUNS.names).filter(settled)
+    return pa.concat_tables([found, passed_on]), np.append(first >> 32, shards[settled])
+
+
+def _with_echoes(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of repeated windows. An echo may echo another, so each is followed to its origin by pointer jumping."""
+    first, windows, echo = (column.to_numpy().astype(np.int64) for column in runs.sort_by("first").columns)
+    starts, ends = merge_spans(first[echo == 0], (first + windows)[echo == 0])
+    first, reach, echo = first[echo > 0], np.maximum.accumulate((first + windows)[echo > 0]), echo[echo > 0]
+    # Where runs overlap, any of them will do.
+    first[1:] = np.maximum(first[1:], reach[:-1])
+    echoing, origins = ranges(first, reach - first), np.arange(reach.max(initial=0), dtype=np.uint32)
+    origins[echoing] -= np.repeat(echo.astype(np.uint32), reach - first)
+    while not np.array_equal(further := origins[origins[echoing]], origins[echoing]):
+        origins[echoing] = further
+    echoing = echoing[rows_of(np.column_stack([starts, ends]).ravel(), further) % 2 == 0]
+    more_starts, more_ends = merge_spans(echoing, echoing + 1)
+    return np.append(starts, more_starts), np.append(ends, more_ends)
+
+
+def _slices(count: int) -> Iterator[slice]:
+    """Contexts overlap many times over, so only a few are copied out at once."""
+    return (slice(at, at + _CONTEXTS_AT_ONCE) for at in range(0, count, _CONTEXTS_AT_ONCE))
 
 
 def _earliest(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

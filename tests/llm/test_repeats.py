@@ -2,19 +2,22 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections.abc import Sequence
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from caseloom.llm import queries
+from caseloom.llm import queries, repeats
 from caseloom.llm.arrays import bounds_of
+from caseloom.llm.parcels import Post, unpack
 from caseloom.llm.repeats import Sharding
-from caseloom.llm.substring_dedup import remove_repeated_words
-from caseloom.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
+from caseloom.llm.substring_dedup import _FixedBlocks, remove_repeated_words
+from caseloom.llm.suffix_dedup import _SuffixBuckets, bucket_pointers, remove_repeated_bytes
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -108,6 +111,55 @@ def test_words_of_a_patchwork(spark, as_if_large, window, sharding):
     assert_same_rows(found.selectExpr("* EXCEPT (text)", r"trim(regexp_replace(text, r'\s+', ' '))"), expected)
 
 
+def stutters(times: int) -> list[tuple]:
+    """Long texts that repeat themselves, regularly or not, with excerpts of them in earlier and later documents."""
+    generator, line = random.Random(6), prose(2, 14) + "\n"
+    coin_tosses = " ".join(generator.choices("01", k=600))
+    long_texts = ["0 " * 14 * times, line * times, f"{coin_tosses} {prose(3, 5)} " * (times // 50)]
+    excerpts = ["0 " * 30, line[20:] + line[:40], coin_tosses[100:200], (line * 3)[9:]]
+    return [*zip([5, 6, 7], long_texts), *zip([1, 2, 3, 9], excerpts)]
+
+
+@pytest.mark.parametrize("sharding", ["usual", "relayed"])
+def test_texts_that_repeat_themselves(spark, sharding):
+    rows = stutters(1500)
+    for remove, units, window in [(remove_repeated_bytes, as_bytes, 50), (remove_repeated_words, as_words, 13)]:
+        found = remove(documents(spark, rows), window, SHARDINGS[sharding]).select("doc_id", "spans")
+        assert_same_rows(found, [(doc_id, repr(spans)) for doc_id, _, spans, _ in removed_by_hand(units(rows), window)])
+
+
+def contexts_sent(method, rows) -> pa.Table:
+    """What a shard sends if every anchor that two of its documents have is hot."""
+    (doc_ids, texts), post = zip(*rows), Post(1, 2)
+
+    def visit(mail: pa.Table) -> repeats._Shard:
+        mail = mail.append_column("copy_key", pa.nulls(len(mail), pa.int64()))
+        return repeats._Shard(method, post, 0, pa.table({"doc_id": doc_ids, "row_key": doc_ids, "text": texts}), mail)
+
+    sightings = visit(pa.table({"payload": pa.array([], pa.binary())})).sightings()
+    shared = post.pack(*repeats._shared_anchors(1, sightings), 0)
+    return unpack(visit(shared).contexts(), repeats._CONTEXTS)[0]
+
+
+@pytest.mark.parametrize("method", [_FixedBlocks(13), _SuffixBuckets(50)], ids=["words", "bytes"])
+def test_records_follow_distinct_contexts_and_memory_the_text(method):
+    few = contexts_sent(method, stutters(1000))
+    tracemalloc.start()
+    many = contexts_sent(method, stutters(10_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(many["context"].drop_null()) == len(few["context"].drop_null()) < 1000
+    assert len(contexts_sent(method, [row for row in stutters(10_000) if row[0] != 7])) < 1000
+    assert peak < 100 * sum(len(text) for _, text in stutters(10_000))
+
+
+def test_a_relay_passes_on_one_of_the_contexts_that_many_shards_send():
+    passage = prose(1, 13)
+    arrived = pa.concat_tables(contexts_sent(_FixedBlocks(13), [(n, passage), (100 + n, passage)]) for n in (4, 2, 9))
+    records, staying = repeats._settle_on_the_way(arrived)
+    assert records.filter(records["context"].is_valid())["doc_id"].to_pylist() == [2] and staying.sum() == 2
+
+
 def test_a_task_can_work_through_several_shards(spark, monkeypatch):
     expected = remove_repeated_words(documents(spark, patchwork())).toArrow()
     monkeypatch.setattr("caseloom.llm.corpus._MAX_TASKS", 3)
