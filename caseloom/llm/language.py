@@ -1,6 +1,7 @@
 """Language identification: averaged embeddings of hashed subwords, a linear softmax, and calibrated rejection."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -30,14 +31,16 @@ _BUCKET_BITS = 17
 _BATCH_BYTES = 1 << 18
 _SNIPPETS_PER_STEP = 32
 _HELD_BACK_EVERY = 5
-_LEAD_OVER_GUESS = 0.2
+_CALIBRATION_SNIPPETS = 4000
 
 
 @dataclass(frozen=True)
 class Training:
     """The model is fitted on at most ``max_documents`` labelled excerpts of at most ``excerpt_chars`` characters.
 
-    The languages share that bound equally, so a rare one is learned too.
+    The languages share that bound equally, so a rare one is learned too. Their commonest subwords count as familiar, as
+    many as make up ``familiar_share`` of each one's text. Rejection is calibrated for a corpus of which
+    ``foreign_share`` is in other languages.
     """
 
     max_documents: int = 8000
@@ -45,9 +48,29 @@ class Training:
     dimensions: int = 16
     steps_per_language: int = 200
     learning_rate: float = 2.0
+    familiar_share: float = 0.95
+    foreign_share: float = 0.02
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Rejection:
+    """A softmax only says which known language is nearest. How many subwords are familiar says whether it is near.
+
+    A long text is foreign if that share is below ``limit``. The shorter it is, the more the ``prior`` log odds count.
+    The default has no opinion, and rejects nothing.
+    """
+
+    prior: float = 1.0
+    limit: float = 0.0
+    scale: float = 0.0
+    half_evidence: float = 1.0
+
+    def log_odds(self, familiar: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """That a text with this share of familiar subwords, among so many, is in a known language."""
+        return self.prior + (familiar - self.limit) * self.scale * counts / (counts + self.half_evidence)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Averaging forgets how long a text was. Calibration restores that: logits are multiplied by a factor that
@@ -56,18 +79,14 @@ class LanguageModel:
     languages: list[str]
     embeddings: np.ndarray
     weights: np.ndarray
+    familiar: np.ndarray
     scale: float = 1.0
     half_evidence: float = 1.0
+    rejection: Rejection = Rejection()
 
     def probabilities(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _softmax(means @ self.weights * (self.scale * counts / (counts + self.half_evidence))[:, None])
 
-    def least_score(self, min_confidence: float) -> float:
-        if not self.languages:
-            return 0.0
-        guess = 1 / len(self.languages)
-        return max(min_confidence, guess + _LEAD_OVER_GUESS * (1 - guess))
-
     def compact(self) -> "LanguageModel":
         """An equivalent model. Averaging is linear, so with few languages their logits make a narrower embedding."""
         if len(self.languages) >= self.embeddings.shape[1]:
@@ -75,24 +94,28 @@ class LanguageModel:
         logits = np.asfortranarray(self.embeddings @ self.weights, np.float32)
         return replace(self, embeddings=logits, weights=np.eye(len(self.languages)))
 
-    def predict(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-        """The likeliest language of each text, and its probability."""
+    def predict(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its probability, and whether the text is likelier in none of them."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        foreign = np.zeros(len(texts), bool)
         if self.languages:
             for rows in by_bytes(texts, _BATCH_BYTES):
                 features = _Subwords.of(texts[rows])
-                chances = self.probabilities(*features.means(self.embeddings, features.codes, features.text_bounds))
+                tables = [*self.embeddings.T, self.familiar]
+                means, counts = features.means(tables, features.codes, features.text_bounds)
+                chances = self.probabilities(means[:, :-1], counts)
                 has_letter = pc.match_substring_regex(texts[rows], r"\pL").to_numpy(zero_copy_only=False)
                 best[rows] = np.where(has_letter, chances.argmax(1), len(self.languages))
                 score[rows] = chances.max(1) * has_letter
-        return pa.array([*self.languages, UNDETERMINED]).take(best), score
+                foreign[rows] = ~has_letter | (self.rejection.log_odds(means[:, -1], counts) < 0)
+        return pa.array([*self.languages, UNDETERMINED]).take(best), score, foreign
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``. Only ``text`` is read, all of it.
 
-    A text is rejected if its score is below ``min_confidence``, or hardly above that of a guess. One that mixes two
-    known languages thus stays. A rejected text still gets its likeliest language, the alphabetically first in a tie.
+    A text is rejected if it is likelier to be in a language that the model has not learned. One that mixes known
+    languages thus stays. A rejected text still gets its likeliest language, the alphabetically first in a tie.
     A null or empty text, or one without a letter, is ``und``, scores 0 and is rejected. A model that had nothing to
     learn from calls everything ``und`` and rejects nothing.
 
@@ -100,44 +123,23 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
     named like the three results are replaced. An empty table gives an empty result.
     """
     limit_arrow_batches(docs.sparkSession)
-    model = model.compact()
+    model, results = model.compact(), ["lang_pred", "score", "rejected"]
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def language(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(model.predict(whole_texts(texts)), ["lang_pred", "score"])
+        return pa.StructArray.from_arrays(model.predict(whole_texts(texts)), results)
 
     found = language("text")
-    predicted = docs.withColumns({"lang_pred": found.lang_pred, "score": found.score})
-    return predicted.withColumn("rejected", F.col("score") < model.least_score(min_confidence))
+    return docs.withColumns({name: found[name] for name in results})
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit on ``text`` and ``lang`` by stochastic gradient descent, and calibrate on a held-back fifth.
 
-    Rows without a ``lang`` or without a word teach nothing and are passed over.
+    Rows without a ``lang`` or without a letter teach nothing and are not drawn. If no language has five texts, nothing
+    can be held back, and no text with a letter is rejected.
     """
-    sample, random = _sample(labelled, training), np.random.default_rng(training.seed)
-    features = _Subwords.of(whole_texts(sample["text"]))
-    rows = np.flatnonzero(np.diff(features.text_bounds))
-    languages, labels = np.unique(sample["lang"].to_numpy()[rows], return_inverse=True)
-    # Embeddings start at zero, so subwords that training never saw favour no language.
-    embeddings = np.zeros((1 << _BUCKET_BITS, training.dimensions), np.float32)
-    weights = random.normal(0, 2 / np.sqrt(training.dimensions), (training.dimensions, len(languages)))
-    model = LanguageModel(languages.tolist(), embeddings, weights)
-    if not model.languages:
-        return model
-
-    held_back = np.zeros(len(rows), bool)
-    for label in range(len(languages)):
-        held_back[np.flatnonzero(labels == label)[_HELD_BACK_EVERY - 1 :: _HELD_BACK_EVERY]] = True
-    steps = training.steps_per_language * len(languages)
-    for step, picks in enumerate(random.choice(np.flatnonzero(~held_back), (steps, _SNIPPETS_PER_STEP))):
-        buckets, bounds = features.buckets_of(*features.snippets(rows[picks], 24, random))
-        _descend(model, buckets, bounds, labels[picks], training.learning_rate * (1 - step / steps))
-    if not held_back.any():
-        return model
-    picks = random.choice(np.flatnonzero(held_back), 4000)
-    return _calibrated(model, *features.means(embeddings, *features.snippets(rows[picks], 200, random)), labels[picks])
+    return _fit(_sample(labelled, training), training)
 
 
 @dataclass(frozen=True)
@@ -177,20 +179,29 @@ class _Subwords:
         sizes = self.word_bounds[codes + 1] - self.word_bounds[codes]
         return self.buckets[ranges(self.word_bounds[codes], sizes)], bounds_of(sizes)[bounds]
 
-    def means(self, embeddings: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mean embedding of each run of words, and its number of subwords. Distinct words are summed once."""
+    def means(self, tables: Sequence[np.ndarray], codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each run of words, every table's mean over its subwords, and their number. Words are summed once."""
         counts = row_sums(np.diff(self.word_bounds)[codes], bounds)
-        means, filled = np.zeros((len(counts), embeddings.shape[1])), np.flatnonzero(counts)
+        means, filled = np.zeros((len(counts), len(tables))), np.flatnonzero(counts)
         buckets, codes = self.buckets.astype(np.intp), codes.astype(np.intp)
-        for dimension, values in enumerate(embeddings.T):
+        for dimension, values in enumerate(tables):
             per_word = np.add.reduceat(values.take(buckets), self.word_bounds[:-1])
             means[filled, dimension] = np.add.reduceat(per_word.take(codes), bounds[filled]) / counts[filled]
         return means, counts
 
+    def commonest(self, rows: np.ndarray, share: float) -> np.ndarray:
+        """Which buckets make up ``share`` of the subwords of these texts, from the most frequent on."""
+        codes = self.codes[ranges(self.text_bounds[rows], np.diff(self.text_bounds)[rows])]
+        per_word = np.bincount(codes, minlength=len(self.word_bounds) - 1)
+        counts = np.bincount(self.buckets, np.repeat(per_word, np.diff(self.word_bounds)), 1 << _BUCKET_BITS)
+        falling = np.sort(counts)[::-1]
+        return counts >= falling[np.searchsorted(falling.cumsum(), share * counts.sum())]
+
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     """Rows are drawn by a hash, so the sample does not depend on how the table is stored."""
-    rows = labelled.where("lang IS NOT NULL").selectExpr("lang", "text", "xxhash64(doc_id) AS draw")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\pL"))
+    rows = usable.selectExpr("lang", "text", "xxhash64(doc_id) AS draw")
     sizes = rows.groupBy("lang").count().take(training.max_documents + 1)
     if len(sizes) > training.max_documents:
         raise ValueError("there are more languages than documents to train on")
@@ -205,6 +216,36 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     )
 
 
+def _fit(sample: pa.Table, training: Training) -> LanguageModel:
+    features, random = _Subwords.of(whole_texts(sample["text"])), np.random.default_rng(training.seed)
+    rows = np.flatnonzero(np.diff(features.text_bounds))
+    languages, labels = np.unique(sample["lang"].to_numpy()[rows], return_inverse=True)
+    # Embeddings start at zero, so subwords that training never saw favour no language.
+    embeddings = np.zeros((1 << _BUCKET_BITS, training.dimensions), np.float32)
+    weights = random.normal(0, 2 / np.sqrt(training.dimensions), (training.dimensions, len(languages)))
+    held_back, familiar = np.zeros(len(rows), bool), np.zeros((len(languages), len(embeddings)), bool)
+    for label in range(len(languages)):
+        held_back[np.flatnonzero(labels == label)[_HELD_BACK_EVERY - 1 :: _HELD_BACK_EVERY]] = True
+        familiar[label] = features.commonest(rows[(labels == label) & ~held_back], training.familiar_share)
+    model = LanguageModel(languages.tolist(), embeddings, weights, familiar.any(0).astype(np.float32))
+    if not model.languages:
+        return model
+
+    steps = training.steps_per_language * len(languages)
+    for step, picks in enumerate(random.choice(np.flatnonzero(~held_back), (steps, _SNIPPETS_PER_STEP))):
+        buckets, bounds = features.buckets_of(*features.snippets(rows[picks], 24, random))
+        _descend(model, buckets, bounds, labels[picks], training.learning_rate * (1 - step / steps))
+    if not held_back.any():
+        return model
+    picks = random.choice(np.flatnonzero(held_back), _CALIBRATION_SNIPPETS)
+    snippets, labels = features.snippets(rows[picks], 200, random), labels[picks]
+    # Each snippet is also seen as if its own language had not been learned, which makes it a foreign example.
+    without_each = (familiar.sum(0) > familiar).astype(np.float32)
+    shares, counts = features.means([*without_each, model.familiar], *snippets)
+    rejection = _rejection(shares[:, -1], shares[np.arange(len(labels)), labels], counts, training.foreign_share)
+    return _calibrated(replace(model, rejection=rejection), *features.means(embeddings.T, *snippets), labels)
+
+
 def _descend(model: LanguageModel, buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rate: float) -> None:
     """One step on the cross-entropy of a few snippets."""
     embeddings, weights, counts = model.embeddings, model.weights, np.diff(bounds)
@@ -227,6 +268,19 @@ def _calibrated(model: LanguageModel, means: np.ndarray, counts: np.ndarray, lab
     return min((replace(model, scale=scale, half_evidence=half) for scale, half in grid), key=loss)
 
 
+def _rejection(known: np.ndarray, foreign: np.ndarray, counts: np.ndarray, foreign_share: float) -> Rejection:
+    """The limit and factors under which these shares of familiar subwords are likeliest to be known and foreign."""
+
+    def loss(candidate: Rejection) -> float:
+        wrongly_rejected = np.logaddexp(0, -candidate.log_odds(known, counts)).mean()
+        wrongly_kept = np.logaddexp(0, candidate.log_odds(foreign, counts)).mean()
+        return (1 - foreign_share) * wrongly_rejected + foreign_share * wrongly_kept
+
+    prior, limits = np.log(1 / foreign_share - 1), np.linspace(foreign.mean(), known.mean(), 9)[1:-1]
+    grid = product(limits, np.geomspace(8, 512, 10), np.geomspace(4, 1024, 7))
+    return min((Rejection(prior, *factors) for factors in grid), key=loss)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(1, keepdims=True))
     return odds / odds.sum(1, keepdims=True)

@@ -1,5 +1,9 @@
 """Held-out accuracy, calibration and rejection of the language model."""
 
+import re
+import string
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -37,7 +41,7 @@ def test_held_out_labels_are_never_read(spark, sample_export, tmp_path):
 def test_scores_of_short_texts_match_their_accuracy(spark, sample_export, model, words):
     docs = read_documents(spark, sample_export).where(f"{HELD_OUT} AND length(text) > 500").collect()
     snippets = [(" ".join(doc.text.split()[at : at + words]), doc.lang) for doc in docs for at in range(20, 50, 3)]
-    predicted, scores = model.predict(pa.array([text for text, _ in snippets], pa.large_string()))
+    predicted, scores, _ = model.predict(pa.array([text for text, _ in snippets], pa.large_string()))
     accuracy = np.mean([guess == lang for guess, (_, lang) in zip(predicted.to_pylist(), snippets)])
     assert accuracy > 0.75 and scores.mean() == pytest.approx(accuracy, abs=0.07)
 
@@ -54,6 +58,49 @@ def test_a_mix_of_two_known_languages_is_not_rejected(spark):
     assert identify_language(documents(spark, mixed), trained).where("rejected OR lang_pred > 'b'").isEmpty()
 
 
+def test_even_mixes_stay_with_a_model_of_just_those_two_languages(spark, sample_export):
+    docs = read_documents(spark, sample_export).where("lang IN ('de', 'fr') AND length(text) > 600")
+    halves = [[row.text[:600] for row in docs.where(docs.lang == lang).take(60)] for lang in ("de", "fr")]
+    mixed = documents(spark, list(enumerate(map(" ".join, zip(*halves)))))
+    assert identify_language(mixed, train_language_model(docs)).where("rejected").isEmpty()
+
+
+@pytest.mark.parametrize("left_out", ["es", "de"])
+def test_a_language_in_the_same_script_that_was_left_out_is_rejected(spark, sample_export, left_out):
+    docs = read_documents(spark, sample_export).selectExpr("*", f"lang = '{left_out}' AS foreign")
+    judged = identify_language(docs, train_language_model(docs.where("NOT foreign")))
+    rejected = dict(judged.selectExpr("foreign", "int(rejected)").groupBy("foreign").avg().collect())
+    assert rejected[True] >= 0.95 and rejected[False] <= 0.005
+
+
+def test_scores_equal_a_plain_mean_and_softmax(model, sample_rows):
+    texts = [*(text[: 10 + 3 * doc_id % 90] for doc_id, text in sample_rows[:150]), sample_rows[0][1], "Ünï 日本語, x"]
+    texts = [text for text in texts if any(map(str.isalpha, text))]
+    for text, language, score, rejected in zip(texts, *model.compact().predict(pa.array(texts, pa.large_string()))):
+        words = re.findall(f"[^{re.escape(string.punctuation + string.digits + string.whitespace)}]+", text.lower())
+        padded = [f" {word} ".encode() for word in words]
+        subwords = [word[at : at + size] for word in padded for size in range(2, 6) for at in range(len(word) - size + 1)]
+        buckets = [int.from_bytes(subword, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 47 for subword in subwords]
+        logits = model.embeddings[buckets].mean(0) @ model.weights
+        odds = np.exp(logits * model.scale * len(buckets) / (len(buckets) + model.half_evidence))
+        assert (language.as_py(), score) == (model.languages[odds.argmax()], pytest.approx(max(odds) / sum(odds), 1e-4))
+        assert rejected == (model.rejection.log_odds(model.familiar[buckets].mean(), len(buckets)) < 0)
+
+
+def test_a_tie_goes_to_the_alphabetically_first_language(spark, model, sample_rows):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    found = identify_language(documents(spark, sample_rows[:1]), undecided)
+    assert_same_rows(found.drop("doc_id", "text"), [(min(model.languages), 0.25, False)])
+
+
+def test_a_language_whose_texts_are_nearly_all_null_is_learned(spark):
+    rows = [(doc_id, prose(doc_id, 30, "abcdefg" if doc_id >= 5 else "tuvwxyz")) for doc_id in range(105)]
+    blanks = spark.range(1000, 201_000).selectExpr("id", "IF(id % 2 = 0, NULL, '123')", "'sparse'")
+    trained = train_language_model(documents(spark, rows, lang=["sparse"] * 5 + ["common"] * 100).union(blanks))
+    language, _, rejected = trained.predict(pa.array([prose(5000, 30, "tuvwxyz")], pa.large_string()))
+    assert language.to_pylist() == ["sparse"] and not rejected.any()
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     found = identify_language(with_clashing_columns(documents(spark, odd_rows())), model).collect()
     assert len(found) == len(odd_rows())
