@@ -45,9 +45,15 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+# A key may be cut off before its footer. Its body is runs of base64 longer than any word, and then one shorter line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:\s*+[A-Za-z0-9+/=]{24,}+)++(?:\r?\n[A-Za-z0-9+/=]++(?![^\r\n]))?)?"
+    r"(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]*KEY-----)?"
+)
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*KEY-----)?"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),

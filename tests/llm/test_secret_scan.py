@@ -98,3 +98,18 @@ def test_no_python_runs_on_the_executors(spark, sample_export, capsys):
 
 def test_empty_table(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
+
+
+def test_a_private_key_ends_where_its_base64_does(spark):
+    header, footer, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MadeUp+/" * 8
+    words = " ".join(["plain words without any punctuation"] * 100)
+    expected = {
+        f"{header}\n{words}": f"[REDACTED]\n{words}",
+        f"{header}\nOne\nword\nlines": "[REDACTED]\nOne\nword\nlines",
+        f"{header}\n{line}\n{line}\n{words}": f"[REDACTED]\n{words}",
+        f"{header}\r\n{line}\r\n{line[:9]}\r\nThanks\nall": "[REDACTED]\r\nThanks\nall",
+        f"a {header} {line} {line} AB== {footer} b": "a [REDACTED] b",
+        "\n".join([header, *[line] * 20_000, "AB==", footer, "after"]): "[REDACTED]\nafter",
+    }
+    redacted = redact_secrets(documents(spark, list(enumerate(expected))))
+    assert_same_rows(redacted, list(enumerate(expected.values())))
