@@ -28,32 +28,55 @@ from caseloom.sources.parquet import write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop what the model rejects.
 
-    Texts that are null, empty or without a letter go too. If no document has a ``lang``, all stay.
+    Texts that are null, empty or without a letter go too. A null ``lang`` only keeps a row out of training, and if no
+    document has one, all stay. A long text is judged whole, and one that ties between languages stays. Repeated rows
+    stay or go together. Other columns pass through whatever their names, and an empty table stays empty.
     """
     wrapped = docs.select("text", F.struct("*").alias("document"))
     return identify_language(wrapped, train_language_model(docs)).where("NOT rejected").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies (five-word shingles, 80% similar) keep the smallest id. Rows without an id or words stay."""
+    """Of near copies (five-word shingles, at least 80% similar) keep the smallest id.
+
+    Rows without an id, and texts that are null or have no word, are copies of nothing and stay. A long text is compared
+    whole. Rows that tie on their id, repeated or not, stay or go together. Other columns pass through whatever their
+    names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item, however short, with up to exactly a fifth of its words changed.
+
+    Null and empty texts stay, and a long one is searched whole. Ids play no part, so repeated rows stay or go together.
+    Other columns pass through whatever their names, and an empty table stays empty.
+    """
     leaks = unused_name(docs, "leaks")
     return find_leaks(docs, read_benchmark(spark, sf_dir), column=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and adjust ``n_chars`` to match. All rows stay, and a null stays null."""
+    """Replace every secret by a marker, and move ``n_chars``, if there is one, by as much as that changes the length.
+
+    All rows stay, repeated ones too, and a null stays null in any column. A long text is searched whole, and secrets
+    that start together or overlap get one marker. Other columns pass through whatever their names, and an empty table
+    stays empty.
+    """
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
     length = F.coalesce(F.length("text"), F.lit(0))
     redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens.
+
+    A null or empty text is a piece of just the end id, and a longer one than a sequence is cut without loss. Pieces of
+    equal length are placed in the order of their ids. Repeated rows and rows without an id are each packed. Other
+    columns are ignored, and an empty table gives no piece.
+    """
     return pack_documents(docs, TokenFormat(tokenizer_file(WORD_TOKENIZER), WORD_END_ID))
 
 
