@@ -2,6 +2,7 @@
 
 import random
 import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -49,6 +50,30 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_does_not(spark, req
     assert_same_rows(kept, [("tiny.example", 1), *((f"site{n}.example", 18) for n in range(12))])
 
 
+def judged_hosts(spark, sizes_and_failures: list[tuple[int, int]], rules: QualityRules = QualityRules()) -> list:
+    fates = [(host, n < failed) for host, (size, failed) in enumerate(sizes_and_failures) for n in range(size)]
+    rows = [(doc_id, prose(doc_id, 5 if fails else 60)) for doc_id, (_, fails) in enumerate(fates)]
+    judged = judge_documents(documents(spark, rows, source=[f"host{host}" for host, _ in fates]), rules)
+    return sorted(judged.groupBy("host", "host_failure_rate", "host_blocked").agg({"kept": "count_if"}).collect())
+
+
+def test_shrunk_rates_and_verdicts_equal_a_plain_computation(spark):
+    hosts = [(40, 2), (25, 5), (30, 6), (12, 1), (50, 41), (3, 2), (1, 1), (8, 7)]
+    rates = [failed / size for size, failed in hosts]
+    mean, noise = statistics.mean(rates), statistics.mean(1 / size for size, _ in hosts)
+    between_hosts = (statistics.variance(rates) - mean * (1 - mean) * noise) / (1 - noise)
+    strength = max(mean * (1 - mean) / between_hosts - 1, 0.5)
+    found = judged_hosts(spark, hosts, QualityRules(prior_strength=(0.5, 1000)))
+    for (size, failed), (_, rate, blocked, kept) in zip(hosts, found, strict=True):
+        shrunk = (failed + mean * strength) / (size + strength)
+        assert (rate, blocked, kept) == (pytest.approx(shrunk), shrunk > 0.6, 0 if shrunk > 0.6 else size - failed)
+
+
+def test_a_host_exactly_at_the_limit_is_not_blocked(spark):
+    found = judged_hosts(spark, [(10, 4), (10, 6), (10, 8)])
+    assert found[1][1:] == (0.6, False, 4) and found[2][2:] == (True, 0)
+
+
 def test_the_prior_recovers_the_distribution_of_hosts(spark):
     generator = random.Random(1)
     sizes = [generator.randint(1, 60) for _ in range(4000)]

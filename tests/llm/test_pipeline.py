@@ -1,5 +1,7 @@
 """Every stage's decisions reach the packed sequences."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -54,5 +56,24 @@ def test_each_filter_on_odd_rows_keeps_all_columns(spark, tmp_path, name, goes):
     assert_same_rows(kept, [row for row in rows_of(docs).elements() if not goes(*row[:2])])
 
 
+def test_packing_takes_every_odd_row_and_places_ties_alike_in_any_order(spark, word_tokenizer):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").toArrow()
+    tokens = Counter()
+    for doc_id, text in odd_rows():
+        tokens[doc_id] += len(word_tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    assert_same_rows(pieces.group_by("doc_id").aggregate([("length", "sum")]), list(tokens.items()))
+    assert_same_rows(corpus_pipeline.pack_sequences(spark, documents(spark, odd_rows()[::-1]), ""), pieces)
+
+
+def test_the_character_count_follows_a_redaction_and_may_be_absent(spark):
+    # The password is made up for the test.
+    docs = documents(spark, [(1, "é password=hunter22 z"), (2, "password=hunter22"), (3, None)])
+    counted = docs.selectExpr("*", "IF(doc_id = 2, NULL, 21L) AS n_chars")
+    expected = [(1, "é [REDACTED] z", 14), (2, "[REDACTED]", None), (3, None, 21)]
+    assert_same_rows(corpus_pipeline.hide_secrets(spark, counted, ""), expected)
+    assert_same_rows(corpus_pipeline.hide_secrets(spark, docs, ""), [row[:2] for row in expected])
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [])).collect() == []
