@@ -1,4 +1,4 @@
-"""Operators that turn a text corpus into training data: filtering, deduplication, tokenizing and packing."""
+"""Operators that turn a text corpus into training data: filtering, deduplication, transforms and packing."""
 
 import sys
 

@@ -81,7 +81,7 @@ def keep_bitmaps(docs: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFram
 
 
 def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The second half of ``remove_repeated_lines``. Texts are shuffled only if the bitmaps are too many to broadcast."""
+    """The second half of ``remove_repeated_lines``. Texts are shuffled only if the bitmaps cannot be broadcast."""
     limit_arrow_batches(docs.sparkSession)
     bitmap, text = unused_name(docs, "bitmap"), F.coalesce("text", F.lit(""))
     wrapped = bitmaps.select(F.struct("*").alias(bitmap))

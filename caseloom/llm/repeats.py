@@ -48,7 +48,7 @@ from caseloom.runtime.scratch import materialize
 _RESULT = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _SIGHTINGS = pa.schema({"anchor": pa.uint32(), "times": pa.uint16(), "spread": pa.bool_(), "indexed": pa.bool_()})
 _SHARED = pa.schema({"anchor": pa.uint32(), "hot": pa.bool_()})
-# Windows that are repeated. With an ``echo``, they equal those so many units earlier and are repeated only if these are.
+# Repeated windows. With an ``echo``, they equal those so many units earlier and are repeated only if these are.
 _RUNS = pa.schema({"first": pa.uint32(), "windows": pa.uint32(), "echo": pa.uint32()})
 _CONTEXTS = pa.schema(
     [*_RUNS, ("lead", pa.uint16()), ("lane", pa.uint8()), ("doc_id", pa.int64()), ("context", pa.binary())]

@@ -79,7 +79,7 @@ def test_scores_equal_a_plain_mean_and_softmax(model, sample_rows):
     for text, language, score, rejected in zip(texts, *model.compact().predict(pa.array(texts, pa.large_string()))):
         words = re.findall(f"[^{re.escape(string.punctuation + string.digits + string.whitespace)}]+", text.lower())
         padded = [f" {word} ".encode() for word in words]
-        subwords = [word[at : at + size] for word in padded for size in range(2, 6) for at in range(len(word) - size + 1)]
+        subwords = [word[at : at + n] for word in padded for n in range(2, 6) for at in range(len(word) - n + 1)]
         buckets = [int.from_bytes(subword, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 47 for subword in subwords]
         logits = model.embeddings[buckets].mean(0) @ model.weights
         odds = np.exp(logits * model.scale * len(buckets) / (len(buckets) + model.half_evidence))

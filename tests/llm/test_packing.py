@@ -104,11 +104,12 @@ def test_only_a_document_longer_than_a_sequence_is_cut(spark, form):
     assert_same_rows(pieces.drop("ids"), [(1, 0, 0, 128), (2, 0, 0, 128), (2, 1, 128, 1)])
 
 
-def test_matrices_of_the_sample_corpus_equal_a_plain_best_fit_packing(spark, sample_export, sample_rows, byte_tokenizer):
+def test_the_sample_corpus_equals_a_plain_best_fit_packing(spark, sample_export, sample_rows, byte_tokenizer):
     pieces, bins = expected_pieces(sample_rows, byte_tokenizer, queries.BYTE_END_ID, 4096), []
     for doc_id, piece, ids in sorted(pieces, key=lambda entry: (-len(entry[2]), *entry[:2])):
         # Of equally tight bins, the one that was added to last comes first.
-        tightest = max((held for held in bins if len(held[1]) + len(ids) <= 4096), key=lambda b: len(b[1]), default=None)
+        roomy = (held for held in bins if len(held[1]) + len(ids) <= 4096)
+        tightest = max(roomy, key=lambda held: len(held[1]), default=None)
         names, held_ids = bins.pop(bins.index(tightest)) if tightest else ((), ())
         bins.insert(0, ((*names, (doc_id, piece)), held_ids + ids))
     found = [

@@ -61,7 +61,8 @@ def test_components_a_trillion_times_weaker_than_the_first_are_still_found(spark
     rows = embeddings(spark, vectors).repartition(3)
     fit = fit_whitening(rows)
     assert np.allclose(np.sqrt(fit.variances * 600), spreads, rtol=1e-3, atol=0)
-    assert np.abs(fit.components @ rotation.T) == pytest.approx(np.eye(7), abs=1e-3) and identity_error(rows, fit) < 1e-3
+    assert np.abs(fit.components @ rotation.T) == pytest.approx(np.eye(7), abs=1e-3)
+    assert identity_error(rows, fit) < 1e-3
     # The covariance matrix has lost the weakest by many orders of magnitude.
     assert abs(np.linalg.eigvalsh(np.cov(vectors.T))[0]) > 1000 * fit.variances[-1]
 
