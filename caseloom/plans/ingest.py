@@ -77,7 +77,8 @@ def ingest_with_refresh(
     that loses an event to another.
     """
     draft = Draft(spark, source, output, reads=TRACKER_TABLES)
-    stored = draft.base.tracker
+    draft.keep_filed()
+    stored = draft.preview().tracker
     pack.check(stored)
     named = _merge_feeds(draft, feeds)
     merged = draft.preview().tracker.prepared()

@@ -152,7 +152,7 @@ def ingest_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the tracker and update it from the feeds, then fetch the ``one`` case last named and all that are ``due``."""
+    """Store the tracker and apply the feeds, then fetch the ``one`` case last named and all that are ``due``."""
     output = scratch_folder(spark)
     store_tracker(spark, folder, output)
     updated = ingest.ingest_feeds(spark, folder, folder, output)

@@ -92,6 +92,7 @@ def stage_incremental(
     if draft.adopt(work):
         return StagedRun(draft, run_time, cursor, found_work=True)
 
+    draft.keep_filed()
     cases = _due_with_new_export(draft, pack, cursor, export_wins)
     if cases.enrollments.size:
         draft.link(VALUES_BEFORE_RULES, VALUES)
@@ -121,7 +122,7 @@ def run_incremental(
 
 
 def _due_with_new_export(draft: Draft, pack: RulePack, since: datetime | None, export_wins: bool) -> Selection:
-    tracker, disputed = draft.base.tracker.prepared(), None
+    tracker, disputed = draft.preview().tracker.prepared(), None
     pack.check(tracker)
     if draft.unread:
         disputed = take_in_export(draft, export_wins)

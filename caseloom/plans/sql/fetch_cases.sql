@@ -7,7 +7,8 @@ requests AS (
 ),
 lists AS (
     SELECT programstageinstanceid,
-           list(struct_pack(dataelementid, value, flag, storedby, created, lastupdated) ORDER BY dataelementid) AS entries
+           list(struct_pack(dataelementid, value, flag, storedby, created, lastupdated)
+                ORDER BY dataelementid) AS entries
     FROM {{merge_values}}
     GROUP BY ALL
 )

@@ -1,4 +1,4 @@
--- No rule of individual care writes a field that an earlier one reads, so all sources can be taken from the final table.
+-- No rule of individual care writes a field that an earlier one reads, so the final table has all the sources.
 WITH changes AS MATERIALIZED (FROM {{rule_pack_changes}}),
 upserts AS (FROM changes WHERE op = 'upsert'),
 final_values AS MATERIALIZED {{applied_values}},

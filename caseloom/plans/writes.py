@@ -81,19 +81,19 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
 
     The first time, the output gets a whole copy of each table. After that only changed rows are written.
     """
-    current = draft.preview()
+    current, events, values = draft.preview(), cases.tracker.events, element_values(cases.tracker, *codes)
 
     def write_values() -> None:
         if draft.holds(VALUES):
-            patch_values(draft, VALUES, edited_rows(element_values(cases.tracker, *codes), changes), changes)
+            patch_values(draft, VALUES, edited_rows(values, changes), changes)
         else:
-            draft.take_over(VALUES, apply_edits(current.read(VALUES), changes), edited=changes)
+            draft.take_over(VALUES, apply_edits(current.read(VALUES), changes), edited=changes, among=values)
 
     def write_events() -> None:
         if draft.holds(EVENTS):
-            draft.upsert(EVENTS, raise_event_stamps(cases.tracker.events, changes).where("advanced"))
+            draft.upsert(EVENTS, raise_event_stamps(events, changes).where("advanced"))
         else:
-            draft.take_over(EVENTS, raise_event_stamps(current.read(EVENTS), changes), edited=changes)
+            draft.take_over(EVENTS, raise_event_stamps(current.read(EVENTS), changes), edited=changes, among=events)
 
     together(draft.spark, write_values, write_events)
 

@@ -13,7 +13,6 @@ from caseloom.operators.events import stage_events
 from caseloom.operators.facts import Field
 from caseloom.operators.values import element_values
 from caseloom.rules.case import Case, Rule, UnappliedWrite
-from caseloom.runtime.scratch import materialize
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, STAGE, VALUE_KEY
 from caseloom.sources.tracker import Tracker
 

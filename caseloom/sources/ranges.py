@@ -116,8 +116,9 @@ def _open(spark: SparkSession, path: str, ddl: str, column: str) -> _Ranged:
 def _write_ranges(rows: DataFrame, order: Sequence[str], ranges: int, path: str) -> None:
     order = list(dict.fromkeys(order))
     numbered = rows.repartitionByRange(ranges, *order).withColumn(RANGE, F.spark_partition_id())
-    # A dictionary is read whole with any of its pages, and one of times would hold most of a file's bytes.
-    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    # A dictionary is read whole with any of its pages, and those of ids and times would hold most of a file's bytes.
+    varied = [name for name, kind in rows.dtypes if name in order[:2] or kind == "timestamp_ntz"]
+    plain = {f"parquet.enable.dictionary#{name}": False for name in varied}
     writer = numbered.sortWithinPartitions(RANGE, *order).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
     writer.options(**plain).partitionBy(RANGE).parquet(path)
 

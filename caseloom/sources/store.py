@@ -30,7 +30,7 @@ from caseloom.runtime.keys import KeySet, Lookup
 from caseloom.runtime.parallel import together
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUES, Table
 from caseloom.sources.parquet import file_name, no_rows, verify_schema
-from caseloom.sources.ranges import range_count, read_part, write_part
+from caseloom.sources.ranges import filing_column, range_count, read_part, write_part
 from caseloom.sources.tracker import Tracker
 
 # When more increments than this have been merged equally often, they are merged into one. A row is thus rewritten
@@ -177,6 +177,7 @@ class Draft:
         self.base.verify(*reads)
         self._attempt = f"{self._output.uri}/data/{uuid.uuid4().hex}"
         self._parts = dict(self.base.manifest.parts)
+        self._recurring = False
 
     def preview(self) -> Snapshot:
         """The tables with everything written so far."""
@@ -188,38 +189,52 @@ class Draft:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        rows, current, size = rows.select(*table.columns), self.preview(), 0
-        if table.filed_by and (parts := current.parts(table)):
-            size = _read_parts(self.spark, table, parts).count()
-        if ENROLLMENT in table.filed_by and ENROLLMENT not in table.columns and range_count(self.spark, size) > 1:
+        rows, current = rows.select(*table.columns), self.preview()
+        size = self._size_if_large(table, current.parts(table))
+        if size and ENROLLMENT in table.filed_by and ENROLLMENT not in table.columns:
             # This only decides where rows lie, so it may be out of date, and any number does for an unknown event.
             owners = current.read(replace(EVENTS, optional=True)).select(EVENT, ENROLLMENT)
             rows = rows.join(owners, EVENT, "left").withColumn(ENROLLMENT, F.coalesce(ENROLLMENT, EVENT))
-        self._parts[table.name] = [self._write(table, rows, size=size if range_count(self.spark, size) > 1 else None)]
+        self._parts[table.name] = [self._write(table, rows, size=size)]
         return self.preview().read(table)
 
-    def take_over(self, table: Table, rows: DataFrame, edited: DataFrame) -> None:
+    def take_over(self, table: Table, rows: DataFrame, edited: DataFrame, among: DataFrame | None = None) -> None:
         """Make ``rows`` the output's first own copy of a source table, from which they differ at the ``edited`` keys.
 
-        The source's rows at those keys are set aside, so that ``as_exported(table)`` outlasts the export's files.
+        The source's rows at those keys, which may be known to lie ``among`` fewer, are set aside. So the table
+        ``as_exported`` outlasts the export's files without being stored a second time.
         """
-        exported, before = as_exported(table), self.preview()
+        exported, source_rows = as_exported(table), self.preview().read(table) if among is None else among
 
         def write_displaced() -> str:
             keys = KeySet.of(edited.select(*table.key))
-            return self._write(exported, _increment(table, before.read(table, keys).distinct(), keys.rows))
+            return self._write(exported, _increment(exported, keys.narrow(source_rows).distinct(), keys.rows))
 
-        _, displaced = together(self.spark, lambda: self.replace(table, rows), write_displaced)
+        copy = table if self._recurring else replace(table, filed_by=())
+        _, displaced = together(self.spark, lambda: self.replace(copy, rows), write_displaced)
         self._parts[exported.name] = [*self._parts[table.name], displaced]
 
     def hold(self, *tables: Table) -> None:
-        """Copy those of the source's ``tables`` unchanged of which the output has no copy yet."""
+        """Give the output its own filed copy of each of ``tables``, unless it has one."""
 
         def copy(table: Table) -> None:
-            self.replace(table, self.preview().read(table).distinct())
-            self.link(as_exported(table), table)
+            current = self.preview()
+            first = current.parts(table)[0]
+            if not self.holds(table):
+                self.replace(table, current.read(table).distinct())
+                self.link(as_exported(table), table)
+            elif not filing_column(first) and self._size_if_large(table, [first]):
+                self.replace(table, current.read(table))
 
-        together(self.spark, *(partial(copy, table) for table in tables if not self.holds(table)))
+        together(self.spark, *(partial(copy, table) for table in tables))
+
+    def keep_filed(self) -> None:
+        """File the output's events and values by case, both those it holds and those that this draft takes over.
+
+        That costs a table two more shuffles, once, which only a job that recurs earns back.
+        """
+        self._recurring = True
+        self.hold(*filter(self.holds, _EDITED_BY_JOBS))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as stored."""
@@ -281,10 +296,9 @@ class Draft:
             editions |= copied
         elif new_input is not NewInput.TAKE_IN or published.batches:
             if moved or not all(map(self._has_same_content, unread)):
-                advice = "use a new output" if published.batches else "let a scheduled run take it in or use a new output"
                 raise UnreadInput(
-                    f"{self._output.uri} holds tables from an earlier state of {published.source}; "
-                    f"to read {source} as it is now, {advice}"
+                    f"{self._output.uri} holds tables from an earlier state of {published.source}; to read {source} as "
+                    f"it is now, {'' if published.batches else 'let a scheduled run take it in or '}use a new output"
                 )
             unread = []
         followed = {table.name for table in TRACKER_TABLES if not self.holds(table)}
@@ -297,6 +311,11 @@ class Draft:
         copied = Snapshot(self.spark, self._published).read(as_exported(table))
         return unmatched_rows(table, copied, self.source.read(table)).isEmpty()
 
+    def _size_if_large(self, table: Table, parts: Sequence[str]) -> int | None:
+        """The number of rows in ``parts``, if so many of ``table`` would be filed in ranges."""
+        size = _read_parts(self.spark, table, parts).count() if table.filed_by and parts else 0
+        return size if range_count(self.spark, size) > 1 else None
+
     def _parking_place(self, work: str) -> str:
         identity = json.dumps([asdict(self.base.manifest), work], sort_keys=True)
         return f"parked/{hashlib.sha256(identity.encode()).hexdigest()}"

@@ -5,8 +5,11 @@ be the second. Rules therefore always read the *entered* tables, which none of t
 a case's latest refresh replace those of the one before.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from caseloom.operators.differences import unmatched_rows
 from caseloom.operators.edits import apply_edits, raise_event_stamps
 from caseloom.operators.enrollments import Selection, in_program, select_cases
 from caseloom.plans.writes import RULE_CHANGES, apply_changes, store_changes
@@ -38,7 +41,8 @@ def tracker_over(draft: Draft, events: Table, values: Table) -> Tracker:
 
 def first_refresh(draft: Draft, touched: DataFrame, pack: RulePack) -> None:
     """Publish the entered tables, with the changes for the ``touched`` enrollments on top."""
-    cases, changes = _derive(draft, touched, pack)
+    derived = partial(_derive, draft, touched, pack)
+    (cases, changes), _ = together(draft.spark, derived, lambda: draft.hold(ENTERED_VALUES))
     draft.link(VALUES, ENTERED_VALUES)
     draft.link(EVENTS, ENTERED_EVENTS)
     together(
@@ -53,27 +57,29 @@ def later_refresh(
 ) -> None:
     """Withdraw the changes of the ``outdated`` enrollments, and derive the ``touched`` ones among them again.
 
-    Whatever that alters is published, together with the ``events`` and ``values``, given by key, that were entered.
+    Only what that alters is written, together with the ``events`` and ``values``, given by key, that were entered.
+    Their former and present enrollments must be among the outdated ones.
     """
 
-    def standing_keys() -> DataFrame:
-        return materialize(draft.base.read(STANDING_CHANGES, KeySet.of(outdated)).select(*VALUE_KEY))
+    def standing_changes() -> DataFrame:
+        return materialize(draft.base.read(STANDING_CHANGES, KeySet.of(outdated)))
 
-    (_, changes), withdrawn = together(draft.spark, lambda: _derive(draft, touched, pack), standing_keys)
-    draft.upsert(STANDING_CHANGES, changes, dropping=withdrawn)
-    current, rule_keys = draft.preview(), changes.select(*VALUE_KEY).union(withdrawn)
+    (_, changes), withdrawn = together(draft.spark, partial(_derive, draft, touched, pack), standing_changes)
+    altered = KeySet.of(unmatched_rows(STANDING_CHANGES, withdrawn, changes).select(*VALUE_KEY))
+    current = draft.preview()
 
     def publish_values() -> None:
-        keys = KeySet.of(rule_keys.union(values.select(*VALUE_KEY)))
-        edited = apply_edits(current.read(ENTERED_VALUES, keys), current.read(STANDING_CHANGES, keys))
-        draft.upsert(VALUES, edited, dropping=keys.rows)
+        keys = KeySet.of(altered.rows.union(values.select(*VALUE_KEY)))
+        draft.upsert(VALUES, apply_edits(current.read(ENTERED_VALUES, keys), keys.narrow(changes)), dropping=keys.rows)
 
     def publish_events() -> None:
-        keys = KeySet.of(rule_keys.select(EVENT).union(events))
-        raised = raise_event_stamps(current.read(ENTERED_EVENTS, keys), current.read(STANDING_CHANGES, keys))
-        draft.upsert(EVENTS, raised)
+        keys = KeySet.of(altered.rows.select(EVENT).union(events))
+        draft.upsert(EVENTS, raise_event_stamps(current.read(ENTERED_EVENTS, keys), keys.narrow(changes)))
+
+    def replace_standing() -> None:
+        draft.upsert(STANDING_CHANGES, altered.narrow(changes), dropping=altered.rows)
 
-    together(draft.spark, publish_values, publish_events)
+    together(draft.spark, publish_values, publish_events, replace_standing)
 
 
 def _derive(draft: Draft, touched: DataFrame, pack: RulePack) -> tuple[Selection, DataFrame]:

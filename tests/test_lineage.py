@@ -49,11 +49,11 @@ class LastOrMatches(CaseRule):
 
 def test_a_new_kind_of_rule_is_traced_and_a_row_read_twice_counts_once(spark, tmp_path):
     score = Field("IndConsult1", "TK_MH12")
-    rules = [
+    rules = tuple(
         LastOrMatches(source=score, equals=equals, target=Field("IndClosure1", code))
         for code, equals in [("TK_MH2", None), ("TK_MH3", "20"), ("TK_MH4", "12")]
-    ]
-    lineage = trace_pack(open_tracker(spark, traced_case().export(tmp_path)), pack=RulePack("IndivCare01", tuple(rules)))
+    )
+    lineage = trace_pack(open_tracker(spark, traced_case().export(tmp_path)), pack=RulePack("IndivCare01", rules))
     expected = [("12/3", 11), ("12/3", 12), ("12/3", 13), ("12/1", 11), ("12/1", 13), ("12/1", 13)]
     assert_same_rows(lineage.select("value", "source_event"), expected)
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from caseloom.plans import ingest, maintenance
 from caseloom.plans.fetch import case_records, store_tracker
-from caseloom.plans.refresh import run_incremental
+from caseloom.plans.refresh import run_incremental, run_pack
 from caseloom.plans.writes import RULE_CHANGES
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
@@ -190,6 +190,14 @@ def test_a_later_run_scans_its_due_cases(spark, export, output, tmp_path, watch_
     assert scanned[VALUES.name] and max(scanned.values()) <= 20
 
 
+def test_a_one_off_job_leaves_the_filing_to_the_first_scheduled_run(spark, export, output):
+    once = run_pack(spark, export, output, pack=COUNTS)
+    scheduled = run_incremental(spark, export, output, at("03-01"), COUNTS)
+    for table in (EVENTS, VALUES):
+        assert [filing_column(outcome.parts(table)[0]) for outcome in (once, scheduled)] == [None, ENROLLMENT]
+        assert_same_rows(scheduled.read(table), once.read(table))
+
+
 @pytest.mark.parametrize(
     "job",
     [

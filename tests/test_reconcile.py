@@ -123,7 +123,8 @@ def test_an_export_that_wins_says_which_results_it_drops(run, caplog):
     run(three_cases(), "02-01")
     second = run(three_cases().visit(12, CONSULTATION, "01-06", stamp="02-15"), "03-01", export_wins=True)
     assert counts(second) == {10: "2", 30: "9"}
-    assert_same_rows(second.read(DISCARDED_RESULTS).select(EVENT, "own_value").dropna(), [(10, "1"), (20, "2"), (30, "3")])
+    discarded = second.read(DISCARDED_RESULTS).select(EVENT, "own_value").dropna()
+    assert_same_rows(discarded, [(10, "1"), (20, "2"), (30, "3")])
     assert "lacks 6 earlier results" in caplog.text
 
 
