@@ -96,7 +96,7 @@ class Sieve:
 
     @classmethod
     def of(cls, entries: DataFrame, count: int) -> "Sieve":
-        """From ``count`` rows of ``hash`` and ``length_class``. Only the finished slots reach the driver."""
+        """From ``count`` rows of ``hash`` and ``length_class``. Only the finished slots are collected."""
         bits = min(count.bit_length() + 3, _MAX_SIEVE_BITS)
         slots = f"explode(array(shiftrightunsigned(hash, {64 - bits}), hash & {(1 << bits) - 1})) AS slot"
         filled = (

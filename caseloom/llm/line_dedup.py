@@ -115,7 +115,7 @@ def _occurrences(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _end_lines(ordered: DataFrame) -> _EndLines:
-    """Two rows per partition reach the driver. A document whose occurrences straddle a boundary counts once."""
+    """Two rows per partition are collected. A document whose occurrences straddle a boundary counts once."""
     schema = "high long, low long, first_doc long, first_position long, last_doc long, documents long"
     totals, last_docs = {}, {}
     for high, low, *first, last_doc, documents in sorted(ordered.mapInArrow(_end_runs, schema).collect()):

@@ -3,7 +3,7 @@
 A covariance matrix squares the condition number, which costs the weak components all their digits. Here each pass
 divides the centred rows by the triangular factors found so far and sums the Gram matrix of what is left, whose Cholesky
 factor is the next. The rows thus become orthogonal, the factors' product is the R of their QR decomposition, and its
-singular vectors are the components. Only matrices of the vectors' width ever reach the driver.
+singular vectors are the components. Only matrices of the vectors' width are ever collected.
 """
 
 from collections.abc import Callable, Iterator, Sequence
