@@ -7,22 +7,26 @@ this export has it. Absence is a state too.
     old != new                the new state is taken
     all three differ          the same, but it is a *conflict*, and the case is refreshed
 
-Only content counts, so an export that was merely copied again or sorted otherwise changes no row.
+Only content counts, so an export that was merely copied again or sorted otherwise changes no row. The export is
+scanned for a digest of each event, and only the events whose digest has moved are fetched in their three states. The
+rows that are shuffled thus follow the edits, not the size of the tables or of the results so far.
 """
 
 import logging
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from caseloom.operators.differences import disagreements
+from caseloom.operators.digests import digest_table, event_digests, suspect_events
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
-from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, Table
+from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, VALUES, Table
 from caseloom.sources.parquet import no_rows
-from caseloom.sources.store import Draft, UnreadInput, as_exported
+from caseloom.sources.store import Draft, Snapshot, UnreadInput, as_exported
 
 # A row without an element stands for the event itself.
 EXPORT_CONFLICTS = Table(
@@ -30,8 +34,7 @@ EXPORT_CONFLICTS = Table(
     {EVENT: "bigint", ELEMENT: "bigint", "old_value": "string", "own_value": "string", "new_value": "string"},
     optional=True,
 )
-# Results that the latest export lacked: those that were kept, and those given up because the export was to win.
-CARRIED_RESULTS = EXPORT_CONFLICTS.twin("carried_results")
+# Results that the latest export lacked, and that were given up because it was to win.
 DISCARDED_RESULTS = EXPORT_CONFLICTS.twin("discarded_results")
 DISPUTED_ENROLLMENTS = PROCESSED_ENROLLMENTS.twin("disputed_enrollments")
 
@@ -55,33 +58,72 @@ def take_in_export(draft: Draft, export_wins: bool = False) -> DataFrame:
     return draft.preview().read(DISPUTED_ENROLLMENTS)
 
 
+def carried_results(outcome: Snapshot) -> DataFrame:
+    """The results that the export last taken in lacked, and that were kept, with the columns of ``export_conflicts``.
+
+    They grow with all that jobs ever wrote. No run lists them, therefore; this compares both states whole.
+    """
+    compared = [
+        disagreements(table, own=outcome.read(_once_merged(table)), new=outcome.read(_once_merged(as_exported(table))))
+        for table in (EVENTS, VALUES)
+    ]
+    return _listed([states.selectExpr("*", "new AS old") for states in compared], "true")
+
+
 def _merge(draft: Draft, export_wins: bool) -> None:
-    compared = together(draft.spark, *(partial(_three_states, draft, table) for table in draft.unread))
-    edited = [(table, states) for table, states in zip(draft.unread, compared) if not states.where(_EDITED).isEmpty()]
-    conflicts, lacking = _listed(compared, _CONFLICT), _listed(compared, "old <=> new")
+    compared = together(draft.spark, *(partial(_edits, draft, table) for table in draft.unread))
+    edited = taken = [(table, states) for table, states in zip(draft.unread, compared) if not states.isEmpty()]
+    conflicts = _listed(compared, _CONFLICT)
     lists = [(EXPORT_CONFLICTS, conflicts)] if edited else []
-    if export_wins and edited:
-        taken = list(zip(draft.unread, compared))
-        lists += [(table, no_rows(draft.spark, table)) for table in (CARRIED_RESULTS, DISPUTED_ENROLLMENTS)]
-        if lost := draft.replace(DISCARDED_RESULTS, lacking).count():
+    disputed = no_rows(draft.spark, DISPUTED_ENROLLMENTS)
+    if edited and export_wins:
+        whole = together(draft.spark, *(partial(_three_states, draft, table) for table in draft.unread))
+        taken = list(zip(draft.unread, whole))
+        if lost := draft.replace(DISCARDED_RESULTS, _listed(whole, "old <=> new")).count():
             logging.getLogger(__name__).warning("the export lacks %d earlier results; see discarded_results", lost)
-    else:
-        taken = [(table, states.where(_EDITED)) for table, states in edited]
-        lists += [(CARRIED_RESULTS, lacking), (DISPUTED_ENROLLMENTS, _owners_in_either_export(draft, conflicts))]
+    elif edited:
+        disputed = _owners_in_either_export(draft, conflicts)
     together(
         draft.spark,
         *(partial(_take_new, draft, table, states.where("NOT own <=> new")) for table, states in taken),
-        *(partial(_take_new, draft, as_exported(table), states.where(_EDITED)) for table, states in edited),
-        *(partial(draft.replace, table, rows) for table, rows in lists),
+        *(partial(_take_new, draft, as_exported(table), states) for table, states in edited),
+        *(partial(draft.replace, table, rows) for table, rows in [*lists, (DISPUTED_ENROLLMENTS, disputed)]),
     )
+    for table in (EVENTS, VALUES):
+        if draft.holds(as_exported(table)):
+            for state in (table, as_exported(table)):
+                draft.link(_once_merged(state), state)
 
 
-def _three_states(draft: Draft, table: Table) -> DataFrame:
+def _edits(draft: Draft, table: Table) -> DataFrame:
+    """The three states of the keys that the export has edited. Its digests are stored for the next export to meet."""
     if not draft.base.is_written(as_exported(table)):
         raise UnreadInput(f"the output's {table.name} does not come from an export; use a new output")
     draft.source.verify(table)
-    old, own, new = draft.base.read(as_exported(table)), draft.base.read(table), draft.source.read(table)
-    return materialize(disagreements(table, old=old, own=own, new=new))
+    digests = digest_table(table)
+    old = draft.base.read(digests) if draft.holds(digests) else event_digests(table, _last_exported(draft, table))
+    new = draft.replace(digests, event_digests(table, draft.source.read(table)))
+    return _three_states(draft, table, KeySet.of(suspect_events(old, new))).where(_EDITED)
+
+
+def _three_states(draft: Draft, table: Table, events: KeySet | None = None) -> DataFrame:
+    old, own = _last_exported(draft, table, events), draft.base.read(table, events)
+    return materialize(disagreements(table, old=old, own=own, new=_now_exported(draft, table, events)))
+
+
+def _last_exported(draft: Draft, table: Table, events: KeySet | None = None) -> DataFrame:
+    """This state shares its first part with the table itself, and so can use that part's directories."""
+    return draft.base.read(replace(as_exported(table), filed_by=table.filed_by), events)
+
+
+def _now_exported(draft: Draft, table: Table, events: KeySet | None) -> DataFrame:
+    rows = draft.source.read(table, events)
+    return events.spans.narrow(rows, EVENT) if events else rows
+
+
+def _once_merged(table: Table) -> Table:
+    """``table`` as it was right after the last export had been taken in. No row is copied for this."""
+    return table.twin(f"merged_{table.name}")
 
 
 def _take_new(draft: Draft, table: Table, states: DataFrame) -> None:
@@ -100,5 +142,5 @@ def _listed(compared: list[DataFrame], condition: str) -> DataFrame:
 
 def _owners_in_either_export(draft: Draft, keys: DataFrame) -> DataFrame:
     events = KeySet.of(keys.select(EVENT))
-    versions = draft.base.read(as_exported(EVENTS), events).union(draft.source.read(EVENTS, events))
+    versions = _last_exported(draft, EVENTS, events).union(_now_exported(draft, EVENTS, events))
     return versions.select(ENROLLMENT).distinct()

@@ -7,7 +7,8 @@ import pytest
 
 from caseloom.plans import ingest, maintenance, reconcile
 from caseloom.plans.catch_up import catch_up
-from caseloom.plans.reconcile import CARRIED_RESULTS, DISCARDED_RESULTS, EXPORT_CONFLICTS
+from caseloom.plans.fetch import store_tracker
+from caseloom.plans.reconcile import DISCARDED_RESULTS, EXPORT_CONFLICTS, carried_results
 from caseloom.plans.refresh import run_incremental, stage_incremental
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
@@ -80,7 +81,7 @@ def test_results_last_through_several_exports_that_never_received_them(spark, ou
     assert counts(second) == {10: "2", 20: "2", 30: "3"}
     assert_same_rows(second.read(PROCESSED_ENROLLMENTS), [(1,)])
     carried = [(10, 58, None, "1", None), (20, 58, None, "2", None), (30, 58, "9", "3", "9")]
-    assert_same_rows(second.read(CARRIED_RESULTS), carried + [(event, *[None] * 4) for event in (10, 20, 30)])
+    assert_same_rows(carried_results(second), carried + [(event, *[None] * 4) for event in (10, 20, 30)])
 
     maintenance.compact(spark, output)
     newer[VALUES].remove((21, 12, "5", True, "nurse", at("01-05"), at("01-20")))
@@ -115,7 +116,7 @@ def test_an_export_that_has_received_the_results_conflicts_with_nothing(run):
     for table in (EVENTS, VALUES):
         delivered[table][:] = rows_of(first.read(table))
     second = run(delivered, "03-01")
-    assert second.read(EXPORT_CONFLICTS).isEmpty() and second.read(CARRIED_RESULTS).isEmpty()
+    assert second.read(EXPORT_CONFLICTS).isEmpty() and carried_results(second).isEmpty()
     assert counts(second) == counts(first) and second.read(RUN_LOG).count() == 1
 
 
@@ -128,6 +129,24 @@ def test_an_export_that_wins_says_which_results_it_drops(run, caplog):
     assert "lacks 6 earlier results" in caplog.text
 
 
+@pytest.mark.parametrize("export_wins", [False, True])
+def test_an_edit_that_a_later_export_takes_back_is_taken_back(run, export_wins):
+    assert carried_results(run(three_cases(), "02-01")).isEmpty()
+    edited = three_cases()
+    edited[VALUES][0] = (11, 12, "6", *edited[VALUES][0][3:])
+    scores = [run(edited, "03-01", export_wins=export_wins), run(three_cases(), "04-01")]
+    assert [outcome.read(VALUES).where(f"{EVENT} = 11").first().value for outcome in scores] == ["6", "5"]
+
+
+def test_an_output_built_on_another_does_not_trust_the_digests_of_that_one(spark, tmp_path, output, run):
+    run(three_cases(), "02-01")
+    run(three_cases().visit(12, CONSULTATION, "01-06", stamp="02-15"), "03-01")
+    downstream = str(tmp_path / "downstream")
+    store_tracker(spark, output, downstream)
+    upstream = run(three_cases(), "04-01", export_wins=True)
+    assert counts(run_incremental(spark, output, downstream, at("05-01"), COUNT)) == counts(upstream) == {30: "9"}
+
+
 def test_a_stopped_run_shows_nothing_and_its_repeat_does_not_compare_again(spark, tmp_path, output, run, monkeypatch):
     first = run(three_cases(), "02-01")
     newer = three_cases({2: "7"}).export(tmp_path / "newer")
