@@ -33,6 +33,12 @@ def in_program(tracker: Tracker, per_case: DataFrame, program: str) -> DataFrame
     return per_case.join(program_enrollments(tracker, program), ENROLLMENT, "left_semi")
 
 
+def enrolled_in(tracker: Tracker, cases: DataFrame, program: str) -> DataFrame:
+    """The ids among ``cases`` that belong to ``program``. They are looked up, so no other enrollment is shuffled."""
+    found = tracker.enrollments_of(KeySet.of(cases.select(ENROLLMENT).dropna()))
+    return found.where(tracker.programs.among(program)).select(ENROLLMENT)
+
+
 def changed_enrollments(tracker: Tracker, program: str, since: datetime = DEFAULT_CURSOR) -> DataFrame:
     """A program's enrollments with an event, even a deleted one, stamped strictly after ``since``."""
     changed = (
@@ -83,7 +89,10 @@ def due_cases(
     also: DataFrame | None = None,
 ) -> Selection:
     """A program's cases that have an event stamped after ``since`` or are ``also`` named, or else all its cases."""
-    due = program_enrollments(tracker, program) if since is None else changed_enrollments(tracker, program, since)
-    if also is not None:
-        due = due.select(ENROLLMENT).union(in_program(tracker, also, program))
-    return select_cases(tracker, due, codes)
+    if since is None:
+        return select_cases(tracker, program_enrollments(tracker, program), codes)
+    stamped = tracker.events_of(After("lastupdated", since)).select(ENROLLMENT)
+    named = (stamped if also is None else stamped.union(also.select(ENROLLMENT))).distinct()
+    # From the default cursor nearly every case is due, and looking them up would save nothing.
+    of_program = enrolled_in if since > DEFAULT_CURSOR else in_program
+    return select_cases(tracker, of_program(tracker, named, program), codes)

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators.edits import apply_edits, raise_event_stamps
-from caseloom.operators.enrollments import in_program, owners, select_cases
+from caseloom.operators.enrollments import enrolled_in, owners, select_cases
 from caseloom.operators.feeds import (
     latest_versions,
     merge_events,
@@ -83,7 +83,7 @@ def ingest_with_refresh(
     named = _merge_feeds(draft, feeds)
     merged = draft.preview().tracker.prepared()
     touched = owners(KeySet.of(named), stored, merged)
-    refresh_cases(draft, select_cases(merged, in_program(merged, touched, pack.program), pack.codes), pack)
+    refresh_cases(draft, select_cases(merged, enrolled_in(merged, touched, pack.program), pack.codes), pack)
     return draft.commit()
 
 

@@ -13,9 +13,13 @@ _DEFAULT_BROADCAST_ROWS = 1_000_000
 _MAX_BUSY_KINDS = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many rows of a few fixed-width columns may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
 def may_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether this many rows of a few fixed-width columns may be sent to every executor."""
-    return row_count <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    return row_count <= broadcast_limit(spark)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

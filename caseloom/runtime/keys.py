@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.literals import literal
 from caseloom.runtime.broadcast import may_broadcast
 from caseloom.runtime.scratch import materialize
+from caseloom.runtime.sieve import Sieve
 from caseloom.runtime.skew import HotKeys
 from caseloom.runtime.spans import LAST_POSITION, Spans
 
@@ -50,15 +51,21 @@ class KeySet:
     def spans(self) -> Spans:
         return Spans.covering(self.rows, self.columns[0])
 
+    @cached_property
+    def sieve(self) -> Sieve | None:
+        return Sieve.of(self.rows, self.size)
+
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys.
 
         The range lets Parquet skip files and pages. Few keys are broadcast, so that all other rows are dropped at
-        the scan; many are joined by a shuffle in which hot ones are salted.
+        the scan; many are joined by a shuffle, in which hot ones are salted, to the rows that pass their sieve.
         """
         near, columns = table.where(self.in_range), self.columns
         if self.few:
             return near.join(F.broadcast(self.rows), columns, "left_semi").select(table.columns)
+        if self.sieve:
+            near = self.sieve.sift(near)
         # Copies of one row differ only in where they lie.
         spread_by = ", ".join([*table.columns, "spark_partition_id()"])
         return HotKeys.find(near, columns).join(near, self.rows, "left_semi", spread_by).select(table.columns)

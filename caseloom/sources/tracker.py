@@ -114,6 +114,10 @@ class Tracker:
         """The value rows as stored, repeats included."""
         return self._read(VALUES)
 
+    def enrollments_of(self, keys: KeySet) -> DataFrame:
+        """The enrollments with these ids. No job copies their table, so the ids' spans are pushed into its scan."""
+        return keys.narrow(keys.spans.narrow(self.enrollments, ENROLLMENT))
+
     def events_of(self, keys: Lookup) -> DataFrame:
         """The events with one of these ids, of these enrollments, or stamped after a time."""
         return self._look_up(EVENTS, keys) if self._look_up else keys.narrow(self.events)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from caseloom.operators.differences import unmatched_rows
 from caseloom.operators.edits import apply_edits, raise_event_stamps
-from caseloom.operators.enrollments import Selection, in_program, select_cases
+from caseloom.operators.enrollments import Selection, enrolled_in, select_cases
 from caseloom.plans.writes import RULE_CHANGES, apply_changes, store_changes
 from caseloom.rules.engine import derive
 from caseloom.rules.pack import RulePack
@@ -84,5 +84,5 @@ def later_refresh(
 
 def _derive(draft: Draft, touched: DataFrame, pack: RulePack) -> tuple[Selection, DataFrame]:
     entered = tracker_over(draft, ENTERED_EVENTS, ENTERED_VALUES).prepared()
-    cases = select_cases(entered, in_program(entered, touched, pack.program), pack.codes)
+    cases = select_cases(entered, enrolled_in(entered, touched, pack.program), pack.codes)
     return cases, store_changes(draft, cases, derive(cases.tracker, pack.rules), pack.target_codes)

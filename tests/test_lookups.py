@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from caseloom.operators.enrollments import enrolled_in
 from caseloom.plans import ingest, maintenance
 from caseloom.plans.fetch import case_records, store_tracker
 from caseloom.plans.refresh import run_incremental, run_pack
@@ -16,13 +17,14 @@ from caseloom.plans.writes import RULE_CHANGES
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime import spans as spans_module
+from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.keys import After, KeySet
 from caseloom.runtime.spans import Spans
 from caseloom.schema import ENROLLMENT, EVENT, EVENT_FEED, EVENTS, VALUE_FEED, VALUES, Table
 from caseloom.sources import store
 from caseloom.sources.parquet import file_name
 from caseloom.sources.ranges import RANGE, RANGED_ROWS_SETTING, filing_column, read_part, write_part
-from caseloom.sources.store import Draft
+from caseloom.sources.store import Draft, as_exported, open_tracker
 from caseloom.streaming import ingest as ingest_streams
 from caseloom.streaming import monitors, refresh
 from caseloom.streaming.runner import StreamSetup
@@ -133,6 +135,32 @@ def test_lookups_equal_a_filter_whatever_the_ids_and_however_rows_move(spark, ex
     assert snapshot.read(table, keys(spark, "id")).isEmpty()
 
 
+@pytest.mark.parametrize("kind", ["int", "bigint"])
+def test_keys_too_many_to_broadcast_still_drop_most_rows_before_the_shuffle(spark, kind):
+    table = spark.range(-10_000, 10_000).union(spark.range(2**40, 2**40 + 5)).selectExpr("id", "id % 3 AS part")
+    matching = table.where("id % 50 = 0")
+    with session_settings(spark, {BROADCAST_SETTING: "100"}):
+        wanted = KeySet.of(matching.selectExpr(f"{kind}(id) AS id", "part"))
+        assert not wanted.few and wanted.sieve.words.count() <= 100
+        assert wanted.sieve.sift(table).count() < table.count() / 20
+        assert_same_rows(wanted.narrow(table.union(table)), matching.union(matching))
+        assert_same_rows(wanted.leading.narrow(table), matching)
+        assert KeySet.of(table).sieve is None
+
+
+def test_the_program_of_a_few_cases_is_found_without_shuffling_the_others(spark, export, capsys):
+    cases = spark.createDataFrame([(1,), (1,), (CASES,), (10**9,), (None,)], f"{ENROLLMENT} long")
+    tracker = open_tracker(spark, export)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = enrolled_in(tracker, cases, "IndivCare01")
+        found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert f"LessThanOrEqual({ENROLLMENT},1))" in plan
+    assert not re.search(r"^\(\d+\) Exchange", plan, re.MULTILINE)
+    assert_same_rows(found, [(1,), (CASES,)])
+    assert enrolled_in(tracker, cases, "GroupCare01").isEmpty()
+
+
 def test_an_oversized_key_is_spread_over_several_ranges(spark, tmp_path):
     table = Table("skewed", {"id": "bigint", "owner": "bigint"}, ("id",), filed_by=("owner",))
     part = write_part(spark.range(2000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS owner"), table, f"{tmp_path}/part")
@@ -190,6 +218,27 @@ def test_a_later_run_scans_its_due_cases(spark, export, output, tmp_path, watch_
     assert scanned[VALUES.name] and max(scanned.values()) <= 20
 
 
+def test_a_later_export_is_compared_only_at_its_edited_events(spark, export, output, tmp_path, monkeypatch):
+    run_incremental(spark, export, output, at("03-01"), COUNTS)
+    records, scanned = clinic(), Counter()
+    records[VALUES].extend(records[VALUES][100:900])
+    run_incremental(spark, records.export(tmp_path), output, at("04-01"), COUNTS)
+
+    def watched(spark, table, part, lookup=None):
+        rows = read_part(spark, table, part, lookup)
+        if filing_column(part):
+            scanned[table.name] = max(scanned[table.name], rows.count())
+        return rows
+
+    monkeypatch.setattr(store, "read_part", watched)
+    for case in (1, CASES):
+        records.visit(10 * case + 6, CONSULTATION, "01-09", {12: "2"}, case=case, stamp="04-15")
+    records[VALUES][0] = (10, 12, "12", *records[VALUES][0][3:])
+    changes = run_incremental(spark, records.export(tmp_path), output, at("05-01"), COUNTS).read(RULE_CHANGES)
+    assert_same_rows(changes.where("code = 'TK_MH39'").select(ENROLLMENT, "value"), [(1, "10"), (CASES, "7")])
+    assert scanned[VALUES.name] and scanned[as_exported(VALUES).name] and max(scanned.values()) <= 20
+
+
 def test_a_one_off_job_leaves_the_filing_to_the_first_scheduled_run(spark, export, output):
     once = run_pack(spark, export, output, pack=COUNTS)
     scheduled = run_incremental(spark, export, output, at("03-01"), COUNTS)
