@@ -10,6 +10,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from caseloom.llm.arrays import bounds_of, by_bytes, changes, lists, ranges, row_sums, whole_texts
+from caseloom.llm.arrays import bounds_of, by_bytes, changes, lists, ranges, row_sums, rows_of, whole_texts
 from caseloom.llm.corpus import ids_and_texts, limit_arrow_batches, unused_name
 from caseloom.runtime.broadcast import may_broadcast
 from caseloom.runtime.scratch import materialize, scratch_folder
@@ -28,6 +29,7 @@ _ORDER = ["high", "low", "doc_id", "position", "row_key"]
 _OCCURRENCES = ", ".join(f"{name} long" for name in _ORDER)
 _HIGH, _LOW, _DOC, _POSITION, _ROW_KEY = range(len(_ORDER))
 _BATCH_BYTES = 1 << 20
+_BATCH_LINES = 1 << 16
 _MAX_PARTITIONS = 200_000
 # For the lines at the ends of partitions, by hash: their number of documents, and the id and position of the first.
 _EndLines = dict[tuple[int, int], tuple[int, int, int]]
@@ -104,14 +106,21 @@ def _occurrences(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         texts = whole_texts(batch["text"])
         for rows in by_bytes(texts, _BATCH_BYTES):
-            lines = pc.split_pattern(pc.ascii_lower(texts[rows]), "\n")
-            keys = pc.ascii_trim(lines.values, string.whitespace)
-            counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
-            digests = map(xxh3_128_digest, keys.view(pa.large_binary()).to_numpy(zero_copy_only=False)[counted])
-            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-            owners = lines.value_parent_indices().to_numpy()[counted]
-            doc_ids, row_keys = (batch[name][rows].to_numpy()[owners] for name in ("doc_id", "row_key"))
-            yield pa.record_batch([high, low, doc_ids, counted - lines.offsets.to_numpy()[owners], row_keys], _ORDER)
+            doc_ids, row_keys = (batch[name][rows].to_numpy() for name in ("doc_id", "row_key"))
+            for hashes, owners, positions in _hashed_lines(min_chars, texts[rows]):
+                yield pa.record_batch([*hashes.T, doc_ids[owners], positions, row_keys[owners]], _ORDER)
+
+
+def _hashed_lines(min_chars: int, texts: pa.LargeStringArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The hash, text and position of the lines that count. They come in slices, as one text may have millions."""
+    lines = pc.split_pattern(pc.ascii_lower(texts), "\n")
+    bounds = lines.offsets.to_numpy().astype(np.int64)
+    for start in range(0, bounds[-1], _BATCH_LINES):
+        keys = pc.ascii_trim(lines.values[start : start + _BATCH_LINES], string.whitespace)
+        counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
+        digests = map(xxh3_128_digest, keys.view(pa.large_binary()).to_numpy(zero_copy_only=False)[counted])
+        owners = rows_of(bounds, start + counted)
+        yield np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2), owners, start + counted - bounds[owners]
 
 
 def _end_lines(ordered: DataFrame) -> _EndLines:
@@ -146,22 +155,23 @@ def _dropped(rule: Boilerplate, end_lines: _EndLines, batches: Iterator[pa.Recor
     """Stream sorted occurrences. A batch's last line may go on, so it is carried over into the next.
 
     While it is undecided that takes all its occurrences, which lie in few documents, and afterwards only its count.
+    As many new rows are read as are waiting, so that a long wait costs no more than twice its rows.
     """
     known, waiting = dict(end_lines), np.zeros((0, len(_ORDER)), np.int64)
     for batch in batches:
-        rows = np.concatenate([waiting, _as_matrix(batch)])
+        further = islice(batches, len(waiting) // len(batch))
+        rows = np.concatenate([waiting, _as_matrix(batch), *map(_as_matrix, further)])
         bounds, documents = _runs(rows)
         lines = np.column_stack([documents, rows[bounds[:-1], _DOC:_ROW_KEY]])
         first_hash, last_hash = (tuple(rows[end, :_DOC].tolist()) for end in (0, -1))
         lines[0] = known.get(first_hash, lines[0])
         lines[-1] = known.get(last_hash, lines[-1])
-        per_row = np.repeat(lines, np.diff(bounds), axis=0)
-        goes = per_row[:, 0] >= rule.min_documents
+        goes = np.repeat(lines[:, 0] >= rule.min_documents, np.diff(bounds))
         if goes[-1]:
             known[last_hash] = tuple(lines[-1])
-        waiting = rows[len(rows) if goes[-1] else bounds[-2] :]
+        waiting = rows[len(rows) if last_hash in known else bounds[-2] :]
         if rule.keep_first:
-            goes &= (rows[:, _DOC:_ROW_KEY] != per_row[:, 1:]).any(1)
+            goes &= (rows[:, _DOC:_ROW_KEY] != np.repeat(lines[:, 1:], np.diff(bounds), axis=0)).any(1)
         yield pa.record_batch(list(rows[goes].T), _ORDER)
 
 
