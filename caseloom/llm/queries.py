@@ -20,7 +20,7 @@ from caseloom.llm.suffix_dedup import remove_repeated_bytes
 from caseloom.llm.token_counts import count_tokens
 from caseloom.llm.token_matrices import pack_matrices
 from caseloom.llm.tokenizing import tokenizer_file
-from caseloom.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
+from caseloom.llm.whitening import exact_deviation, fit_whitening, identity_error, usable_vectors, whiten
 from caseloom.runtime.scratch import materialize
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 50256
@@ -126,12 +126,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     points = usable_vectors(read_embeddings(spark, folder)).selectExpr("vec_id", rounded)
     distinct = materialize(points.select("embedding").distinct())
     fit = fit_whitening(distinct, max_components=WHITENED_COMPONENTS)
-    sums, explained = (", ".join(map(literal, numbers.tolist())) for numbers in (fit.sums, fit.explained))
-    gap = f"try_subtract(try_multiply({literal(fit.count)}, entry), total)"
-    gaps = f"zip_with(embedding, CAST(array({sums}) AS ARRAY<BIGINT>), (entry, total) -> {gap})"
+    explained = ", ".join(map(literal, fit.explained.tolist()))
     return (
         whiten(points, fit)
-        .selectExpr("*", f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation")
+        .withColumn("deviation", exact_deviation(F.col("embedding"), fit))
         .selectExpr("vec_id", "deviation", "posexplode_outer(whitened) AS (place, whitened)")
         .where("place IS NOT NULL")
         .selectExpr(

@@ -12,7 +12,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import lists
@@ -62,12 +62,14 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", max_components: in
     equal or empty, gives a fit without components.
     """
     limit_arrow_batches(rows.sparkSession)
-    vectors = usable_vectors(rows.select(F.col(column).alias("vector")), "vector")
-    entries = vectors.selectExpr("posexplode(vector) AS (dimension, entry)")
-    totals = sorted(entries.groupBy("dimension").agg(F.sum("entry"), F.count("*")).collect())
-    if not totals:
-        return Whitening(vectors.count(), np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
-    count, sums = totals[0][2], np.array([total for _, total, _ in totals])
+    vectors = _vectors(rows, column)
+    entries = vectors.selectExpr("posexplode_outer(vector) AS (dimension, entry)")
+    totals = entries.groupBy("dimension").agg(F.sum("entry"), F.count("*")).collect()
+    # A vector either has a first dimension or is empty.
+    count = sum(size for dimension, _, size in totals if dimension in (0, None))
+    sums = np.array([total for _, total, _ in sorted(row for row in totals if row.dimension is not None)])
+    if not len(sums):
+        return Whitening(count, sums, np.zeros((0, 0)), np.zeros(0), 0.0)
 
     _, spreads, components = np.linalg.svd(_triangular_factor(vectors, partial(_centred, sums, count), len(sums)))
     # Centring fractions leaves an error that follows the size of the mean, not that of the spread.
@@ -99,13 +101,47 @@ def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding", output: s
 def identity_error(rows: DataFrame, fit: Whitening, column: str = "embedding") -> float:
     """The largest entry by which the covariance of the whitened usable ``rows`` differs from the identity matrix."""
     size = len(fit.variances)
-    vectors = rows.select(F.col(column).alias("vector")).where(_is_usable(F.col("vector")))
+    vectors = _vectors(rows, column)
     moments = _gram(vectors, len(fit.sums), lambda batch: np.pad(fit.apply(batch), ((0, 0), (0, 1)), constant_values=1))
     moments = moments / moments[-1, -1] if len(moments) else np.zeros((size + 1, size + 1))
     covariance = moments[:size, :size] - np.outer(moments[size, :size], moments[size, :size])
     return float(np.abs(covariance - np.eye(size)).max(initial=0))
 
 
+def exact_deviation(vector: Column, fit: Whitening) -> Column:
+    """For whole numbers: the squared distance from the mean, times the square of the count, which is whole too.
+
+    It is null if the vector is unusable or the result is beyond the range of a long.
+    """
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        points = _matrix(vectors, len(fit.sums), np.int64)
+        # Whole numbers wrap around at 2**64, and floating point is precise enough to tell whether these did.
+        wrapped = np.square(fit.count * points - fit.sums.astype(np.int64)).sum(1)
+        rough = np.square(fit.count * _centred(fit.sums, fit.count, points.astype(float))).sum(1)
+        return pa.array(wrapped, mask=np.abs(rough - wrapped) > 2.0**62)
+
+    return F.when(_is_usable(vector), deviation(vector))
+
+
+def write_whitening(spark: SparkSession, fit: Whitening, path: str) -> None:
+    """Store ``fit`` as two Parquet tables in a new folder, so that later vectors can be whitened into the same space."""
+    totals = {"count": [fit.count], "sums": lists(fit.sums, np.array([0, len(fit.sums)]))}
+    directions = lists(fit.components.ravel(), np.arange(len(fit.variances) + 1) * len(fit.sums))
+    components = {"component": np.arange(len(directions)) + 1, "variance": fit.variances, "direction": directions}
+    for name, columns in (("components", components), ("totals", totals | {"variance": [fit.total_variance]})):
+        spark.createDataFrame(pa.table(columns)).write.parquet(f"{path}/{name}")
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that ``write_whitening`` stored, bit for bit."""
+    count, sums, total_variance = spark.read.parquet(f"{path}/totals").first()
+    stored = spark.read.parquet(f"{path}/components").toArrow().sort_by("component")
+    components = stored["direction"].combine_chunks().flatten().to_numpy().reshape(len(stored), len(sums))
+    return Whitening(count, np.array(sums), components, stored["variance"].to_numpy(), total_variance)
+
+
 def _triangular_factor(vectors: DataFrame, centred: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
     """R such that the centred rows are Q R. The shift lets Cholesky succeed however close to singular they are."""
     factors, identity = [], np.eye(width)
@@ -156,13 +192,19 @@ def _centred(sums: np.ndarray, count: int, vectors: np.ndarray) -> np.ndarray:
     return vectors - whole - remainder / count if sums.dtype.kind == "i" else vectors - sums / max(count, 1)
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, width: int, kind: type = np.float64) -> np.ndarray:
     """Zeros stand in for entries that are missing, null or not finite."""
-    entries, starts = np.append(vectors.values.fill_null(0), 0.0), vectors.offsets.to_numpy()[:-1, None]
+    entries, starts = np.append(vectors.values.fill_null(0), kind(0)), vectors.offsets.to_numpy()[:-1, None]
     present = np.arange(width) < vectors.value_lengths().fill_null(0).to_numpy()[:, None]
     matrix = entries[np.where(present, starts + np.arange(width), -1)]
-    return np.where(np.isfinite(matrix), matrix, 0.0)
+    return np.where(np.isfinite(matrix), matrix, 0)
+
+
+def _vectors(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(F.col(column).alias("vector")).where(_is_usable(F.col("vector")))
 
 
 def _is_usable(vector: Column) -> Column:
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
+    """A fruitless search gives null if an entry is null. Unlike a lambda over the entries, it is compiled."""
+    nan, high, low = (F.array_contains(vector.cast("array<double>"), entry) for entry in (np.nan, np.inf, -np.inf))
+    return (nan | high | low).eqNullSafe(False)

@@ -1,6 +1,7 @@
 """Whitening against a singular value decomposition of all rows at once."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from caseloom.llm import queries
-from caseloom.llm.whitening import fit_whitening, identity_error, whiten
+from caseloom.llm.whitening import (
+    exact_deviation,
+    fit_whitening,
+    identity_error,
+    read_whitening,
+    whiten,
+    write_whitening,
+)
 from tests.llm.corpora import with_clashing_columns
 
 UNUSABLE = [None, [1.0, None, 0.0], [math.nan, 0.0, 0.0], [0.0, -math.inf, 0.0, 0.0, 0.0]]
@@ -77,6 +85,28 @@ def test_ties_repeats_short_vectors_and_clashing_columns(spark):
     assert identity_error(embeddings(spark, [[2.0, 0.0], [-2.0, 0.0]]), fit) > 1
 
 
+def test_a_deviation_is_exact_up_to_the_range_of_a_long_and_null_beyond(spark):
+    fit = fit_whitening(spark.createDataFrame(table_of([[10**12, 1], [10**12 + 1, -2]], pa.int64())))
+    edge = math.isqrt(2**63) // 2
+    vectors = [[10**12 + gap, 3] for gap in (0, -7, edge - 1, edge, edge + 1, edge + 2, 2**31 + 1, 2**32, 2**62)]
+    exact = [sum((2 * entry - total) ** 2 for entry, total in zip(vector, fit.sums.tolist())) for vector in vectors]
+    rows = spark.createDataFrame(table_of([*vectors, None, [1, None]], pa.int64()))
+    found = [deviation for (deviation,) in rows.select(exact_deviation(rows.embedding, fit)).collect()]
+    assert found == [deviation if deviation < 2**63 else None for deviation in exact] + [None, None]
+
+
+@pytest.mark.parametrize(
+    ("vectors", "kind"),
+    [([[1, 5, 2], [3, 1, 1], [9, 4, 0]], pa.int64()), ([[0.1, 0.5], [0.3, 0.2]], pa.float32()), ([], pa.float64())],
+    ids=["whole", "fractions", "none"],
+)
+def test_a_stored_fit_is_read_back_unchanged(spark, output, vectors, kind):
+    fit = fit_whitening(spark.createDataFrame(table_of(vectors, kind)))
+    write_whitening(spark, fit, output)
+    for stored, original in zip(astuple(read_whitening(spark, output)), astuple(fit)):
+        np.testing.assert_array_equal(stored, original, strict=True)
+
+
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [[]], [[0.1, 0.7]] * 3], ids=["none", "unusable", "empty", "equal"])
 def test_without_any_variance_there_is_no_component(spark, tmp_path, vectors):
     assert len(fit_whitening(embeddings(spark, vectors)).components) == 0
