@@ -83,6 +83,9 @@ def read_part(spark: SparkSession, table: Table, part: str, lookup: Lookup | Non
     elif wanted in table.filed_by:
         entries = ranged(_directory(part, wanted), [wanted, filed_by], wanted).near(lookup.spans)
         rows = folder.near(Spans.covering(lookup.leading.narrow(entries), filed_by))
+        if table.key[:1] == (wanted,):
+            # The rows of one oversized case are sorted by their key, so most of its pages can be skipped too.
+            rows = lookup.spans.narrow(rows, wanted)
     else:
         rows = folder.rows
     return rows.select(*table.columns)

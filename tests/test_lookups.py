@@ -193,8 +193,8 @@ def test_a_fetch_scans_its_own_cases_also_after_an_update(spark, export, output,
     fetched = case_records(spark, output, [1, CASES, CASES, None, 10**9]).selectExpr(EVENT, "get(data_values, 0).value")
     newest = [(10 * CASES + visit, str(9 - visit)) for visit in range(4)]
     assert_same_rows(fetched, [(10, None), (11, "8"), (12, "7"), (13, "6"), (21, "8"), *newest])
-    # The moved event's values still lie with the case that it came from.
-    assert scanned == {EVENTS.name: 3 * 4, VALUES.name: 3 * 8}
+    # The moved event still lies with the case that it came from, of which nothing else is scanned.
+    assert scanned == {EVENTS.name: 2 * 4 + 1, VALUES.name: 2 * 8 + 2}
     assert case_records(spark, output, [1]).where(f"{EVENT} = 10").first().data_values == []
     assert case_records(spark, output, [2]).count() == 3 and case_records(spark, output, []).isEmpty()
 
@@ -209,6 +209,13 @@ def test_the_values_of_a_catch_all_case_lie_together(spark, export, output):
     assert own <= total / 5
 
 
+def test_two_events_of_a_catch_all_case_are_found_without_scanning_the_rest_of_it(spark, export, output, watch_scans):
+    tables, scanned = store_tracker(spark, export, output), watch_scans()
+    first_and_last = keys(spark, EVENT, 15, 10 * CASES - 5)
+    assert [tables.read(table, first_and_last).count() for table in (EVENTS, VALUES)] == [2, 4]
+    assert scanned == {EVENTS.name: 2, VALUES.name: 4}
+
+
 def test_a_later_run_scans_its_due_cases(spark, export, output, tmp_path, watch_scans):
     run_incremental(spark, export, output, at("03-01"), COUNTS)
     scanned = watch_scans()
