@@ -126,7 +126,7 @@ def exact_deviation(vector: Column, fit: Whitening) -> Column:
 
 
 def write_whitening(spark: SparkSession, fit: Whitening, path: str) -> None:
-    """Store ``fit`` as two Parquet tables in a new folder, so that later vectors can be whitened into the same space."""
+    """Store ``fit`` as two Parquet tables in a new folder, to whiten later vectors into the same space."""
     totals = {"count": [fit.count], "sums": lists(fit.sums, np.array([0, len(fit.sums)]))}
     directions = lists(fit.components.ravel(), np.arange(len(fit.variances) + 1) * len(fit.sums))
     components = {"component": np.arange(len(directions)) + 1, "variance": fit.variances, "direction": directions}
