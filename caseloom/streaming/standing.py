@@ -5,13 +5,14 @@ be the second. Rules therefore always read the *entered* tables, which none of t
 a case's latest refresh replace those of the one before.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from caseloom.operators.differences import unmatched_rows
 from caseloom.operators.edits import apply_edits, raise_event_stamps
-from caseloom.operators.enrollments import Selection, enrolled_in, select_cases
+from caseloom.operators.enrollments import Selection, enrolled_in, in_program, select_cases
 from caseloom.plans.writes import RULE_CHANGES, apply_changes, store_changes
 from caseloom.rules.engine import derive
 from caseloom.rules.pack import RulePack
@@ -41,7 +42,7 @@ def tracker_over(draft: Draft, events: Table, values: Table) -> Tracker:
 
 def first_refresh(draft: Draft, touched: DataFrame, pack: RulePack) -> None:
     """Publish the entered tables, with the changes for the ``touched`` enrollments on top."""
-    derived = partial(_derive, draft, touched, pack)
+    derived = partial(_derive, draft, touched, pack, in_program)
     (cases, changes), _ = together(draft.spark, derived, lambda: draft.hold(ENTERED_VALUES))
     draft.link(VALUES, ENTERED_VALUES)
     draft.link(EVENTS, ENTERED_EVENTS)
@@ -64,7 +65,8 @@ def later_refresh(
     def standing_changes() -> DataFrame:
         return materialize(draft.base.read(STANDING_CHANGES, KeySet.of(outdated)))
 
-    (_, changes), withdrawn = together(draft.spark, partial(_derive, draft, touched, pack), standing_changes)
+    derived = partial(_derive, draft, touched, pack, enrolled_in)
+    (_, changes), withdrawn = together(draft.spark, derived, standing_changes)
     altered = KeySet.of(unmatched_rows(STANDING_CHANGES, withdrawn, changes).select(*VALUE_KEY))
     current = draft.preview()
 
@@ -82,7 +84,8 @@ def later_refresh(
     together(draft.spark, publish_values, publish_events, replace_standing)
 
 
-def _derive(draft: Draft, touched: DataFrame, pack: RulePack) -> tuple[Selection, DataFrame]:
+def _derive(draft: Draft, touched: DataFrame, pack: RulePack, of_program: Callable) -> tuple[Selection, DataFrame]:
+    """The first batch copies whole tables anyway, so only later ones gain by looking their enrollments up."""
     entered = tracker_over(draft, ENTERED_EVENTS, ENTERED_VALUES).prepared()
-    cases = select_cases(entered, enrolled_in(entered, touched, pack.program), pack.codes)
+    cases = select_cases(entered, of_program(entered, touched, pack.program), pack.codes)
     return cases, store_changes(draft, cases, derive(cases.tracker, pack.rules), pack.target_codes)
