@@ -9,11 +9,13 @@ from caseloom.operators.feeds import latest_versions
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.keys import KeySet
+from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUES
 from caseloom.sources.parquet import no_rows
 from caseloom.sources.store import Draft, NewInput
 from caseloom.streaming.runner import StreamSetup
+from caseloom.streaming.source_values import note_copied_files, present_values
 from caseloom.streaming.standing import ENTERED_EVENTS, ENTERED_VALUES, first_refresh, later_refresh
 
 _ARRIVAL_ORDER = "struct(_metadata.file_modification_time, lastupdated, hash(_metadata.file_path)) AS changeid"
@@ -24,7 +26,7 @@ def follow_events(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) ->
 
     A later arrival replaces an earlier version of the event, and an enrollment that thereby loses it is refreshed too.
     The values of an arriving event are taken from the source's value table as it is then, so put them there first.
-    As long as that table's files have not changed, they come from the output's copy, which is filed by case.
+    A batch scans only the latest files of that table, and looks the others up in the output; see ``source_values``.
     The job writes to its output and never to the folder that it follows, so its own writes set off nothing.
     """
     tables = setup.current()
@@ -52,7 +54,8 @@ def _take_first(draft: Draft, batch: DataFrame, pack: RulePack) -> None:
             F.expr("any(changeid IS NOT NULL) AS arrived"),
         )
     )
-    draft.replace(ENTERED_EVENTS, versions.select("event.*"))
+    entered = versions.select("event.*")
+    together(draft.spark, lambda: draft.replace(ENTERED_EVENTS, entered), lambda: note_copied_files(draft))
     draft.link(ENTERED_VALUES, VALUES)
     touched = versions.where("arrived").selectExpr(f"explode(array(event.{ENROLLMENT}, former_owner)) AS {ENROLLMENT}")
     first_refresh(draft, touched.distinct(), pack)
@@ -69,6 +72,6 @@ def _take_later(draft: Draft, arrived: DataFrame, pack: RulePack) -> None:
 def _enter_values(draft: Draft, events: KeySet) -> DataFrame:
     """Give the ``events`` the values that the source has now, and return those with the ones that they replace."""
     former = materialize(draft.base.read(ENTERED_VALUES, events))
-    present = materialize(events.spans.narrow(draft.source.read(VALUES, events), EVENT).distinct())
+    present = materialize(present_values(draft, events))
     draft.upsert(ENTERED_VALUES, present, dropping=former)
     return former.union(present)
