@@ -15,6 +15,7 @@ from caseloom.care import INDIVIDUAL_CARE, CareProgram
 from caseloom.operators.enrollments import DEFAULT_CURSOR
 from caseloom.plans import backfill, catch_up, deliver, export_diff, impact, ingest, maintenance, refresh, write_back
 from caseloom.plans.fetch import case_records, store_tracker
+from caseloom.plans.reconcile import Intake
 from caseloom.rules.individual_care import individual_care_pack
 from caseloom.rules.lineage import root_sources
 from caseloom.rules.pack import RulePack
@@ -29,6 +30,7 @@ from caseloom.streaming import ingest as ingest_streams
 from caseloom.streaming import monitors
 from caseloom.streaming.refresh import follow_events
 from caseloom.streaming.runner import StreamSetup
+from caseloom.streaming.source_values import FILED_VALUES
 from caseloom.streaming.standing import WORKING_TABLES
 
 _INGESTS = {
@@ -64,13 +66,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: Options) -> Snapshot:
     """Refresh the cases changed since the last logged run, and log this run."""
     return refresh.run_incremental(
-        spark, options.source, options.output, options.run_time, _pack(options), options.export_wins
+        spark, options.source, options.output, options.run_time, _pack(options), _intake(options)
     )
 
 
 def _derive(spark: SparkSession, options: Options) -> Snapshot:
     """Refresh the cases changed after a given time, leaving the run log alone."""
-    return refresh.run_pack(spark, options.source, options.output, options.since, _pack(options), options.export_wins)
+    return refresh.run_pack(spark, options.source, options.output, options.since, _pack(options), _intake(options))
 
 
 def _dry_run(spark: SparkSession, options: Options) -> DataFrame:
@@ -118,7 +120,9 @@ def _deliver(spark: SparkSession, options: Options) -> Snapshot:
 
 def _catch_up(spark: SparkSession, options: Options) -> DataFrame:
     """Repeat the scheduled run until it changes no value."""
-    return catch_up.catch_up(spark, options.source, options.output, options.run_time, pack=_pack(options))
+    return catch_up.catch_up(
+        spark, options.source, options.output, options.run_time, pack=_pack(options), intake=_intake(options)
+    )
 
 
 def _backfill(spark: SparkSession, options: Options) -> Snapshot:
@@ -140,7 +144,8 @@ def _retract(spark: SparkSession, options: Options) -> Snapshot:
 
 def _compact(spark: SparkSession, options: Options) -> Snapshot:
     """Rewrite an output's events and values as one Parquet folder each."""
-    tables = [EVENTS, VALUES, as_exported(EVENTS), as_exported(VALUES), *WORKING_TABLES, monitors.CURRENT_EVENTS]
+    of_streams = [*WORKING_TABLES, FILED_VALUES, monitors.CURRENT_EVENTS]
+    tables = [EVENTS, VALUES, as_exported(EVENTS), as_exported(VALUES), *of_streams]
     return maintenance.compact(spark, options.output, tables)
 
 
@@ -198,6 +203,10 @@ def _pack(options: Options) -> RulePack:
     return RulePack.from_json(options.pack.read_text()) if options.pack else individual_care_pack(_care(options))
 
 
+def _intake(options: Options) -> Intake:
+    return Intake(options.export_wins, options.refresh_edited, options.max_loss)
+
+
 def _option(*names: str, **settings) -> argparse.ArgumentParser:
     holder = argparse.ArgumentParser(add_help=False)
     holder.add_argument(*names, **settings)
@@ -214,10 +223,12 @@ def _parser() -> argparse.ArgumentParser:
     pack = _option("--pack", type=Path, help="JSON rule pack to run instead of individual care")
     since = _option("--since", type=moment, default=DEFAULT_CURSOR)
     since.add_argument("--all", dest="since", action="store_const", const=None, help="ignore stamps")
-    export_wins = _option("--export-wins", action="store_true", help="drop earlier results that a new export lacks")
+    intake = _option("--export-wins", action="store_true", help="drop earlier results that a new export lacks")
+    intake.add_argument("--refresh-edited", action="store_true", help="refresh what it edits, whatever the stamps")
+    intake.add_argument("--max-loss", type=float, default=1.0, help="refuse it if it lacks a larger share of events")
     commands = {
-        _run: [source, output, run_time, uids, pack, export_wins],
-        _derive: [source, output, since, uids, pack, export_wins],
+        _run: [source, output, run_time, uids, pack, intake],
+        _derive: [source, output, since, uids, pack, intake],
         _dry_run: [source, output, since, uids, pack],
         _trace: [source, output, since, uids, pack],
         _store: [source, output],
@@ -228,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
             *(source, _option("--target", required=True, help="folder of the event and value tables to change")),
             *(_option("--names", type=Path, help="JSON file with the target's tables and columns"), since, uids, pack),
         ],
-        _catch_up: [source, output, run_time, uids, pack],
+        _catch_up: [source, output, run_time, uids, pack, intake],
         _backfill: [source, output, run_time, uids, _option("--refresh", action="store_true")],
         _full_refresh: [source, output, run_time, uids],
         _retract: [source, output, uids],

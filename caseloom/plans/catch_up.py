@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.literals import literal
 from caseloom.operators.edits import with_effects
+from caseloom.plans.reconcile import Intake
 from caseloom.plans.refresh import VALUES_BEFORE_RULES, StagedRun, stage_incremental
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS, RULE_CHANGES
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
@@ -39,6 +40,7 @@ def catch_up(
     interval: timedelta = timedelta(seconds=60),
     pack: RulePack = INDIVIDUAL_CARE_PACK,
     max_runs: int = 100,
+    intake: Intake = Intake(),
 ) -> DataFrame:
     """Run until a run changes no value, and return one row per run.
 
@@ -51,7 +53,7 @@ def catch_up(
     while values_changed != 0:
         if run >= max_runs:
             raise RuntimeError(f"values still change after {run} runs")
-        staged = stage_incremental(spark, source, output, first_start + run * interval, pack)
+        staged = stage_incremental(spark, source, output, first_start + run * interval, pack, intake)
         run += 1
         enrollments, values_changed = _measure(staged)
         summary = single_row(

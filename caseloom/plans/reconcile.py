@@ -13,13 +13,14 @@ rows that are shuffled thus follow the edits, not the size of the tables or of t
 """
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from caseloom.operators.differences import disagreements
 from caseloom.operators.digests import digest_table, event_digests, suspect_events
+from caseloom.operators.enrollments import owners
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
@@ -42,18 +43,43 @@ _EDITED = "NOT old <=> new"
 _CONFLICT = f"{_EDITED} AND NOT own <=> old AND NOT own <=> new"
 
 
-def take_in_export(draft: Draft, export_wins: bool = False) -> DataFrame:
-    """Merge the draft's ``unread`` tables into its own, and return the enrollments that conflicts make due.
+class IncompleteExport(ValueError):
+    """A new export lacks so much of the last one that it was probably cut short."""
 
-    Those own a conflicting key's event in either export. Only the rows that change are written.
+
+@dataclass(frozen=True)
+class Intake:
+    """How a new export is taken in.
 
     ``export_wins`` is for a tracker that has received the earlier results, so that a missing one was removed on
     purpose. An export with any edit is then taken as it is, no case is due for a conflict, and the results that it
     lacks are listed in ``discarded_results``.
+
+    ``refresh_edited`` makes every case due whose events or values the export alters, whatever their stamps. That
+    covers what no cursor sees: silent edits, hard deletes, late arrivals and the case that a moved event has left.
+
+    ``max_loss`` is the share of the last export's events that may vanish, or lose all their values. Beyond it the
+    export is refused, since one that is still being copied would pass for a mass deletion.
     """
-    work = f"take in the export, which {'wins' if export_wins else 'is reconciled'}"
+
+    export_wins: bool = False
+    refresh_edited: bool = False
+    max_loss: float = 1.0
+
+    def __post_init__(self):
+        if not 0 <= self.max_loss <= 1:
+            raise ValueError("max_loss is a share from 0 to 1")
+
+
+def take_in_export(draft: Draft, intake: Intake = Intake()) -> DataFrame:
+    """Merge the draft's ``unread`` tables into its own, and return the enrollments that this makes due.
+
+    Those own a conflicting key's event in either export, unless ``intake`` says otherwise. Only the rows that change
+    are written.
+    """
+    work = f"take in the export with {intake}"
     if not draft.adopt(work):
-        _merge(draft, export_wins)
+        _merge(draft, intake)
         draft.park(work)
     return draft.preview().read(DISPUTED_ENROLLMENTS)
 
@@ -70,19 +96,22 @@ def carried_results(outcome: Snapshot) -> DataFrame:
     return _listed([states.selectExpr("*", "new AS old") for states in compared], "true")
 
 
-def _merge(draft: Draft, export_wins: bool) -> None:
-    compared = together(draft.spark, *(partial(_edits, draft, table) for table in draft.unread))
+def _merge(draft: Draft, intake: Intake) -> None:
+    compared = together(draft.spark, *(partial(_edits, draft, table, intake.max_loss) for table in draft.unread))
     edited = taken = [(table, states) for table, states in zip(draft.unread, compared) if not states.isEmpty()]
     conflicts = _listed(compared, _CONFLICT)
     lists = [(EXPORT_CONFLICTS, conflicts)] if edited else []
     disputed = no_rows(draft.spark, DISPUTED_ENROLLMENTS)
-    if edited and export_wins:
+    if edited and intake.export_wins:
         whole = together(draft.spark, *(partial(_three_states, draft, table) for table in draft.unread))
         taken = list(zip(draft.unread, whole))
         if lost := draft.replace(DISCARDED_RESULTS, _listed(whole, "old <=> new")).count():
             logging.getLogger(__name__).warning("the export lacks %d earlier results; see discarded_results", lost)
-    elif edited:
-        disputed = _owners_in_either_export(draft, conflicts)
+    if edited and intake.refresh_edited:
+        altered = KeySet.of(_listed(compared, "NOT own <=> new").select(EVENT))
+        disputed = _owners_in_either_export(draft, altered).union(owners(altered, draft.base.tracker)).distinct()
+    elif edited and not intake.export_wins:
+        disputed = _owners_in_either_export(draft, KeySet.of(conflicts.select(EVENT)))
     together(
         draft.spark,
         *(partial(_take_new, draft, table, states.where("NOT own <=> new")) for table, states in taken),
@@ -95,7 +124,7 @@ def _merge(draft: Draft, export_wins: bool) -> None:
                 draft.link(_once_merged(state), state)
 
 
-def _edits(draft: Draft, table: Table) -> DataFrame:
+def _edits(draft: Draft, table: Table, max_loss: float) -> DataFrame:
     """The three states of the keys that the export has edited. Its digests are stored for the next export to meet."""
     if not draft.base.is_written(as_exported(table)):
         raise UnreadInput(f"the output's {table.name} does not come from an export; use a new output")
@@ -103,7 +132,20 @@ def _edits(draft: Draft, table: Table) -> DataFrame:
     digests = digest_table(table)
     old = draft.base.read(digests) if draft.holds(digests) else event_digests(table, _last_exported(draft, table))
     new = draft.replace(digests, event_digests(table, draft.source.read(table)))
-    return _three_states(draft, table, KeySet.of(suspect_events(old, new))).where(_EDITED)
+    suspects = KeySet.of(suspect_events(old, new))
+    if max_loss < 1 and suspects.size:
+        _refuse_losses(table, suspects, old, new, max_loss)
+    return _three_states(draft, table, suspects).where(_EDITED)
+
+
+def _refuse_losses(table: Table, suspects: KeySet, old: DataFrame, new: DataFrame, max_loss: float) -> None:
+    """The digests suffice: a suspect event without a ``new`` one has lost all its rows."""
+    lost = suspects.size - suspects.narrow(new).count()
+    if lost and lost / (before := old.count()) > max_loss:
+        raise IncompleteExport(
+            f"{table.name} lacks {lost} of the {before} events that it had in the last export; "
+            f"run again once the export is complete, or allow a loss above {max_loss}"
+        )
 
 
 def _three_states(draft: Draft, table: Table, events: KeySet | None = None) -> DataFrame:
@@ -140,7 +182,6 @@ def _listed(compared: list[DataFrame], condition: str) -> DataFrame:
     return reduce(unite, map(keys, compared), no_rows(compared[0].sparkSession, EXPORT_CONFLICTS))
 
 
-def _owners_in_either_export(draft: Draft, keys: DataFrame) -> DataFrame:
-    events = KeySet.of(keys.select(EVENT))
+def _owners_in_either_export(draft: Draft, events: KeySet) -> DataFrame:
     versions = _last_exported(draft, EVENTS, events).union(_now_exported(draft, EVENTS, events))
     return versions.select(ENROLLMENT).distinct()

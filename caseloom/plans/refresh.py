@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom.operators.edits import with_effects
 from caseloom.operators.enrollments import DEFAULT_CURSOR, Selection, due_cases, read_cursor
 from caseloom.operators.values import element_values
-from caseloom.plans.reconcile import take_in_export
+from caseloom.plans.reconcile import Intake, take_in_export
 from caseloom.plans.writes import refresh_cases
 from caseloom.rules.engine import as_edits, derive
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
@@ -29,14 +29,14 @@ def run_pack(
     output: str,
     since: datetime | None = DEFAULT_CURSOR,
     pack: RulePack = INDIVIDUAL_CARE_PACK,
-    export_wins: bool = False,
+    intake: Intake = Intake(),
 ) -> Snapshot:
     """Refresh the cases changed after ``since``, or all of the pack's program. Leaves the run log alone.
 
     A newer export is taken in as ``run_incremental`` does.
     """
     draft = Draft(spark, source, output, TRACKER_TABLES, NewInput.TAKE_IN)
-    refresh_cases(draft, _due_with_new_export(draft, pack, since, export_wins), pack)
+    refresh_cases(draft, _due_with_new_export(draft, pack, since, intake), pack)
     return draft.commit()
 
 
@@ -83,17 +83,17 @@ def stage_incremental(
     output: str,
     run_time: datetime,
     pack: RulePack = INDIVIDUAL_CARE_PACK,
-    export_wins: bool = False,
+    intake: Intake = Intake(),
 ) -> StagedRun:
     """Do all the work of ``run_incremental`` short of committing it."""
     draft = Draft(spark, source, output, (*TRACKER_TABLES, RUN_LOG), NewInput.TAKE_IN)
     cursor = read_cursor(draft.base.read(RUN_LOG))
-    work = f"{pack} at {run_time} with {export_wins=}"
+    work = f"{pack} at {run_time} with {intake}"
     if draft.adopt(work):
         return StagedRun(draft, run_time, cursor, found_work=True)
 
     draft.keep_filed()
-    cases = _due_with_new_export(draft, pack, cursor, export_wins)
+    cases = _due_with_new_export(draft, pack, cursor, intake)
     if cases.enrollments.size:
         draft.link(VALUES_BEFORE_RULES, VALUES)
         refresh_cases(draft, cases, pack)
@@ -107,7 +107,7 @@ def run_incremental(
     output: str,
     run_time: datetime,
     pack: RulePack = INDIVIDUAL_CARE_PACK,
-    export_wins: bool = False,
+    intake: Intake = Intake(),
 ) -> Snapshot:
     """The scheduled job: refresh the cases changed since the last logged run, then log ``run_time``.
 
@@ -116,15 +116,15 @@ def run_incremental(
 
     If ``source`` is another export than last time, or its event or value files have changed, its edits are taken in
     by the same commit. The output keeps its run log, and every earlier result that the export has not edited. Where
-    both changed a row, the case is refreshed too. See ``take_in_export``, also for ``export_wins``.
+    both changed a row, the case is refreshed too. ``Intake`` describes the alternatives.
     """
-    return stage_incremental(spark, source, output, run_time, pack, export_wins).commit()
+    return stage_incremental(spark, source, output, run_time, pack, intake).commit()
 
 
-def _due_with_new_export(draft: Draft, pack: RulePack, since: datetime | None, export_wins: bool) -> Selection:
+def _due_with_new_export(draft: Draft, pack: RulePack, since: datetime | None, intake: Intake) -> Selection:
     tracker, disputed = draft.preview().tracker.prepared(), None
     pack.check(tracker)
     if draft.unread:
-        disputed = take_in_export(draft, export_wins)
+        disputed = take_in_export(draft, intake)
         tracker = draft.preview().tracker.prepared()
     return due_cases(tracker, pack.program, since, pack.codes, also=disputed)

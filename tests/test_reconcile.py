@@ -8,7 +8,7 @@ import pytest
 from caseloom.plans import ingest, maintenance, reconcile
 from caseloom.plans.catch_up import catch_up
 from caseloom.plans.fetch import store_tracker
-from caseloom.plans.reconcile import DISCARDED_RESULTS, EXPORT_CONFLICTS, carried_results
+from caseloom.plans.reconcile import DISCARDED_RESULTS, EXPORT_CONFLICTS, IncompleteExport, Intake, carried_results
 from caseloom.plans.refresh import run_incremental, stage_incremental
 from caseloom.plans.writes import PROCESSED_ENROLLMENTS
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
@@ -41,7 +41,7 @@ def counts(outcome: Snapshot) -> dict[int, str]:
 def run(spark, tmp_path, output):
     """A scheduled run on ``records``. Each export overwrites the one before, as a nightly dump would."""
     return lambda records, day, **options: run_incremental(
-        spark, records.export(tmp_path), output, at(day), COUNT, **options
+        spark, records.export(tmp_path), output, at(day), COUNT, Intake(**options)
     )
 
 
@@ -49,7 +49,7 @@ def run(spark, tmp_path, output):
 def test_a_touched_export_loses_nothing(spark, tmp_path, output, run, export_wins):
     first = run(three_cases(), "02-01")
     os.utime(tmp_path / "export" / file_name(EVENTS), (0, 0))
-    second = run_incremental(spark, str(tmp_path / "export"), output, at("03-01"), COUNT, export_wins)
+    second = run_incremental(spark, str(tmp_path / "export"), output, at("03-01"), COUNT, Intake(export_wins))
     assert counts(second) == {10: "1", 20: "2", 30: "3"}
     assert all(second.parts(table) == first.parts(table) for table in (EVENTS, VALUES, RUN_LOG))
 
@@ -111,11 +111,12 @@ def test_a_conflict_over_a_moved_event_refreshes_both_its_cases(run):
     assert counts(second)[10] == "2"
 
 
-def test_an_export_that_has_received_the_results_conflicts_with_nothing(run):
+@pytest.mark.parametrize("refresh_edited", [False, True])
+def test_an_export_that_has_received_the_results_conflicts_with_nothing(run, refresh_edited):
     first, delivered = run(three_cases(), "02-01"), three_cases()
     for table in (EVENTS, VALUES):
         delivered[table][:] = rows_of(first.read(table))
-    second = run(delivered, "03-01")
+    second = run(delivered, "03-01", refresh_edited=refresh_edited)
     assert second.read(EXPORT_CONFLICTS).isEmpty() and carried_results(second).isEmpty()
     assert counts(second) == counts(first) and second.read(RUN_LOG).count() == 1
 
@@ -159,6 +160,36 @@ def test_a_stopped_run_shows_nothing_and_its_repeat_does_not_compare_again(spark
     assert Snapshot.open(spark, output).read(EXPORT_CONFLICTS).count() == 2
 
 
+def test_edits_that_no_stamp_shows_can_make_their_cases_due(run):
+    def six_cases() -> Records:
+        records = three_cases()
+        for case in (4, 5, 6):
+            records.visit(10 * case, CLOSURE, "01-10", {36: "30"}, case=case)
+        return records
+
+    first, newer = run(six_cases(), "02-01"), six_cases()
+    removed, moved = (next(row for row in newer[EVENTS] if row[0] == event) for event in (21, 31))
+    newer[EVENTS][:] = [*({*newer[EVENTS]} - {removed, moved}), (31, 4, *moved[2:])]
+    newer[VALUES].append((50, 2, "a note", None, None, None, None))
+    second = run(newer.visit(12, CONSULTATION, "01-06"), "03-01", refresh_edited=True)
+    assert_same_rows(second.read(PROCESSED_ENROLLMENTS), [(case,) for case in range(1, 6)])
+    assert counts(second) == counts(first) | {10: "2", 20: "1", 30: "2", 40: "1"}
+
+
+def test_an_export_that_was_cut_short_is_refused_and_leaves_no_trace(spark, output, run):
+    first = run(three_cases(), "02-01")
+    for table, loss in [(EVENTS, "6 of the 9"), (VALUES, "4 of the 7")]:
+        cut = three_cases()
+        del cut[table][3:]
+        with pytest.raises(IncompleteExport, match=f"{table.name} lacks {loss} events"):
+            run(cut.visit(12, CONSULTATION, "01-06", {12: "5"}), "03-01", max_loss=0.5)
+    assert Snapshot.open(spark, output).manifest == first.manifest
+
+    at_the_limit = three_cases()
+    at_the_limit[EVENTS].pop()
+    assert counts(run(at_the_limit, "03-01", max_loss=1 / 9, refresh_edited=True)) == {10: "1", 20: "2", 30: "2"}
+
+
 def test_a_new_export_with_a_missing_column_is_refused(spark, tmp_path, output, run):
     first = run(three_cases(), "02-01")
     narrower = VALUES.twin(VALUES.name, columns={name: VALUES.columns[name] for name in VALUE_KEY})
