@@ -11,6 +11,7 @@ from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from caseloom.llm.corpus import limit_arrow_batches
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 _BLOCK_BYTES = 128
 _BATCH_BYTES = 1 << 20
+_BLOCKS_AT_ONCE = 1 << 10
 _IS_WHITE = np.isin(np.arange(256), list(string.whitespace.encode()))
 # Whether a unit starts at a byte, given the byte before it.
 _UNIT_STARTS: dict[str, Callable[[np.ndarray, np.ndarray], np.ndarray]] = {
@@ -97,12 +99,23 @@ def restored_text(output: Column, form: Column, infilling: Infilling = Infilling
 
 
 class BlockCounts:
-    """A Fenwick tree over blocks of bytes. ``starts`` says per byte whether a unit starts there, and a code point."""
+    """A Fenwick tree of the units and code points in each block of ``data``, which holds texts laid end to end.
 
-    def __init__(self, starts: np.ndarray):
-        blocks = starts.shape[1] // _BLOCK_BYTES + 1
-        self._starts = np.pad(starts, ((0, 0), (0, blocks * _BLOCK_BYTES - starts.shape[1]))).reshape(2, blocks, -1)
-        self._tree = np.pad(self._starts.sum(2, dtype=np.uint8), ((0, 0), (1, 0))).astype(np.int64)
+    A unit starts at each of their ``bounds``, the last included. Where one starts within a block is not kept, but found
+    again for the few blocks that are asked about.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, unit: str):
+        blocks = len(data) // _BLOCK_BYTES + 1
+        padded = np.pad(data, (1, blocks * _BLOCK_BYTES - len(data)))
+        # Each block comes with the byte before it.
+        self._unit, self._bytes = unit, sliding_window_view(padded, _BLOCK_BYTES + 1)[::_BLOCK_BYTES]
+        self._bound_bits = np.zeros((blocks, _BLOCK_BYTES // 8), np.uint8)
+        np.bitwise_or.at(self._bound_bits.ravel(), bounds // 8, (128 >> bounds % 8).astype(np.uint8))
+        self._tree = np.zeros((2, blocks + 1), np.int64)
+        for first in range(0, blocks, _BLOCKS_AT_ONCE):
+            some = slice(first, first + _BLOCKS_AT_ONCE)
+            self._tree[:, 1:][:, some] = self._starts(some).sum(2, dtype=np.uint8)
         self._steps = [1 << level for level in range(blocks.bit_length())]
         for step in self._steps:
             parents = self._tree[:, 2 * step :: 2 * step]
@@ -124,21 +137,23 @@ class BlockCounts:
             further = passed + self._tree.take(blocks + step, axis=1, mode="clip")
             moves = (blocks + step < nodes) & (further[0] <= units)
             blocks, passed = blocks + step * moves, np.where(moves, further, passed)
-        offsets = (self._starts[0, blocks].cumsum(1, dtype=np.uint8) <= (units - passed[0])[:, None]).sum(1)
+        offsets = (self._starts(blocks)[0].cumsum(1, dtype=np.uint8) <= (units - passed[0])[:, None]).sum(1)
         return blocks * _BLOCK_BYTES + offsets, passed[1] + self._within(blocks, offsets)[1]
 
     def _within(self, blocks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return (self._starts[:, blocks] & (np.arange(_BLOCK_BYTES) < offsets[:, None])).sum(2)
+        return (self._starts(blocks) & (np.arange(_BLOCK_BYTES) < offsets[:, None])).sum(2)
+
+    def _starts(self, blocks: np.ndarray | slice) -> np.ndarray:
+        """Per byte of these blocks, whether a unit starts there, and whether a code point does."""
+        window, at_bound = self._bytes[blocks], np.unpackbits(self._bound_bits[blocks], axis=1).view(bool)
+        starts = (_UNIT_STARTS[unit](window[:, :-1], window[:, 1:]) for unit in (self._unit, "code_point"))
+        return np.stack([within_text | at_bound for within_text in starts])
 
 
 def _rearrange(infilling: Infilling, texts: pa.LargeStringArray, forms: np.ndarray, draws: np.ndarray) -> pa.Array:
-    """One tree serves all the texts, laid end to end. A unit starts with each of them, and one after the last."""
+    """One tree serves all the texts."""
     data, bounds = bytes_of(texts)
-    starts = np.ones((2, len(data) + 1), bool)
-    for row, unit in enumerate([infilling.unit, "code_point"]):
-        starts[row, 1:-1] = _UNIT_STARTS[unit](data[:-1], data[1:])
-    starts[:, bounds] = True
-    counts, plain = BlockCounts(starts), forms == PLAIN
+    counts, plain = BlockCounts(data, bounds, infilling.unit), forms == PLAIN
     first_units, first_chars = counts.before(bounds)
     n_units = np.diff(first_units)
     cuts = np.where(plain[:, None], n_units[:, None], np.sort(draws % (n_units[:, None] + 1)))

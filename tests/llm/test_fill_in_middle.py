@@ -2,10 +2,11 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,6 +15,12 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 UNITS = {"code_point": r"(?s).", "word": r"(?a)\S+\s*|\s+", "line": r"[^\n]*\n|[^\n]+"}
+# Long stretches leave blocks without any start, and those of about 128 bytes put one on either side of a block's edge.
+STRETCHES = st.builds(str.__mul__, st.text("a é語🙂\n", max_size=3), st.sampled_from([1, 1, 2, 127, 128, 500]))
+
+
+def byte_bounds(pieces: list[str]) -> np.ndarray:
+    return np.cumsum([0, *(len(piece.encode()) for piece in pieces)])
 
 
 def rearranged_by_hand(doc_id: int | None, text: str, infilling: Infilling) -> tuple:
@@ -29,15 +36,30 @@ def rearranged_by_hand(doc_id: int | None, text: str, infilling: Infilling) -> t
     return "psm", len(units), len(prefix), len(middle), first + second + third
 
 
-@given(st.integers(1, 3000), st.sampled_from([0.002, 0.3, 1.0]))
-def test_the_tree_counts_and_finds_like_a_running_sum(size, density):
-    code_points = np.random.default_rng(size).random(size)
-    starts = np.array([code_points < density, code_points < max(density, 0.7)])
-    tree, running, units = BlockCounts(starts), starts.cumsum(1) - starts, np.flatnonzero(starts[0])
-    assert np.array_equal(tree.before(np.arange(size)), running)
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(STRETCHES, max_size=8).map("".join), max_size=5), st.sampled_from(list(UNITS)))
+def test_the_tree_counts_and_finds_like_a_running_sum(texts, unit):
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    starts = np.zeros((2, len(data) + 1), bool)
+    for row, pattern in enumerate([UNITS[unit], UNITS["code_point"]]):
+        starts[row, byte_bounds([piece for text in texts for piece in re.findall(pattern, text)])] = True
+    tree = BlockCounts(data, byte_bounds(texts), unit)
+    running, units = starts.cumsum(1) - starts, np.flatnonzero(starts[0])
+    assert np.array_equal(tree.before(np.arange(len(data) + 1)), running)
     assert np.array_equal(tree.locate(np.arange(len(units))), [units, running[1, units]])
 
 
+def test_the_tree_of_a_long_text_takes_little_more_than_one_copy_of_it():
+    data = np.frombuffer("ab é ".encode() * 1_000_000, np.uint8)
+    tracemalloc.start()
+    try:
+        found = BlockCounts(data, np.array([0, len(data)]), "word").locate(np.array([1_999_999]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(found, [[5_999_997], [4_999_998]]) and peak < 1.5 * len(data)
+
+
 @pytest.mark.parametrize(
     "infilling",
     [Infilling(), Infilling(100, 50, "word", ("⟦pre⟧", "⟦suf⟧", "⟦mid⟧"), seed=7), Infilling(unit="line")],
