@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 
 from caseloom import cli
+from caseloom.plans.reconcile import IncompleteExport
 from caseloom.plans.writes import RULE_CHANGES
-from caseloom.schema import RUN_LOG, VALUES
+from caseloom.schema import EVENTS, RUN_LOG, VALUES
 from caseloom.sources.store import Snapshot
 from tests.compare import assert_same_rows
 from tests.records import traced_case
@@ -31,6 +32,19 @@ def test_a_scheduled_run_with_a_pack_of_ones_own(spark, command, output, capsys)
     assert_same_rows(outcome.read(RUN_LOG), [(1, datetime(2025, 3, 1, 12))])
 
 
+def test_a_hard_delete_is_refused_or_refreshed_as_the_options_say(spark, command, output, tmp_path):
+    paths = "--source {in} --output {out} --pack {pack}"
+    command(f"run {paths}")
+    shorter = traced_case()
+    del shorter[EVENTS][1]
+    shorter.export(tmp_path)
+    for job in ("run", "derive", "catch-up"):
+        with pytest.raises(IncompleteExport):
+            command(f"{job} {paths} --max-loss 0.1")
+    command(f"run {paths} --max-loss 0.2 --refresh-edited")
+    assert_same_rows(Snapshot.open(spark, output).read(RULE_CHANGES).select("code", "value"), [("TK_MH58", "2")])
+
+
 def test_jobs_follow_one_another_in_one_output(spark, command, output):
     jobs = [
         "derive --all --pack {pack}",
