@@ -103,7 +103,7 @@ def _merge(draft: Draft, intake: Intake) -> None:
     lists = [(EXPORT_CONFLICTS, conflicts)] if edited else []
     disputed = no_rows(draft.spark, DISPUTED_ENROLLMENTS)
     if edited and intake.export_wins:
-        whole = together(draft.spark, *(partial(_three_states, draft, table) for table in draft.unread))
+        whole = together(draft.spark, *(partial(_with_results, draft, *pair) for pair in zip(draft.unread, compared)))
         taken = list(zip(draft.unread, whole))
         if lost := draft.replace(DISCARDED_RESULTS, _listed(whole, "old <=> new")).count():
             logging.getLogger(__name__).warning("the export lacks %d earlier results; see discarded_results", lost)
@@ -148,7 +148,13 @@ def _refuse_losses(table: Table, suspects: KeySet, old: DataFrame, new: DataFram
         )
 
 
-def _three_states(draft: Draft, table: Table, events: KeySet | None = None) -> DataFrame:
+def _with_results(draft: Draft, table: Table, edits: DataFrame) -> DataFrame:
+    """The three states of all keys on which they disagree: the export's ``edits``, and what only jobs have changed."""
+    results = draft.base.divergence(own=table, old=as_exported(table)).join(edits, list(table.key), "left_anti")
+    return edits.unionByName(materialize(results).selectExpr("*", "old AS new"))
+
+
+def _three_states(draft: Draft, table: Table, events: KeySet) -> DataFrame:
     old, own = _last_exported(draft, table, events), draft.base.read(table, events)
     return materialize(disagreements(table, old=old, own=own, new=_now_exported(draft, table, events)))
 
@@ -158,9 +164,8 @@ def _last_exported(draft: Draft, table: Table, events: KeySet | None = None) ->
     return draft.base.read(replace(as_exported(table), filed_by=table.filed_by), events)
 
 
-def _now_exported(draft: Draft, table: Table, events: KeySet | None) -> DataFrame:
-    rows = draft.source.read(table, events)
-    return events.spans.narrow(rows, EVENT) if events else rows
+def _now_exported(draft: Draft, table: Table, events: KeySet) -> DataFrame:
+    return events.spans.narrow(draft.source.read(table, events), EVENT)
 
 
 def _once_merged(table: Table) -> Table:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
+from caseloom.runtime.bitmap import Bitmap
 from caseloom.runtime.broadcast import may_broadcast
 from caseloom.runtime.scratch import materialize
 from caseloom.runtime.sieve import Sieve
@@ -42,15 +43,19 @@ class KeySet:
     def few(self) -> bool:
         return may_broadcast(self.rows.sparkSession, self.size)
 
-    @property
+    @cached_property
     def leading(self) -> "KeySet":
         """The same lookup by the first column alone."""
-        return replace(self, rows=self.rows.select(self.columns[0]))
+        return replace(self, rows=self.rows.select(self.columns[0])) if len(self.columns) > 1 else self
 
     @cached_property
     def spans(self) -> Spans:
         return Spans.covering(self.rows, self.columns[0])
 
+    @cached_property
+    def bitmap(self) -> Bitmap | None:
+        return Bitmap.of(self.rows) if len(self.columns) == 1 else None
+
     @cached_property
     def sieve(self) -> Sieve | None:
         return Sieve.of(self.rows, self.size)
@@ -58,12 +63,15 @@ class KeySet:
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys.
 
-        The range lets Parquet skip files and pages. Few keys are broadcast, so that all other rows are dropped at
-        the scan; many are joined by a shuffle, in which hot ones are salted, to the rows that pass their sieve.
+        The range lets Parquet skip files and pages. Few keys are broadcast, and many ids as a bitmap, so that all other
+        rows are dropped at the scan. Any other keys are joined by a shuffle, in which hot ones are salted, to the rows
+        that pass their sieve.
         """
         near, columns = table.where(self.in_range), self.columns
         if self.few:
             return near.join(F.broadcast(self.rows), columns, "left_semi").select(table.columns)
+        if self.bitmap:
+            return self.bitmap.keep(near)
         if self.sieve:
             near = self.sieve.sift(near)
         # Copies of one row differ only in where they lie.

@@ -11,6 +11,8 @@ from caseloom.functions.times import day
 LAST_POSITION = 2**63 - 1
 _MAX_SPANS = 20_000
 _MAX_SPANS_IN_SQL = 48
+# Among more positions than this, most pages are read whichever gaps are named, and a long filter slows down every row.
+_CROWDED_POSITIONS, _CROWDED_SPANS_IN_SQL = 10 * _MAX_SPANS_IN_SQL, 4
 # How many low bits of the keys to ignore, tried in turn. The last leaves at most 256 spans.
 _COARSENINGS = (0, 4, 8, 12, 16, 24, 32, 56)
 
@@ -48,7 +50,9 @@ class Spans:
         ends, place = self.ends, position(rows, column)
         if not ends:
             return rows.where("false")
-        widest = sorted(range(1, len(ends)), key=lambda at: ends[at - 1][1] - ends[at][0])[: _MAX_SPANS_IN_SQL - 1]
+        crowded = sum(last - first + 1 for first, last in ends) > _CROWDED_POSITIONS
+        gaps = (_CROWDED_SPANS_IN_SQL if crowded else _MAX_SPANS_IN_SQL) - 1
+        widest = sorted(range(1, len(ends)), key=lambda at: ends[at - 1][1] - ends[at][0])[:gaps]
         cuts = [0, *sorted(at for at in widest if ends[at - 1][1] + 1 < ends[at][0]), len(ends)]
         bounds = ((literal(ends[start][0]), literal(ends[end - 1][1])) for start, end in zip(cuts, cuts[1:]))
         return rows.where(" OR ".join(f"({place} >= {low} AND {place} <= {high})" for low, high in bounds))

@@ -23,11 +23,12 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.operators.differences import unmatched_rows
+from caseloom.operators.differences import disagreements, unmatched_rows
 from caseloom.runtime.broadcast import filter_by_keys
 from caseloom.runtime.files import Folder
 from caseloom.runtime.keys import KeySet, Lookup
 from caseloom.runtime.parallel import together
+from caseloom.runtime.scratch import materialize
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUES, Table
 from caseloom.sources.parquet import file_name, no_rows, verify_schema
 from caseloom.sources.ranges import filing_column, range_count, read_part, write_part
@@ -126,6 +127,35 @@ class Snapshot:
         added = (_newest(table, changed) if len(parts) > 2 else changed).where("_present").select(*table.columns)
         return kept.select(*table.columns).union(added if by_key else keys.narrow(added))
 
+    def divergence(self, **pair: Table) -> DataFrame:
+        """The ``disagreements`` of two tables of one shape.
+
+        As long as they share their first part, they can differ only at the keys that their increments name. Only
+        those rows are then shuffled.
+        """
+        (table, _), parts = pair.values(), {name: self.parts(member) for name, member in pair.items()}
+        first, other_first = (folders[:1] for folders in parts.values())
+        if first != other_first:
+            return disagreements(table, **{name: self.read(member) for name, member in pair.items()})
+        increments = [
+            _read_increments(self.spark, table, folders[1:]).withColumn("_side", F.lit(name))
+            for name, folders in parts.items()
+            if folders[1:]
+        ]
+        if not increments:
+            return disagreements(table, **dict.fromkeys(pair, no_rows(self.spark, table)))
+
+        row = f"struct({', '.join(name for name in table.columns if name not in table.key)})"
+        newest = f"max_by(struct(IF(_present, {row}, NULL) AS row), struct(_age, _present))"
+        sides = (F.expr(f"{newest} FILTER (WHERE _side = '{name}') AS {name}") for name in pair)
+        differ, one_sided = f"NOT {' <=> '.join(pair)}", " OR ".join(f"{name} IS NULL" for name in pair)
+        changes = reduce(DataFrame.union, increments).repartition(table.key[0])
+        named = materialize(changes.groupBy(*table.key).agg(*sides).where(differ))
+        shared = _read_parts(self.spark, table, first, KeySet.of_stored(named.where(one_sided).select(*table.key)))
+        shared = shared.groupBy(*table.key).agg(F.expr(f"max({row}) AS _shared"))
+        states = (f"IF({name} IS NULL, _shared, {name}.row) AS {name}" for name in pair)
+        return named.join(shared, list(table.key), "left").selectExpr(*table.key, *states).where(differ)
+
     def is_written(self, table: Table) -> bool:
         """Whether a job has written ``table``. Only then is it free of repeated keys."""
         return table.name in self.manifest.parts
