@@ -5,17 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.runtime.skew import without_hot_copies
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, Table
 
 
 def unmatched_rows(table: Table, *states: DataFrame) -> DataFrame:
     """One copy of each row that some of the ``states`` lack, with a bit in ``holders`` for each that has it.
 
-    One hash aggregate cancels the equal rows, so nothing is sorted and repeats collapse on the map side.
+    The rows of one event travel together, so they compress well, and equal ones meet when they are sorted. Pass an
+    export, which may repeat a row any number of times, through ``without_hot_copies`` first.
     """
     marked = (rows.selectExpr(*table.columns, f"{1 << place} AS holder") for place, rows in enumerate(states))
-    held = reduce(DataFrame.union, marked).groupBy(*table.columns).agg(F.expr("bit_or(holder) AS holders"))
-    return held.where(f"bit_count(holders) < {len(states)}")
+    others = ", ".join(name for name in table.columns if name != table.key[0])
+    equal_rows = f"PARTITION BY {table.key[0]} ORDER BY {others} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    held = reduce(DataFrame.union, marked).selectExpr(*table.columns, f"bit_or(holder) OVER ({equal_rows}) AS holders")
+    return held.where(f"bit_count(holders) < {len(states)}").distinct()
 
 
 def disagreements(table: Table, **states: DataFrame) -> DataFrame:
@@ -28,6 +32,7 @@ def disagreements(table: Table, **states: DataFrame) -> DataFrame:
 def row_changes(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """Per key that differs: its whole ``old`` and ``new`` row, and ``change``: inserted, removed or updated."""
     change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change"
+    old, new = (without_hot_copies(rows, table.key[0]) for rows in (old, new))
     return disagreements(table, old=old, new=new).selectExpr(*table.key, change, "old", "new")
 
 

@@ -16,6 +16,7 @@ from caseloom.rules.pack import RulePack
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
+from caseloom.runtime.skew import without_hot_copies
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUE_KEY, VALUES, Table
 from caseloom.sources.naming import Naming
 from caseloom.sources.ranges import filing_column
@@ -47,8 +48,8 @@ def deliver_changes(
     cases = due_cases(exported, pack.program, since, pack.codes).tracker
 
     def edited_cases() -> KeySet:
-        by_row = unmatched_rows(EVENTS, exported.events, events.rows).select(EVENT)
-        edited = KeySet.of(by_row.union(unmatched_rows(VALUES, exported.values, values.rows).select(EVENT)))
+        by_row = _edited_events(EVENTS, exported.events, events.rows)
+        edited = KeySet.of(by_row.union(_edited_events(VALUES, exported.values, values.rows)))
         return KeySet.of(owners(edited, exported, exported.with_rows(events.rows, values.rows)))
 
     changes, edited = together(
@@ -92,6 +93,11 @@ class _TargetTable:
         return rows.withColumnsRenamed({own: name for name, own in self._names.items()})
 
 
+def _edited_events(table: Table, *states: DataFrame) -> DataFrame:
+    thinned = (without_hot_copies(rows.select(*table.columns), EVENT) for rows in states)
+    return unmatched_rows(table, *thinned).select(EVENT)
+
+
 def _with_edits(values: DataFrame, edits: DataFrame) -> DataFrame:
     edited, further = apply_edits(values, edits), [name for name in values.columns if name not in VALUES.columns]
     return edited.join(values.select(*VALUE_KEY, *further).distinct(), VALUE_KEY, "left") if further else edited

@@ -25,6 +25,7 @@ from caseloom.plans.writes import PROCESSED_ENROLLMENTS
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
+from caseloom.runtime.skew import without_hot_copies
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, VALUES, Table
 from caseloom.sources.parquet import no_rows
 from caseloom.sources.store import Draft, Snapshot, UnreadInput, as_exported
@@ -87,10 +88,10 @@ def take_in_export(draft: Draft, intake: Intake = Intake()) -> DataFrame:
 def carried_results(outcome: Snapshot) -> DataFrame:
     """The results that the export last taken in lacked, and that were kept, with the columns of ``export_conflicts``.
 
-    They grow with all that jobs ever wrote. No run lists them, therefore; this compares both states whole.
+    They grow with all that jobs ever wrote. No run lists them, therefore; they are worked out on request.
     """
     compared = [
-        disagreements(table, own=outcome.read(_once_merged(table)), new=outcome.read(_once_merged(as_exported(table))))
+        outcome.divergence(own=_once_merged(table), new=_once_merged(as_exported(table)))
         for table in (EVENTS, VALUES)
     ]
     return _listed([states.selectExpr("*", "new AS old") for states in compared], "true")
@@ -156,7 +157,8 @@ def _with_results(draft: Draft, table: Table, edits: DataFrame) -> DataFrame:
 
 def _three_states(draft: Draft, table: Table, events: KeySet) -> DataFrame:
     old, own = _last_exported(draft, table, events), draft.base.read(table, events)
-    return materialize(disagreements(table, old=old, own=own, new=_now_exported(draft, table, events)))
+    new = without_hot_copies(_now_exported(draft, table, events), EVENT)
+    return materialize(disagreements(table, old=old, own=own, new=new))
 
 
 def _last_exported(draft: Draft, table: Table, events: KeySet | None = None) -> DataFrame:

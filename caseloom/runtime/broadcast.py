@@ -11,6 +11,7 @@ from caseloom.functions.literals import one_of
 BROADCAST_SETTING = "spark.caseloom.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 _MAX_BUSY_KINDS = 16
+_EXPECTED_USES = 10
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def may_broadcast(spark: SparkSession, row_count: int) -> bool:
     return row_count <= broadcast_limit(spark)
 
 
+def may_broadcast_often(spark: SparkSession, row_count: int) -> bool:
+    """For rows that many plans use, each of which collects and sends them anew."""
+    return may_broadcast(spark, row_count * _EXPECTED_USES)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count ``rows``, which should be stored or cheap, and mark them for broadcast if they are few enough."""
     return F.broadcast(rows) if may_broadcast(rows.sparkSession, rows.count()) else rows

@@ -80,5 +80,11 @@ class HotKeys:
         return salted.join(replicated, [*self.columns, "_salt"], how).drop("_salt")
 
 
+def without_hot_copies(rows: DataFrame, column: str) -> DataFrame:
+    """Collapse the copies among the rows of hot keys on the map side, so that a shuffle by ``column`` stays even."""
+    hot = HotKeys.find(rows, [column])
+    return rows.where(f"NOT {hot.condition}").union(rows.where(hot.condition).distinct()) if hot else rows
+
+
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

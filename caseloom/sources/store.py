@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.operators.differences import disagreements, unmatched_rows
-from caseloom.runtime.broadcast import filter_by_keys
+from caseloom.runtime.bitmap import Bitmap
+from caseloom.runtime.broadcast import may_broadcast_often
 from caseloom.runtime.files import Folder
 from caseloom.runtime.keys import KeySet, Lookup
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
+from caseloom.runtime.skew import without_hot_copies
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, EVENTS, TRACKER_TABLES, VALUES, Table
 from caseloom.sources.parquet import file_name, no_rows, verify_schema
 from caseloom.sources.ranges import filing_column, range_count, read_part, write_part
@@ -107,8 +109,12 @@ class Snapshot:
     def tracker(self) -> Tracker:
         return Tracker(self.spark, self.read, look_up=self.read)
 
-    def read(self, table: Table, keys: Lookup | None = None) -> DataFrame:
-        """The rows of ``table``, or those that match ``keys``. Each part is then narrowed before any is shuffled."""
+    def read(self, table: Table, keys: Lookup | None = None, *, by_event: bool = False) -> DataFrame:
+        """The rows of ``table``, or those that match ``keys``. Each part is then narrowed before any is shuffled.
+
+        Large increments are merged by shuffling the rows of the events that they touch. Ask for the rows ``by_event``
+        if they are about to be joined by event anyway: the merge and the join then share one shuffle.
+        """
         parts = self.parts(table)
         if not parts:
             return no_rows(self.spark, table)
@@ -120,11 +126,17 @@ class Snapshot:
         if not by_key:
             # A row that matches may have been replaced by one that does not.
             changed = increments(KeySet.of(first.select(*table.key).union(changed.select(*table.key))))
-        if ELEMENT in table.key:
-            kept = filter_by_keys(first, changed.select(*table.key), "left_anti", kind=ELEMENT)
-        else:
-            kept = first.join(changed, list(table.key), "left_anti")
         added = (_newest(table, changed) if len(parts) > 2 else changed).where("_present").select(*table.columns)
+        if ELEMENT not in table.key and not any(map(filing_column, parts)):
+            kept = first.join(changed, list(table.key), "left_anti")
+        elif may_broadcast_often(self.spark, changed.count()):
+            kept = first.join(F.broadcast(changed.select(*table.key)), list(table.key), "left_anti")
+        elif by_event or (keys and len(table.key) > 1) or not (touched := Bitmap.of(changed.select(table.key[0]))):
+            kept, added = first.where("false"), _overlaid(table, first, changed)
+        elif len(table.key) > 1:
+            kept, added = touched.drop(first), _overlaid(table, touched.keep(first), changed)
+        else:
+            kept = touched.drop(first)
         return kept.select(*table.columns).union(added if by_key else keys.narrow(added))
 
     def divergence(self, **pair: Table) -> DataFrame:
@@ -339,7 +351,7 @@ class Draft:
     def _has_same_content(self, table: Table) -> bool:
         self.source.verify(table)
         copied = Snapshot(self.spark, self._published).read(as_exported(table))
-        return unmatched_rows(table, copied, self.source.read(table)).isEmpty()
+        return unmatched_rows(table, copied, without_hot_copies(self.source.read(table), EVENT)).isEmpty()
 
     def _size_if_large(self, table: Table, parts: Sequence[str]) -> int | None:
         """The number of rows in ``parts``, if so many of ``table`` would be filed in ranges."""
@@ -406,6 +418,13 @@ def _read_increments(spark: SparkSession, table: Table, parts: Sequence[str], ke
     return keys.narrow(rows) if keys else rows
 
 
+def _overlaid(table: Table, first: DataFrame, increments: DataFrame) -> DataFrame:
+    """The current rows, partitioned by the key's first column. Filters on the key still reach the scans."""
+    versions = first.selectExpr("*", "true AS _present", "-1 AS _age").unionByName(increments).repartition(table.key[0])
+    newer = f"lag(_age) OVER (PARTITION BY {', '.join(table.key)} ORDER BY _age DESC, _present DESC) AS _newer"
+    return versions.selectExpr("*", newer).where("_newer IS NULL AND _present").select(*table.columns)
+
+
 def _newest(table: Table, increments: DataFrame) -> DataFrame:
     row = f"max_by(struct({', '.join(table.columns)}, _present), struct(_age, _present)) AS row"
     return increments.groupBy(*table.key).agg(F.expr(row)).select("row.*")

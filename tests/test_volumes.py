@@ -6,15 +6,16 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake
+from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
 from caseloom.plans.refresh import run_incremental
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.spans import Spans
-from caseloom.schema import EVENT, VALUES
-from caseloom.sources.store import Snapshot
+from caseloom.schema import EVENT, EVENTS, VALUES
+from caseloom.sources.ranges import RANGED_ROWS_SETTING
+from caseloom.sources.store import Draft, Snapshot
 from tests.compare import assert_same_rows
 from tests.records import CLOSURE, CONSULTATION, Records, at
 from tests.settings import session_settings
@@ -93,3 +94,31 @@ def test_an_export_that_wins_is_not_compared_with_the_whole_output(spark, tmp_pa
     assert_same_rows(outcome.read(VALUES), newer[VALUES])
     discarded = outcome.read(DISCARDED_RESULTS).select(EVENT, "own_value")
     assert_same_rows(discarded, [(2 * case + 1, "1") for case in range(CASES)])
+
+
+def test_carried_results_come_from_the_increments_alone(spark, tmp_path, output, whole_reads):
+    run_incremental(spark, closed_cases().export(tmp_path), output, at("02-01"), COUNT)
+    newer = closed_cases().visit(-1, CONSULTATION, "01-03", {12: "1"})
+    outcome = run_incremental(spark, newer.export(tmp_path), output, at("03-01"), COUNT)
+    whole_reads.clear()
+    assert_same_rows(carried_results(outcome), [(2 * case + 1, 58, None, "1", None) for case in range(CASES)])
+    assert not whole_reads
+
+
+@pytest.mark.parametrize("table", [EVENTS, VALUES], ids=["events", "values"])
+def test_large_increments_are_merged_in_one_shuffle_by_event(spark, tmp_path, output, table):
+    records, width = closed_cases(), len(table.key)
+    current = {row[:width]: row for row in records[table]}
+    with session_settings(spark, {RANGED_ROWS_SETTING: "150"}):
+        draft = Draft(spark, records.export(tmp_path), output)
+        draft.hold(table)
+        for step in (3, 4):
+            dropped = records[table][: 120 : step + 2]
+            rows = [(*row[:5], at(f"0{step}-01"), *row[6:]) for row in records[table][::step]]
+            draft.upsert(table, *(spark.createDataFrame(given, table.ddl) for given in (rows, dropped)))
+            current |= {row[:width]: None for row in dropped} | {row[:width]: row for row in rows}
+    for by_event in (False, True):
+        merged = draft.preview().read(table, by_event=by_event)
+        assert shuffle_keys(merged) == [[EVENT]]
+        assert_same_rows(merged, list(filter(None, current.values())))
+    assert shuffle_keys(merged.groupBy(EVENT).count()) == [[EVENT]]
