@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from caseloom.functions.literals import Scalar, literal
-from caseloom.schema import Table
+from caseloom.schema import EVENT, Table
 
 _WIDENINGS = {("tinyint", "bigint"), ("smallint", "bigint"), ("int", "bigint")}
 
@@ -37,6 +37,16 @@ def verify_schema(spark: SparkSession, path: str, table: Table) -> None:
         raise SchemaError(f"table {table.name} at {path}: {'; '.join(faults)}")
 
 
+def compact_writer(rows: DataFrame, ids: Sequence[str] = (EVENT,)) -> DataFrameWriter:
+    """A Parquet writer that uses Zstandard, unless the session names a codec, and no dictionaries for ids and times.
+
+    A dictionary is read whole with any of its pages, and those of ``ids`` and times would hold most of a file's bytes.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    varied = [name for name, kind in rows.dtypes if name in ids or kind == "timestamp_ntz"]
+    return rows.write.options(compression=codec, **{f"parquet.enable.dictionary#{name}": False for name in varied})
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new folder and return them as stored. Fails if the folder exists."""
     rows.write.parquet(path)

@@ -22,6 +22,7 @@ from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
 from caseloom.runtime.spans import Spans, position
 from caseloom.schema import Table
+from caseloom.sources.parquet import compact_writer
 
 RANGE = "key_range"
 RANGED_ROWS_SETTING = "spark.caseloom.rangedRows"
@@ -48,7 +49,7 @@ def write_part(rows: DataFrame, table: Table, path: str, size: int | None = None
         rows = materialize(rows)
         size = rows.count()
     if not columns or (ranges := range_count(spark, size)) == 1:
-        rows.write.parquet(path)
+        compact_writer(rows).parquet(path)
         return path
 
     filed_by, *others = columns
@@ -119,11 +120,8 @@ def _open(spark: SparkSession, path: str, ddl: str, column: str) -> _Ranged:
 def _write_ranges(rows: DataFrame, order: Sequence[str], ranges: int, path: str) -> None:
     order = list(dict.fromkeys(order))
     numbered = rows.repartitionByRange(ranges, *order).withColumn(RANGE, F.spark_partition_id())
-    # A dictionary is read whole with any of its pages, and those of ids and times would hold most of a file's bytes.
-    varied = [name for name, kind in rows.dtypes if name in order[:2] or kind == "timestamp_ntz"]
-    plain = {f"parquet.enable.dictionary#{name}": False for name in varied}
-    writer = numbered.sortWithinPartitions(RANGE, *order).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-    writer.options(**plain).partitionBy(RANGE).parquet(path)
+    writer = compact_writer(numbered.sortWithinPartitions(RANGE, *order), ids=order[:2])
+    writer.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(RANGE).parquet(path)
 
 
 def _note_bounds(spark: SparkSession, path: str, ddl: str, column: str) -> None:

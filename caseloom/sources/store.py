@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.operators.differences import disagreements, unmatched_rows
+from caseloom.operators.values import without_repeats
 from caseloom.runtime.bitmap import Bitmap
 from caseloom.runtime.broadcast import may_broadcast_often
 from caseloom.runtime.files import Folder
@@ -263,7 +264,8 @@ class Draft:
             current = self.preview()
             first = current.parts(table)[0]
             if not self.holds(table):
-                self.replace(table, current.read(table).distinct())
+                rows = current.read(table)
+                self.replace(table, without_repeats(rows) if ELEMENT in table.key else rows.distinct())
                 self.link(as_exported(table), table)
             elif not filing_column(first) and self._size_if_large(table, [first]):
                 self.replace(table, current.read(table))

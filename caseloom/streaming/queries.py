@@ -10,6 +10,8 @@ from caseloom.care import INDIVIDUAL_CARE as CARE
 from caseloom.functions.literals import one_of
 from caseloom.operators.enrollments import program_enrollments
 from caseloom.operators.feeds import with_changed_keys
+from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
+from caseloom.runtime.keys import KeySet
 from caseloom.runtime.scratch import scratch_folder
 from caseloom.schema import ELEMENT, ENROLLMENT, EVENT, VALUE_KEY, VALUES
 from caseloom.sources.store import Snapshot
@@ -29,7 +31,9 @@ def stream_ingest_refresh(spark: SparkSession, folder: str) -> DataFrame:
     outcome = _drain(ingest.follow_feeds, spark, folder)
     omitted = one_of("code", [CONDITION_AT_EXIT, MEAN_GAP])
     derived = outcome.read(standing.STANDING_CHANGES).where(f"op = 'upsert' AND NOT {omitted}")
-    stored = derived.select(ENROLLMENT, *VALUE_KEY, "code").join(outcome.read(VALUES), VALUE_KEY)
+    values = outcome.read(VALUES, KeySet.of(derived.select(EVENT)))
+    targets = values.where(outcome.tracker.elements.among(*INDIVIDUAL_CARE_PACK.target_codes))
+    stored = derived.select(ENROLLMENT, *VALUE_KEY, "code").join(targets, VALUE_KEY)
     return stored.select(ENROLLMENT, EVENT, "code", "value", "lastupdated")
 
 

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from caseloom.plans.fetch import store_tracker
 from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
 from caseloom.plans.refresh import run_incremental
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
@@ -14,7 +15,7 @@ from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.spans import Spans
 from caseloom.schema import EVENT, EVENTS, VALUES
-from caseloom.sources.ranges import RANGED_ROWS_SETTING
+from caseloom.sources.ranges import RANGED_ROWS_SETTING, write_part
 from caseloom.sources.store import Draft, Snapshot
 from tests.compare import assert_same_rows
 from tests.records import CLOSURE, CONSULTATION, Records, at
@@ -122,3 +123,27 @@ def test_large_increments_are_merged_in_one_shuffle_by_event(spark, tmp_path, ou
         assert shuffle_keys(merged) == [[EVENT]]
         assert_same_rows(merged, list(filter(None, current.values())))
     assert shuffle_keys(merged.groupBy(EVENT).count()) == [[EVENT]]
+
+
+@pytest.fixture
+def value_writes(monkeypatch) -> list:
+    """The frames that are written to the value table."""
+    frames = []
+
+    def watched(rows, table, *arguments):
+        if table.name == VALUES.name:
+            frames.append(rows)
+        return write_part(rows, table, *arguments)
+
+    monkeypatch.setattr("caseloom.sources.store.write_part", watched)
+    return frames
+
+
+def test_filing_drops_repeats_in_the_shuffle_that_finds_the_owners(spark, tmp_path, output, value_writes):
+    records = closed_cases()
+    records[VALUES].extend(records[VALUES][::7])
+    with session_settings(spark, {RANGED_ROWS_SETTING: "250"}):
+        stored = store_tracker(spark, records.export(tmp_path), output)
+    assert shuffle_keys(*value_writes) == [[EVENT], [EVENT]]
+    assert_same_rows(stored.read(VALUES), closed_cases()[VALUES])
+    assert {file.suffixes[-2] for file in (tmp_path / "output").rglob("*.parquet")} == {".zstd"}
