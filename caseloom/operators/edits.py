@@ -13,32 +13,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.runtime.broadcast import filter_by_keys
+from caseloom.runtime.skew import without_hot_copies
 from caseloom.schema import ELEMENT, EVENT, VALUE_KEY, VALUES
 
 
-def apply_edits(values: DataFrame, edits: DataFrame) -> DataFrame:
+def apply_edits(values: DataFrame, edits: DataFrame, may_repeat: bool = True) -> DataFrame:
     """The value table after ``edits``, one row per key.
 
-    One aggregate both pairs edits with stored rows and drops repeated rows, so the table is shuffled once
-    and even a huge group of copies collapses on the map side. It sorts by the two ids, which costs less than
-    hashing the whole rows that no edit names.
+    One shuffle by event both pairs edits with stored rows and drops repeated rows. An event's rows compress well
+    together, and a join with the events needs no further shuffle. Where ``values`` ``may_repeat``, a sample first
+    finds any huge group of copies, which then collapses on the map side.
     """
-    stored = values.selectExpr(*VALUE_KEY, "struct(value, flag, storedby, created, lastupdated) AS old")
-    incoming = edits.selectExpr(*VALUE_KEY, "struct(op, value, storedby, created, lastupdated) AS new")
-    inserted = "old IS NULL OR new.op = 'replace'"
+    details = [name for name in VALUES.columns if name not in VALUE_KEY]
+    stored = values.selectExpr(*VALUES.columns, "false AS is_edit")
+    incoming = edits.selectExpr(
+        *VALUE_KEY, "true AS is_edit", "struct(op, value, storedby, created, lastupdated) AS new"
+    )
+    # A key's edit comes right after the last copy of its stored row.
+    along = f"OVER (PARTITION BY {EVENT} ORDER BY {ELEMENT}, new DESC NULLS FIRST, {', '.join(details)})"
+    neighbours = [
+        f"IF(lag({ELEMENT}) {along} <=> {ELEMENT}, lag(is_edit) {along}, NULL) AS previous_is_edit",
+        f"IF(lead({ELEMENT}) {along} <=> {ELEMENT}, lead(is_edit) {along}, NULL) AS next_is_edit",
+        *(f"lag({name}) {along} AS old_{name}" for name in details),
+    ]
+    inserted = "previous_is_edit IS NULL OR new.op = 'replace'"
+    edited = {
+        "value": "new.value",
+        "flag": f"IF({inserted}, false, old_flag)",
+        "storedby": f"IF({inserted}, new.storedby, old_storedby)",
+        "created": f"IF({inserted}, new.created, old_created)",
+        "lastupdated": f"IF({inserted} OR new.op = 'upsert', new.lastupdated, old_lastupdated)",
+    }
     return (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .groupBy(*VALUE_KEY)
-        .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
-        .where("NOT new.op <=> 'delete'")
-        .selectExpr(
-            *VALUE_KEY,
-            "IF(new IS NULL, old.value, new.value) AS value",
-            f"IF({inserted}, false, old.flag) AS flag",
-            f"IF({inserted}, new.storedby, old.storedby) AS storedby",
-            f"IF({inserted}, new.created, old.created) AS created",
-            f"IF({inserted} OR new.op = 'upsert', new.lastupdated, old.lastupdated) AS lastupdated",
-        )
+        (without_hot_copies(stored, EVENT) if may_repeat else stored)
+        .unionByName(incoming, allowMissingColumns=True)
+        .selectExpr("*", *neighbours)
+        .where("IF(is_edit, NOT previous_is_edit <=> true AND NOT new.op <=> 'delete', next_is_edit IS NULL)")
+        .selectExpr(*VALUE_KEY, *(f"IF(is_edit, {sql}, {name}) AS {name}" for name, sql in edited.items()))
     )
 
 

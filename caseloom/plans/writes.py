@@ -100,4 +100,4 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
 
 def patch_values(draft: Draft, table: Table, stored: DataFrame, edits: DataFrame) -> None:
     """Write to a value table only the keys that ``edits`` name. ``stored`` holds the rows of just those keys."""
-    draft.upsert(table, apply_edits(stored, edits), dropping=edits.where("op = 'delete'"))
+    draft.upsert(table, apply_edits(stored, edits, may_repeat=False), dropping=edits.where("op = 'delete'"))

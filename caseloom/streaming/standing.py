@@ -72,7 +72,8 @@ def later_refresh(
 
     def publish_values() -> None:
         keys = KeySet.of(altered.rows.union(values.select(*VALUE_KEY)))
-        draft.upsert(VALUES, apply_edits(current.read(ENTERED_VALUES, keys), keys.narrow(changes)), dropping=keys.rows)
+        rows = apply_edits(current.read(ENTERED_VALUES, keys), keys.narrow(changes), may_repeat=False)
+        draft.upsert(VALUES, rows, dropping=keys.rows)
 
     def publish_events() -> None:
         keys = KeySet.of(altered.rows.select(EVENT).union(events))

@@ -6,6 +6,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from caseloom.operators.edits import apply_edits
+from caseloom.plans.deliver import deliver_changes
 from caseloom.plans.fetch import store_tracker
 from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
 from caseloom.plans.refresh import run_incremental
@@ -13,8 +15,9 @@ from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.keys import KeySet
+from caseloom.runtime.skew import HOT_KEY_SETTING
 from caseloom.runtime.spans import Spans
-from caseloom.schema import EVENT, EVENTS, VALUES
+from caseloom.schema import EVENT, EVENTS, VALUES, VALUE_FEED
 from caseloom.sources.ranges import RANGED_ROWS_SETTING, write_part
 from caseloom.sources.store import Draft, Snapshot
 from tests.compare import assert_same_rows
@@ -147,3 +150,27 @@ def test_filing_drops_repeats_in_the_shuffle_that_finds_the_owners(spark, tmp_pa
     assert shuffle_keys(*value_writes) == [[EVENT], [EVENT]]
     assert_same_rows(stored.read(VALUES), closed_cases()[VALUES])
     assert {file.suffixes[-2] for file in (tmp_path / "output").rglob("*.parquet")} == {".zstd"}
+
+
+def test_a_delivery_rewrites_the_values_in_one_shuffle_by_event(spark, tmp_path, value_writes):
+    source, target = (closed_cases().export(tmp_path / name) for name in ("source", "target"))
+    outcome = deliver_changes(spark, source, target, pack=COUNT)
+    assert shuffle_keys(*value_writes) == [[EVENT]]
+    assert outcome.read(VALUES).count() == 4 * CASES
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_edits_meet_their_rows_however_often_either_is_repeated(spark, copies):
+    old, new = ("nurse", at("01-01"), at("01-02")), ("doctor", at("02-01"), at("02-02"))
+    ops = ["upsert", "amend", "replace", "delete"]
+    stored = [(1, element, "old", True, *old) for element in (None, 0, 1, 2, 3, 9)]
+    edits = [(1, element, op) for element, op in enumerate(ops * 2)]
+    with session_settings(spark, {HOT_KEY_SETTING: "100"}):
+        edited = apply_edits(
+            spark.createDataFrame(stored * copies, VALUES.ddl),
+            spark.createDataFrame([(0, None, op, *key, "new", *new) for *key, op in edits] * 2, VALUE_FEED.ddl),
+        )
+    assert len(shuffle_keys(edited)) == (2 if copies > 100 else 1)
+    updated = [(1, 0, "new", True, *old[:2], new[2]), (1, 1, "new", True, *old)]
+    inserted = [(1, element, "new", False, *new) for element in (2, 4, 5, 6)]
+    assert_same_rows(edited, [stored[0], stored[-1], *updated, *inserted])
