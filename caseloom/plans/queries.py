@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom import care as mh
 from caseloom.care import INDIVIDUAL_CARE as CARE
 from caseloom.operators import feeds
-from caseloom.operators.enrollments import changed_enrollments, read_cursor
+from caseloom.operators.enrollments import changed_enrollments, read_cursor, select_cases
 from caseloom.operators.events import stage_events
 from caseloom.operators.facts import Field
 from caseloom.operators.values import element_values, stage_values
@@ -167,8 +167,9 @@ def fetch_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def _processed_values(outcome: Snapshot) -> DataFrame:
     """The stored values of the enrollments that the latest run processed, each with its event's stamp."""
-    events = _of_processed(outcome, outcome.read(EVENTS))
-    return outcome.read(VALUES).join(events, EVENT).select(ENROLLMENT, *VALUES.columns, "event_lastupdated")
+    cases = select_cases(outcome.tracker, outcome.read(PROCESSED_ENROLLMENTS)).tracker
+    events = cases.events.selectExpr(ENROLLMENT, EVENT, "lastupdated AS event_lastupdated")
+    return cases.values.join(events, EVENT).select(ENROLLMENT, *VALUES.columns, "event_lastupdated")
 
 
 def _of_processed(outcome: Snapshot, events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from caseloom.operators.edits import apply_edits
 from caseloom.plans.deliver import deliver_changes
 from caseloom.plans.fetch import store_tracker
+from caseloom.plans.queries import ingest_and_refresh
 from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
 from caseloom.plans.refresh import run_incremental
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
@@ -20,7 +21,8 @@ from caseloom.runtime.spans import Spans
 from caseloom.schema import EVENT, EVENTS, VALUES, VALUE_FEED
 from caseloom.sources.ranges import RANGED_ROWS_SETTING, write_part
 from caseloom.sources.store import Draft, Snapshot
-from tests.compare import assert_same_rows
+from caseloom.specs import specification
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.records import CLOSURE, CONSULTATION, Records, at
 from tests.settings import session_settings
 
@@ -174,3 +176,19 @@ def test_edits_meet_their_rows_however_often_either_is_repeated(spark, copies):
     updated = [(1, 0, "new", True, *old[:2], new[2]), (1, 1, "new", True, *old)]
     inserted = [(1, element, "new", False, *new) for element in (2, 4, 5, 6)]
     assert_same_rows(edited, [stored[0], stored[-1], *updated, *inserted])
+
+
+@pytest.fixture
+def fed_export(tmp_path) -> str:
+    """The closed cases, with a feed that corrects the score of the first 60."""
+    records = closed_cases()
+    records[VALUE_FEED].extend((n, at("02-01"), "upsert", 2 * n, 12, "6", "x", None, at("02-01")) for n in range(60))
+    return records.export(tmp_path)
+
+
+def test_the_values_of_unprocessed_cases_are_dropped_at_the_scan(spark, fed_export):
+    values = ingest_and_refresh(spark, fed_export)
+    plan = plan_of(values)
+    assert plan.count("BroadcastHashJoin LeftSemi") == plan.count(") Scan parquet") > 0
+    assert shuffle_keys(values) == [[EVENT], [EVENT]]
+    assert_matches_sql(values, specification("ingest_and_refresh"), fed_export)
