@@ -59,7 +59,9 @@ def write_part(rows: DataFrame, table: Table, path: str, size: int | None = None
     stored = spark.read.schema(rows.schema).parquet(part)
 
     def write_directory(column: str) -> None:
-        pairs, folder = stored.select(column, filed_by).dropna().distinct(), _directory(part, column)
+        pairs, folder = stored.select(column, filed_by).dropna(), _directory(part, column)
+        if table.key != (column,):
+            pairs = pairs.distinct()
         _write_ranges(pairs, pairs.columns, ranges // _LEAST_RANGES, folder)
         _note_bounds(spark, folder, pairs.schema.toDDL(), column)
 

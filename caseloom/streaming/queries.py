@@ -21,9 +21,10 @@ from caseloom.streaming.runner import StreamSetup
 
 def streaming_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The values of all cases of individual care, after each event has set off the rules for its case."""
-    tracker = _drain(refresh.follow_events, spark, folder).tracker
+    outcome = _drain(refresh.follow_events, spark, folder)
+    tracker, values = outcome.tracker, outcome.read(VALUES, by_event=True)
     events = tracker.join_cases(tracker.events.select(ENROLLMENT, EVENT), program_enrollments(tracker, CARE.program))
-    return tracker.values.join(events, EVENT).select(ENROLLMENT, EVENT, ELEMENT, "value", "lastupdated")
+    return values.join(events, EVENT).select(ENROLLMENT, EVENT, ELEMENT, "value", "lastupdated")
 
 
 def stream_ingest_refresh(spark: SparkSession, folder: str) -> DataFrame:

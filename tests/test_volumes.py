@@ -18,10 +18,11 @@ from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.skew import HOT_KEY_SETTING
 from caseloom.runtime.spans import Spans
-from caseloom.schema import EVENT, EVENTS, VALUES, VALUE_FEED
+from caseloom.schema import ENROLLMENT, EVENT, EVENTS, VALUES, VALUE_FEED
 from caseloom.sources.ranges import RANGED_ROWS_SETTING, write_part
 from caseloom.sources.store import Draft, Snapshot
 from caseloom.specs import specification
+from caseloom.streaming.queries import streaming_refresh
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.records import CLOSURE, CONSULTATION, Records, at
 from tests.settings import session_settings
@@ -192,3 +193,9 @@ def test_the_values_of_unprocessed_cases_are_dropped_at_the_scan(spark, fed_expo
     assert plan.count("BroadcastHashJoin LeftSemi") == plan.count(") Scan parquet") > 0
     assert shuffle_keys(values) == [[EVENT], [EVENT]]
     assert_matches_sql(values, specification("ingest_and_refresh"), fed_export)
+
+
+def test_the_values_that_a_stream_leaves_meet_their_events_without_a_shuffle_by_element(spark, fed_export):
+    values = streaming_refresh(spark, fed_export)
+    assert set(map(tuple, shuffle_keys(values))) == {(ENROLLMENT,), (EVENT,)}
+    assert values.where("dataelementid = 58 AND value = '1'").count() == CASES
