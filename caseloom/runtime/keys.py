@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
 from caseloom.runtime.bitmap import Bitmap
-from caseloom.runtime.broadcast import may_broadcast
+from caseloom.runtime.broadcast import may_broadcast, may_broadcast_often
 from caseloom.runtime.scratch import materialize
 from caseloom.runtime.sieve import Sieve
 from caseloom.runtime.skew import HotKeys
@@ -68,10 +68,10 @@ class KeySet:
         that pass their sieve.
         """
         near, columns = table.where(self.in_range), self.columns
+        if not may_broadcast_often(table.sparkSession, self.size) and self.bitmap:
+            return self.bitmap.keep(near)
         if self.few:
             return near.join(F.broadcast(self.rows), columns, "left_semi").select(table.columns)
-        if self.bitmap:
-            return self.bitmap.keep(near)
         if self.sieve:
             near = self.sieve.sift(near)
         # Copies of one row differ only in where they lie.

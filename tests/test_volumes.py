@@ -8,7 +8,7 @@ import pytest
 
 from caseloom.operators.edits import apply_edits
 from caseloom.plans.deliver import deliver_changes
-from caseloom.plans.fetch import store_tracker
+from caseloom.plans.fetch import case_records, store_tracker
 from caseloom.plans.queries import ingest_and_refresh
 from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
 from caseloom.plans.refresh import run_incremental
@@ -199,3 +199,11 @@ def test_the_values_that_a_stream_leaves_meet_their_events_without_a_shuffle_by_
     values = streaming_refresh(spark, fed_export)
     assert set(map(tuple, shuffle_keys(values))) == {(ENROLLMENT,), (EVENT,)}
     assert values.where("dataelementid = 58 AND value = '1'").count() == CASES
+
+
+def test_a_fetch_of_many_cases_broadcasts_bitmaps_instead_of_ids(spark, fed_export, output):
+    store_tracker(spark, fed_export, output)
+    with session_settings(spark, {BROADCAST_SETTING: "500"}):
+        fetched = case_records(spark, output, range(CASES))
+    assert re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan_of(fetched)) == ["_word"]
+    assert_same_rows(fetched.selectExpr(EVENT, "size(data_values)"), [(n, 2 - n % 2) for n in range(2 * CASES)])
