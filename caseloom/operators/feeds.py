@@ -21,9 +21,14 @@ def rejected_changes(value_feed: DataFrame) -> DataFrame:
     return value_feed.where(f"op IS NULL OR NOT {KNOWN_OP}").distinct()
 
 
+def changed_keys(value_feed: DataFrame) -> KeySet:
+    """The value keys that the feed upserts or deletes."""
+    return KeySet.of(value_feed.where(KNOWN_OP).select(*VALUE_KEY))
+
+
 def with_changed_keys(rows: DataFrame, value_feed: DataFrame) -> DataFrame:
     """The ``rows`` whose value key the feed upserts or deletes."""
-    return KeySet.of(value_feed.where(KNOWN_OP).select(*VALUE_KEY)).narrow(rows)
+    return changed_keys(value_feed).narrow(rows)
 
 
 def named_events(event_feed: DataFrame, value_feed: DataFrame) -> DataFrame:

@@ -65,13 +65,15 @@ class KeySet:
 
         The range lets Parquet skip files and pages. Few keys are broadcast, and many ids as a bitmap, so that all other
         rows are dropped at the scan. Any other keys are joined by a shuffle, in which hot ones are salted, to the rows
-        that pass their sieve.
+        that pass their sieve and the bitmap of their first column.
         """
         near, columns = table.where(self.in_range), self.columns
         if not may_broadcast_often(table.sparkSession, self.size) and self.bitmap:
             return self.bitmap.keep(near)
         if self.few:
             return near.join(F.broadcast(self.rows), columns, "left_semi").select(table.columns)
+        if self.leading.bitmap:
+            near = self.leading.bitmap.keep(near)
         if self.sieve:
             near = self.sieve.sift(near)
         # Copies of one row differ only in where they lie.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.operators.enrollments import owners
-from caseloom.operators.feeds import KNOWN_OP, latest_versions, named_events, net_edits, rejected_changes
+from caseloom.operators.feeds import KNOWN_OP, changed_keys, latest_versions, named_events, net_edits, rejected_changes
 from caseloom.plans.ingest import REJECTED_CHANGES
 from caseloom.plans.writes import patch_values
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
@@ -17,7 +17,7 @@ from caseloom.rules.pack import RulePack
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
-from caseloom.schema import EVENT, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUE_KEY, VALUES, Table
+from caseloom.schema import EVENT, EVENTS, TRACKER_TABLES, VALUE_FEED, VALUES, Table
 from caseloom.sources.store import Draft
 from caseloom.sources.tracker import Tracker
 from caseloom.streaming.journal import BOTH_FEEDS, both_feeds, journal_of, split_feeds
@@ -86,7 +86,7 @@ def follow_feeds(setup: StreamSetup, pack: RulePack = INDIVIDUAL_CARE_PACK) -> S
 
 def _merge_values(draft: Draft, table: Table, arrived: DataFrame, journal: Table) -> None:
     def merge() -> None:
-        current, keys = draft.preview(), KeySet.of(arrived.where(KNOWN_OP).select(*VALUE_KEY))
+        current, keys = draft.preview(), changed_keys(arrived)
         edits = materialize(net_edits(current.read(journal, keys)))
         patch_values(draft, table, current.read(INITIAL_VALUES, keys), edits)
 

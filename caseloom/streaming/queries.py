@@ -9,7 +9,7 @@ from caseloom.care import CONDITION_AT_EXIT, MEAN_GAP
 from caseloom.care import INDIVIDUAL_CARE as CARE
 from caseloom.functions.literals import one_of
 from caseloom.operators.enrollments import program_enrollments
-from caseloom.operators.feeds import with_changed_keys
+from caseloom.operators.feeds import changed_keys
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.runtime.keys import KeySet
 from caseloom.runtime.scratch import scratch_folder
@@ -41,7 +41,7 @@ def stream_ingest_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_merge_values(spark: SparkSession, folder: str) -> DataFrame:
     """The changed values that are present after following the value feed."""
     outcome = _drain(ingest.follow_values, spark, folder)
-    return with_changed_keys(outcome.read(VALUES), outcome.read(ingest.VALUE_JOURNAL))
+    return outcome.read(VALUES, changed_keys(outcome.read(ingest.VALUE_JOURNAL)))
 
 
 def stream_case_counters(spark: SparkSession, folder: str) -> DataFrame:

@@ -207,3 +207,11 @@ def test_a_fetch_of_many_cases_broadcasts_bitmaps_instead_of_ids(spark, fed_expo
         fetched = case_records(spark, output, range(CASES))
     assert re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan_of(fetched)) == ["_word"]
     assert_same_rows(fetched.selectExpr(EVENT, "size(data_values)"), [(n, 2 - n % 2) for n in range(2 * CASES)])
+
+
+def test_keys_too_many_for_a_sieve_still_drop_the_rows_of_other_events_at_the_scan(spark):
+    table = spark.range(8000).selectExpr("id DIV 8 AS event", "id % 8 AS element")
+    keys = KeySet.of(table.where("event % 2 = 0 AND element < 6"))
+    found = keys.narrow(table)
+    assert keys.sieve is None and "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert_same_rows(found, keys.rows)
