@@ -275,7 +275,7 @@ class Draft:
     def keep_filed(self) -> None:
         """File the output's events and values by case, both those it holds and those that this draft takes over.
 
-        That costs a table two more shuffles, once, which only a job that recurs earns back.
+        That costs a table one more shuffle, once, which only a job that recurs earns back.
         """
         self._recurring = True
         self.hold(*filter(self.holds, _EDITED_BY_JOBS))

@@ -215,3 +215,10 @@ def test_keys_too_many_for_a_sieve_still_drop_the_rows_of_other_events_at_the_sc
     found = keys.narrow(table)
     assert keys.sieve is None and "BroadcastHashJoin LeftSemi" in plan_of(found)
     assert_same_rows(found, keys.rows)
+
+
+def test_a_first_scheduled_run_finds_the_owners_in_the_shuffle_that_edits(spark, fed_export, output, value_writes):
+    with session_settings(spark, {RANGED_ROWS_SETTING: "250"}):
+        outcome = run_incremental(spark, fed_export, output, at("02-01"), COUNT)
+    assert shuffle_keys(*value_writes) == [[EVENT], [EVENT]]
+    assert outcome.read(VALUES).count() == 4 * CASES
