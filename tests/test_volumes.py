@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from caseloom.operators.differences import row_changes
 from caseloom.operators.edits import apply_edits
 from caseloom.plans.deliver import deliver_changes
 from caseloom.plans.fetch import case_records, store_tracker
@@ -222,3 +223,14 @@ def test_a_first_scheduled_run_finds_the_owners_in_the_shuffle_that_edits(spark,
         outcome = run_incremental(spark, fed_export, output, at("02-01"), COUNT)
     assert shuffle_keys(*value_writes) == [[EVENT], [EVENT]]
     assert outcome.read(VALUES).count() == 4 * CASES
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_exports_are_compared_in_one_shuffle_once_huge_groups_of_copies_have_collapsed(spark, copies):
+    first, *others = closed_cases()[VALUES]
+    states = [[first] * copies + others, [(0, 12, "6", *first[3:]), *others[:-1]]]
+    with session_settings(spark, {HOT_KEY_SETTING: "100"}):
+        changes = row_changes(*(spark.createDataFrame(rows, VALUES.ddl) for rows in states), VALUES)
+    assert [keys for keys in shuffle_keys(changes) if set(keys) != set(VALUES.columns)] == [[EVENT]]
+    assert len(shuffle_keys(changes)) == (2 if copies > 100 else 1)
+    assert_same_rows(changes.select(EVENT, "change"), [(0, "updated"), (2 * CASES - 1, "removed")])
