@@ -50,7 +50,7 @@ class KeySet:
 
     @cached_property
     def spans(self) -> Spans:
-        return Spans.covering(self.rows, self.columns[0])
+        return Spans.covering(self.rows, self.columns[0], self.size)
 
     @cached_property
     def bitmap(self) -> Bitmap | None:

@@ -29,12 +29,13 @@ class Spans:
     ends: list[tuple[int, int]]
 
     @classmethod
-    def covering(cls, rows: DataFrame, column: str) -> "Spans":
+    def covering(cls, rows: DataFrame, column: str, size: int = 0) -> "Spans":
         """Spans that hold every value of ``column``: the values themselves if they are few, else their surroundings.
 
-        Gaps stay gaps however far an outlier lies, so one old key does not stretch a lookup over the table.
+        Gaps stay gaps however far an outlier lies, so one old key does not stretch a lookup over the table. The number
+        of keys behind ``rows``, if given as ``size``, saves the passes that would be too fine for so many.
         """
-        for bits in _COARSENINGS:
+        for bits in (bits for bits in _COARSENINGS if size >> bits <= _MAX_SPANS):
             cells = rows.selectExpr(f"shiftright({position(rows, column)}, {bits})").distinct().take(_MAX_SPANS + 1)
             if len(cells) <= _MAX_SPANS:
                 break

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.runtime.files import Folder
-from caseloom.runtime.keys import Lookup
+from caseloom.runtime.keys import KeySet, Lookup
 from caseloom.runtime.parallel import together
 from caseloom.runtime.scratch import materialize
 from caseloom.runtime.spans import Spans, position
@@ -85,7 +85,8 @@ def read_part(spark: SparkSession, table: Table, part: str, lookup: Lookup | Non
         rows = folder.near(lookup.spans)
     elif wanted in table.filed_by:
         entries = ranged(_directory(part, wanted), [wanted, filed_by], wanted).near(lookup.spans)
-        rows = folder.near(Spans.covering(lookup.leading.narrow(entries), filed_by))
+        size = lookup.size if isinstance(lookup, KeySet) else 0
+        rows = folder.near(Spans.covering(lookup.leading.narrow(entries), filed_by, size))
         if table.key[:1] == (wanted,):
             # The rows of one oversized case are sorted by their key, so most of its pages can be skipped too.
             rows = lookup.spans.narrow(rows, wanted)

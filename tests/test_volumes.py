@@ -234,3 +234,12 @@ def test_exports_are_compared_in_one_shuffle_once_huge_groups_of_copies_have_col
     assert [keys for keys in shuffle_keys(changes) if set(keys) != set(VALUES.columns)] == [[EVENT]]
     assert len(shuffle_keys(changes)) == (2 if copies > 100 else 1)
     assert_same_rows(changes.select(EVENT, "change"), [(0, "updated"), (2 * CASES - 1, "removed")])
+
+
+def test_the_spans_of_many_keys_take_one_pass(spark, monkeypatch):
+    keys, passes = KeySet.of(spark.range(2000)), []
+    take = type(keys.rows).take
+    monkeypatch.setattr("caseloom.runtime.spans._MAX_SPANS", 10)
+    monkeypatch.setattr(type(keys.rows), "take", lambda rows, count: passes.append(count) or take(rows, count))
+    assert all(keys.spans.touch(number, number) for number in range(2000))
+    assert len(passes) == 1
