@@ -12,7 +12,7 @@ from caseloom.plans.deliver import deliver_changes
 from caseloom.plans.fetch import case_records, store_tracker
 from caseloom.plans.queries import ingest_and_refresh
 from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
-from caseloom.plans.refresh import run_incremental
+from caseloom.plans.refresh import run_incremental, run_pack
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.broadcast import BROADCAST_SETTING
@@ -243,3 +243,9 @@ def test_the_spans_of_many_keys_take_one_pass(spark, monkeypatch):
     monkeypatch.setattr(type(keys.rows), "take", lambda rows, count: passes.append(count) or take(rows, count))
     assert all(keys.spans.touch(number, number) for number in range(2000))
     assert len(passes) == 1
+
+
+def test_an_on_demand_run_sorts_the_values_only_after_their_shuffle(spark, fed_export, output, value_writes):
+    outcome = run_pack(spark, fed_export, output, pack=COUNT)
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)\b", plan_of(*value_writes), re.MULTILINE) == ["Exchange", "Sort"]
+    assert outcome.read(VALUES).count() == 4 * CASES
