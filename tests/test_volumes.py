@@ -12,7 +12,7 @@ from caseloom.plans.deliver import deliver_changes
 from caseloom.plans.fetch import case_records, store_tracker
 from caseloom.plans.queries import ingest_and_refresh
 from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
-from caseloom.plans.refresh import run_incremental, run_pack
+from caseloom.plans.refresh import run_incremental, run_pack, stage_incremental
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.broadcast import BROADCAST_SETTING
@@ -249,3 +249,11 @@ def test_an_on_demand_run_sorts_the_values_only_after_their_shuffle(spark, fed_e
     outcome = run_pack(spark, fed_export, output, pack=COUNT)
     assert re.findall(r"^\(\d+\) (Exchange|Sort)\b", plan_of(*value_writes), re.MULTILINE) == ["Exchange", "Sort"]
     assert outcome.read(VALUES).count() == 4 * CASES
+
+
+def test_a_restart_keeps_the_values_that_were_shuffled_by_event(spark, fed_export, output, value_writes):
+    with session_settings(spark, {RANGED_ROWS_SETTING: "250"}):
+        stage_incremental(spark, fed_export, output, at("02-01"), COUNT)
+        outcome = run_incremental(spark, fed_export, output, at("02-01"), COUNT)
+    assert list(map(shuffle_keys, value_writes)) == [[[EVENT], [EVENT]]]
+    assert outcome.read(VALUES).count() == 4 * CASES
