@@ -8,8 +8,10 @@ import pytest
 
 from caseloom.operators.differences import row_changes
 from caseloom.operators.edits import apply_edits
+from caseloom.operators.values import element_values
 from caseloom.plans.deliver import deliver_changes
 from caseloom.plans.fetch import case_records, store_tracker
+from caseloom.plans.ingest import ingest_values
 from caseloom.plans.queries import ingest_and_refresh
 from caseloom.plans.reconcile import DISCARDED_RESULTS, Intake, carried_results
 from caseloom.plans.refresh import run_incremental, run_pack, stage_incremental
@@ -257,3 +259,13 @@ def test_a_restart_keeps_the_values_that_were_shuffled_by_event(spark, fed_expor
         outcome = run_incremental(spark, fed_export, output, at("02-01"), COUNT)
     assert list(map(shuffle_keys, value_writes)) == [[[EVENT], [EVENT]]]
     assert outcome.read(VALUES).count() == 4 * CASES
+
+
+def test_readers_of_one_element_do_not_each_broadcast_a_large_increment(spark, fed_export, output):
+    store_tracker(spark, fed_export, output)
+    with session_settings(spark, {BROADCAST_SETTING: "500"}):
+        scores = element_values(ingest_values(spark, fed_export, fed_export, output).tracker, "TK_MH12")
+    plan = plan_of(scores)
+    assert set(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) == {"_word"}
+    assert plan.count("EqualTo(dataelementid,12)") == plan.count(") Scan parquet")
+    assert_same_rows(scores.groupBy("value").count(), [("6", 60), ("5", CASES - 60)])
