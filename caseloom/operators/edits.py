@@ -12,10 +12,14 @@ An *edit* has a value key, an ``op`` and the columns ``value``, ``storedby``, ``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.runtime.broadcast import filter_by_keys
+from caseloom.functions.literals import one_of
+from caseloom.runtime.bitmap import Bitmap
+from caseloom.runtime.broadcast import filter_by_keys, may_broadcast
 from caseloom.runtime.skew import without_hot_copies
 from caseloom.schema import ELEMENT, EVENT, VALUE_KEY, VALUES
 
+_MAX_LISTED_ELEMENTS = 1_000
+
 
 def apply_edits(values: DataFrame, edits: DataFrame, may_repeat: bool = True) -> DataFrame:
     """The value table after ``edits``, one row per key.
@@ -53,6 +57,36 @@ def apply_edits(values: DataFrame, edits: DataFrame, may_repeat: bool = True) ->
     )
 
 
+def rewrite_values(values: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rows of ``apply_edits``, for stored ``values`` and ``edits`` whose result is written as it comes.
+
+    Of a large table, only those rows are shuffled that belong to a mostly edited element, or to an event with
+    another edit or a repeated row. All others go straight from the scan to the writer.
+    """
+    if may_broadcast(values.sparkSession, values.count()):
+        return apply_edits(values, edits)
+    listed = f"({one_of(ELEMENT, _mostly_edited(values, edits))} OR {EVENT} IS NULL OR {ELEMENT} IS NULL)"
+    others = values.where(f"NOT {listed}")
+    touched = Bitmap.of(edits.where(f"NOT {listed}").select(EVENT).union(_events_with_repeats(others)))
+    if not touched:
+        return apply_edits(values, edits)
+    edited = apply_edits(values.where(listed).union(touched.keep(others)), edits)
+    return touched.drop(others).select(*VALUES.columns).unionByName(edited)
+
+
+def _mostly_edited(values: DataFrame, edits: DataFrame) -> list[int]:
+    """The elements with at least half as many edits as stored rows. They decide a row's route, never its content."""
+    marked = values.selectExpr(ELEMENT, "false AS is_edit").union(edits.selectExpr(ELEMENT, "true")).dropna()
+    sizes = marked.groupBy(ELEMENT).agg(F.expr("count_if(is_edit) AS edits"), F.expr("count_if(NOT is_edit) AS stored"))
+    return [row[0] for row in sizes.where("2 * edits >= stored").orderBy(F.desc("edits")).take(_MAX_LISTED_ELEMENTS)]
+
+
+def _events_with_repeats(values: DataFrame) -> DataFrame:
+    """The events that have more rows than elements. Up to 64 neighbouring elements are shuffled as one number."""
+    repeats = F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, int({ELEMENT} & 63)))) AS repeats")
+    return values.groupBy(EVENT, F.expr(f"shiftright({ELEMENT}, 6)")).agg(repeats).where("repeats").select(EVENT)
+
+
 def as_deletes(keys: DataFrame) -> DataFrame:
     """Edits that remove the values with these keys."""
     blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in VALUES.columns.items() if name not in VALUE_KEY)

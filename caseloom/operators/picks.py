@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from caseloom.functions.literals import one_of
 from caseloom.operators.events import VISIT_ORDER, first_events, stage_events
 from caseloom.operators.values import element_values
-from caseloom.runtime.broadcast import broadcast_if_few
+from caseloom.runtime.bitmap import Bitmap
+from caseloom.runtime.broadcast import may_broadcast
 from caseloom.runtime.scratch import materialize
 from caseloom.schema import ENROLLMENT, EVENT
 from caseloom.sources.tracker import Tracker
@@ -56,12 +57,16 @@ class Picks:
             for (among, stage, code), number in self._slots.items()
         )
         events = self._events_with_roles()
+        values = element_values(self._tracker, *(code for _, _, code in self._slots))
         if self._tracker.bulky:
             # Even a huge enrollment has only a few events to pick from, which may spare the values a shuffle.
-            events = broadcast_if_few(materialize(events))
+            events = materialize(events)
+            if may_broadcast(self._tracker.spark, events.count()):
+                events = F.broadcast(events)
+            elif chosen := Bitmap.of(events.select(EVENT)):
+                values = chosen.keep(values)
         candidates = (
-            element_values(self._tracker, *(code for _, _, code in self._slots))
-            .join(events, EVENT)
+            values.join(events, EVENT)
             .selectExpr("*", f"CASE {slot} END AS slot", f"struct({', '.join(sorted(self._columns))}) AS row")
             .where("slot IS NOT NULL")
         )

@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.operators.edits import apply_edits, raise_event_stamps
+from caseloom.operators.edits import raise_event_stamps
 from caseloom.operators.enrollments import enrolled_in, owners, select_cases
 from caseloom.operators.feeds import (
     latest_versions,
@@ -15,7 +15,7 @@ from caseloom.operators.feeds import (
     net_edits,
     rejected_changes,
 )
-from caseloom.plans.writes import patch_values, refresh_cases
+from caseloom.plans.writes import patch_values, refresh_cases, take_over_values
 from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.keys import KeySet
@@ -99,7 +99,7 @@ def write_edited_values(draft: Draft, edits: DataFrame) -> None:
     if draft.holds(VALUES):
         patch_values(draft, VALUES, current.read(VALUES, KeySet.of_stored(edits.select(*VALUE_KEY))), edits)
     else:
-        draft.take_over(VALUES, apply_edits(current.read(VALUES), edits), edited=edits)
+        take_over_values(draft, edits)
 
 
 def _merge_feeds(draft: Draft, feeds: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps
+from caseloom.operators.edits import apply_edits, edited_rows, raise_event_stamps, rewrite_values
 from caseloom.operators.enrollments import Selection
 from caseloom.operators.values import element_values
 from caseloom.rules.engine import Derivation, as_edits, derive, malformed_numbers
@@ -87,7 +87,7 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
         if draft.holds(VALUES):
             patch_values(draft, VALUES, edited_rows(values, changes), changes)
         else:
-            draft.take_over(VALUES, apply_edits(current.read(VALUES), changes), edited=changes, among=values)
+            take_over_values(draft, changes, among=values)
 
     def write_events() -> None:
         if draft.holds(EVENTS):
@@ -98,6 +98,14 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
     together(draft.spark, write_values, write_events)
 
 
+def take_over_values(draft: Draft, edits: DataFrame, among: DataFrame | None = None) -> None:
+    """Write the output's first whole copy of the values, after stored ``edits``."""
+    current = draft.preview()
+    # Filing shuffles every row by event anyway, and a table with increments is costly to read several times.
+    apply = apply_edits if draft.recurring or len(current.parts(VALUES)) > 1 else rewrite_values
+    draft.take_over(VALUES, apply(current.read(VALUES), edits), edited=edits, among=among)
+
+
 def patch_values(draft: Draft, table: Table, stored: DataFrame, edits: DataFrame) -> None:
     """Write to a value table only the keys that ``edits`` name. ``stored`` holds the rows of just those keys."""
     draft.upsert(table, apply_edits(stored, edits, may_repeat=False), dropping=edits.where("op = 'delete'"))

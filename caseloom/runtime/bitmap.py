@@ -1,4 +1,4 @@
-"""An exact set of ids as a small table, in which 64 neighbouring ids share a row."""
+"""An exact set of ids as a small table, in which 256 neighbouring ids share a row."""
 
 from dataclasses import dataclass
 
@@ -9,11 +9,13 @@ from caseloom.runtime.broadcast import may_broadcast
 from caseloom.runtime.scratch import materialize
 
 _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+# A word is stored as four 64-bit columns.
+_QUARTERS = range(4)
 
 
 @dataclass(frozen=True)
 class Bitmap:
-    """Stored 64-bit ``words``, never more than may be broadcast, and SQL that is true where a row's id is in one."""
+    """Stored 256-bit ``words``, never more than may be broadcast, and SQL that is true where a row's id is in one."""
 
     words: DataFrame
     condition: str
@@ -24,9 +26,12 @@ class Bitmap:
         spark, ((name, kind),) = ids.sparkSession, ids.dtypes
         if kind not in _WHOLE_NUMBERS or not may_broadcast(spark, 1):
             return None
-        word, bit = f"shiftright(bigint({name}), 6)", f"shiftleft(1L, int({name} & 63))"
-        words = materialize(ids.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
-        return cls(words, f"_word = {word} AND _bits & {bit} <> 0") if may_broadcast(spark, words.count()) else None
+        word, quarter = f"shiftright(bigint({name}), 8)", f"(shiftright(bigint({name}), 6) & 3)"
+        bit = f"shiftleft(1L, int({name} & 63))"
+        columns = (F.expr(f"bit_or(IF({quarter} = {n}, {bit}, 0L)) AS _bits_{n}") for n in _QUARTERS)
+        words = materialize(ids.groupBy(F.expr(f"{word} AS _word")).agg(*columns))
+        bits = f"CASE {quarter} {' '.join(f'WHEN {n} THEN _bits_{n}' for n in _QUARTERS)} END"
+        return cls(words, f"_word = {word} AND {bits} & {bit} <> 0") if may_broadcast(spark, words.count()) else None
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have one of the ids."""

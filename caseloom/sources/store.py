@@ -220,7 +220,7 @@ class Draft:
         self.base.verify(*reads)
         self._attempt = f"{self._output.uri}/data/{uuid.uuid4().hex}"
         self._parts = dict(self.base.manifest.parts)
-        self._recurring = False
+        self.recurring = False
 
     def preview(self) -> Snapshot:
         """The tables with everything written so far."""
@@ -253,7 +253,7 @@ class Draft:
             keys = KeySet.of(edited.select(*table.key))
             return self._write(exported, _increment(exported, keys.narrow(source_rows).distinct(), keys.rows))
 
-        copy = table if self._recurring else replace(table, filed_by=())
+        copy = table if self.recurring else replace(table, filed_by=())
         _, displaced = together(self.spark, lambda: self.replace(copy, rows), write_displaced)
         self._parts[exported.name] = [*self._parts[table.name], displaced]
 
@@ -277,7 +277,7 @@ class Draft:
 
         That costs a table one more shuffle, once, which only a job that recurs earns back.
         """
-        self._recurring = True
+        self.recurring = True
         self.hold(*filter(self.holds, _EDITED_BY_JOBS))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 
 from caseloom.operators.differences import row_changes
-from caseloom.operators.edits import apply_edits
+from caseloom.operators.edits import apply_edits, rewrite_values
+from caseloom.operators.enrollments import due_cases
+from caseloom.operators.facts import CaseFacts, Field
 from caseloom.operators.values import element_values
 from caseloom.plans.deliver import deliver_changes
 from caseloom.plans.fetch import case_records, store_tracker
@@ -23,7 +25,7 @@ from caseloom.runtime.skew import HOT_KEY_SETTING
 from caseloom.runtime.spans import Spans
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, VALUES, VALUE_FEED
 from caseloom.sources.ranges import RANGED_ROWS_SETTING, write_part
-from caseloom.sources.store import Draft, Snapshot
+from caseloom.sources.store import Draft, Snapshot, open_tracker
 from caseloom.specs import specification
 from caseloom.streaming.queries import streaming_refresh
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -269,3 +271,41 @@ def test_readers_of_one_element_do_not_each_broadcast_a_large_increment(spark, f
     assert set(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) == {"_word"}
     assert plan.count("EqualTo(dataelementid,12)") == plan.count(") Scan parquet")
     assert_same_rows(scores.groupBy("value").count(), [("6", 60), ("5", CASES - 60)])
+
+
+def test_a_first_copy_sends_untouched_values_past_the_shuffle(spark, tmp_path, output, value_writes):
+    records = closed_cases()
+    records[VALUES].extend(records[VALUES][::7])
+    values = run_pack(spark, records.export(tmp_path), output, pack=COUNT).read(VALUES)
+    assert "BroadcastHashJoin LeftAnti" in plan_of(*value_writes)
+    assert shuffle_keys(*value_writes) == [[EVENT]]
+    assert_same_rows(values.where("dataelementid <> 58"), closed_cases()[VALUES])
+    counts = values.where("dataelementid = 58").select(EVENT, "value")
+    assert_same_rows(counts, [(2 * case + 1, "1") for case in range(CASES)])
+
+
+@pytest.mark.parametrize("spacing", [3, 10**6], ids=["neighbours", "far_apart"])
+def test_a_rewrite_gives_the_same_rows_whichever_way_they_take(spark, spacing):
+    old, new = ("old", True, "nurse", at("01-01"), at("01-02")), ("new", "doctor", at("02-01"), at("02-02"))
+    events, ops = [None, *range(-100 * spacing, 100 * spacing, spacing)], ["upsert", "amend", "replace", "delete"]
+    stored = [(event, element, *old) for event in events for element in (None, -1, 0, 63, 64, 2**40)]
+    keys = [(event, 0) for event in events] + [(event, element) for event in events[::3] for element in (None, 63, 7)]
+    values = spark.createDataFrame(stored + stored[::17], VALUES.ddl)
+    edits = spark.createDataFrame([(n, None, ops[n % 4], *key, *new) for n, key in enumerate(keys)], VALUE_FEED.ddl)
+    rewritten = rewrite_values(values, edits)
+    assert ("LeftAnti" in plan_of(rewritten)) == (spacing == 3)
+    assert_same_rows(rewritten, apply_edits(values, edits))
+
+
+def test_picks_from_many_events_drop_the_values_of_other_events_at_the_scan(spark, fed_export):
+    facts = CaseFacts(due_cases(open_tracker(spark, fed_export), "IndivCare01", None, ["TK_MH36"]).tracker)
+    ages = facts.select(age=facts.first(Field("IndClosure1", "TK_MH36")).text)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(ages)
+    assert_same_rows(ages, [(case, "30") for case in range(CASES)])
+
+
+def test_a_bitmap_row_holds_256_neighbouring_ids(spark):
+    table = spark.range(-25 * 256, 25 * 256)
+    keys = KeySet.of(table.where("id % 7 = 0"))
+    assert not shuffle_keys(keys.narrow(table))
+    assert_same_rows(keys.narrow(table), keys.rows)
