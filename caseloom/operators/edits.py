@@ -9,24 +9,27 @@ An *edit* has a value key, an ``op`` and the columns ``value``, ``storedby``, ``
 - ``delete``: remove the row if it is stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import one_of
 from caseloom.runtime.bitmap import Bitmap
 from caseloom.runtime.broadcast import filter_by_keys, may_broadcast
-from caseloom.runtime.skew import without_hot_copies
+from caseloom.runtime.skew import HotKeys, spread_for_sorting
 from caseloom.schema import ELEMENT, EVENT, VALUE_KEY, VALUES
 
 _MAX_LISTED_ELEMENTS = 1_000
 
 
-def apply_edits(values: DataFrame, edits: DataFrame, may_repeat: bool = True) -> DataFrame:
+def apply_edits(values: DataFrame, edits: DataFrame, may_repeat: bool = True, edit_count: int = 0) -> DataFrame:
     """The value table after ``edits``, one row per key.
 
     One shuffle by event both pairs edits with stored rows and drops repeated rows. An event's rows compress well
     together, and a join with the events needs no further shuffle. Where ``values`` ``may_repeat``, a sample first
-    finds any huge group of copies, which then collapses on the map side.
+    finds any huge group of copies, which then collapses on the map side. The shuffle's number of tasks follows that
+    sample and the ``edit_count``, if the caller knows it.
     """
     details = [name for name in VALUES.columns if name not in VALUE_KEY]
     stored = values.selectExpr(*VALUES.columns, "false AS is_edit")
@@ -48,29 +51,31 @@ def apply_edits(values: DataFrame, edits: DataFrame, may_repeat: bool = True) ->
         "created": f"IF({inserted}, new.created, old_created)",
         "lastupdated": f"IF({inserted} OR new.op = 'upsert', new.lastupdated, old_lastupdated)",
     }
+    hot = HotKeys.find(stored, [EVENT]) if may_repeat else HotKeys((EVENT,))
+    rows = hot.without_copies(stored).unionByName(incoming, allowMissingColumns=True)
     return (
-        (without_hot_copies(stored, EVENT) if may_repeat else stored)
-        .unionByName(incoming, allowMissingColumns=True)
+        spread_for_sorting(rows, EVENT, hot.estimated_rows + edit_count)
         .selectExpr("*", *neighbours)
         .where("IF(is_edit, NOT previous_is_edit <=> true AND NOT new.op <=> 'delete', next_is_edit IS NULL)")
         .selectExpr(*VALUE_KEY, *(f"IF(is_edit, {sql}, {name}) AS {name}" for name, sql in edited.items()))
     )
 
 
-def rewrite_values(values: DataFrame, edits: DataFrame) -> DataFrame:
+def rewrite_values(values: DataFrame, edits: DataFrame, edit_count: int = 0) -> DataFrame:
     """The rows of ``apply_edits``, for stored ``values`` and ``edits`` whose result is written as it comes.
 
     Of a large table, only those rows are shuffled that belong to a mostly edited element, or to an event with
     another edit or a repeated row. All others go straight from the scan to the writer.
     """
+    edit = partial(apply_edits, edits=edits, edit_count=edit_count)
     if may_broadcast(values.sparkSession, values.count()):
-        return apply_edits(values, edits)
+        return edit(values)
     listed = f"({one_of(ELEMENT, _mostly_edited(values, edits))} OR {EVENT} IS NULL OR {ELEMENT} IS NULL)"
     others = values.where(f"NOT {listed}")
     touched = Bitmap.of(edits.where(f"NOT {listed}").select(EVENT).union(_events_with_repeats(others)))
     if not touched:
-        return apply_edits(values, edits)
-    edited = apply_edits(values.where(listed).union(touched.keep(others)), edits)
+        return edit(values)
+    edited = edit(values.where(listed).union(touched.keep(others)))
     return touched.drop(others).select(*VALUES.columns).unionByName(edited)
 
 

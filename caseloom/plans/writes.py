@@ -103,9 +103,10 @@ def take_over_values(draft: Draft, edits: DataFrame, among: DataFrame | None = N
     current = draft.preview()
     # Filing shuffles every row by event anyway, and a table with increments is costly to read several times.
     apply = apply_edits if draft.recurring or len(current.parts(VALUES)) > 1 else rewrite_values
-    draft.take_over(VALUES, apply(current.read(VALUES), edits), edited=edits, among=among)
+    draft.take_over(VALUES, apply(current.read(VALUES), edits, edit_count=edits.count()), edited=edits, among=among)
 
 
 def patch_values(draft: Draft, table: Table, stored: DataFrame, edits: DataFrame) -> None:
     """Write to a value table only the keys that ``edits`` name. ``stored`` holds the rows of just those keys."""
-    draft.upsert(table, apply_edits(stored, edits, may_repeat=False), dropping=edits.where("op = 'delete'"))
+    rows = apply_edits(stored, edits, may_repeat=False, edit_count=edits.count())
+    draft.upsert(table, rows, dropping=edits.where("op = 'delete'"))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseloom.functions.literals import one_of
 
@@ -17,17 +16,22 @@ _SIGHTINGS = 100
 _MAX_HOT_KEYS = 1_000
 _MAX_PIECES = 10_000
 
+SORT_ROWS_SETTING = "spark.caseloom.sortRows"
+_DEFAULT_SORT_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The oversized values of the key ``columns``, and the number of pieces to cut them into.
 
-    Which keys count as hot affects only how work is spread, never a result.
+    Which keys count as hot affects only how work is spread, never a result. ``estimated_rows`` is what the sample
+    suggests for all keys together, or 0 if they are too few for any to be hot.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     pieces: int = 1
+    estimated_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], row_count: float = math.inf) -> "HotKeys":
@@ -39,17 +43,19 @@ class HotKeys:
         if row_count < threshold:
             return cls(tuple(columns))
         sightings = min(_SIGHTINGS, threshold)
-        largest = (
+        largest = dict(
             rows.select(*columns)
             .sample(sightings / threshold, seed=0)
-            .groupBy(F.expr(_hash(columns)))
+            .selectExpr(f"{_hash(columns)} AS key")
+            .rollup("key")
             .count()
             .where(f"count >= {sightings}")
             .orderBy("count", ascending=False)
-            .take(_MAX_HOT_KEYS)
+            .take(1 + _MAX_HOT_KEYS)
         )
-        pieces = math.ceil(sum(count for _, count in largest) / sightings)
-        return cls(tuple(columns), tuple(key for key, _ in largest), min(max(pieces, 1), _MAX_PIECES))
+        estimated_rows = largest.pop(None, 0) * threshold // sightings
+        pieces = math.ceil(sum(largest.values()) / sightings)
+        return cls(tuple(columns), tuple(largest), min(max(pieces, 1), _MAX_PIECES), estimated_rows)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -79,11 +85,24 @@ class HotKeys:
         replicated = per_key.selectExpr("*", f"{self.all_salts} AS _salt")
         return salted.join(replicated, [*self.columns, "_salt"], how).drop("_salt")
 
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """``rows``, with the copies among those of hot keys collapsed on the map side."""
+        return rows.where(f"NOT {self.condition}").union(rows.where(self.condition).distinct()) if self else rows
+
 
 def without_hot_copies(rows: DataFrame, column: str) -> DataFrame:
     """Collapse the copies among the rows of hot keys on the map side, so that a shuffle by ``column`` stays even."""
-    hot = HotKeys.find(rows, [column])
-    return rows.where(f"NOT {hot.condition}").union(rows.where(hot.condition).distinct()) if hot else rows
+    return HotKeys.find(rows, [column]).without_copies(rows)
+
+
+def spread_for_sorting(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """Deal about ``size`` rows out by ``column`` to so many tasks that each can sort its share in memory.
+
+    The session's number of shuffle partitions does not grow with the rows, and adaptive execution only lowers it.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(size / int(spark.conf.get(SORT_ROWS_SETTING, str(_DEFAULT_SORT_ROWS))))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), column) if tasks > 1 else rows
 
 
 def _hash(columns: Sequence[str]) -> str:

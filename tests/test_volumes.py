@@ -21,7 +21,7 @@ from caseloom.rules.individual_care import INDIVIDUAL_CARE_PACK
 from caseloom.rules.pack import RulePack
 from caseloom.runtime.broadcast import BROADCAST_SETTING
 from caseloom.runtime.keys import KeySet
-from caseloom.runtime.skew import HOT_KEY_SETTING
+from caseloom.runtime.skew import HOT_KEY_SETTING, SORT_ROWS_SETTING
 from caseloom.runtime.spans import Spans
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, VALUES, VALUE_FEED
 from caseloom.sources.ranges import RANGED_ROWS_SETTING, write_part
@@ -309,3 +309,14 @@ def test_a_bitmap_row_holds_256_neighbouring_ids(spark):
     keys = KeySet.of(table.where("id % 7 = 0"))
     assert not shuffle_keys(keys.narrow(table))
     assert_same_rows(keys.narrow(table), keys.rows)
+
+
+@pytest.mark.parametrize("rows_per_core", [100, 300])
+def test_the_tasks_that_sort_a_first_copy_grow_with_its_rows(spark, tmp_path, output, value_writes, rows_per_core):
+    records, added = closed_cases(), rows_per_core * spark.sparkContext.defaultParallelism
+    records[VALUES].extend((-n - 1, *records[VALUES][0][1:]) for n in range(added))
+    with session_settings(spark, {HOT_KEY_SETTING: "100", SORT_ROWS_SETTING: "100", RANGED_ROWS_SETTING: "1000"}):
+        outcome = run_incremental(spark, records.export(tmp_path), output, at("02-01"), COUNT)
+    tasks = re.findall(rf"hashpartitioning\({EVENT}#\w+, (\d+)\)", plan_of(*value_writes))
+    assert tasks == [str((4 * CASES + added) // 100)] * 2
+    assert_same_rows(outcome.read(VALUES).where("dataelementid <> 58"), records[VALUES])
