@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.literals import one_of
 from caseloom.runtime.bitmap import Bitmap
-from caseloom.runtime.broadcast import filter_by_keys, may_broadcast
+from caseloom.runtime.broadcast import filter_by_keys, may_broadcast, never_broadcast
 from caseloom.runtime.skew import HotKeys, spread_for_sorting
 from caseloom.schema import ELEMENT, EVENT, VALUE_KEY, VALUES
 
@@ -128,13 +128,16 @@ def due_stamps(changes: DataFrame) -> DataFrame:
     return changes.where("op = 'upsert'").groupBy(EVENT).agg(F.expr("max(lastupdated) AS due"))
 
 
-def raise_event_stamps(events: DataFrame, changes: DataFrame) -> DataFrame:
+def raise_event_stamps(events: DataFrame, changes: DataFrame, change_count: int = 0) -> DataFrame:
     """Raise each event's stamp to that of the upserts on it, so that change detection sees them.
 
-    A stamp never moves back, and deletes move nothing. Adds ``old_lastupdated`` and ``advanced``.
+    A stamp never moves back, and deletes move nothing. Adds ``old_lastupdated`` and ``advanced``. A large
+    ``change_count``, if the caller knows it, keeps the stamps from being broadcast.
     """
-    raised = "greatest(lastupdated, due)"
-    return events.join(due_stamps(changes), EVENT, "left").selectExpr(
+    raised, due = "greatest(lastupdated, due)", due_stamps(changes)
+    if not may_broadcast(events.sparkSession, change_count):
+        due = never_broadcast(due)
+    return events.join(due, EVENT, "left").selectExpr(
         *(f"{raised} AS lastupdated" if name == "lastupdated" else name for name in events.columns),
         "lastupdated AS old_lastupdated",
         f"NOT {raised} <=> lastupdated AS advanced",

@@ -1,6 +1,7 @@
 """Steps that the jobs share: putting edits, event stamps and quarantined rows into a draft."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -90,10 +91,11 @@ def apply_changes(draft: Draft, cases: Selection, changes: DataFrame, codes: Seq
             take_over_values(draft, changes, among=values)
 
     def write_events() -> None:
+        stamped = partial(raise_event_stamps, changes=changes, change_count=changes.count())
         if draft.holds(EVENTS):
-            draft.upsert(EVENTS, raise_event_stamps(events, changes).where("advanced"))
+            draft.upsert(EVENTS, stamped(events).where("advanced"))
         else:
-            draft.take_over(EVENTS, raise_event_stamps(current.read(EVENTS), changes), edited=changes, among=events)
+            draft.take_over(EVENTS, stamped(current.read(EVENTS)), edited=changes, among=events)
 
     together(draft.spark, write_values, write_events)
 

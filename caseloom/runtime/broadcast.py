@@ -33,6 +33,14 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if may_broadcast(rows.sparkSession, rows.count()) else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark ``rows``, which a count has shown to be too many, for a join by shuffle.
+
+    Left alone, Spark goes by the bytes of their files, in which millions of compressed keys look small.
+    """
+    return rows.hint("merge")
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, kind: str) -> DataFrame:
     """Semi-join or anti-join ``rows`` with stored ``keys``, shuffling as few of the rows as possible.
 
@@ -44,11 +52,13 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, kind: str) -> Dat
     busy_kinds = []
     while not may_broadcast(rows.sparkSession, remaining):
         if not largest:
-            return rows.join(keys, keys.columns, how)
+            return rows.join(never_broadcast(keys), keys.columns, how)
         name, size = largest.pop(0)
         busy_kinds.append(name)
         remaining -= size
 
     busy = one_of(kind, busy_kinds)
     filtered = rows.where(f"NOT {busy}").join(F.broadcast(keys.where(f"NOT {busy}")), keys.columns, how)
-    return filtered.union(rows.where(busy).join(keys.where(busy), keys.columns, how)) if busy_kinds else filtered
+    if not busy_kinds:
+        return filtered
+    return filtered.union(rows.where(busy).join(never_broadcast(keys.where(busy)), keys.columns, how))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.literals import literal
 from caseloom.runtime.bitmap import Bitmap
-from caseloom.runtime.broadcast import may_broadcast, may_broadcast_often
+from caseloom.runtime.broadcast import may_broadcast, may_broadcast_often, never_broadcast
 from caseloom.runtime.scratch import materialize
 from caseloom.runtime.sieve import Sieve
 from caseloom.runtime.skew import HotKeys
@@ -72,13 +72,15 @@ class KeySet:
             return self.bitmap.keep(near)
         if self.few:
             return near.join(F.broadcast(self.rows), columns, "left_semi").select(table.columns)
+        # Sampled before the filters are joined, which would otherwise be collected and sent for this pass too.
+        hot = HotKeys.find(near, columns)
         if self.leading.bitmap:
             near = self.leading.bitmap.keep(near)
         if self.sieve:
             near = self.sieve.sift(near)
         # Copies of one row differ only in where they lie.
         spread_by = ", ".join([*table.columns, "spark_partition_id()"])
-        return HotKeys.find(near, columns).join(near, self.rows, "left_semi", spread_by).select(table.columns)
+        return hot.join(near, never_broadcast(self.rows), "left_semi", spread_by).select(table.columns)
 
 
 @dataclass(frozen=True)

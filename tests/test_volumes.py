@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from caseloom.operators.differences import row_changes
-from caseloom.operators.edits import apply_edits, rewrite_values
+from caseloom.operators.edits import apply_edits, edited_rows, rewrite_values
 from caseloom.operators.enrollments import due_cases
 from caseloom.operators.facts import CaseFacts, Field
 from caseloom.operators.values import element_values
@@ -24,6 +24,7 @@ from caseloom.runtime.keys import KeySet
 from caseloom.runtime.skew import HOT_KEY_SETTING, SORT_ROWS_SETTING
 from caseloom.runtime.spans import Spans
 from caseloom.schema import ENROLLMENT, EVENT, EVENTS, VALUES, VALUE_FEED
+from caseloom.sources.parquet import write_table
 from caseloom.sources.ranges import RANGED_ROWS_SETTING, write_part
 from caseloom.sources.store import Draft, Snapshot, open_tracker
 from caseloom.specs import specification
@@ -320,3 +321,35 @@ def test_the_tasks_that_sort_a_first_copy_grow_with_its_rows(spark, tmp_path, ou
     tasks = re.findall(rf"hashpartitioning\({EVENT}#\w+, (\d+)\)", plan_of(*value_writes))
     assert tasks == [str((4 * CASES + added) // 100)] * 2
     assert_same_rows(outcome.read(VALUES).where("dataelementid <> 58"), records[VALUES])
+
+
+AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
+
+
+def broadcast_columns(rows) -> list[str]:
+    """The first column of each broadcast in the plan."""
+    return re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan_of(rows))
+
+
+def test_keys_counted_as_too_many_are_not_broadcast_for_their_small_files(spark, output):
+    values = spark.range(2000).selectExpr(f"id DIV 40 AS {EVENT}", "id % 40 AS dataelementid")
+    keys = write_table(values.where(f"{EVENT} % 2 = 0"), output)
+    with session_settings(spark, AUTOMATIC_BROADCASTS):
+        for found in (edited_rows(values, keys), KeySet.of_stored(keys).narrow(values)):
+            assert set(broadcast_columns(found)) <= {"_word"}
+            assert_same_rows(found, keys)
+
+
+def test_the_stamps_of_many_changes_are_not_broadcast(spark, fed_export, output, monkeypatch):
+    broadcasts = []
+
+    def watched(rows, table, *arguments):
+        if table.name == EVENTS.name:
+            broadcasts.append(broadcast_columns(rows))
+        return write_part(rows, table, *arguments)
+
+    monkeypatch.setattr("caseloom.sources.store.write_part", watched)
+    with session_settings(spark, AUTOMATIC_BROADCASTS):
+        outcome = run_pack(spark, fed_export, output, pack=COUNT)
+    assert broadcasts == [[]]
+    assert_same_rows(outcome.read(EVENTS), closed_cases()[EVENTS])
